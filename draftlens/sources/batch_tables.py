@@ -1,0 +1,121 @@
+"""Parquet tables that change one numbered batch at a time, for upserts and stream sinks.
+
+Each batch is a folder, and it counts only once its marker file exists. So a reader never sees half
+a batch, and writing a finished batch again does nothing. Finished folders are never changed or
+removed. A table must have one writer at a time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from draftlens.operators.joins import null_safe_join, union_by_name
+from draftlens.sources import filesystem
+from draftlens.workspace import stored
+
+_MARKER = "_COMMITTED"
+
+
+class BatchTable:
+    """A table that only grows: its rows are those of all its batches."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema)
+
+    def batch_ids(self, before: int | None = None) -> list[int]:
+        """The numbers of the finished batches, in order."""
+        return self._finished("batch", before)
+
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> bool:
+        """Add a batch, by default the next one. Returns False if it had been written already."""
+        finished = self.batch_ids()
+        if batch_id in finished:
+            return False
+        self._commit(rows, "batch", max(finished, default=-1) + 1 if batch_id is None else batch_id)
+        return True
+
+    def batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows of the given batches, as they were written."""
+        return self._scan([self._folder("batch", batch_id) for batch_id in batch_ids])
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a batch."""
+        return self.batches(self.batch_ids(before))
+
+    def _folder(self, kind: str, number: int) -> str:
+        return f"{self.path}/{kind}-{number:09d}"
+
+    def _finished(self, kind: str, before: int | None) -> list[int]:
+        markers = filesystem.glob(self.spark, f"{self.path}/{kind}-*/{_MARKER}")
+        numbers = (int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers)
+        return sorted(number for number in numbers if before is None or number < before)
+
+    def _commit(self, rows: DataFrame, kind: str, number: int) -> None:
+        folder = self._folder(kind, number)
+        # Only an attempt that stopped short of the marker can have left files here.
+        rows.to(self.schema).write.mode("overwrite").parquet(folder)
+        filesystem.touch(self.spark, f"{folder}/{_MARKER}")
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            # The limit tells Spark that the table is empty, so it drops joins against it.
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+
+class KeyedTable(BatchTable):
+    """A table in which a batch replaces all earlier rows of the keys that it holds.
+
+    A write costs only as much as its batch, and a read takes each key from its newest batch. After
+    every ``merge_after`` batches the changes are merged into one folder, which keeps reads short.
+    The first batch, often a bulk load, is never copied.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], merge_after: int = 8
+    ):
+        super().__init__(spark, path, schema)
+        self.keys = list(keys)
+        self.merge_after = merge_after
+
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> bool:
+        written = super().write(rows, batch_id)
+        changes = self._change_folders(None)
+        if len(changes) > self.merge_after:
+            self._commit(self._newest(changes), "merged", self.batch_ids()[-1])
+        return written
+
+    def read(self, before: int | None = None) -> DataFrame:
+        first = self.batches(self.batch_ids(before)[:1])
+        changes = self._change_folders(before)
+        if not changes:
+            return first
+        replaced = stored(self._scan(changes).select(*self.keys).distinct())
+        kept = null_safe_join(first, replaced, self.keys, "left_anti")
+        return kept.unionByName(self._newest(changes))
+
+    def _change_folders(self, before: int | None) -> list[str]:
+        """The folders that hold all changes since the first batch, oldest first."""
+        merged = self._finished("merged", before)[-1:]
+        later = [n for n in self.batch_ids(before)[1:] if n > max(merged, default=-1)]
+        return [
+            *(self._folder("merged", number) for number in merged),
+            *(self._folder("batch", number) for number in later),
+        ]
+
+    def _newest(self, folders: Sequence[str]) -> DataFrame:
+        if len(folders) == 1:
+            return self._scan(folders)
+        versions = union_by_name(
+            self._scan([folder]).withColumn("_version", F.lit(version))
+            for version, folder in enumerate(folders)
+        )
+        newest = versions.groupBy(*self.keys).agg(F.expr("max(_version) AS _version"))
+        current = null_safe_join(versions, newest, [*self.keys, "_version"], "left_semi")
+        return current.drop("_version")
