@@ -28,6 +28,18 @@ def lenient_sum(value: str, where: str = "true") -> Column:
     return F.expr(f"coalesce({_sum(value, where)}, 0)")
 
 
+def wide_sum(value: str) -> Column:
+    """The exact sum of 64-bit whole numbers, as a decimal of 38 digits.
+
+    Each term is cut into three pieces of 21 bits that are summed apart. That cannot overflow below
+    four trillion rows, and is many times faster than adding decimals row by row.
+    """
+    base = 1 << 21
+    pieces = (f"({value}) >> 42", f"(({value}) >> 21) & {base - 1}", f"({value}) & {base - 1}")
+    high, middle, low = (f"CAST(sum({piece}) AS decimal(19, 0))" for piece in pieces)
+    return F.expr(f"CAST(({high} * {base} + {middle}) * {base} + {low} AS decimal(38, 0))")
+
+
 def round_ratio(numerator: str, denominator: str, ties: Literal["even", "up"] = "even") -> Column:
     """The whole number nearest to a ratio of two whole numbers; null if the divisor is 0.
 

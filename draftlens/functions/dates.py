@@ -32,8 +32,8 @@ def utc_date(timestamp: str) -> Column:
 
 
 def utc_hour(timestamp: str) -> Column:
-    """The start of the UTC clock hour that holds an instant."""
-    return F.expr(f"timestamp_seconds(floor(unix_seconds({timestamp}) / 3600) * 3600)")
+    """The start of the UTC clock hour that holds an instant, in seconds since 1970."""
+    return F.expr(f"floor(unix_seconds({timestamp}) / 3600) * 3600")
 
 
 def date_spine(start: str, end: str) -> Column:

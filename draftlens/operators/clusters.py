@@ -27,8 +27,7 @@ def group_clusters(df: DataFrame, keys: Sequence[str], value: str, clusters: int
 
 def _cluster_histogram(group: dict[str, np.ndarray], clusters: int):
     """Lloyd's method. Clusters are runs of the sorted values, held as the places they start at."""
-    order = np.argsort(group["value"])
-    values, rows = group["value"][order], group["rows"][order]
+    values, rows = group["value"], group["rows"]
     wanted = min(clusters, len(values))
     starts = np.arange(wanted) * len(values) // wanted
     seen = set()

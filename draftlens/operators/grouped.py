@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +19,8 @@ from draftlens.operators.effort import spread_by
 
 GroupModel = Callable[[dict[str, np.ndarray]], Mapping[str, ArrayLike]]
 
+_OPENS_GROUP = "_opens_group"
+
 
 def ship_library() -> None:
     """Send the library's Python code inside the tasks, so that executors need no copy of it."""
@@ -26,25 +30,49 @@ def ship_library() -> None:
 def group_apply(df: DataFrame, keys: Sequence[str], model: GroupModel, schema: str) -> DataFrame:
     """Call ``model`` once per group and return its rows, each led by the group's keys.
 
-    The model gets the group's other columns as NumPy arrays, in no particular row order. It
-    returns the columns declared in ``schema`` as a dict or a pandas DataFrame, with any number of
-    rows. NaN comes out as null.
+    The model gets the group's other columns as NumPy arrays, with the rows sorted by those
+    columns. It returns the columns declared in ``schema`` as a dict or a pandas DataFrame, with
+    any number of rows. NaN comes out as null.
 
     A group must fit in one task. Aggregate first to something bounded, such as one row per day.
+    Many groups share one Arrow batch, which for short groups costs a fraction of ``applyInPandas``.
     """
-    key_fields = [df.schema[key] for key in keys]
-    output = StructType([*key_fields, *StructType.fromDDL(schema)]).toNullable()
-    arrow_schema = to_arrow_schema(output)
     inputs = [name for name in df.columns if name not in keys]
+    declared = StructType.fromDDL(schema)
+    output = StructType([*(df.schema[key] for key in keys), *declared]).toNullable()
+    fields = list(to_arrow_schema(declared))
 
-    def apply(key, group):
-        result = model({name: group[name].to_numpy() for name in inputs})
-        values = [
-            pa.array(result[field.name], field.type, from_pandas=True)
-            for field in list(arrow_schema)[len(key) :]
-        ]
-        labels = [pa.repeat(part, len(values[0])) for part in key]
-        return pa.table([*labels, *values], schema=arrow_schema)
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, borders in _whole_groups(batches):
+            columns = {name: rows[name].to_numpy() for name in inputs}
+            results = [
+                model({name: values[start:end] for name, values in columns.items()})
+                for start, end in pairwise(borders)
+            ]
+            sizes = [len(result[fields[0].name]) for result in results]
+            if any(sizes):
+                table = rows.select(keys).take(np.repeat(borders[:-1], sizes))
+                for field in fields:
+                    parts = [result[field.name] for result, size in zip(results, sizes) if size]
+                    values = pa.array(np.concatenate(parts), from_pandas=True).cast(field.type)
+                    table = table.append_column(field, values)
+                yield from table.to_batches()
 
     ship_library()
-    return spread_by(df, keys).groupBy(*keys).applyInArrow(apply, output)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*inputs))
+    marked = spread_by(df, keys).withColumn(_OPENS_GROUP, place == 1)
+    return marked.sortWithinPartitions(*keys, *inputs).mapInArrow(apply, output)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows, with the borders of the complete groups in them. A batch's last group may go on."""
+    unfinished = None
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([batch])
+        if unfinished is not None:
+            rows = pa.concat_tables([unfinished, rows])
+        borders = np.flatnonzero(rows[_OPENS_GROUP].to_numpy())
+        yield rows, borders
+        unfinished = rows.slice(borders[-1])
+    if unfinished is not None:
+        yield unfinished, np.array([0, len(unfinished)])

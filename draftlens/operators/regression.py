@@ -11,26 +11,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from draftlens.functions.arithmetic import wide_sum
+
 NORMAL_95 = 1.959964
 
 # A correlation this close to 1 or -1 has no meaningful test statistic.
 PERFECT_CORRELATION_GAP = 1e-12
 
+_PRODUCTS = ("xx", "xy", "yy")
+
 
 def moment_sums(x: str, y: str) -> list[Column]:
     """Aggregates ``n``, ``sum_x``, ``sum_y``, ``sum_xx``, ``sum_xy`` and ``sum_yy``.
 
     They cover the rows in which both columns are present.
     """
-    terms = {"x": f"bigint({x})", "y": f"bigint({y})"}
-    complete = f"FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL)"
-    sums = [f"count(*) {complete} AS n"]
-    sums += [f"sum({term}) {complete} AS sum_{a}" for a, term in terms.items()]
-    sums += [
-        f"sum(CAST({terms[a]} * {terms[b]} AS decimal(28, 0))) {complete} AS sum_{a}{b}"
-        for a, b in ("xx", "xy", "yy")
+    terms = {"x": f"if({y} IS NULL, NULL, bigint({x}))", "y": f"if({x} IS NULL, NULL, bigint({y}))"}
+    return [
+        F.expr(f"count({x}, {y}) AS n"),
+        *(F.expr(f"sum({term}) AS sum_{a}") for a, term in terms.items()),
+        *(wide_sum(f"{terms[a]} * {terms[b]}").alias(f"sum_{a}{b}") for a, b in _PRODUCTS),
     ]
-    return [F.expr(total) for total in sums]
 
 
 def with_spreads(moments: DataFrame) -> DataFrame:
@@ -39,16 +40,11 @@ def with_spreads(moments: DataFrame) -> DataFrame:
     They are ``sxx``, ``sxy`` and ``syy``. ``unexplained`` is ``sxx * syy - sxy²``, which is 0
     for points on one line. All are worked out exactly unless that needs more than 38 digits.
     """
-    pairs = ("xx", "xy", "yy")
-    exact = {
-        f"_s{a}{b}": _exact_difference("n", f"sum_{a}{b}", f"sum_{a}", f"sum_{b}") for a, b in pairs
-    }
-    spreads = {
-        f"s{a}{b}": F.expr(
-            f"coalesce(double(_s{a}{b}), n * double(sum_{a}{b}) - double(sum_{a}) * sum_{b})"
-        )
-        for a, b in pairs
-    }
+    exact, spreads = {}, {}
+    for a, b in _PRODUCTS:
+        exact[f"_s{a}{b}"] = _exact_difference("n", f"sum_{a}{b}", f"sum_{a}", f"sum_{b}")
+        rounded = f"n * double(sum_{a}{b}) - double(sum_{a}) * sum_{b}"
+        spreads[f"s{a}{b}"] = F.expr(f"coalesce(double(_s{a}{b}), {rounded})")
     unexplained = F.coalesce(
         _exact_difference("_sxx", "_syy", "_sxy", "_sxy").cast("double"),
         F.expr("abs(sxx * syy - sxy * sxy)"),

@@ -94,10 +94,9 @@ def _smooth(df, keys, x, y, smoother, grid_points: int, band: bool) -> DataFrame
     def curve(group: dict[str, np.ndarray]):
         if len(group["x"]) < 2:
             return dict.fromkeys(columns, ())
-        order = np.argsort(group["x"])
-        at, counts, means = (group[name][order] for name in ("x", "points", "mean"))
-        grid = np.linspace(at[0], at[-1], grid_points)
-        fit, margin = smoother(_Points(at, counts, means, group["scatter"].sum()), grid)
+        points = _Points(group["x"], group["points"], group["mean"], group["scatter"].sum())
+        grid = np.linspace(points.x[0], points.x[-1], grid_points)
+        fit, margin = smoother(points, grid)
         limits = {"lower": fit - margin, "upper": fit + margin}
         return {"grid_index": np.arange(grid_points), "x": grid, "fit": fit, **limits}
 

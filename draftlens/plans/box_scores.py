@@ -175,6 +175,12 @@ def passing_box(plays: DataFrame) -> DataFrame:
     )
 
 
+def sack_totals(plays: DataFrame) -> DataFrame:
+    """Each passer's sacks per game, with their yards and lost fumbles, attempts or not."""
+    games = role_totals(plays, [SACKED]).groupBy("player_id", "season", "game_id")
+    return games.agg(*(F.expr(f"sum({name}) AS {name}") for name in SACKED.names))
+
+
 def rushing_box(plays: DataFrame) -> DataFrame:
     """Each rusher's totals per game, with the team's carries and the row's order in the team."""
     totals = null_safe_join(role_totals(plays, [RUSHING]), team_totals(plays), TEAM_GAME, "left")
@@ -257,7 +263,7 @@ def bonus_points(games: DataFrame) -> DataFrame:
 def _with_game_sacks(totals: DataFrame, passer_game: Sequence[str]) -> DataFrame:
     """Give each row with an attempt all of its passer's sacks in the game, under whichever team."""
     whole_game = Window.partitionBy("season", *passer_game)
-    attempted = F.expr("attempts > 0")
+    threw = F.expr("attempts > 0")
     return totals.withColumns(
-        {name: F.when(attempted, F.sum(name).over(whole_game)).otherwise(0) for name in SACKED.names}
+        {name: F.when(threw, F.sum(name).over(whole_game)).otherwise(0) for name in SACKED.names}
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import round_ratio
+from draftlens.operators.joins import null_safe_join
 from draftlens.operators.ranking import row_numbers
 from draftlens.sources.schemas import BOARD, BOARD_HEADERS, MARKET_PLAYER
 from draftlens.workspace import stored
@@ -53,7 +54,7 @@ def daily_boards(
 ) -> DataFrame:
     """Every market's board of every day. A pick belongs to the day on which its draft began."""
     log = league_picks(picks, num_teams).withColumnRenamed("draft_date", "scrape_date")
-    drafts = log.groupBy(*BOARD).agg(F.expr("count(DISTINCT draft_id) AS drafts"))
+    drafts = _draft_counts(log, BOARD)
     return _ranked_boards(_pick_totals(log, BOARD), drafts, BOARD, undrafted_pick)
 
 
@@ -62,42 +63,38 @@ def range_boards(
 ) -> DataFrame:
     """The board that answers each request for a market, date range and league size.
 
-    The log is summed per day once, and each distinct request adds up its days, so the cost of one
-    more request does not depend on the number of drafts. A draft that is logged under several dates
-    would count once per date that way; those few are summed per request from their own rows.
+    The log is summed once per market, day and league size, and each distinct request adds up its
+    share of those cells. So the cost of one more request does not depend on the number of drafts.
+    A draft whose rows disagree on its date or size would count once per cell that way. Those few
+    are summed per request from their own rows.
     """
-    league = ["market_id", "league"]
-    day, draft, answer = [*league, "draft_date"], [*league, "draft_id"], ["answer_id"]
-    question = [*league, "start_date", "end_date"]
-    # A pick serves the requests for its own league size and those for any.
-    leagues = "explode(if(num_teams IS NULL, array('any'), array('any', string(num_teams))))"
-    log = picks.withColumn("league", F.expr(leagues))
-    asked = requests.withColumn("league", F.expr("coalesce(string(num_teams), 'any')"))
+    cell, answer = ["market_id", "draft_date", "num_teams"], ["answer_id"]
+    question = ["market_id", "start_date", "end_date", "wanted_teams"]
+    asked = requests.withColumnRenamed("num_teams", "wanted_teams")
     questions = asked.groupBy(*question).agg(F.expr("min(request_id) AS answer_id"))
 
-    draft_days = stored(log.select(*day, "draft_id").distinct())
-    answer_days = stored(
-        questions.join(draft_days.select(*day).distinct(), league)
+    draft_cells = stored(picks.select("draft_id", *cell).distinct())
+    answer_cells = stored(
+        questions.join(draft_cells.select(*cell).distinct(), "market_id")
         .where("draft_date BETWEEN start_date AND end_date")
-        .select(*answer, *day)
+        .where("wanted_teams IS NULL OR wanted_teams = num_teams")
+        .select(*answer, *cell)
     )
-    multi_date = stored(draft_days.groupBy(*draft).count().where("count > 1"))
-
-    def single(df: DataFrame) -> DataFrame:
-        return df.join(answer_days, day, "left_semi").join(multi_date, draft, "left_anti")
-
-    def multi(df: DataFrame) -> DataFrame:
-        return df.join(multi_date, draft, "left_semi").join(answer_days, day)
-
-    totals = _pick_totals(single(log), day).join(answer_days, day).drop(*day)
-    counts = single(draft_days).groupBy(*day).count().join(answer_days, day).drop(*day)
-    if not multi_date.isEmpty():
-        totals = totals.unionByName(_pick_totals(multi(log), answer))
-        once_each = F.expr("count(DISTINCT draft_id) AS count")
-        counts = counts.unionByName(multi(draft_days).groupBy(*answer).agg(once_each))
-    drafts = counts.groupBy(*answer).agg(F.expr("sum(count) AS drafts"))
+    scattered = stored(draft_cells.groupBy(*DRAFT).count().where("count > 1"))
+
+    def per_answer(df: DataFrame) -> DataFrame:
+        return null_safe_join(df, answer_cells, cell).drop(*cell)
+
+    wanted = null_safe_join(picks, answer_cells.select(*cell), cell, "left_semi")
+    totals = per_answer(_pick_totals(wanted.join(scattered, DRAFT, "left_anti"), cell))
+    counts = per_answer(_draft_counts(draft_cells.join(scattered, DRAFT, "left_anti"), cell))
+    if not scattered.isEmpty():
+        rows = per_answer(wanted.join(scattered, DRAFT, "left_semi").distinct())
+        totals = totals.unionByName(_pick_totals(rows, answer))
+        counts = counts.unionByName(_draft_counts(rows, answer))
+    drafts = counts.groupBy(*answer).agg(F.expr("sum(drafts) AS drafts"))
     boards = _ranked_boards(_merge_totals(totals, answer), drafts, answer, undrafted_pick)
-    answered = asked.join(questions, question).select("request_id", "market_id", *answer)
+    answered = null_safe_join(asked, questions, question).select("request_id", "market_id", *answer)
     return answered.join(boards, answer).drop(*answer)
 
 
@@ -175,11 +172,16 @@ def position_shares(picks: DataFrame) -> DataFrame:
     )
 
 
+def _draft_counts(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return log.groupBy(*keys).agg(F.expr("count(DISTINCT draft_id) AS drafts"))
+
+
 def _pick_totals(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each player's picks per group, a name counting once per draft, and latest listing."""
+    # Spark sorts to find the maximum of a struct, which is fastest with the most varied key first.
     once = (
         log.where("player IS NOT NULL")
-        .groupBy(*keys, "draft_id", "player")
+        .groupBy("draft_id", "player", *keys)
         .agg(
             F.expr("min(pick) AS min_pick"),
             F.expr("max(struct(picked_at, draft_id, pick, team, position)) AS latest"),
@@ -190,7 +192,7 @@ def _pick_totals(log: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _merge_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return totals.groupBy(*keys, "player").agg(
+    return totals.groupBy("player", *keys).agg(
         F.expr("min(min_pick) AS min_pick"),
         F.expr("max(max_pick) AS max_pick"),
         F.expr("sum(pick_sum) AS pick_sum"),

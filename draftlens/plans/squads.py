@@ -105,8 +105,11 @@ def standings(
         .repartition(*SQUAD)
         .selectExpr(*SQUAD, "position", "slots", "inline(weeks)")
     )
-    best = top_rows(scores, [*SQUAD, "position", "week"], ["-score"], max(lineup.values()), "slot")
-    totals = best.where("slot <= slots").groupBy(*SQUAD).agg(F.expr("sum(score) / 100 AS points"))
+    rivals = [*SQUAD, "position", "week"]
+    # With a hash as the first key, the sort rarely has to look at the others.
+    best_first = Window.partitionBy(F.xxhash64(*rivals), *rivals).orderBy(F.desc("score"))
+    starters = scores.withColumn("slot", F.row_number().over(best_first)).where("slot <= slots")
+    totals = starters.groupBy(*SQUAD).agg(F.expr("sum(score) / 100 AS points"))
     squads = picks.select(*SQUAD).distinct().join(totals, SQUAD, "left").fillna({"points": 0})
     return row_numbers(squads, DRAFT, ["-points", "seat"], "place")
 

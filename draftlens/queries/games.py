@@ -22,6 +22,11 @@ def passing_box(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_scores.passing_box(_counted_plays(spark, data_dir))
 
 
+def sack_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passer's sacks per game, also for passers who threw no pass in it."""
+    return box_scores.sack_totals(_counted_plays(spark, data_dir))
+
+
 def rushing_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rusher's carries, yards, touchdowns and fumbles per game, ordered within the team."""
     return box_scores.rushing_box(_counted_plays(spark, data_dir))

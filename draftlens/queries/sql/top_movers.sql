@@ -1,14 +1,2 @@
--- uses: recent_ranking, player_rank_slopes
-WITH movers AS (
-    SELECT s.*, row_number() OVER (
-               PARTITION BY s.market_id ORDER BY round(estimate, 6) DESC, s.player
-           )::INT AS mover_rank
-    FROM player_rank_slopes s
-    SEMI JOIN recent_ranking r
-        ON r.market_id = s.market_id AND r.player IS NOT DISTINCT FROM s.player AND r.near_max
-    QUALIFY mover_rank <= 20
-)
-SELECT m.market_id, m.player, mover_rank, estimate, std_error, statistic, p_value, scrape_date,
-       year(scrape_date) + dayofyear(scrape_date) / 365 AS year, rk, adp, picks, team, position
-FROM movers m
-JOIN adp_snapshots a ON a.market_id = m.market_id AND a.player IS NOT DISTINCT FROM m.player
+-- uses: regular_histories
+SELECT * EXCLUDE rising RENAME (falling AS mover_rank) FROM regular_histories WHERE falling <= 20

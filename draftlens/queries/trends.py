@@ -59,6 +59,12 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.top_movers(snapshots, trends.rank_slopes(snapshots))
 
 
+def top_risers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full history of each market's 20 fastest risers among regularly drafted players."""
+    snapshots = read_table(spark, data_dir, "adp_snapshots")
+    return trends.top_movers(snapshots, trends.rank_slopes(snapshots), rising=True)
+
+
 def top_mover_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed rank curve of each top mover."""
     return trends.mover_curves(top_movers(spark, data_dir))

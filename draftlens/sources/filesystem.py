@@ -7,22 +7,23 @@ from pyspark.sql import SparkSession
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern."""
-    system, path = _locate(spark, pattern)
+    system, path = locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(path) or ()]
 
 
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, unless there is one."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     system.createNewFile(path)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """A path in full, with its scheme, as Spark reports the files that it reads."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.makeQualified(path).toString()
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """The Hadoop file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from draftlens.sources.batch_tables import BatchTable, KeyedTable
+from draftlens.workspace import temporary_stages
 
 
 class StreamJob(ABC):
@@ -46,7 +47,7 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(self.process)
+            .foreachBatch(self._process_and_tidy)
             .option("checkpointLocation", f"{self.output}/progress")
             .trigger(**trigger)
             .start()
@@ -57,6 +58,10 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_stages(self.spark):
+            self.process(batch, batch_id)
+
 
 class AggregateJob(StreamJob):
     """A job whose :meth:`prepare` is a streaming aggregation, mirrored in a stored table."""
@@ -90,6 +95,7 @@ def admit_events(
     """
     earlier = within_range(seen.read(before=batch_id), events, group[0])
     fresh = events.distinct().join(earlier, events.columns, "left_anti")
-    seen.write(fresh, batch_id)
+    seen.write(fresh.sortWithinPartitions(group[0]), batch_id)
     added = seen.batches([batch_id])
-    return added.unionByName(earlier.join(added.select(*group).distinct(), list(group), "left_semi"))
+    touched = added.select(*group).distinct()
+    return added.unionByName(earlier.join(touched, list(group), "left_semi"))

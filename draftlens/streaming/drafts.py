@@ -87,24 +87,23 @@ class RunningAdp(StreamJob):
 class DraftActivity(StreamJob):
     """Keeps the picks and active drafts of every market and UTC hour."""
 
-    _HOUR = ["hour_start", "market_id"]
-
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        pick = "market_id bigint, hour_start timestamp, draft_id bigint, pick int, skipped boolean"
-        hour = """
+        # Seen picks hold their hour as a number, since Parquet cannot skip by Spark's timestamps.
+        pick = "market_id bigint, hour bigint, draft_id bigint, pick int, skipped boolean"
+        activity = """
             market_id bigint, hour_start timestamp, picks bigint, skipped_picks bigint,
             active_drafts bigint, drafts_started bigint"""
         self.seen = BatchTable(spark, f"{output}/seen_picks", pick)
-        self.hours = KeyedTable(spark, f"{output}/hours", hour, self._HOUR)
+        self.hours = KeyedTable(spark, f"{output}/hours", activity, ["market_id", "hour_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        hour = utc_hour("picked_at").alias("hour_start")
+        hour = utc_hour("picked_at").alias("hour")
         return stream.select(*DRAFT, hour, "pick", F.expr("player IS NULL AS skipped"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        picks = admit_events(self.seen, batch, batch_id, self._HOUR)
-        hours = picks.groupBy(*self._HOUR).agg(
+        picks = admit_events(self.seen, batch, batch_id, ["hour", "market_id"])
+        hours = picks.groupBy("market_id", F.expr("timestamp_seconds(hour) AS hour_start")).agg(
             F.expr("count(*) AS picks"),
             F.expr("count_if(skipped) AS skipped_picks"),
             F.expr("count(DISTINCT draft_id) AS active_drafts"),

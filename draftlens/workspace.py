@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from draftlens.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_stages_to_remove: ContextVar[list[str]] = ContextVar("stages_to_remove")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -43,4 +50,23 @@ def stored(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = new_folder(spark, "stage")
     df.write.parquet(path)
+    _stages_to_remove.get([]).append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the folders that :func:`stored` made inside it.
+
+    A long-running job needs this so as not to fill the shared folder. DataFrames built in the
+    block must be written out before it ends.
+    """
+    made: list[str] = []
+    token = _stages_to_remove.set(made)
+    try:
+        yield
+    finally:
+        _stages_to_remove.reset(token)
+        for folder in made:
+            system, path = filesystem.locate(spark, folder)
+            system.delete(path, True)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from draftlens.queries.definitions import definition
 from draftlens.sources.schemas import TABLES
 
 
@@ -32,7 +33,7 @@ def arrow_table(schema: str, rows: list[dict], **shared) -> pa.Table:
     decimals = [field.name for field in fields if pa.types.is_decimal(field.type)]
     filled = [{**shared, **row} for row in rows]
     for row in filled:
-        row.update({name: Decimal(str(row[name])) for name in decimals if row.get(name) is not None})
+        row |= {name: Decimal(str(row[name])) for name in decimals if row.get(name) is not None}
     return pa.Table.from_pylist(filled, fields)
 
 
@@ -48,6 +49,11 @@ def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file below a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in a data folder."""
     connection = duckdb.connect()
@@ -59,6 +65,11 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def defined(name: str, data_dir: str) -> pa.Table:
+    """What a result's SQL definition gives on a data folder."""
+    return database(data_dir).sql(definition(name)).to_arrow_table()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Compare column names, types and rows in any order. Doubles may differ by rounding."""
     actual, expected = (
