@@ -69,7 +69,8 @@ class SeasonBook:
         merge that stopped between its two writes.
         """
         covered = max(self.totals.batch_ids(), default=-1)
-        pending = [batch_id for batch_id in self.games.batch_ids() if batch_id > covered]
-        if pending:
-            games = self.games.read().join(self.games.batches(pending), "player_id", "left_semi")
-            self.totals.write(seasons.season_totals(games), pending[-1])
+        delivered = max(self.games.batch_ids(), default=-1)
+        if delivered > covered:
+            players = self.games.written_after(covered).select("player_id")
+            games = self.games.read().join(players, "player_id", "left_semi")
+            self.totals.write(seasons.season_totals(games), delivered)

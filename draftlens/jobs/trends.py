@@ -36,12 +36,13 @@ def refresh_markets(
     end: date | None = None,
 ) -> DataFrame:
     """The scheduled run: backfill the missing days, then replace ``<output>/draft_trend``."""
-    snapshots = ingest.validated_rows(files, output)
-    # Should a day's file arrive after its page was stored, the day is skipped from then on.
-    taken = stored(ingest.backfill(captures, files, output, start, end).where("status = 'ok'"))
-    if not taken.isEmpty():
-        fetched = ingest.backfilled_rows(files.sparkSession, output).join(taken, BOARD, "left_semi")
-        snapshots = union_by_name([snapshots, stored(fetched)])
+    days = ingest.backfill(captures, files, output, start, end)
+    # Should a day's file arrive after its page was stored, the page is left out from then on.
+    taken = stored(days.where("status = 'ok'").select("capture_id"))
+    fetched = ingest.backfilled_boards(files.sparkSession, output).read()
+    snapshots = union_by_name(
+        [ingest.validated_rows(files, output), fetched.join(taken, "capture_id", "left_semi")]
+    )
     return replace_table(trends.draft_trend(snapshots, rookies), f"{output}/draft_trend")
 
 

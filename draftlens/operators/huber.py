@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from draftlens.operators.grouped import group_apply
 from draftlens.operators.joins import null_safe_join, union_by_name
-from draftlens.operators.ranking import large_groups
+from draftlens.operators.ranking import Groups
 from draftlens.workspace import materialize, stored
 
 # A line is accepted within this much of the least loss, relative plus absolute.
@@ -38,14 +38,13 @@ def group_huber(
     )
     model = partial(_fit_in_task, threshold=threshold, min_x=min_x)
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _LINE.items())
-    large = stored(large_groups(df, keys))
-    if large.isEmpty():
+    if Groups(df, keys).all_small:
         return group_apply(points, keys, model, schema)
+    # A group that is large only through its copies is small once those are counted.
     points = materialize(points)
-    large = stored(large_groups(points, keys))
-    small_fits = group_apply(null_safe_join(points, large, keys, "left_anti"), keys, model, schema)
-    large_points = materialize(null_safe_join(points, large, keys, "left_semi"))
-    return union_by_name([small_fits, *_fit_across_tasks(large_points, keys, threshold, min_x)])
+    small, large = Groups(points, keys).split(points)
+    large_fits = _fit_across_tasks(materialize(large), keys, threshold, min_x)
+    return union_by_name([group_apply(small, keys, model, schema), *large_fits])
 
 
 def _fit_in_task(group: dict[str, np.ndarray], threshold: float, min_x: int):

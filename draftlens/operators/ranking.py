@@ -1,12 +1,8 @@
 """Row numbers and running totals within groups of any size.
 
-A window function sorts each group in one task. These operators count the groups first and use a
-plain window only if every group is small. Otherwise they cut the sorted rows into slices of even
-size, work on each slice alone, and carry the totals of earlier slices into later ones.
-
-To be counted, the input is materialized. Pass ``sized_by`` to count another table in its place:
-one that is cheap to read again and whose groups are about as large or larger, such as the scan
-that the input derives from, or the input itself if it is stored already.
+A window function sorts each group in one task. These operators count the groups first and give a
+plain window only to the small ones. The rows of a large group are cut into sorted slices of even
+size. Each slice is worked on alone, and the totals of earlier slices are carried into later ones.
 
 An order is a list of column names, as :func:`draftlens.functions.ordering.sort_order` takes it.
 """
@@ -16,78 +12,111 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from draftlens.functions.ordering import sort_order
 from draftlens.operators.joins import null_safe_join
 from draftlens.workspace import materialize, stored
 
+# The most rows of one group that a single task may be given.
 GROUP_LIMIT_SETTING = "spark.draftlens.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 200_000
+DEFAULT_GROUP_LIMIT = 100_000
 
 _SLICE = "_slice"
 _ADD_CARRY = {"sum": "{0} + coalesce(_carry, 0)", "max": "greatest({0}, _carry)"}
 
 
-def group_limit(spark: SparkSession) -> int:
-    """The most rows of one group that a single task may be given."""
-    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-
-
-def large_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of the groups that hold more rows than :func:`group_limit`."""
-    sizes = df.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
-    return sizes.where(f"_rows > {group_limit(df.sparkSession)}").drop("_rows")
-
-
-def row_numbers(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    *,
-    nested: Mapping[str, str] | None = None,
-    data_type: str = "int",
-    sized_by: DataFrame | None = None,
-) -> DataFrame:
-    """Number each group's rows 1, 2, 3 and so on. Without keys the whole table is one group.
+class Groups:
+    """A table's groups, counted once to learn which are too large for one task.
 
-    ``nested`` asks for more numberings in the same order, each within one further column:
-    ``{"position_rank": "position"}``.
+    The count serves that table, and any derived from it whose groups are not much larger. So count
+    something that is cheap to read again, such as a scan or a materialized result. Without keys the
+    whole table is one group, which is always treated as large.
     """
-    groups = {name: list(keys), **{new: [*keys, column] for new, column in (nested or {}).items()}}
-    rows, slice_key = _bounded(df, keys, order, sized_by)
-    numbered = rows.withColumns(
-        {new: F.row_number().over(_window([*by, *slice_key], order)) for new, by in groups.items()}
-    )
-    if slice_key:
-        for new, by in groups.items():
-            numbered = _carry_forward(numbered, rows, by, "sum", "1", new)
-    return numbered.withColumns({new: F.col(new).cast(data_type) for new in groups}).drop(_SLICE)
-
-
-def running(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    totals: Mapping[str, tuple[Literal["sum", "max"], str]],
-    *,
-    sized_by: DataFrame | None = None,
-) -> DataFrame:
-    """Add sums or maxima over each group's rows up to and including the current one.
 
-    ``totals`` names them: ``{"so_far": ("sum", "picks")}``. A summed value must not be null.
-    """
-    rows, slice_key = _bounded(df, keys, order, sized_by)
-    window = _window([*keys, *slice_key], order)
-    result = rows.withColumns(
-        {name: F.expr(f"{how}({value})").over(window) for name, (how, value) in totals.items()}
-    )
-    if slice_key:
+    def __init__(self, counted: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        limit = counted.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT))
+        large = counted.groupBy(*keys).count().where(f"count > {int(limit)}")
+        self.all_small = bool(keys) and large.isEmpty()
+        self._large = stored(large) if keys and not self.all_small else None
+
+    def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the small groups, and those of the large ones."""
+        if self.all_small:
+            return df, df.limit(0)
+        if not self.keys:
+            return df.limit(0), df
+        return (
+            null_safe_join(df, self._large, self.keys, "left_anti"),
+            null_safe_join(df, self._large, self.keys, "left_semi"),
+        )
+
+    def number(
+        self,
+        df: DataFrame,
+        order: Sequence[str],
+        name: str,
+        nested: Mapping[str, str] | None = None,
+        data_type: str = "int",
+    ) -> DataFrame:
+        """Number each group's rows 1, 2, 3 and so on.
+
+        ``nested`` asks for more numberings in the same order, each within one further column:
+        ``{"position_rank": "position"}``.
+        """
+        within = {name: self.keys} | {new: [*self.keys, by] for new, by in (nested or {}).items()}
+        rows, sliced = self._slice(df, order)
+        for new, keys in within.items():
+            rows = rows.withColumn(new, F.row_number().over(self._window(keys, order)))
+        for new, keys in within.items():
+            rows = _carry_forward(rows, sliced, keys, "sum", "1", new)
+        return rows.withColumns({new: F.col(new).cast(data_type) for new in within}).drop(_SLICE)
+
+    def running(
+        self,
+        df: DataFrame,
+        order: Sequence[str],
+        **totals: tuple[Literal["sum", "max"], str],
+    ) -> DataFrame:
+        """Add sums or maxima over each group's rows up to and including the current one.
+
+        ``so_far=("sum", "picks")`` adds the column ``so_far``. A summed value must not be null.
+        """
+        rows, sliced = self._slice(df, order)
+        window = self._window(self.keys, order)
+        rows = rows.withColumns(
+            {name: F.expr(f"{how}({value})").over(window) for name, (how, value) in totals.items()}
+        )
         for name, (how, value) in totals.items():
-            result = _carry_forward(result, rows, keys, how, value, name)
-    return result.drop(_SLICE)
+            rows = _carry_forward(rows, sliced, self.keys, how, value, name)
+        return rows.drop(_SLICE)
+
+    def _window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        return _rows_so_far(keys if self.all_small else [*keys, _SLICE], order)
+
+    def _slice(self, df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+        """All rows, with their slice if any group is large, and the large groups' rows alone."""
+        if self.all_small:
+            return df, None
+        small, large = self.split(df)
+        sort = [*self.keys, *sort_order(order)]
+        # A row's place in its task is the last sort key, so that even identical rows spread out.
+        # Sorting on every column first makes that place the same when a task is retried.
+        placed = large.sortWithinPartitions(*sort, *df.columns).withColumn(
+            _SLICE, F.monotonically_increasing_id()
+        )
+        ranged = placed.repartitionByRange(*sort, _SLICE)
+        # Slice borders come from a sample. The checkpoint fixes them for all readers and retries.
+        sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        return small.withColumn(_SLICE, F.lit(0)).unionByName(sliced), sliced
+
+
+def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Materialize ``df``, count its groups and number each one's rows from 1."""
+    rows = materialize(df)
+    return Groups(rows, keys).number(rows, order, name)
 
 
 def top_rows(
@@ -98,7 +127,7 @@ def top_rows(
     Spark applies a small limit in every task before the shuffle, so no group needs slicing.
     """
     if limit <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        numbered = df.withColumn(name, F.row_number().over(_window(keys, order)))
+        numbered = df.withColumn(name, F.row_number().over(_rows_so_far(keys, order)))
     else:
         numbered = row_numbers(df, keys, order, name)
     return numbered.where(f"{name} <= {limit}")
@@ -109,35 +138,19 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return top_rows(df, keys, order, 1, "_place").drop("_place")
 
 
-def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+def _rows_so_far(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     ordered = Window.partitionBy(*keys).orderBy(*sort_order(order))
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _bounded(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None
-) -> tuple[DataFrame, list[str]]:
-    """The rows, and the extra window key, if any, that keeps every window partition small."""
-    if sized_by is None:
-        df = sized_by = materialize(df)
-    if keys and large_groups(sized_by, keys).isEmpty():
-        return df, []
-    # The source partition is the last sort key, so that even identical rows spread over slices.
-    ranged = df.withColumn(_SLICE, F.spark_partition_id()).repartitionByRange(
-        *keys, *sort_order(order), _SLICE
-    )
-    # Slice borders come from a sample. The checkpoint fixes them for all readers and retries.
-    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id())), [_SLICE]
-
-
 def _carry_forward(
-    result: DataFrame, rows: DataFrame, keys: Sequence[str], how: str, value: str, name: str
+    rows: DataFrame, sliced: DataFrame | None, keys: Sequence[str], how: str, value: str, name: str
 ) -> DataFrame:
     """Fold the sum or maximum over each group's earlier slices into the column ``name``."""
-    per_slice = rows.groupBy(*keys, _SLICE).agg(F.expr(f"{how}({value}) AS _carry"))
+    if sliced is None:
+        return rows
+    per_slice = sliced.groupBy(*keys, _SLICE).agg(F.expr(f"{how}({value}) AS _carry"))
     earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carries = per_slice.withColumn("_carry", F.expr(f"{how}(_carry)").over(earlier))
-    # Only a group that crosses a slice border carries anything, which leaves very few rows.
-    crossing = stored(carries.where("_carry IS NOT NULL"))
-    joined = null_safe_join(result, crossing, [*keys, _SLICE], "left")
+    joined = null_safe_join(rows, stored(carries), [*keys, _SLICE], "left")
     return joined.withColumn(name, F.expr(_ADD_CARRY[how].format(name))).drop("_carry")

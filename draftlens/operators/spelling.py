@@ -14,21 +14,18 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     that two texts share one only if they match, so a common first name makes no large bucket.
     """
     (a,), (b,) = left.columns, right.columns
-    same_or_replaced = _keys(a, 0, "place", _without(a))
-    has_one_more = _keys(a, 0, "0", _without(a))
-    has_one_less = _keys(a, 1, "place", a)
-    probes = f"array_distinct(concat({same_or_replaced}, {has_one_more}, {has_one_less}))"
-    asked = left.distinct().selectExpr(a, f"explode({probes}) AS key")
-    filed = right.distinct().selectExpr(b, f"explode({_keys(b, 0, 'place', _without(b))}) AS key")
-    pairs = asked.join(filed, "key").select(a, b).distinct()
+    same_or_replaced, one_more, one_less = "place, rest", "0, rest", f"place + 1, {a}"
+    probes = ", ".join(f"xxhash64({key})" for key in (same_or_replaced, one_more, one_less))
+    asked = _deletions(left, a).selectExpr(a, f"stack(3, {probes}) AS key")
+    filed = _deletions(right, b).selectExpr(b, "xxhash64(place, rest) AS key")
+    # Spark cannot foresee how the keys multiply the rows, so it must not broadcast either side.
+    pairs = asked.join(filed.hint("merge"), "key").select(a, b).distinct()
     # Beyond its threshold the distance is -1, which removes the rare collision of two hashes.
     return pairs.withColumn("distance", F.levenshtein(a, b, 1)).where("distance >= 0")
 
 
-def _without(text: str) -> str:
-    return f"concat(left({text}, place - 1), substr({text}, place + 1))"
-
-
-def _keys(text: str, extra_places: int, label: str, content: str) -> str:
-    places = f"sequence(0, length({text}) + {extra_places})"
-    return f"transform({places}, place -> xxhash64({label}, {content}))"
+def _deletions(texts: DataFrame, text: str) -> DataFrame:
+    """Each distinct text with every ``place``, and the ``rest`` without the character there."""
+    rest = f"concat(left({text}, place - 1), substr({text}, place + 1))"
+    places = texts.distinct().withColumn("place", F.expr(f"explode(sequence(0, length({text})))"))
+    return places.withColumn("rest", F.expr(rest))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import hundredths
 from draftlens.functions.names import is_individual
-from draftlens.operators.ranking import keep_first, row_numbers, running
+from draftlens.operators.ranking import Groups, keep_first
 from draftlens.operators.regression import correlation, group_cor_test, group_spreads, with_spreads
 from draftlens.operators.smoothing import group_loess, group_spline
 from draftlens.plans.players import outcome_join
@@ -15,66 +15,71 @@ from draftlens.sources.schemas import BOARD, MARKET_PLAYER
 from draftlens.workspace import materialize
 
 _BOARD_POSITION = [*BOARD, "position"]
+_BOARD_ORDER = ["rk", "player", "position"]
 
 
 def daily_ranks(snapshots: DataFrame) -> DataFrame:
     """Board rows with their gap-free ``overall_rank`` and ``position_rank`` of the day."""
-    rows = snapshots.select(*BOARD, "rk", "player", "position")
-    order, by_position = ["rk", "player", "position"], {"position_rank": "position"}
-    return row_numbers(rows, BOARD, order, "overall_rank", nested=by_position, sized_by=rows)
-
-
-def finish_pairs(snapshots: DataFrame, aliases: DataFrame, results: DataFrame) -> DataFrame:
-    """:func:`daily_ranks` of individuals, once per ``finish`` of that name, or with null."""
-    finishes = results.selectExpr("full_player_name", "rank AS finish")
-    return outcome_join(daily_ranks(snapshots).where(is_individual()), aliases, finishes, "left")
+    rows, by_position = snapshots.select(*BOARD, *_BOARD_ORDER), {"position_rank": "position"}
+    return Groups(rows, BOARD).number(rows, _BOARD_ORDER, "overall_rank", by_position)
 
 
 def rank_accuracy(snapshots: DataFrame, aliases: DataFrame, results: DataFrame) -> DataFrame:
     """Per board and position: Pearson's r of the overall draft rank and the finish."""
-    pairs = finish_pairs(snapshots, aliases, results)
-    spreads = group_spreads(pairs, _BOARD_POSITION, "overall_rank", "finish")
+    rows = snapshots.select(*BOARD, *_BOARD_ORDER)
+    # Defences take up places on the board, so they are left out only after the numbering.
+    ranked = Groups(rows, BOARD).number(rows, _BOARD_ORDER, "place").where(is_individual())
+    pairs = _with_finishes(ranked, aliases, results)
+    spreads = group_spreads(pairs, _BOARD_POSITION, "place", "finish")
     return spreads.select(*_BOARD_POSITION, "n", correlation().alias("estimate"))
 
 
 def positional_tests(snapshots: DataFrame, aliases: DataFrame, results: DataFrame) -> DataFrame:
     """Per board and position: the correlation test of the rank within position and the finish."""
-    pairs = finish_pairs(snapshots, aliases, results)
-    return group_cor_test(pairs, _BOARD_POSITION, "position_rank", "finish")
+    rows = snapshots.select(*BOARD, *_BOARD_ORDER).where(is_individual())
+    ranked = Groups(rows, _BOARD_POSITION).number(rows, _BOARD_ORDER, "place")
+    pairs = _with_finishes(ranked, aliases, results)
+    return group_cor_test(pairs, _BOARD_POSITION, "place", "finish")
 
 
 def rank_order_accuracy(snapshots: DataFrame, aliases: DataFrame, results: DataFrame) -> DataFrame:
     """Per board and position: Spearman's ``rho``, which a few very poor finishes cannot dominate.
 
-    Tied values share the mean of their places. Both sides hold twice that, a whole number.
+    Tied values share the mean of their places. ``x`` and ``y`` hold twice that, a whole number.
+    Draft ranks tie where one board row is paired with several namesakes.
     """
-    pairs = finish_pairs(snapshots, aliases, results)
-    pairs = pairs.withColumn("matched", F.expr("int(finish IS NOT NULL)"))
-    counted = {"place": ("sum", "matched")}
-    placed = running(pairs, _BOARD_POSITION, ["overall_rank"], counted, sized_by=snapshots)
-    # Draft ranks tie only where one board row is paired with several namesakes.
-    namesakes = Window.partitionBy(*_BOARD_POSITION, "overall_rank")
-    draft_place = F.min("place").over(namesakes) + F.max("place").over(namesakes)
+    rows = snapshots.select(*BOARD, *_BOARD_ORDER).where(is_individual())
+    groups = Groups(rows, _BOARD_POSITION)
+    doubled_place = F.expr("double(2 * last_place - ties + 1)")
+
+    namesakes = results.groupBy("full_player_name").agg(F.expr("count(*) AS ties"))
+    counted = outcome_join(rows, aliases, namesakes, "left").fillna({"ties": 0})
+    drafted = groups.running(counted, _BOARD_ORDER, last_place=("sum", "ties"))
+    placed = drafted.withColumn("x", F.when(F.col("ties") > 0, doubled_place))
     finishes = (
-        placed.withColumn("x", (draft_place * F.col("matched")).cast("decimal(14, 0)"))
+        _with_finishes(placed, aliases, results)
         .groupBy(*_BOARD_POSITION, "finish")
-        .agg(F.expr("sum(matched) AS ties"), F.expr("sum(x) AS x"), F.expr("sum(x * x) AS xx"))
+        .agg(
+            F.expr("max(ties) AS draft_ties"),
+            F.expr("count(x) AS ties"),
+            F.expr("sum(x) AS x"),
+            F.expr("sum(x * x) AS xx"),
+        )
     )
-    counted = {"place": ("sum", "ties")}
-    moments = (
-        running(finishes, _BOARD_POSITION, ["finish"], counted, sized_by=snapshots)
-        .withColumn("y", F.expr("CAST(2 * place - ties + 1 AS decimal(14, 0))"))
+    # Doubled places average n + 1, so centring takes the same amount off every sum of products.
+    centre = "sum(ties) * pow(sum(ties) + 1, 2)"
+    spreads = (
+        groups.running(finishes, ["finish"], last_place=("sum", "ties"))
+        .withColumn("y", doubled_place)
         .groupBy(*_BOARD_POSITION)
         .agg(
             F.expr("sum(ties) AS n"),
-            F.expr("sum(x) AS sum_x"),
-            F.expr("sum(ties * y) AS sum_y"),
-            F.expr("sum(xx) AS sum_xx"),
-            F.expr("sum(x * y) AS sum_xy"),
-            F.expr("sum(ties * y * y) AS sum_yy"),
+            F.expr(f"if(max(draft_ties) = sum(ties), 0, sum(xx) - {centre}) AS sxx"),
+            F.expr(f"sum(x * y) - {centre} AS sxy"),
+            F.expr(f"if(max(ties) = sum(ties), 0, sum(ties * y * y) - {centre}) AS syy"),
         )
     )
-    return with_spreads(moments).select(*_BOARD_POSITION, "n", correlation().alias("rho"))
+    return spreads.select(*_BOARD_POSITION, "n", correlation().alias("rho"))
 
 
 def accuracy_curves(accuracy: DataFrame) -> DataFrame:
@@ -100,9 +105,8 @@ def value_vs_finish(ranking: DataFrame, aliases: DataFrame, results: DataFrame)
     matched = outcome_join(keep_first(priced, MARKET_PLAYER, ["rk"]), aliases, finishes)
     columns = [*MARKET_PLAYER, "position", "player_id", "adp", "fp"]
     players = materialize(matched.select(*columns, "rk"))
-    group = ["market_id", "position"]
-    ranked = row_numbers(players, group, ["rk"], "draft_rank", sized_by=players)
-    ranked = row_numbers(ranked, group, ["-fp", "rk"], "finish_rank", sized_by=players)
+    peers = Groups(players, ["market_id", "position"])
+    ranked = peers.number(peers.number(players, ["rk"], "draft_rank"), ["-fp", "rk"], "finish_rank")
     return ranked.withColumn("gain", F.expr("draft_rank - finish_rank")).drop("rk")
 
 
@@ -121,6 +125,12 @@ def trend_vs_outcome(trend: DataFrame, aliases: DataFrame, results: DataFrame) -
     )
 
 
+def _with_finishes(rows: DataFrame, aliases: DataFrame, results: DataFrame) -> DataFrame:
+    """Each board row once per ``finish`` of a player of that name, or once with null."""
+    finishes = results.selectExpr("full_player_name", "rank AS finish")
+    return outcome_join(rows, aliases, finishes, "left")
+
+
 def _charted(accuracy: DataFrame) -> DataFrame:
     """The chart's axis runs from 0 to 1, and points outside it do not shape the curve."""
     visible = accuracy.where("round(estimate, 9) BETWEEN 0 AND 1")

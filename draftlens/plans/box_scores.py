@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import lenient_sum, strict_sum
@@ -18,7 +18,7 @@ from draftlens.functions.scoring import (
     milestone_flags,
 )
 from draftlens.operators.joins import null_safe_join
-from draftlens.operators.ranking import keep_first, row_numbers
+from draftlens.operators.ranking import row_numbers
 from draftlens.plans.players import roster_enrich
 
 # What a box score shows for a missing player, team or game.
@@ -168,8 +168,9 @@ def game_numbers(games: DataFrame) -> DataFrame:
 
 def passing_box(plays: DataFrame) -> DataFrame:
     """Each passer's totals and sacks per game. A passer with sacks but no attempt has no row."""
-    totals = _with_game_sacks(role_totals(plays, [PASSING, SACKED]), ["player_id", "game_id"])
-    return totals.where("attempts > 0").selectExpr(
+    passer_game = ["player_id", "season", "game_id"]
+    totals = null_safe_join(role_totals(plays, [PASSING]), sack_totals(plays), passer_game, "left")
+    return totals.fillna(0, SACKED.names).selectExpr(
         *(*_ROLE_KEY, "attempts", "completions", "pass_yards AS yards", "pass_tds AS tds", "ints"),
         *("pass_air_yards AS air_yards", "pass_yac AS yac", *SACKED.names),
     )
@@ -207,21 +208,24 @@ def player_games(plays: DataFrame) -> DataFrame:
     An unknown total counts 0 and an unknown key reads :data:`UNKNOWN`. Of a player who is filed
     under several teams or weeks in one game, the first team and week stay.
     """
-    roles = [PASSING, SACKED, RUSHING, RECEIVING]
-    game = ["season", "player_id", "game_id"]
     text_keys = ["player_id", "posteam", "game_id"]
-    missing = [f"no_{key}" for key in text_keys]
-    filled = role_totals(plays, roles).selectExpr(
-        *(f"coalesce({key}, '{UNKNOWN}') AS {key}" for key in text_keys),
-        *(f"{key} IS NULL AS no_{key}" for key in text_keys),
-        *("season", "week"),
-        *(f"coalesce({name}, 0) AS {name}" for role in roles for name in role.names),
+    totals = role_totals(plays, [PASSING, SACKED, RUSHING, RECEIVING])
+    filled = totals.withColumn("no_game", F.expr("game_id IS NULL")).fillna(UNKNOWN, text_keys)
+    kept = ", ".join(
+        f"coalesce({name}, 0) AS {name}" for name in PASSING.names + RUSHING.names + RECEIVING.names
     )
-    # One shuffle by game serves both windows.
-    sacked = _with_game_sacks(filled.repartition(*game), ["player_id", "game_id", "no_game_id"])
-    involved = sacked.where("attempts + carries + targets > 0")
+    involved = "attempts + carries + targets > 0"
+    games = filled.groupBy("player_id", "game_id", "season").agg(
+        F.expr(f"min(struct(posteam, week, no_game, {kept})) FILTER (WHERE {involved}) AS kept"),
+        *(lenient_sum(name, "NOT no_game").alias(name) for name in SACKED.names),
+        *(lenient_sum(name, "no_game").alias(f"no_game_{name}") for name in SACKED.names),
+    )
+    # A row with an attempt gets all of its passer's sacks in the game, under whichever team.
+    sacks = "CASE WHEN attempts = 0 THEN 0 WHEN no_game THEN no_game_{0} ELSE {0} END"
     return (
-        keep_first(involved, game, ["posteam", "week", *missing])
+        games.where("kept IS NOT NULL")
+        .select("*", "kept.*")
+        .withColumns({name: F.expr(sacks.format(name)) for name in SACKED.names})
         .withColumn("fum_lost", F.expr("sack_fum + rush_fum + rec_fum"))
         .selectExpr(*text_keys, "season", "week", *MEASURES)
         .withColumns(
@@ -258,12 +262,3 @@ def bonus_points(games: DataFrame) -> DataFrame:
         "half_ppr",
         (fantasy_points(BONUS_PPR) / 100).alias("bonus_ppr"),
     )
-
-
-def _with_game_sacks(totals: DataFrame, passer_game: Sequence[str]) -> DataFrame:
-    """Give each row with an attempt all of its passer's sacks in the game, under whichever team."""
-    whole_game = Window.partitionBy("season", *passer_game)
-    threw = F.expr("attempts > 0")
-    return totals.withColumns(
-        {name: F.when(threw, F.sum(name).over(whole_game)).otherwise(0) for name in SACKED.names}
-    )

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import round_ratio
 from draftlens.operators.joins import null_safe_join
-from draftlens.operators.ranking import row_numbers
+from draftlens.operators.ranking import Groups, row_numbers
 from draftlens.sources.schemas import BOARD, BOARD_HEADERS, MARKET_PLAYER
-from draftlens.workspace import stored
+from draftlens.workspace import materialize, stored
 
 # The league size that boards are published for, and the rounds of a full draft.
 LEAGUE_SIZE = 12
@@ -156,19 +156,17 @@ def position_shares(picks: DataFrame) -> DataFrame:
     """Each position's picks and share per market, league size and round, and its picks so far."""
     league = ["market_id", "num_teams"]
     used = picks.where("player IS NOT NULL AND pick > 0 AND num_teams > 0")
-    counts = (
+    counts = materialize(
         unique_picks(used, *league, "position")
         .groupBy(*league, F.expr("int((pick - 1) div num_teams) + 1 AS round_num"), "position")
         .agg(F.expr("count(*) AS picks"))
     )
-    # Only one row per round and position of a league is left, and one shuffle serves both windows.
-    same_round = Window.partitionBy(*league, "round_num")
-    rounds_so_far = Window.partitionBy(*league, "position").orderBy("round_num")
-    return counts.repartition(*league).withColumns(
-        {
-            "share": F.col("picks") / F.sum("picks").over(same_round),
-            "picks_so_far": F.sum("picks").over(rounds_so_far),
-        }
+    rounds = counts.groupBy(*league, "round_num").agg(F.expr("sum(picks) AS all_picks"))
+    return (
+        Groups(counts, [*league, "position"])
+        .running(counts, ["round_num"], picks_so_far=("sum", "picks"))
+        .join(rounds, [*league, "round_num"], "left")
+        .selectExpr(*counts.columns, "picks / all_picks AS share", "picks_so_far")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.operators.ranking import row_numbers
+from draftlens.operators.ranking import Groups
 from draftlens.plans.drafts import DRAFT, UNDRAFTED_PICK, first_picks, unique_picks
 from draftlens.sources.schemas import MARKET_PLAYER
 from draftlens.workspace import materialize, stored
@@ -76,7 +76,7 @@ def sampled_adp(picks: DataFrame, seed: int = 0, undrafted_pick: int = UNDRAFTED
         F.expr("count(*) AS drafts"), F.expr(f"{size} AS sampled")
     )
     lots = drafts.withColumn("lot", F.xxhash64(F.lit(seed), *DRAFT))
-    drawn = row_numbers(lots, ["market_id"], ["lot", "draft_id"], "turn", sized_by=drafts)
+    drawn = Groups(drafts, ["market_id"]).number(lots, ["lot", "draft_id"], "turn")
     sample = stored(drawn.join(markets, "market_id").where("turn <= sampled").select(*DRAFT))
 
     taken = first_picks(picks.join(sample, DRAFT, "left_semi")).groupBy(*MARKET_PLAYER)

@@ -14,7 +14,7 @@ from draftlens.functions.ordering import sortable_struct
 from draftlens.operators.grouped import GroupModel, group_apply
 from draftlens.operators.huber import group_huber
 from draftlens.operators.joins import null_safe_join
-from draftlens.operators.ranking import keep_first, row_numbers
+from draftlens.operators.ranking import Groups, keep_first
 from draftlens.operators.regression import group_spreads, moment_sums, slope, with_spreads
 from draftlens.plans.trends import WINDOW_DAYS, pick_weights, weighted_adp
 from draftlens.sources.schemas import BOARD, MARKET_PLAYER
@@ -129,8 +129,9 @@ def rolling_ranking(snapshots: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     boards = snapshots.selectExpr("market_id", "scrape_date AS as_of")
     covered = date_spine(f"date_sub(as_of, {days})", "date_add(as_of, 1)")
     windows = stored(boards.distinct().withColumn("scrape_date", covered))
-    players = weighted_adp(pick_weights(snapshots).join(windows, BOARD), [*as_of, "player"])
-    return row_numbers(players.drop("adp_agg"), as_of, ["adp", "player"], "rk", sized_by=boards)
+    rows = pick_weights(snapshots).join(windows, BOARD)
+    players = weighted_adp(rows, [*as_of, "player"]).drop("adp_agg")
+    return Groups(rows, as_of).number(players, ["adp", "player"], "rk")
 
 
 def latest_listings(snapshots: DataFrame) -> DataFrame:

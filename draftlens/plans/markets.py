@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import hundredths, one_decimal
 from draftlens.operators.clusters import group_clusters
-from draftlens.operators.ranking import row_numbers, running, top_rows
+from draftlens.operators.ranking import Groups, top_rows
 from draftlens.operators.regression import correlation, moment_sums, with_spreads
 from draftlens.plans.players import rookie_flag
 from draftlens.plans.trends import pick_weights, weight_totals
@@ -25,8 +25,9 @@ def quality_audit(snapshots: DataFrame) -> DataFrame:
     ``ranks_ok`` means that the ranks are exactly 1 to the number of rows. ``order_ok`` means that
     the ADP never drops as the rank grows.
     """
-    so_far = {"place": ("sum", "1"), "highest_adp": ("max", "adp")}
-    ordered = running(snapshots, BOARD, ["rk", "adp"], so_far, sized_by=snapshots)
+    ordered = Groups(snapshots, BOARD).running(
+        snapshots, ["rk", "adp"], place=("sum", "1"), highest_adp=("max", "adp")
+    )
     rows = ordered.groupBy(*BOARD, *BOARD_HEADERS).agg(
         F.expr("count(*) AS copies"),
         F.expr("every(rk <=> place) AS ranks_ok"),
@@ -64,7 +65,7 @@ def pooled_ranking(snapshots: DataFrame) -> DataFrame:
         )
     )
     order, by_position = ["adp", "player", "position"], {"position_rank": "position"}
-    return row_numbers(players, [], order, "rk", nested=by_position, data_type="bigint")
+    return Groups(players, []).number(players, order, "rk", by_position, data_type="bigint")
 
 
 def daily_quotes(snapshots: DataFrame) -> DataFrame:
@@ -104,26 +105,34 @@ def market_agreement(snapshots: DataFrame, min_shared: int = MIN_SHARED_PLAYERS)
     """
     ranks = stored(latest_ranks(snapshots))
     reach = ranks.groupBy("player").agg(F.expr("count(*) AS boards")).where("boards > 1")
-    shareable = ranks.join(reach, "player")
+    shareable = stored(ranks.join(reach, "player"))
     common = top_rows(shareable, ["market_id"], ["-boards", "player"], min_shared - 1, "place")
-    rare = stored(shareable.join(common, MARKET_PLAYER, "left_anti"))
+    sizes = shareable.groupBy("market_id").agg(F.expr("count(*) AS size"))
+    rare = shareable.join(common, MARKET_PLAYER, "left_anti").join(sizes, "market_id")
 
-    def side(df: DataFrame, name: str) -> DataFrame:
-        return df.selectExpr(f"market_id AS market_{name}", "player", f"rk AS rk_{name}")
+    def side(df: DataFrame, name: str, column: str) -> DataFrame:
+        return df.selectExpr(f"market_id AS {name}", "player", f"{column} AS {name}_{column}")
 
-    pair = ["market_a", "market_b"]
-    partners = side(rare, "a").join(side(rare, "b"), "player").where("market_a < market_b")
+    # Each pair is checked by looking up the players of its shorter board on the longer one.
     shared = (
-        partners.select(*pair)
+        side(rare, "shorter", "size")
+        .join(side(rare, "longer", "size"), "player")
+        .where("(shorter_size, shorter) < (longer_size, longer)")
+        .select("shorter", "longer")
         .distinct()
-        .join(side(ranks, "a"), "market_a")
-        .join(side(ranks, "b"), ["market_b", "player"])
+        .join(side(shareable, "shorter", "rk"), "shorter")
+        .join(side(shareable, "longer", "rk"), ["longer", "player"])
     )
-    moments = shared.groupBy(*pair).agg(
-        *moment_sums("rk_a", "rk_b"), F.expr("avg(abs(bigint(rk_a) - rk_b)) AS mean_gap")
+    moments = shared.groupBy("shorter", "longer").agg(
+        *moment_sums("shorter_rk", "longer_rk"),
+        F.expr("avg(abs(bigint(shorter_rk) - longer_rk)) AS mean_gap"),
     )
     return with_spreads(moments.where(f"n >= {min_shared}")).select(
-        *pair, F.expr("n AS shared_players"), correlation().alias("estimate"), "mean_gap"
+        F.expr("least(shorter, longer) AS market_a"),
+        F.expr("greatest(shorter, longer) AS market_b"),
+        F.expr("n AS shared_players"),
+        correlation().alias("estimate"),
+        "mean_gap",
     )
 
 

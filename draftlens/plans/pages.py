@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from draftlens.functions import markup
 from draftlens.functions.fields import typed
 from draftlens.operators.effort import spread, with_once
-from draftlens.sources.schemas import BOARD, BOARD_HEADERS, BOARD_TYPES
+from draftlens.sources.schemas import BOARD, BOARD_HEADERS, BOARD_TYPES, TABLES
 
 # The id of the table element that holds a page's board.
 BOARD_TABLE_ID = "adp"
 
+ROW_SCHEMA = f"capture_id bigint, row_num int, {TABLES['adp_snapshots']}"
 OUTCOME_SCHEMA = """
     market_id bigint, scrape_date date, attempts bigint, status string, captured_at timestamp,
     capture_id bigint, n_rows bigint"""

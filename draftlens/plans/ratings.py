@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import lenient_sum
 from draftlens.operators.linear import conjugate_gradient
-from draftlens.plans.drafts import DRAFT, first_picks
+from draftlens.operators.ranking import Groups
+from draftlens.plans.drafts import first_picks
 from draftlens.sources.schemas import MARKET_PLAYER
 from draftlens.workspace import materialize, stored
 
@@ -26,22 +27,23 @@ def choice_strength(picks: DataFrame, updates: int = STRENGTH_UPDATES) -> DataFr
     exposure is how long the player stayed on offer, relative to the strength of the others there.
     Strengths start at 1 and follow Hunter's (2004) update, with one pick and exposure of prior.
     """
-    latest_first = Window.partitionBy(*DRAFT).orderBy(F.desc("pick"))
-    from_here = latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_draft = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    chance = 1 / F.sum("strength").over(from_here)
-    # The sum up to a place is the total less the sum after it, which saves sorting the other way.
-    exposure = F.sum("chance").over(whole_draft) - F.sum("chance").over(from_here) + F.col("chance")
-    renewed = [F.expr("count(*) AS drafts"), F.expr("(1 + count(*)) / (1 + sum(exposure)) strength")]
-
-    lists = first_picks(picks).repartition(*DRAFT).sortWithinPartitions(*DRAFT, F.desc("pick"))
+    renewed = [
+        F.expr("count(*) AS drafts"),
+        F.expr("(1 + count(*)) / (1 + sum(exposure)) AS strength"),
+    ]
+    lists = stored(first_picks(picks))
+    drafts = Groups(lists, ["draft_id", "market_id"])
+    if drafts.all_small:
+        # Cached by draft, the lists need no further shuffle while the strengths can be broadcast.
+        lists = lists.repartition(*drafts.keys).sortWithinPartitions(*drafts.keys, F.desc("pick"))
     lists.persist()
     try:
         rated = lists.withColumn("strength", F.lit(1.0))
         for _ in range(updates):
-            exposed = rated.withColumn("chance", chance).withColumn("exposure", exposure)
+            pools = drafts.running(rated, ["-pick"], pool=("sum", "strength"))
+            exposed = drafts.running(pools, ["pick"], exposure=("sum", "1 / pool"))
             strengths = stored(exposed.groupBy(*MARKET_PLAYER).agg(*renewed))
-            rated = lists.join(strengths, MARKET_PLAYER, "left")
+            rated = lists.join(strengths.drop("drafts"), MARKET_PLAYER, "left")
         return strengths
     finally:
         lists.unpersist()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import hundredths
 from draftlens.operators.joins import latest_before_join
-from draftlens.operators.ranking import keep_first, row_numbers, top_rows
+from draftlens.operators.ranking import Groups, keep_first, row_numbers, top_rows
 from draftlens.plans.drafts import DRAFT, unique_picks
 from draftlens.plans.markets import daily_quotes
 from draftlens.plans.players import outcome_join, roster_enrich
@@ -83,33 +83,35 @@ def standings(
     roster: DataFrame,
     lineup: Mapping[str, int] = LINEUP,
 ) -> DataFrame:
-    """Each squad's season ``points`` from its best lineup of every week, and ``place`` in draft."""
+    """Each squad's season ``points`` from its best weekly lineups, and its ``place`` in the draft."""
     seasons = (
         roster_enrich(games.select("player_id", "week", "full_ppr"), roster)
         .groupBy("full_player_name", "week")
         .agg(F.max(hundredths("full_ppr")).alias("score"))
         .groupBy("full_player_name")
-        .agg(F.expr("collect_list(struct(week, score)) AS weeks"))
+        .agg(F.expr("collect_list(struct(week, score)) AS weeks"), F.expr("sum(score) AS total"))
     )
     named = picks.where("player IS NOT NULL").select(*SQUAD, "player", "pick", "position")
     slots = " ".join(f"WHEN '{position}' THEN {count}" for position, count in lineup.items())
-    members = (
-        keep_first(named, [*SQUAD, "player"], ["pick"])
+    members = stored(
+        keep_first(named, ["player", *SQUAD], ["pick"])
         .withColumn("slots", F.expr(f"CASE position {slots} END"))
         .where("slots IS NOT NULL")
     )
-    # A member's season travels as one short array and is unpacked only after the last shuffle.
-    scores = (
-        outcome_join(members, aliases, seasons)
-        .select(*SQUAD, "position", "slots", "weeks")
-        .repartition(*SQUAD)
-        .selectExpr(*SQUAD, "position", "slots", "inline(weeks)")
-    )
-    rivals = [*SQUAD, "position", "week"]
+    scored = outcome_join(members, aliases, materialize(seasons))
+    if Groups(members, SQUAD).all_small:
+        # A member's season travels as one short array and is unpacked after the last shuffle.
+        # Where a position has a slot for everyone, the total can stand in for all the weeks.
+        rivals = F.count("*").over(Window.partitionBy(*SQUAD, "position"))
+        weeks = F.when(rivals > F.col("slots"), F.col("weeks"))
+        whole_season = F.expr("array(struct(0 AS week, total AS score))")
+        scored = scored.repartition(*SQUAD).withColumn("weeks", weeks.otherwise(whole_season))
+    contest = [*SQUAD, "position", "week"]
     # With a hash as the first key, the sort rarely has to look at the others.
-    best_first = Window.partitionBy(F.xxhash64(*rivals), *rivals).orderBy(F.desc("score"))
-    starters = scores.withColumn("slot", F.row_number().over(best_first)).where("slot <= slots")
-    totals = starters.groupBy(*SQUAD).agg(F.expr("sum(score) / 100 AS points"))
+    scores = scored.selectExpr(*SQUAD, "position", "slots", "inline(weeks)")
+    scores = scores.withColumn("contest", F.xxhash64(*contest))
+    best = top_rows(scores, ["contest", *contest], ["-score"], max(lineup.values()), "slot")
+    totals = best.where("slot <= slots").groupBy(*SQUAD).agg(F.expr("sum(score) / 100 AS points"))
     squads = picks.select(*SQUAD).distinct().join(totals, SQUAD, "left").fillna({"points": 0})
     return row_numbers(squads, DRAFT, ["-points", "seat"], "place")
 

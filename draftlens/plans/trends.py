@@ -11,7 +11,7 @@ from draftlens.functions.arithmetic import hundredths, one_decimal, strict_sum
 from draftlens.functions.dates import DAYS_PER_YEAR, date_spine, decimal_year, trend_day
 from draftlens.functions.names import position_label
 from draftlens.operators.joins import null_safe_join
-from draftlens.operators.ranking import row_numbers, top_rows
+from draftlens.operators.ranking import Groups, row_numbers, top_rows
 from draftlens.operators.regression import group_ols
 from draftlens.operators.smoothing import group_loess
 from draftlens.plans.players import rookie_flag
@@ -101,7 +101,7 @@ def recent_adp(snapshots: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
 def recent_ranking(snapshots: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """All listings of each market's latest days, ranked by pick-weighted ADP."""
     listings = recent_adp(snapshots, days)
-    return row_numbers(listings, ["market_id"], _LISTING_ORDER, "rk", sized_by=listings)
+    return Groups(listings, ["market_id"]).number(listings, _LISTING_ORDER, "rk")
 
 
 def near_max_flag(listings: DataFrame, slack: int = NEAR_MAX_SLACK) -> DataFrame:
@@ -139,11 +139,12 @@ def trend_from_weights(
     """
     windows = edge_window(weights, ["opening", "recent"], days)
     totals = materialize(weight_totals(windows, ["edge", *LISTING]))
-    opening = weighted_adp(totals.where("edge = 'opening'"), MARKET_PLAYER)
+    first_days = totals.where("edge = 'opening'")
+    opening = weighted_adp(first_days, MARKET_PLAYER)
     recent = weighted_adp(totals.where("edge = 'recent'"), LISTING).drop("adp_agg")
     moves = rank_change(
         top_rows(recent, ["market_id"], _LISTING_ORDER, max_rank, "rk"),
-        row_numbers(opening, ["market_id"], ["adp", "player"], "rk", sized_by=totals),
+        Groups(first_days, ["market_id"]).number(opening, ["adp", "player"], "rk"),
         missing_rank,
     )
     # At most max_rank rows of a market are left, so a plain window is safe.

@@ -1,12 +1,13 @@
 """Parquet tables that change one numbered batch at a time, for upserts and stream sinks.
 
-Each batch is a folder, and it counts only once its marker file exists. So a reader never sees half
-a batch, and writing a finished batch again does nothing. Finished folders are never changed or
-removed. A table must have one writer at a time.
+Each attempt at a batch writes a new folder, which counts only once its marker file exists. So a
+reader never sees half a batch, and writing a finished batch again does nothing. No folder is ever
+changed or removed. A table must have one writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,45 +29,42 @@ class BatchTable:
         self.path = path
         self.schema = StructType.fromDDL(schema)
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
+    def batch_ids(self) -> list[int]:
         """The numbers of the finished batches, in order."""
-        return self._finished("batch", before)
+        return list(self._finished("batch"))
 
-    def write(self, rows: DataFrame, batch_id: int | None = None) -> bool:
-        """Add a batch, by default the next one. Returns False if it had been written already."""
-        finished = self.batch_ids()
-        if batch_id in finished:
-            return False
-        self._commit(rows, "batch", max(finished, default=-1) + 1 if batch_id is None else batch_id)
-        return True
-
-    def batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, as they were written."""
-        return self._scan([self._folder("batch", batch_id) for batch_id in batch_ids])
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Add a batch, by default the next one, unless it exists. Returns its stored rows."""
+        finished = self._finished("batch")
+        number = max(finished, default=-1) + 1 if batch_id is None else batch_id
+        return self._scan([finished.get(number) or self._commit(rows, "batch", number)])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
-        return self.batches(self.batch_ids(before))
+        return self._scan(list(self._finished("batch", before).values()))
 
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}-{number:09d}"
+    def written_after(self, batch_id: int) -> DataFrame:
+        """The rows of all later batches, as they were written."""
+        return self._scan([folder for n, folder in self._finished("batch").items() if n > batch_id])
 
-    def _finished(self, kind: str, before: int | None) -> list[int]:
-        markers = filesystem.glob(self.spark, f"{self.path}/{kind}-*/{_MARKER}")
-        numbers = (int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers)
-        return sorted(number for number in numbers if before is None or number < before)
+    def _finished(self, kind: str, before: int | None = None) -> dict[int, str]:
+        """The marked folders of a kind by their numbers, in order."""
+        markers = sorted(filesystem.glob(self.spark, self.path, f"{kind}-*/{_MARKER}"))
+        folders = {int(marker.split("-")[1]): marker.split("/")[0] for marker in markers}
+        return {n: folder for n, folder in folders.items() if before is None or n < before}
 
-    def _commit(self, rows: DataFrame, kind: str, number: int) -> None:
-        folder = self._folder(kind, number)
-        # Only an attempt that stopped short of the marker can have left files here.
-        rows.to(self.schema).write.mode("overwrite").parquet(folder)
-        filesystem.touch(self.spark, f"{folder}/{_MARKER}")
+    def _commit(self, rows: DataFrame, kind: str, number: int) -> str:
+        folder = f"{kind}-{number:09d}-{uuid.uuid4().hex[:8]}"
+        rows.to(self.schema).write.parquet(f"{self.path}/{folder}")
+        filesystem.touch(self.spark, f"{self.path}/{folder}/{_MARKER}")
+        return folder
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             # The limit tells Spark that the table is empty, so it drops joins against it.
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 class KeyedTable(BatchTable):
@@ -84,38 +82,25 @@ class KeyedTable(BatchTable):
         self.keys = list(keys)
         self.merge_after = merge_after
 
-    def write(self, rows: DataFrame, batch_id: int | None = None) -> bool:
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         written = super().write(rows, batch_id)
-        changes = self._change_folders(None)
+        changes = self.live_folders()[1:]
         if len(changes) > self.merge_after:
             self._commit(self._newest(changes), "merged", self.batch_ids()[-1])
         return written
 
     def read(self, before: int | None = None) -> DataFrame:
-        first = self.batches(self.batch_ids(before)[:1])
-        changes = self._change_folders(before)
+        folders = self.live_folders(before)
+        first, changes = self._scan(folders[:1]), folders[1:]
         if not changes:
             return first
         replaced = stored(self._scan(changes).select(*self.keys).distinct())
         kept = null_safe_join(first, replaced, self.keys, "left_anti")
         return kept.unionByName(self._newest(changes))
 
-    def _change_folders(self, before: int | None) -> list[str]:
-        """The folders that hold all changes since the first batch, oldest first."""
-        merged = self._finished("merged", before)[-1:]
-        later = [n for n in self.batch_ids(before)[1:] if n > max(merged, default=-1)]
-        return [
-            *(self._folder("merged", number) for number in merged),
-            *(self._folder("batch", number) for number in later),
-        ]
-
-    def _newest(self, folders: Sequence[str]) -> DataFrame:
-        if len(folders) == 1:
-            return self._scan(folders)
-        versions = union_by_name(
-            self._scan([folder]).withColumn("_version", F.lit(version))
-            for version, folder in enumerate(folders)
-        )
-        newest = versions.groupBy(*self.keys).agg(F.expr("max(_version) AS _version"))
-        current = null_safe_join(versions, newest, [*self.keys, "_version"], "left_semi")
-        return current.drop("_version")
+    def live_folders(self, before: int | None = None) -> list[str]:
+        """The folders that a read needs: the first batch, the last merge and the batches since."""
+        batches = list(self._finished("batch", before).items())
+        merged = list(self._finished("merged", before).items())[-1:]
+        later = [batch for batch in batches[1:] if not merged or batch[0] > merged[0][0]]
+        return [folder for _, folder in batches[:1] + merged + later]

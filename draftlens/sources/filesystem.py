@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern."""
-    system, path = locate(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(path) or ()]
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a pattern, relative to the folder."""
+    literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
+    system, path = locate(spark, f"{literal}/{pattern}")
+    depth = len(pattern.split("/"))
+    matches = (status.getPath().toString() for status in system.globStatus(path) or ())
+    return ["/".join(match.split("/")[-depth:]) for match in matches]
 
 
 def touch(spark: SparkSession, location: str) -> None:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from draftlens.sources import filesystem
 from draftlens.sources.schemas import TABLES
 
 
@@ -29,7 +30,14 @@ def stream_table(
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``df`` the whole content of the table at ``path`` and return that table."""
+    """Make ``df`` the whole content of the table at ``path`` and return that table.
+
+    A folder that holds anything other than such a table is refused.
+    """
+    own = ("part-", "_SUCCESS", "_temporary", *(f"{column}=" for column in partition_by))
+    for entry in filesystem.glob(df.sparkSession, path, "*"):
+        if not entry.startswith(own):
+            raise FileExistsError(f"{path} is not a result table: it holds {entry}.")
     _writer(df, partition_by, "static").parquet(path)
     return _read_back(df, path)
 

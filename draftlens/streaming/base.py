@@ -71,9 +71,11 @@ class AggregateJob(StreamJob):
         self.table = KeyedTable(spark, f"{output}/current", schema, keys)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.write(batch, batch_id):
+        if batch_id in self.table.batch_ids():
             # Spark saves the aggregation's state only as the batch is read to its end.
             batch.write.format("noop").mode("append").save()
+        else:
+            self.table.write(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -95,7 +97,6 @@ def admit_events(
     """
     earlier = within_range(seen.read(before=batch_id), events, group[0])
     fresh = events.distinct().join(earlier, events.columns, "left_anti")
-    seen.write(fresh.sortWithinPartitions(group[0]), batch_id)
-    added = seen.batches([batch_id])
+    added = seen.write(fresh.sortWithinPartitions(group[0]), batch_id)
     touched = added.select(*group).distinct()
     return added.unionByName(earlier.join(touched, list(group), "left_semi"))

@@ -57,9 +57,9 @@ class DraftTrend(StreamJob):
         known = self.windows.read(before=batch_id).join(touched, "market_id", "left_semi")
         rows = known.unionByName(trends.pick_weights(batch).select(*known.columns))
         kept = rows.join(trends.window_days(rows), BOARD, "left_semi")
-        self.windows.write(trends.weight_totals(kept, [*trends.LISTING, "scrape_date"]), batch_id)
-        trend = trends.trend_from_weights(self.windows.batches([batch_id]), self.rookies)
-        self.report.write(trend, batch_id)
+        totals = trends.weight_totals(kept, [*trends.LISTING, "scrape_date"])
+        windows = self.windows.write(totals, batch_id)
+        self.report.write(trends.trend_from_weights(windows, self.rookies), batch_id)
 
     def result(self) -> DataFrame:
         return self.report.read()

@@ -38,9 +38,9 @@ class RunningAdp(StreamJob):
         return league_picks(stream).selectExpr(*DRAFT, pick_and_draft)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.first_picks.write(self._improvements(batch, batch_id), batch_id)
-        self.counts.write(self._updated_counts(batch_id), batch_id)
-        self.board.write(self._boards(self.counts.batches([batch_id])), batch_id)
+        improved = self.first_picks.write(self._improvements(batch, batch_id), batch_id)
+        counts = self.counts.write(self._updated_counts(improved, batch_id), batch_id)
+        self.board.write(self._boards(counts), batch_id)
 
     def result(self) -> DataFrame:
         return self.board.read()
@@ -55,10 +55,10 @@ class RunningAdp(StreamJob):
         )
         offered = batch.groupBy(*taking).agg(F.expr("min(pick) AS pick"))
         compared = null_safe_join(offered, counted, taking, "left")
-        return compared.where("withdrawn IS NULL OR pick < withdrawn")
+        improved = compared.where("withdrawn IS NULL OR pick < withdrawn")
+        return improved.sortWithinPartitions("draft_id")
 
-    def _updated_counts(self, batch_id: int) -> DataFrame:
-        improved = self.first_picks.batches([batch_id])
+    def _updated_counts(self, improved: DataFrame, batch_id: int) -> DataFrame:
         changes = improved.selectExpr(
             *MARKET_PLAYER, "stack(2, pick, 1L, withdrawn, -1L) AS (pick, drafts)"
         ).where("pick IS NOT NULL")

@@ -8,7 +8,7 @@ from draftlens.operators.ranking import keep_first
 from draftlens.plans import deliveries, pages
 from draftlens.plans.deliveries import FILE
 from draftlens.sources.batch_tables import BatchTable, KeyedTable
-from draftlens.sources.schemas import BOARD, TABLES
+from draftlens.sources.schemas import BOARD
 from draftlens.streaming.base import StreamJob
 from draftlens.workspace import stored
 
@@ -33,10 +33,9 @@ class SnapshotIngest(StreamJob):
         offered = batch.drop("content")
         known = self.taken.read(before=batch_id).join(offered, FILE, "left_semi")
         first = keep_first(offered.unionByName(known), FILE, ["arrived_at", "file_id"])
-        self.taken.write(first.join(known, "file_id", "left_anti"), batch_id)
+        new = self.taken.write(first.join(known, "file_id", "left_anti"), batch_id)
 
-        files = batch.join(self.taken.batches([batch_id]), "file_id", "left_semi")
-        lines = stored(deliveries.parse_lines(files))
+        lines = stored(deliveries.parse_lines(batch.join(new, "file_id", "left_semi")))
         self.rejected.write(deliveries.rejected_lines(lines), batch_id)
         self.rows.write(deliveries.good_rows(lines), batch_id)
 
@@ -50,9 +49,8 @@ class PageIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        row_schema = f"capture_id bigint, row_num int, {TABLES['adp_snapshots']}"
         self.status = KeyedTable(spark, f"{output}/status", pages.OUTCOME_SCHEMA, BOARD)
-        self.rows = BatchTable(spark, f"{output}/rows", row_schema)
+        self.rows = BatchTable(spark, f"{output}/rows", pages.ROW_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return pages.daily_captures(stream)

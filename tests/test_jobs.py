@@ -60,7 +60,7 @@ def test_backfill_resumes_repeats_nothing_and_retries_open_days(spark, tmp_path,
     assert files_under(tmp_path) == stored
 
     assert run((4, page()), (2, page())) == [*finished, ("ok", 6, 1), ("no_page", None, None)]
-    assert ingest.backfilled_rows(spark, str(tmp_path)).count() == 13
+    assert ingest.backfilled_boards(spark, str(tmp_path)).read().count() == 13
 
 
 def test_range_exports_have_an_index_and_report_unusable_pages(spark, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 from draftlens import workspace
 from draftlens.sources import csv_files, filesystem
 from draftlens.sources.batch_tables import BatchTable, KeyedTable
-from draftlens.sources.tables import season_scan, store_seasons
+from draftlens.sources.tables import replace_table, season_scan, store_seasons
 from tests.support import assert_same_rows, day, files_under, table, tuples
 
 # Made-up names with everything that can trip a CSV writer.
@@ -91,9 +91,15 @@ def test_an_unfinished_batch_is_invisible_and_a_finished_one_final(spark, tmp_pa
         stopped.setattr(filesystem, "touch", lambda *_: None)
         stored.write(spark.range(5), 0)
     assert tuples(stored.read()) == []
-    assert stored.write(spark.range(1), 0)
-    assert not stored.write(spark.range(9), 0)
-    assert tuples(stored.read()) == [(0,)]
+    stored.write(spark.range(1), 0)
+    assert tuples(stored.write(spark.range(9), 0)) == tuples(stored.read()) == [(0,)]
+
+
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        replace_table(spark.range(1), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
 def test_only_stages_made_in_the_block_are_removed(spark):
