@@ -10,7 +10,6 @@ from draftlens.jobs import ingest
 from draftlens.operators.joins import union_by_name
 from draftlens.plans import history, trends
 from draftlens.plans.deliveries import FIRST_DAY
-from draftlens.sources.schemas import BOARD
 from draftlens.sources.tables import replace_table
 from draftlens.workspace import stored
 

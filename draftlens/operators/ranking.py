@@ -119,6 +119,15 @@ def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str], name:
     return Groups(rows, keys).number(rows, order, name)
 
 
+def colocate(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition a scan by ``keys`` if all its groups are small.
+
+    A chain of steps within those groups then shares one shuffle. If a group is large the scan stays
+    as it is, and each step combines rows before a shuffle of its own.
+    """
+    return df.repartition(*keys) if Groups(df, keys).all_small else df
+
+
 def top_rows(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, name: str
 ) -> DataFrame:

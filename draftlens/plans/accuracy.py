@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from draftlens.functions.arithmetic import hundredths
 from draftlens.functions.names import is_individual
 from draftlens.operators.ranking import Groups, keep_first
-from draftlens.operators.regression import correlation, group_cor_test, group_spreads, with_spreads
+from draftlens.operators.regression import correlation, group_cor_test, group_spreads
 from draftlens.operators.smoothing import group_loess, group_spline
 from draftlens.plans.players import outcome_join
 from draftlens.sources.schemas import BOARD, MARKET_PLAYER

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import round_ratio
 from draftlens.operators.joins import null_safe_join
-from draftlens.operators.ranking import Groups, row_numbers
+from draftlens.operators.ranking import Groups, colocate, row_numbers
 from draftlens.sources.schemas import BOARD, BOARD_HEADERS, MARKET_PLAYER
 from draftlens.workspace import materialize, stored
 
@@ -101,7 +101,8 @@ def range_boards(
 def validate_drafts(picks: DataFrame) -> DataFrame:
     """Per draft: its lost, skipped and doubled picks, and whether it may feed a board."""
     listing = ["player", "team", "position"]
-    once = picks.groupBy(*DRAFT, "num_teams", "pick", *listing).agg(F.expr("count(*) AS n_rows"))
+    log = colocate(picks, DRAFT)
+    once = log.groupBy(*DRAFT, "num_teams", "pick", *listing).agg(F.expr("count(*) AS n_rows"))
     shared = [F.expr("max(num_teams) AS num_teams"), F.expr("sum(n_rows) AS n_rows")]
     players = once.groupBy(*DRAFT, *listing).agg(
         *shared,

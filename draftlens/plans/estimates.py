@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.operators.ranking import Groups
+from draftlens.operators.regression import NORMAL_95
 from draftlens.plans.drafts import DRAFT, UNDRAFTED_PICK, first_picks, unique_picks
 from draftlens.sources.schemas import MARKET_PLAYER
 from draftlens.workspace import materialize, stored
@@ -67,6 +68,9 @@ def frequent_first_rounders(picks: DataFrame, share: float = FREQUENT_SHARE) ->
 def sampled_adp(picks: DataFrame, seed: int = 0, undrafted_pick: int = UNDRAFTED_PICK) -> DataFrame:
     """Every drafted player's ADP in a uniform sample of each market's whole drafts.
 
+    ``margin`` is the sample's own 95% margin of error. It is 0 where all drafts were drawn, and
+    also for a player whom no drawn draft took, of whom the sample shows no spread.
+
     Drafts are drawn in the order of a seeded hash, so the same seed draws the same sample however
     the log is partitioned, and a retried task agrees with its first attempt.
     """
@@ -79,12 +83,22 @@ def sampled_adp(picks: DataFrame, seed: int = 0, undrafted_pick: int = UNDRAFTED
     drawn = Groups(drafts, ["market_id"]).number(lots, ["lot", "draft_id"], "turn")
     sample = stored(drawn.join(markets, "market_id").where("turn <= sampled").select(*DRAFT))
 
-    taken = first_picks(picks.join(sample, DRAFT, "left_semi")).groupBy(*MARKET_PLAYER)
-    leads = taken.agg(F.expr(f"sum({undrafted_pick}L - pick) AS lead"))
+    # A pick's lead over the undrafted pick is 0 in a draft without the player, which needs no row.
+    leads = (
+        first_picks(picks.join(sample, DRAFT, "left_semi"))
+        .withColumn("lead", F.expr(f"{undrafted_pick}L - pick"))
+        .groupBy(*MARKET_PLAYER)
+        .agg(F.expr("sum(lead) AS total"), F.expr("sum(pow(lead, 2)) AS squares"))
+    )
+    variance = "greatest(squares - pow(total, 2) / sampled, 0) / greatest(sampled - 1, 1)"
     players = picks.select(*MARKET_PLAYER).dropna().distinct()
-    adp = f"({undrafted_pick} * sampled - coalesce(lead, 0)) / sampled"
     return (
         players.join(leads, MARKET_PLAYER, "left")
+        .fillna(0, ["total", "squares"])
         .join(markets, "market_id")
-        .selectExpr(*MARKET_PLAYER, "drafts", "sampled", f"{adp} AS adp")
+        .selectExpr(
+            *(*MARKET_PLAYER, "drafts", "sampled"),
+            f"({undrafted_pick} * sampled - total) / sampled AS adp",
+            f"{NORMAL_95} * sqrt({variance} * (1 / sampled - 1 / drafts)) AS margin",
+        )
     )

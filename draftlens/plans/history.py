@@ -14,7 +14,7 @@ from draftlens.functions.ordering import sortable_struct
 from draftlens.operators.grouped import GroupModel, group_apply
 from draftlens.operators.huber import group_huber
 from draftlens.operators.joins import null_safe_join
-from draftlens.operators.ranking import Groups, keep_first
+from draftlens.operators.ranking import Groups, colocate, keep_first
 from draftlens.operators.regression import group_spreads, moment_sums, slope, with_spreads
 from draftlens.plans.trends import WINDOW_DAYS, pick_weights, weighted_adp
 from draftlens.sources.schemas import BOARD, MARKET_PLAYER
@@ -32,7 +32,8 @@ def nested_history(snapshots: DataFrame) -> DataFrame:
     """One row per market and player, holding all of the player's board rows in date order."""
     fields = ["scrape_date", *_LISTED]
     # Copies travel as one entry with a count, and are repeated only in the finished array.
-    entries = snapshots.groupBy(*MARKET_PLAYER, *fields).agg(F.expr("count(*) AS copies"))
+    rows = colocate(snapshots, MARKET_PLAYER)
+    entries = rows.groupBy(*MARKET_PLAYER, *fields).agg(F.expr("count(*) AS copies"))
     players = entries.groupBy(*MARKET_PLAYER).agg(
         F.expr("sum(copies) AS n"),
         F.expr("min(scrape_date) AS first_date"),

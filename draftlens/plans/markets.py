@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import hundredths, one_decimal
 from draftlens.operators.clusters import group_clusters
-from draftlens.operators.ranking import Groups, top_rows
+from draftlens.operators.ranking import Groups, colocate, top_rows
 from draftlens.operators.regression import correlation, moment_sums, with_spreads
 from draftlens.plans.players import rookie_flag
 from draftlens.plans.trends import pick_weights, weight_totals
@@ -76,9 +76,10 @@ def daily_quotes(snapshots: DataFrame) -> DataFrame:
 
 def cross_market_spread(snapshots: DataFrame) -> DataFrame:
     """How far the markets that quote a player on a day disagree, and which quotes the latest."""
-    quotes = daily_quotes(snapshots).withColumn("price", hundredths("adp"))
+    player_day = ["player", "scrape_date"]
+    quotes = daily_quotes(colocate(snapshots, player_day)).withColumn("price", hundredths("adp"))
     # The exact median keeps a count per distinct price, and an ADP has few possible values.
-    spreads = quotes.groupBy("player", "scrape_date").agg(
+    spreads = quotes.groupBy(*player_day).agg(
         F.expr("count(*) AS markets"),
         F.expr("min(adp) AS min_adp"),
         F.expr("max(adp) AS max_adp"),

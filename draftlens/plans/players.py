@@ -57,9 +57,9 @@ def outcome_join(
     This equals a join after :func:`apply_aliases`. Here the aliases are applied backwards to the
     outcomes, so that the much larger draft side is joined once instead of twice.
     """
-    renames = _renames(aliases)
-    renamed = outcomes.join(renames, "full_player_name").drop("full_player_name")
-    direct = outcomes.withColumnRenamed("full_player_name", "draft_name")
+    renames, named = _renames(aliases), outcomes.where("full_player_name IS NOT NULL")
+    renamed = named.join(renames, "full_player_name").drop("full_player_name")
+    direct = named.withColumnRenamed("full_player_name", "draft_name")
     lookup = stored(renamed.unionByName(direct.join(renames, "draft_name", "left_anti")))
     stripped = df.withColumn("draft_name", strip_periods("player"))
     return stripped.join(lookup, "draft_name", how).drop("draft_name")

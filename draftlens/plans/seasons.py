@@ -33,8 +33,9 @@ def season_results(games: DataFrame, roster: DataFrame, score: str = "full_ppr")
 
 def season_over_season(games: DataFrame, roster: DataFrame) -> DataFrame:
     """Each season's results on their own, beside the player's results exactly a season earlier."""
-    totals = roster_enrich(season_points(games, ["season", "player_id"]), roster)
-    ranked = finish_rank(totals.select("season", "player_id", "position", "games", "fp"), ["season"])
+    player_season = ["season", "player_id"]
+    totals = roster_enrich(season_points(games, player_season), roster)
+    ranked = finish_rank(totals.select(*player_season, "position", "games", "fp"), ["season"])
     season_before = Window.partitionBy("player_id").orderBy("season").rangeBetween(-1, -1)
     return ranked.withColumns(
         {f"prev_{name}": F.max(name).over(season_before) for name in ("fp", "rank")}

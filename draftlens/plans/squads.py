@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import hundredths
 from draftlens.operators.joins import latest_before_join
-from draftlens.operators.ranking import Groups, keep_first, row_numbers, top_rows
+from draftlens.operators.ranking import Groups, row_numbers, top_rows
 from draftlens.plans.drafts import DRAFT, unique_picks
 from draftlens.plans.markets import daily_quotes
 from draftlens.plans.players import outcome_join, roster_enrich
@@ -83,37 +83,49 @@ def standings(
     roster: DataFrame,
     lineup: Mapping[str, int] = LINEUP,
 ) -> DataFrame:
-    """Each squad's season ``points`` from its best weekly lineups, and its ``place`` in the draft."""
-    seasons = (
+    """Each squad's season ``points`` from its best weekly lineups, and ``place`` in its draft."""
+    # From here on a position is its place in the lineup: numbers group and sort faster than text.
+    members = stored(
+        picks.where("player IS NOT NULL")
+        .withColumn("position", F.array_position(F.lit(list(lineup)), F.col("position")))
+        .groupBy(*SQUAD, "player")
+        .agg(F.expr("int(min_by(position, pick)) AS position"))
+        .where("position > 0")
+        .withColumn("slots", F.element_at(F.lit(list(lineup.values())), F.col("position")))
+    )
+    scores = _member_scores(members, aliases, _weekly_scores(games, roster))
+    contest = [*SQUAD, "position", "week"]
+    # With a hash as the first key, the sort rarely has to look at the others.
+    keyed = scores.withColumn("contest", F.xxhash64(*contest))
+    best = top_rows(keyed, ["contest", *contest], ["-score"], max(lineup.values()), "slot")
+    totals = best.where("slot <= slots").groupBy(*SQUAD).agg(F.expr("sum(score) / 100 AS points"))
+    squads = picks.select(*SQUAD).distinct().join(totals, SQUAD, "left").fillna({"points": 0})
+    return row_numbers(squads, DRAFT, ["-points", "seat"], "place")
+
+
+def _weekly_scores(games: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per name: the best score of each week as one short array, and the ``total`` of those."""
+    return (
         roster_enrich(games.select("player_id", "week", "full_ppr"), roster)
         .groupBy("full_player_name", "week")
         .agg(F.max(hundredths("full_ppr")).alias("score"))
         .groupBy("full_player_name")
         .agg(F.expr("collect_list(struct(week, score)) AS weeks"), F.expr("sum(score) AS total"))
     )
-    named = picks.where("player IS NOT NULL").select(*SQUAD, "player", "pick", "position")
-    slots = " ".join(f"WHEN '{position}' THEN {count}" for position, count in lineup.items())
-    members = stored(
-        keep_first(named, ["player", *SQUAD], ["pick"])
-        .withColumn("slots", F.expr(f"CASE position {slots} END"))
-        .where("slots IS NOT NULL")
-    )
-    scored = outcome_join(members, aliases, materialize(seasons))
+
+
+def _member_scores(members: DataFrame, aliases: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Each squad member's ``score`` per ``week``."""
+    weeks = F.col("weeks")
     if Groups(members, SQUAD).all_small:
-        # A member's season travels as one short array and is unpacked after the last shuffle.
+        # Shuffling the members here spares the steps after it a shuffle of all their weeks.
+        members = members.repartition(*SQUAD)
         # Where a position has a slot for everyone, the total can stand in for all the weeks.
-        rivals = F.count("*").over(Window.partitionBy(*SQUAD, "position"))
-        weeks = F.when(rivals > F.col("slots"), F.col("weeks"))
+        contested = F.count("*").over(Window.partitionBy(*SQUAD, "position")) > F.col("slots")
         whole_season = F.expr("array(struct(0 AS week, total AS score))")
-        scored = scored.repartition(*SQUAD).withColumn("weeks", weeks.otherwise(whole_season))
-    contest = [*SQUAD, "position", "week"]
-    # With a hash as the first key, the sort rarely has to look at the others.
-    scores = scored.selectExpr(*SQUAD, "position", "slots", "inline(weeks)")
-    scores = scores.withColumn("contest", F.xxhash64(*contest))
-    best = top_rows(scores, ["contest", *contest], ["-score"], max(lineup.values()), "slot")
-    totals = best.where("slot <= slots").groupBy(*SQUAD).agg(F.expr("sum(score) / 100 AS points"))
-    squads = picks.select(*SQUAD).distinct().join(totals, SQUAD, "left").fillna({"points": 0})
-    return row_numbers(squads, DRAFT, ["-points", "seat"], "place")
+        weeks = F.when(contested, weeks).otherwise(whole_season)
+    scored = outcome_join(members, aliases, seasons).withColumn("weeks", weeks)
+    return scored.selectExpr(*SQUAD, "position", "slots", "inline(weeks)")
 
 
 def _top_pairs(members: DataFrame, players: DataFrame, top: int) -> DataFrame:

@@ -80,7 +80,7 @@ def frequent_first_round_picks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_adp_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's 12-team ADP as a random tenth of its drafts shows it."""
-    return estimates.sampled_adp(drafts.league_picks(_picks(spark, data_dir)))
+    return estimates.sampled_adp(drafts.league_picks(_picks(spark, data_dir))).drop("margin")
 
 
 def _picks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 -- uses: file_versions
--- The non-empty lines of all files with a readable header, typed and judged.
+-- The non-empty lines of all files with a readable header, typed and checked.
 WITH lines AS (
     SELECT file_id, market_id, is_first, is_latest,
            unnest(regexp_split_to_array(content, '\r?\n')) AS line,

@@ -19,6 +19,7 @@ SELECT player, full_player_name, (a != b)::INT AS distance
 FROM near
 WHERE list_bool_or([
     left(a, i - 1) = left(b, i - 1)
-        AND substr(a, i + (length(a) >= length(b))::INT) = substr(b, i + (length(b) >= length(a))::INT)
+        AND substr(a, i + (length(a) >= length(b))::INT)
+            = substr(b, i + (length(b) >= length(a))::INT)
     FOR i IN range(1, length(a) + 2)
 ])

@@ -3,7 +3,8 @@ WITH tails AS (
     SELECT * EXCLUDE html,
            regexp_extract_all(
                regexp_replace(html, '(?s)<!--.*?(-->|$)', '', 'g'),
-               '(?s)(?i:<table(?:\s[^>]*)?\sid)\s*=\s*(?:"adp"[^>]*|''adp''[^>]*|adp(?:\s[^>]*)?)>(.*)',
+               '(?s)(?i:<table(?:\s[^>]*)?\sid)\s*=\s*'
+                   || '(?:"adp"[^>]*|''adp''[^>]*|adp(?:\s[^>]*)?)>(.*)',
                1
            )[1] AS tail
     FROM captured_pages

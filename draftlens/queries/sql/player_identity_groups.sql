@@ -9,7 +9,8 @@ WITH RECURSIVE names AS (
 ), links AS (
     SELECT draft_name AS a, roster_name AS b FROM name_aliases
     UNION SELECT roster_name, draft_name FROM name_aliases
-    UNION SELECT x.full_player_name, y.full_player_name FROM roster x JOIN roster y USING (player_id)
+    UNION SELECT x.full_player_name, y.full_player_name
+    FROM roster x JOIN roster y USING (player_id)
     UNION SELECT x.name, y.name
     FROM names x JOIN names y ON replace(x.name, '.', '') = replace(y.name, '.', '')
 ), reached AS (

@@ -2,7 +2,8 @@
 WITH finishes AS (
     SELECT season, player_id, position, count(*) AS games,
            round_even((sum(full_ppr) * 10)::DOUBLE, 0) / 10 AS fp,
-           row_number() OVER (PARTITION BY season, position ORDER BY fp DESC, player_id)::INT AS rank
+           row_number() OVER (PARTITION BY season, position ORDER BY fp DESC, player_id)::INT
+               AS rank
     FROM all_box_scores
     GROUP BY season, player_id, position
 )

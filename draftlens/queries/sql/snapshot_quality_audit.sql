@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *, (rk, player, team, position, adp, min_pick, max_pick, picks) AS whole_row,
            count(*) OVER (PARTITION BY market_id, scrape_date, player) > 1 AS name_repeats,
            rk IS NOT NULL AND adp < max(adp) OVER (
@@ -16,5 +16,5 @@ SELECT market_id, scrape_date, count(*) AS n_rows,
        count(*) FILTER (min_pick > max_pick OR picks < 1) AS bad_ranges,
        list(rk ORDER BY rk) IS NOT DISTINCT FROM range(1, n_rows + 1) AS ranks_ok,
        count(*) FILTER (out_of_order) = 0 AS order_ok
-FROM judged
+FROM checked
 GROUP BY market_id, scrape_date

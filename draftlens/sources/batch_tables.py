@@ -104,3 +104,15 @@ class KeyedTable(BatchTable):
         merged = list(self._finished("merged", before).items())[-1:]
         later = [batch for batch in batches[1:] if not merged or batch[0] > merged[0][0]]
         return [folder for _, folder in batches[:1] + merged + later]
+
+    def _newest(self, folders: Sequence[str]) -> DataFrame:
+        """Each key's rows from the last of the folders that has any."""
+        if len(folders) == 1:
+            return self._scan(folders)
+        versions = union_by_name(
+            self._scan([folder]).withColumn("_version", F.lit(version))
+            for version, folder in enumerate(folders)
+        )
+        newest = versions.groupBy(*self.keys).agg(F.expr("max(_version) AS _version"))
+        current = null_safe_join(versions, newest, [*self.keys, "_version"], "left_semi")
+        return current.drop("_version")

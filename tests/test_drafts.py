@@ -91,9 +91,8 @@ def test_distinct_counts_of_small_periods_are_exact(spark, data_dir):
 
 
 def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
-    log = spark.range(90_000).selectExpr(
-        "id AS draft_id", "string(id % 40000) AS player", "DATE'2020-03-31' + int(id % 2) draft_date"
-    )
+    two_months = "DATE'2020-03-31' + int(id % 2) AS draft_date"
+    log = spark.range(90_000).selectExpr("id AS draft_id", "string(id % 40000) player", two_months)
     once, twice = (
         tuples(estimates.distinct_counts(estimates.daily_summaries(rows)).drop("n_rows"))
         for rows in (log, log.union(log).repartition(3))
@@ -123,5 +122,7 @@ def test_the_sample_is_a_tenth_and_depends_on_the_seed_alone(spark):
     )
     first = estimates.sampled_adp(log, seed=1).first()
     assert (first.sampled, first.adp) == (101, approx(500, abs=90))
+    standard_error = np.std(range(1001)) * (1 / 101 - 1 / 1001) ** 0.5
+    assert first.margin == approx(1.96 * standard_error, rel=0.15)
     assert estimates.sampled_adp(log.repartition(3), seed=1).first() == first
     assert estimates.sampled_adp(log, seed=2).first() != first

@@ -41,7 +41,8 @@ def test_backfill_resumes_repeats_nothing_and_retries_open_days(spark, tmp_path,
     files = deliveries(spark, day01="\n")
 
     def run(*more):
-        report = ingest.backfill(captures(spark, *pages, *more), files, str(tmp_path), day(1), day(6))
+        captured = captures(spark, *pages, *more)
+        report = ingest.backfill(captured, files, str(tmp_path), day(1), day(6))
         return [row[1:] for row in tuples(report, "scrape_date", "status", "capture_id", "n_rows")]
 
     with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
@@ -132,7 +133,8 @@ def picks(spark, *rows):
 
 def test_rebuilding_a_dates_boards_keeps_the_other_dates(spark, tmp_path):
     def log(player):
-        return picks(spark, *({"draft_id": n, "draft_date": day(n), "player": player} for n in (1, 2)))
+        rows = ({"draft_id": n, "draft_date": day(n), "player": player} for n in (1, 2))
+        return picks(spark, *rows)
 
     drafts.store_daily_boards(log("Abe"), str(tmp_path))
     boards = drafts.store_daily_boards(log("Bo"), str(tmp_path), dates=[day(2)])
@@ -163,5 +165,6 @@ def test_the_trend_report_runs_from_csv_files_and_a_rerun_replaces_it(spark, tmp
         ("RB1", "Bo", -1, 1),
         ("RB2", "Abe", 1, 0),
     ]
-    for name, rows in (("daily_drafts", 2), ("slopes", 2), ("top_movers", 4), ("rejected_lines", 0)):
+    side_tables = {"daily_drafts": 2, "slopes": 2, "top_movers": 4, "rejected_lines": 0}
+    for name, rows in side_tables.items():
         assert spark.read.parquet(str(output / name)).count() == rows

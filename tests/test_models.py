@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from draftlens.operators.ranking import GROUP_LIMIT_SETTING
 from draftlens.plans import forecasts
 from draftlens.queries import catalog
 from draftlens.sources.tables import read_table
@@ -19,7 +20,8 @@ def mse(actual, predicted) -> float:
     return ((actual - predicted) ** 2).mean()
 
 
-def test_choice_strengths_follow_the_update_rule(spark, data_dir):
+def test_choice_strengths_of_small_and_large_markets(spark, data_dir, setting):
+    setting(GROUP_LIMIT_SETTING, 2000)
     lists = database(data_dir).sql(
         """SELECT list((market_id, player) ORDER BY pick)
            FROM (SELECT market_id, draft_id, player, min(pick) AS pick FROM draft_picks

@@ -6,6 +6,7 @@ import random
 from draftlens.operators.components import connected_components
 from draftlens.operators.spelling import one_edit_pairs
 from draftlens.plans import players
+from draftlens.sources.schemas import TABLES
 from tests.support import table, tuples
 
 
@@ -35,7 +36,7 @@ def test_components_of_a_chain_a_hub_and_a_cycle(spark):
 
 def test_the_earliest_alias_applies_once_after_periods_are_removed(spark):
     renames = [(2, "AB Cole", "Wrong"), (1, "AB Cole", "Abe Cole"), (3, "Abe Cole", "Chained")]
-    aliases = spark.createDataFrame(renames, "alias_seq long, draft_name string, roster_name string")
+    aliases = spark.createDataFrame(renames, TABLES["name_aliases"])
     names = ["A.B. Cole", "Abe Cole", "Q.T. Marsh", "R.J. Fenn", None]
     drafted = table(spark, "player string", [{"player": name} for name in names])
     cleaned = ["Abe Cole", "Chained", "QT Marsh", "RJ Fenn", None]

@@ -52,7 +52,8 @@ def test_every_page_gets_its_status(spark):
 def test_cells_are_found_by_header_cleaned_and_typed(spark):
     titles = ["<b>#</b>&nbsp;Picks", "Note", "Player", "Player", "ADP", "Rk", "Team", "Position(s)"]
     header = "<tr>" + "".join(f"<th>{title}</th>" for title in [*titles, "Min", "Max"]) + "</tr>"
-    first = ["007", "x", " <a href='>'>Jos&eacute;\n O&#x27;Lark</a> ", "x", "1.5", "1", "&lt;b&gt;"]
+    link = " <a href='>'>Jos&eacute;\n O&#x27;Lark</a> "
+    first = ["007", "x", link, "x", "1.5", "1", "&lt;b&gt;"]
     second = ["1234567890", "", "&nbsp;", "", "1.234", "-2", "NA", "QB", "1.0", "٣"]
     body = "".join(f"<tr><td>{'</td>junk<td>'.join(cells)}</td></tr>" for cells in (first, second))
     assert tuples(html_table_extract(captures(spark, [page(body, header), "<p>closed</p>"]))) == [

@@ -1,7 +1,6 @@
 """Line fits, correlation tests, robust lines, clusters and the linear solvers."""
 
 import numpy as np
-import pytest
 from pytest import approx
 
 from draftlens.operators.clusters import group_clusters

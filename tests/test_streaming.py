@@ -37,7 +37,7 @@ class Inbox:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_and_a_replay_give_the_whole_tables_result(spark, data_dir, tmp_path, name):
+def test_shuffled_batches_and_a_replay_give_the_batch_result(spark, data_dir, tmp_path, name):
     job_class, followed, *static = STREAMS[name]
     tables = [read_table(spark, data_dir, table) for table in static]
     inbox, rows = Inbox(spark, tmp_path, followed), pq.read_table(f"{data_dir}/{followed}.parquet")
