@@ -10,7 +10,7 @@ WITH selected AS (
            last(position ORDER BY picked_at, draft_id, pick) AS position,
            281 * drafts + sum(pick - 281) FILTER (counts) AS total, min(pick) AS min_pick,
            max(pick) FILTER (counts) AS max_pick, count(*) FILTER (counts) AS picks, drafts,
-           ((200 * total + drafts) // (2 * drafts) * 0.01)::DECIMAL(7, 2) AS adp
+           (round(100 * total / drafts) / 100)::DECIMAL(7, 2) AS adp
     FROM selected
     WHERE player IS NOT NULL
     GROUP BY request_id, market_id, player, drafts

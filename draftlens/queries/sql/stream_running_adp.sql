@@ -1,6 +1,6 @@
 -- uses: player_draft_values
 SELECT market_id, player,
-       ((200 * sum(coalesce(pick, 281)) + count(*)) // (2 * count(*)) * 0.01)::DECIMAL(7, 2) AS adp,
+       (round(100 * sum(coalesce(pick, 281)) / count(*)) / 100)::DECIMAL(7, 2) AS adp,
        min(pick) AS min_pick, max(pick) AS max_pick, count(pick) AS picks, count(*) AS drafts
 FROM player_draft_values
 GROUP BY market_id, player

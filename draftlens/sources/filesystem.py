@@ -16,6 +16,12 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return ["/".join(match.split("/")[-depth:]) for match in matches]
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a path exists and is not a folder."""
+    system, path = locate(spark, location)
+    return system.isFile(path)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, unless there is one."""
     system, path = locate(spark, location)

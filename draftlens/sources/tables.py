@@ -25,8 +25,10 @@ def stream_table(
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream's plain path must be a folder. Written as a glob, it may be a single file too.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    path = f"{data_dir}/{name}.parquet"
+    # A stream takes a single file only as a glob, and finds partition folders only without one.
+    single_file = filesystem.is_file(spark, path)
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if single_file else path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

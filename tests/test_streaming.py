@@ -7,10 +7,20 @@ from pyspark.errors import StreamingQueryException
 
 from draftlens.cli import STREAMS
 from draftlens.sources.tables import read_table, stream_table
+from draftlens.streaming.boards import LatestListings
 from draftlens.streaming.drafts import RunningAdp
 from draftlens.streaming.ingest import PageIngest, SnapshotIngest
 from tests.boards import csv_file, page
-from tests.support import arrow_table, assert_same_rows, day, defined, files_under, moment, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    day,
+    defined,
+    files_under,
+    moment,
+    table,
+    tuples,
+)
 
 RESULTS = {
     "snapshot-ingest": "stream_snapshot_ingest",
@@ -39,7 +49,7 @@ class Inbox:
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_batches_and_a_replay_give_the_batch_result(spark, data_dir, tmp_path, name):
     job_class, followed, *static = STREAMS[name]
-    tables = [read_table(spark, data_dir, table) for table in static]
+    tables = [read_table(spark, data_dir, needed) for needed in static]
     inbox, rows = Inbox(spark, tmp_path, followed), pq.read_table(f"{data_dir}/{followed}.parquet")
     for part in np.array_split(np.arange(len(rows)), 3):
         inbox.deliver(rows.take(part))
@@ -56,6 +66,15 @@ def test_shuffled_batches_and_a_replay_give_the_batch_result(spark, data_dir, tm
     assert_same_rows(result, defined(RESULTS[name], data_dir))
 
 
+def test_a_table_split_into_date_folders_streams_with_its_dates(spark, tmp_path):
+    rows = [{"scrape_date": day(number), "rk": number} for number in (1, 2)]
+    boards = table(spark, "adp_snapshots", rows, market_id=1, player="Abe")
+    boards.write.partitionBy("scrape_date").parquet(f"{tmp_path}/adp_snapshots.parquet")
+    stream = stream_table(spark, str(tmp_path), "adp_snapshots")
+    latest = LatestListings(spark, f"{tmp_path}/out").catch_up(stream)
+    assert tuples(latest, "player", "first_date", "last_date", "rk") == [("Abe", day(1), day(2), 2)]
+
+
 def test_a_resent_file_is_ignored_and_an_idle_run_writes_nothing(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "snapshot_files"), SnapshotIngest(spark, f"{tmp_path}/out")
     for number, player in enumerate(["First", "Rewritten"]):
