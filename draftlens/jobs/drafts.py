@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.plans import drafts, estimates
+from draftlens.sources.batch_tables import KeyedTable
 from draftlens.sources.tables import replace_partitions, replace_table
 from draftlens.workspace import stored
 
@@ -39,6 +40,11 @@ def screen_drafts(picks: DataFrame, output: str) -> DataFrame:
 
 
 def count_distinct_drafted(picks: DataFrame, output: str) -> DataFrame:
-    """Store ``<output>/daily_summaries`` and answer days, months and the total from them alone."""
-    summaries = replace_table(estimates.daily_summaries(picks), f"{output}/daily_summaries")
-    return estimates.distinct_counts(summaries)
+    """Summarize whole days of picks, and answer days, months and the total from all summaries.
+
+    ``<output>/daily_summaries`` keeps the days of earlier runs, so old picks are not read again.
+    """
+    schema = "draft_date date, n_rows bigint, drafts binary, players binary"
+    summaries = KeyedTable(picks.sparkSession, f"{output}/daily_summaries", schema, ["draft_date"])
+    summaries.write(estimates.daily_summaries(picks))
+    return estimates.distinct_counts(summaries.read())

@@ -68,8 +68,7 @@ class SeasonBook:
         Totals carry the number of the last delivery that they cover, so this also completes a
         merge that stopped between its two writes.
         """
-        covered = max(self.totals.batch_ids(), default=-1)
-        delivered = max(self.games.batch_ids(), default=-1)
+        covered, delivered = self.totals.last_batch_id(), self.games.last_batch_id()
         if delivered > covered:
             players = self.games.written_after(covered).select("player_id")
             games = self.games.read().join(players, "player_id", "left_semi")

@@ -45,9 +45,9 @@ class Groups:
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the small groups, and those of the large ones."""
         if self.all_small:
-            return df, df.limit(0)
+            return df, df.where("false")
         if not self.keys:
-            return df.limit(0), df
+            return df.where("false"), df
         return (
             null_safe_join(df, self._large, self.keys, "left_anti"),
             null_safe_join(df, self._large, self.keys, "left_semi"),

@@ -29,9 +29,9 @@ _ROLE_KEY = ["posteam", "player_id", "season", "week", "game_id"]
 
 # A box score's measures, in published order.
 MEASURES = [
-    *("attempts", "completions", "pass_yards", "pass_air_yards", "pass_tds", "ints"),
-    *("sacks", "sack_yards", "carries", "rush_yards", "rush_tds"),
-    *("targets", "catches", "rec_yards", "rec_tds", "rec_air_yards", "yac", "fum_lost"),
+    "attempts", "completions", "pass_yards", "pass_air_yards", "pass_tds", "ints",
+    "sacks", "sack_yards", "carries", "rush_yards", "rush_tds",
+    "targets", "catches", "rec_yards", "rec_tds", "rec_air_yards", "yac", "fum_lost",
 ]
 
 
@@ -171,8 +171,8 @@ def passing_box(plays: DataFrame) -> DataFrame:
     passer_game = ["player_id", "season", "game_id"]
     totals = null_safe_join(role_totals(plays, [PASSING]), sack_totals(plays), passer_game, "left")
     return totals.fillna(0, SACKED.names).selectExpr(
-        *(*_ROLE_KEY, "attempts", "completions", "pass_yards AS yards", "pass_tds AS tds", "ints"),
-        *("pass_air_yards AS air_yards", "pass_yac AS yac", *SACKED.names),
+        *_ROLE_KEY, "attempts", "completions", "pass_yards AS yards", "pass_tds AS tds", "ints",
+        "pass_air_yards AS air_yards", "pass_yac AS yac", *SACKED.names,
     )
 
 
@@ -197,8 +197,8 @@ def receiving_box(plays: DataFrame) -> DataFrame:
     passing_teams = team_totals(plays).where("team_targets > 0")
     totals = null_safe_join(role_totals(plays, [RECEIVING]), passing_teams, TEAM_GAME, "left")
     return totals.selectExpr(
-        *(*_ROLE_KEY, "targets", "catches", "rec_yards AS yards", "rec_tds AS tds", "rec_fum"),
-        *("rec_air_yards AS air_yards", "yac", "team_targets", "team_air_yards"),
+        *_ROLE_KEY, "targets", "catches", "rec_yards AS yards", "rec_tds AS tds", "rec_fum",
+        "rec_air_yards AS air_yards", "yac", "team_targets", "team_air_yards",
     )
 
 
@@ -248,8 +248,8 @@ def game_box_score(
     teams = game_numbers(team_totals(scope.loaded(plays)))
     games = player_games(scope.counted(plays)).join(teams, TEAM_GAME, "left")
     ordered = games.selectExpr(
-        *("player_id", "posteam", "game_id", "season", "week", *MEASURES),
-        *("team_targets", "team_air_yards", *MILESTONES, "half_ppr", "full_ppr", "game_num"),
+        "player_id", "posteam", "game_id", "season", "week", *MEASURES,
+        "team_targets", "team_air_yards", *MILESTONES, "half_ppr", "full_ppr", "game_num",
     )
     return roster_enrich(ordered.fillna(0, ["team_targets", "team_air_yards"]), roster)
 
@@ -257,7 +257,7 @@ def game_box_score(
 def bonus_points(games: DataFrame) -> DataFrame:
     """:func:`player_games` scored in the format that rewards yardage milestones."""
     return games.select(
-        *("player_id", "game_id", "week"),
+        "player_id", "game_id", "week",
         F.expr(" + ".join(MILESTONES)).alias("milestones"),
         "half_ppr",
         (fantasy_points(BONUS_PPR) / 100).alias("bonus_ppr"),

@@ -204,9 +204,9 @@ def _ranked_boards(
     totals: DataFrame, drafts: DataFrame, keys: Sequence[str], undrafted_pick: int
 ) -> DataFrame:
     players = totals.join(drafts, list(keys), "left").select(
-        *(*keys, "player", "latest.team", "latest.position"),
+        *keys, "player", "latest.team", "latest.position",
         mean_pick(undrafted_pick).alias("adp"),
-        *("min_pick", "max_pick", "picks", "drafts"),
+        "min_pick", "max_pick", "picks", "drafts",
     )
     ranked = row_numbers(players, keys, ["adp", "player"], "rk")
     return ranked.selectExpr(*keys, *BOARD_HEADERS, "drafts")

@@ -97,7 +97,7 @@ def sampled_adp(picks: DataFrame, seed: int = 0, undrafted_pick: int = UNDRAFTED
         .fillna(0, ["total", "squares"])
         .join(markets, "market_id")
         .selectExpr(
-            *(*MARKET_PLAYER, "drafts", "sampled"),
+            *MARKET_PLAYER, "drafts", "sampled",
             f"({undrafted_pick} * sampled - total) / sampled AS adp",
             f"{NORMAL_95} * sqrt({variance} * (1 / sampled - 1 / drafts)) AS margin",
         )

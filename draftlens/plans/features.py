@@ -11,13 +11,13 @@ from draftlens.functions.scoring import PLAY_POINTS, play_points
 
 # The published columns of each table. The functions below keep the play's other columns too.
 PASS_COLUMNS = [
-    *("season", "play_id", "game_id", "yardline_100", "air_yards", "cp", "fp"),
-    *("xyac_mean_yardage", "season_c"),
+    "season", "play_id", "game_id", "yardline_100", "air_yards", "cp", "fp",
+    "xyac_mean_yardage", "season_c",
 ]
 RUSH_COLUMNS = ["season", "play_id", "game_id", "yardline_100", "fp", "position", "season_c"]
 TARGET_COLUMNS = [
-    *("season", "play_desc", "play_id", "game_id", "yardline_100", "air_yards", "yards_gained"),
-    *("touchdown", "position", "cp", "xyac_median_yardage", "fp", "season_c"),
+    "season", "play_desc", "play_id", "game_id", "yardline_100", "air_yards", "yards_gained",
+    "touchdown", "position", "cp", "xyac_median_yardage", "fp", "season_c",
 ]
 
 _HAS_CP = "cp IS NOT NULL AND NOT isnan(cp)"

@@ -128,7 +128,7 @@ def season_points_forecast(
         )
     )
     terms = [
-        *("typical", "ln(typical)", "ln(best)", "ln(quotes)", "rookie"),
+        "typical", "ln(typical)", "ln(best)", "ln(quotes)", "rookie",
         *(f"{position} * {term}" for position in _POSITIONS for term in ("1", "ln(typical / 100)")),
     ]
     predicted = Ridge("fp", terms).cross_fit(players, unit="player_id")
@@ -158,7 +158,7 @@ def next_board_forecast(snapshots: DataFrame) -> DataFrame:
     model = Ridge("adp - prev_adp", [*pulls, "pull_21 / earlier"])
     change = model.fit(usable.where("scrape_date < last_day"))
     return usable.where("scrape_date = last_day").select(
-        *(*MARKET_PLAYER, "scrape_date", "adp", "prev_adp"),
+        *MARKET_PLAYER, "scrape_date", "adp", "prev_adp",
         (F.col("prev_adp") + change).alias("predicted_adp"),
         F.expr("double(prev_adp) AS baseline"),
     )
@@ -178,7 +178,7 @@ def _score_plays(plays: DataFrame, terms: Sequence[str], *shown: str) -> DataFra
     known = plays.dropna(subset=["fp", "yardline_100"])
     training = known.where(f"week <= {LAST_TRAINING_WEEK}")
     return known.select(
-        *("season", "week", "game_id", "play_id", *shown),
+        "season", "week", "game_id", "play_id", *shown,
         F.expr(f"week > {LAST_TRAINING_WEEK} AS is_test"),
         "fp",
         Ridge("fp", terms).fit(training).alias("expected_fp"),

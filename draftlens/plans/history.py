@@ -117,7 +117,7 @@ def team_spells(snapshots: DataFrame) -> DataFrame:
         .groupBy(*MARKET_PLAYER, "spell_num", "team", "position")
         .agg(F.expr("min(scrape_date) AS valid_from"), F.expr("count(*) AS days_listed"))
         .select(
-            *(*MARKET_PLAYER, "spell_num", "team", "position", "valid_from"),
+            *MARKET_PLAYER, "spell_num", "team", "position", "valid_from",
             F.lead("valid_from").over(player.orderBy("spell_num")).alias("valid_to"),
             "days_listed",
         )

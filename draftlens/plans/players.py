@@ -15,7 +15,7 @@ from draftlens.workspace import materialize, stored
 def rookie_flag(df: DataFrame, rookies: DataFrame, name: str = "player") -> DataFrame:
     """Add ``rookie``: 1 if the list has exactly this name, periods and case included, else 0."""
     listed = rookies.where("rookie = 1").selectExpr(f"player AS {name}", "rookie").distinct()
-    return df.join(listed, name, "left").selectExpr(*df.columns, "coalesce(rookie, 0) AS rookie")
+    return df.join(listed, name, "left").select(*df.columns, F.expr("coalesce(rookie, 0) rookie"))
 
 
 def first_roster_rows(roster: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def roster_enrich(df: DataFrame, roster: DataFrame) -> DataFrame:
     """Put each ``player_id``'s name and position after it. Repeated roster rows add no rows."""
     added = ["player_id", "full_player_name", "position"]
     joined = df.join(first_roster_rows(roster).select(*added), "player_id", "left")
-    return joined.selectExpr(*added, *(name for name in df.columns if name != "player_id"))
+    return joined.select(*added, *(name for name in df.columns if name != "player_id"))
 
 
 def player_lookup(roster: DataFrame, rookies: DataFrame) -> DataFrame:
@@ -46,7 +46,8 @@ def apply_aliases(df: DataFrame, aliases: DataFrame) -> DataFrame:
     """
     stripped = df.withColumn("draft_name", strip_periods("player"))
     joined = stripped.join(_renames(aliases), "draft_name", "left")
-    return joined.selectExpr(*df.columns, "coalesce(full_player_name, draft_name) AS clean_name")
+    clean_name = F.coalesce("full_player_name", "draft_name")
+    return joined.withColumn("clean_name", clean_name).drop("full_player_name", "draft_name")
 
 
 def outcome_join(

@@ -71,7 +71,7 @@ def drafted_together(picks: DataFrame, top: int = TOP_PAIRS) -> DataFrame:
         pairs = pairs.join(counts, ["market_id", f"player_{side}"])
     markets = members.groupBy("market_id").agg(F.expr("count(DISTINCT draft_id, seat) AS squads"))
     return pairs.join(markets, "market_id").selectExpr(
-        *("market_id", "pair_rank", "player_a", "player_b", "together", "squads_a", "squads_b"),
+        "market_id", "pair_rank", "player_a", "player_b", "together", "squads_a", "squads_b",
         "double(together) * squads / (double(squads_a) * squads_b) AS lift",
     )
 

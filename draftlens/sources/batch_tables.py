@@ -1,6 +1,6 @@
 """Parquet tables that change one numbered batch at a time, for upserts and stream sinks.
 
-Each attempt at a batch writes a new folder, which counts only once its marker file exists. So a
+Each attempt at a batch writes a new folder, which counts only once ``_commits`` lists it. So a
 reader never sees half a batch, and writing a finished batch again does nothing. No folder is ever
 changed or removed. A table must have one writer at a time.
 """
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,16 @@ from draftlens.operators.joins import null_safe_join, union_by_name
 from draftlens.sources import filesystem
 from draftlens.workspace import stored
 
-_MARKER = "_COMMITTED"
+# This many folders of like size are merged into one, which keeps a long-lived table quick to read.
+MERGE_WIDTH = 8
+
+
+class Folder(NamedTuple):
+    """A finished folder, with the first and last batch that it covers."""
+
+    first: int
+    last: int
+    name: str
 
 
 class BatchTable:
@@ -29,90 +39,84 @@ class BatchTable:
         self.path = path
         self.schema = StructType.fromDDL(schema)
 
-    def batch_ids(self) -> list[int]:
-        """The numbers of the finished batches, in order."""
-        return list(self._finished("batch"))
+    def last_batch_id(self) -> int:
+        """The number of the newest finished batch, or -1."""
+        return max((folder.last for folder in self._folders()), default=-1)
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add a batch, by default the next one, unless it exists. Returns its stored rows."""
-        finished = self._finished("batch")
-        number = max(finished, default=-1) + 1 if batch_id is None else batch_id
-        return self._scan([finished.get(number) or self._commit(rows, "batch", number)])
+        next_id = self.last_batch_id() + 1
+        number = next_id if batch_id is None else batch_id
+        if number >= next_id:
+            self._merge_recent_folders()
+            self._commit(rows, number, number)
+        return self._scan([f for f in self._folders() if f.first == f.last == number])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
-        return self._scan(list(self._finished("batch", before).values()))
+        return self._combine(self.live_folders(before))
 
     def written_after(self, batch_id: int) -> DataFrame:
-        """The rows of all later batches, as they were written."""
-        return self._scan([folder for n, folder in self._finished("batch").items() if n > batch_id])
-
-    def _finished(self, kind: str, before: int | None = None) -> dict[int, str]:
-        """The marked folders of a kind by their numbers, in order."""
-        markers = sorted(filesystem.glob(self.spark, self.path, f"{kind}-*/{_MARKER}"))
-        folders = {int(marker.split("-")[1]): marker.split("/")[0] for marker in markers}
-        return {n: folder for n, folder in folders.items() if before is None or n < before}
-
-    def _commit(self, rows: DataFrame, kind: str, number: int) -> str:
-        folder = f"{kind}-{number:09d}-{uuid.uuid4().hex[:8]}"
-        rows.to(self.schema).write.parquet(f"{self.path}/{folder}")
-        filesystem.touch(self.spark, f"{self.path}/{folder}/{_MARKER}")
-        return folder
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of the folders that hold later batches."""
+        return self._scan([folder for folder in self.live_folders() if folder.last > batch_id])
+
+    def live_folders(self, before: int | None = None) -> list[Folder]:
+        """The fewest folders that cover all batches, oldest first. No read needs the others."""
+        live: list[Folder] = []
+        for folder in sorted(self._folders(), key=lambda f: (f.first, -f.last)):
+            covered = live and folder.first <= live[-1].last
+            if not covered and (before is None or folder.last < before):
+                live.append(folder)
+        return live
+
+    def _merge_recent_folders(self) -> None:
+        # The first batch, often a bulk load, is never copied.
+        recent = self.live_folders()[1:][-MERGE_WIDTH:]
+        if len(recent) == MERGE_WIDTH:
+            oldest, newest = recent[0], recent[-1]
+            # A merge at least doubles the oldest folder, so a row is copied only a few times.
+            if oldest.last - oldest.first < newest.last - oldest.last:
+                self._commit(self._combine(recent), oldest.first, newest.last)
+
+    def _combine(self, folders: Sequence[Folder]) -> DataFrame:
+        """The rows that result from applying the folders in order."""
+        return self._scan(folders)
+
+    def _folders(self) -> list[Folder]:
+        names = filesystem.list_names(self.spark, f"{self.path}/_commits")
+        return [Folder(*map(int, name.split("-")[:2]), name) for name in names]
+
+    def _commit(self, rows: DataFrame, first: int, last: int) -> None:
+        name = f"{first:09d}-{last:09d}-{uuid.uuid4().hex[:8]}"
+        rows.to(self.schema).write.parquet(f"{self.path}/{name}")
+        filesystem.touch(self.spark, f"{self.path}/_commits/{name}")
+
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         if not folders:
-            # The limit tells Spark that the table is empty, so it drops joins against it.
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        paths = (f"{self.path}/{folder}" for folder in folders)
+            # The filter shows Spark that the table is empty, so it drops joins against it.
+            return self.spark.createDataFrame([], self.schema).where("false")
+        paths = (f"{self.path}/{folder.name}" for folder in folders)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 class KeyedTable(BatchTable):
     """A table in which a batch replaces all earlier rows of the keys that it holds.
 
-    A write costs only as much as its batch, and a read takes each key from its newest batch. After
-    every ``merge_after`` batches the changes are merged into one folder, which keeps reads short.
-    The first batch, often a bulk load, is never copied.
+    A write costs only as much as its batch, and a read takes each key from its newest batch.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], merge_after: int = 8
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self.merge_after = merge_after
 
-    def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        written = super().write(rows, batch_id)
-        changes = self.live_folders()[1:]
-        if len(changes) > self.merge_after:
-            self._commit(self._newest(changes), "merged", self.batch_ids()[-1])
-        return written
-
-    def read(self, before: int | None = None) -> DataFrame:
-        folders = self.live_folders(before)
-        first, changes = self._scan(folders[:1]), folders[1:]
-        if not changes:
-            return first
-        replaced = stored(self._scan(changes).select(*self.keys).distinct())
-        kept = null_safe_join(first, replaced, self.keys, "left_anti")
-        return kept.unionByName(self._newest(changes))
-
-    def live_folders(self, before: int | None = None) -> list[str]:
-        """The folders that a read needs: the first batch, the last merge and the batches since."""
-        batches = list(self._finished("batch", before).items())
-        merged = list(self._finished("merged", before).items())[-1:]
-        later = [batch for batch in batches[1:] if not merged or batch[0] > merged[0][0]]
-        return [folder for _, folder in batches[:1] + merged + later]
-
-    def _newest(self, folders: Sequence[str]) -> DataFrame:
-        """Each key's rows from the last of the folders that has any."""
-        if len(folders) == 1:
-            return self._scan(folders)
-        versions = union_by_name(
-            self._scan([folder]).withColumn("_version", F.lit(version))
-            for version, folder in enumerate(folders)
+    def _combine(self, folders: Sequence[Folder]) -> DataFrame:
+        oldest, later = self._scan(folders[:1]), folders[1:]
+        if not later:
+            return oldest
+        changes = union_by_name(
+            self._scan([folder]).withColumn("_batch", F.lit(folder.last)) for folder in later
         )
-        newest = versions.groupBy(*self.keys).agg(F.expr("max(_version) AS _version"))
-        current = null_safe_join(versions, newest, [*self.keys, "_version"], "left_semi")
-        return current.drop("_version")
+        newest = stored(changes.groupBy(*self.keys).agg(F.expr("max(_batch) AS _batch")))
+        current = null_safe_join(changes, newest, [*self.keys, "_batch"], "left_semi")
+        unchanged = null_safe_join(oldest, newest, self.keys, "left_anti")
+        return unchanged.unionByName(current.drop("_batch"))

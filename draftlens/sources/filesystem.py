@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import SparkSession
 
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below a folder that match a pattern, relative to the folder."""
-    literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
-    system, path = locate(spark, f"{literal}/{pattern}")
-    depth = len(pattern.split("/"))
-    matches = (status.getPath().toString() for status in system.globStatus(path) or ())
-    return ["/".join(match.split("/")[-depth:]) for match in matches]
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, without hidden ones. A missing folder has none."""
+    system, path = locate(spark, folder)
+    entries = system.listStatus(path) if system.exists(path) else ()
+    names = (entry.getPath().getName() for entry in entries)
+    return [name for name in names if not name.startswith(".")]
 
 
 def is_file(spark: SparkSession, location: str) -> bool:

@@ -37,7 +37,7 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     A folder that holds anything other than such a table is refused.
     """
     own = ("part-", "_SUCCESS", "_temporary", *(f"{column}=" for column in partition_by))
-    for entry in filesystem.glob(df.sparkSession, path, "*"):
+    for entry in filesystem.list_names(df.sparkSession, path):
         if not entry.startswith(own):
             raise FileExistsError(f"{path} is not a result table: it holds {entry}.")
     _writer(df, partition_by, "static").parquet(path)
@@ -75,4 +75,4 @@ def _writer(df: DataFrame, partition_by: Sequence[str], scope: str) -> DataFrame
 
 
 def _read_back(df: DataFrame, path: str) -> DataFrame:
-    return df.sparkSession.read.schema(df.schema).parquet(path).selectExpr(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).to(df.schema.toNullable())

@@ -71,7 +71,7 @@ class AggregateJob(StreamJob):
         self.table = KeyedTable(spark, f"{output}/current", schema, keys)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.table.batch_ids():
+        if batch_id <= self.table.last_batch_id():
             # Spark saves the aggregation's state only as the batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
@@ -83,7 +83,10 @@ class AggregateJob(StreamJob):
 
 def within_range(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The history between the batch's extremes of ``column``. Parquet skips the rest unread."""
-    low, high = (batch.agg(extreme(column)).scalar() for extreme in (F.min, F.max))
+    if not history.inputFiles():
+        return history
+    # The extremes must be literals. A subquery in their place would not reach the file reader.
+    low, high = batch.agg(F.min(column), F.max(column)).first()
     return history.where(F.col(column).between(low, high))
 
 

@@ -150,6 +150,18 @@ def test_screening_keeps_valid_picks_once_and_quarantines_the_rest(spark, tmp_pa
         assert tuples(spark.read.parquet(str(tmp_path / name)), "draft_id", "pick") == expected
 
 
+def test_daily_summaries_add_up_over_runs(spark, tmp_path):
+    for number, player in ((1, "Abe"), (2, None), (1, "Abe")):
+        log = picks(spark, {"draft_id": number, "draft_date": day(number), "player": player})
+        counts = drafts.count_distinct_drafted(log, str(tmp_path))
+    assert tuples(counts, "period", "n_rows", "drafts", "players") == [
+        ("2020-03", 2, 2, 1),
+        ("2020-03-01", 1, 1, 1),
+        ("2020-03-02", 1, 1, 0),
+        ("all", 2, 2, 1),
+    ]
+
+
 def test_the_trend_report_runs_from_csv_files_and_a_rerun_replaces_it(spark, tmp_path):
     folder, rookies, output = tmp_path / "boards", tmp_path / "first-years.csv", tmp_path / "out"
     folder.mkdir()

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from draftlens import workspace
-from draftlens.sources import csv_files, filesystem
+from draftlens.sources import batch_tables, csv_files, filesystem
 from draftlens.sources.batch_tables import BatchTable, KeyedTable
 from draftlens.sources.tables import replace_table, season_scan, store_seasons
 from tests.support import assert_same_rows, day, files_under, table, tuples
@@ -73,18 +73,28 @@ def test_storing_a_season_again_replaces_it_alone(spark, tmp_path):
     assert tuples(plays, "season", "week") == [(2019, 1), (2020, 2)]
 
 
-def test_batches_replace_whole_keys_also_after_merging(spark, tmp_path):
+def test_batches_replace_whole_keys_also_after_merging(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "MERGE_WIDTH", 3)
     schema = "key string, batch int"
-    stored = KeyedTable(spark, str(tmp_path), schema, ["key"], merge_after=2)
+    stored = KeyedTable(spark, str(tmp_path), schema, ["key"])
     batches = [["a", "a", "b", None], ["a"], ["c", "c"], [None, "a"], ["c"]]
     for number, keys in enumerate(batches):
         stored.write(table(spark, schema, [{"key": key} for key in keys], batch=number))
-    assert list(tmp_path.glob("merged-*"))
+    assert [folder[:2] for folder in stored.live_folders()] == [(0, 0), (1, 3), (4, 4)]
     assert tuples(stored.read()) == [("a", 3), ("b", 0), ("c", 4), (None, 3)]
     assert tuples(stored.read(before=3)) == [("a", 1), ("b", 0), ("c", 2), ("c", 2), (None, 0)]
     assert tuples(stored.read(before=0)) == []
 
 
+def test_a_growing_table_keeps_few_live_folders_and_every_row_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "MERGE_WIDTH", 3)
+    stored = BatchTable(spark, str(tmp_path), "id long")
+    for number in range(24):
+        stored.write(spark.range(number, number + 1, numPartitions=1))
+    assert len(stored.live_folders()) <= 8
+    assert tuples(stored.read()) == [(number,) for number in range(24)]
+
+
 def test_an_unfinished_batch_is_invisible_and_a_finished_one_final(spark, tmp_path, monkeypatch):
     stored = BatchTable(spark, str(tmp_path), "id long")
     with monkeypatch.context() as stopped:
