@@ -111,7 +111,11 @@ class Commands:
         """Run a streaming job, resuming where it last stopped."""
         job_class, followed, *static = STREAMS[self.options.name]
         job = job_class(self.spark, self.output, *map(self._table, static))
-        rows = stream_table(self.spark, self.options.data, followed, self.options.files_per_batch)
+        files_per_batch = self.options.files_per_batch
+        if followed == "snapshot_files" and self.options.csv_folder:
+            rows = csv_files.snapshot_stream(self.spark, self.options.csv_folder, files_per_batch)
+        else:
+            rows = stream_table(self.spark, self.options.data, followed, files_per_batch)
         job.start(rows, self.options.every).awaitTermination()
 
     def query(self) -> None:
@@ -175,7 +179,7 @@ def build_parser() -> argparse.ArgumentParser:
     boards = add(Commands.daily_boards)
     boards.add_argument("--dates", type=date.fromisoformat, nargs="+", help="rebuild only these")
     add(Commands.screen_drafts)
-    stream = add(Commands.stream)
+    stream = add(Commands.stream, files)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int, help="the most new files in one batch")

@@ -1,12 +1,14 @@
 """Reading a flat HTML table with Spark's own regular expressions.
 
-Repeats in the patterns are possessive, so a very long page neither backtracks nor recurses.
+Repeats in the patterns are possessive, and a tag that is still open at the next ``<`` is given up
+there. So a very long or badly broken page is neither rescanned nor recursed into.
 """
 
 from __future__ import annotations
 
 import html
 import html.entities
+import itertools
 import json
 import re
 
@@ -15,8 +17,8 @@ from pyspark.sql import functions as F
 
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _NAME_END = r"(?=[\s/>])"
-_TAG_REST = rf"(?:[^>=]++|=\s*+{_QUOTED}?+)*+>"
-_ATTRIBUTE = rf"[^\s=/>]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+"
+_TAG_REST = rf"(?:[^<>=]++|=\s*+{_QUOTED}?+)*+>"
+_ATTRIBUTE = rf"[^\s=/<>]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s<>]*+))?+"
 
 
 def _up_to_attribute(name: str) -> str:
@@ -32,11 +34,16 @@ _ROW_START = rf"(?i)<tr{_NAME_END}{_TAG_REST}"
 _CELL_END = rf"/?t(?:[dhr]|head|body|foot){_NAME_END}"
 _CELL = rf"(?i)<t[dh]{_NAME_END}{_TAG_REST}((?:[^<]++|<(?!{_CELL_END}))*+)"
 _TAG = rf"<[/!?]?[A-Za-z]{_TAG_REST}"
+_PLAIN_VALUE = r"\A[\w.]*+\z"
 _ENTITY = r"\A&(?:#[0-9]++|#[xX][0-9A-Fa-f]++|[A-Za-z0-9]++);?"
 
-# Every named entity, and the numbers 128 to 159, which HTML reads as Windows-1252.
-_ENTITY_NAMES = [*html.entities.html5, *(f"#{code};" for code in range(128, 160))]
-_ENTITIES = json.dumps({f"&{name}": html.unescape(f"&{name}") for name in _ENTITY_NAMES})
+# Every named entity, and the numbers 128 to 159, which HTML reads as Windows-1252. Spark searches a
+# map from end to end, so they are filed by their first character.
+_ENTITY_NAMES = sorted([*html.entities.html5, *(f"#{code};" for code in range(128, 160))])
+_ENTITIES = {
+    initial: {f"&{name}": html.unescape(f"&{name}") for name in names}
+    for initial, names in itertools.groupby(_ENTITY_NAMES, key=lambda name: name[0])
+}
 
 
 def after_table_start(page: Column | str, table_id: str) -> Column:
@@ -76,7 +83,8 @@ def cell_text(cell: Column) -> Column:
     """A cell as a reader sees it: no tags, entities decoded, single spaces, trimmed."""
     text = F.regexp_replace(cell, _TAG, "")
     decoded = F.when(cell.contains("&"), decode_entities(text)).otherwise(text)
-    return F.trim(F.regexp_replace(decoded, r"(?U)\s++", " "))
+    cleaned = F.trim(F.regexp_replace(decoded, r"(?U)\s++", " "))
+    return F.when(cell.rlike(_PLAIN_VALUE), cell).otherwise(cleaned)
 
 
 def decode_entities(text: Column) -> Column:
@@ -86,11 +94,13 @@ def decode_entities(text: Column) -> Column:
 
 def _decode_leading_entity(piece: Column) -> Column:
     entity = F.regexp_extract(piece, _ENTITY, 0)
-    named = F.try_element_at(F.from_json(F.lit(_ENTITIES), "map<string,string>"), entity)
-    code = F.coalesce(
-        F.regexp_extract(entity, r"#0*([0-9]{1,8})", 1).try_cast("bigint"),
-        F.conv(F.regexp_extract(entity, r"#[xX]0*(\w{1,8})", 1), 16, 10).try_cast("bigint"),
+    table = F.from_json(F.lit(json.dumps(_ENTITIES)), "map<string,map<string,string>>")
+    named = F.try_element_at(F.try_element_at(table, F.substring(entity, 2, 1)), entity)
+    decimal, hexadecimal = (
+        F.nullif(F.regexp_extract(entity, digits, 1), F.lit(""))
+        for digits in (r"#0*([0-9]{1,8})", r"#[xX]0*(\w{1,8})")
     )
+    code = F.coalesce(decimal, F.conv(hexadecimal, 16, 10)).cast("bigint")
     rest = F.substr(piece, F.length(entity) + 1)
     return F.coalesce(F.concat(F.coalesce(named, _character(code)), rest), piece)
 

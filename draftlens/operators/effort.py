@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if they come from too few files to keep the cores busy."""
+def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows out by ``keys`` to all cores if they come from too few files to keep those busy."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if len(df.inputFiles()) < cores else df
+    return df.repartition(cores, *keys) if len(df.inputFiles()) < cores else df
 
 
 def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:

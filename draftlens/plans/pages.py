@@ -50,6 +50,8 @@ def html_table_extract(pages: DataFrame, table_id: str = BOARD_TABLE_ID) -> Data
     rows = _find_boards(pages, table_id).selectExpr(
         *kept, "board.places", "posexplode(board.rows) AS (row_index, row)"
     )
+    # Runs of rows are dealt out again, so that one long board is shared too.
+    rows = spread(rows, *kept, F.expr("row_index div 1000"))
     rows = with_once(rows, "cells", markup.row_cells("row"))
     wanted = F.expr("transform(places, place -> get(cells, place))")
     rows = with_once(rows, "texts", F.transform(wanted, markup.cell_text))

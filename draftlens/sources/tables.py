@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from draftlens.sources import filesystem
 from draftlens.sources.schemas import TABLES
@@ -16,15 +17,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_reader(
+    spark: SparkSession, schema: str, files_per_batch: int | None
+) -> DataStreamReader:
+    """A reader of arriving files for which no file is too late."""
+    # By default Spark passes over files dated a week before the newest one that it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream that picks up every file added to it."""
-    reader = spark.readStream.schema(TABLES[name])
-    # By default Spark passes over files dated a week before the newest one that it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, TABLES[name], files_per_batch)
     path = f"{data_dir}/{name}.parquet"
     # A stream takes a single file only as a glob, and finds partition folders only without one.
     single_file = filesystem.is_file(spark, path)

@@ -1,6 +1,7 @@
 """Finding and reading boards in captured pages. All pages are made up, some broken on purpose."""
 
 import html
+import time
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -49,6 +50,13 @@ def test_every_page_gets_its_status(spark):
     assert rated == [(number, *case[1:]) for number, case in enumerate(STATUSES)]
 
 
+def test_unclosed_tags_do_not_make_a_page_slow(spark):
+    broken = ["<table " * 50_000, page("<tr><td>" + "<a " * 50_000 + "<td " * 50_000)]
+    started = time.monotonic()
+    assert html_table_extract(captures(spark, broken)).where("rk IS NULL").count() == 1
+    assert time.monotonic() - started < 60
+
+
 def test_cells_are_found_by_header_cleaned_and_typed(spark):
     titles = ["<b>#</b>&nbsp;Picks", "Note", "Player", "Player", "ADP", "Rk", "Team", "Position(s)"]
     header = "<tr>" + "".join(f"<th>{title}</th>" for title in [*titles, "Min", "Max"]) + "</tr>"

@@ -1,11 +1,13 @@
 """Streaming jobs reach the batch result through any batches, late rows, failures and restarts."""
 
+import os
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from draftlens.cli import STREAMS
+from draftlens.cli import STREAMS, main
 from draftlens.sources.tables import read_table, stream_table
 from draftlens.streaming.boards import LatestListings
 from draftlens.streaming.drafts import RunningAdp
@@ -89,6 +91,17 @@ def test_a_resent_file_is_ignored_and_an_idle_run_writes_nothing(spark, tmp_path
     assert files_under(tmp_path / "out" / "rows") == stored
 
 
+def test_a_folder_of_csv_files_is_followed_across_runs_however_old_a_file(spark, tmp_path):
+    folder, output = tmp_path / "boards", f"{tmp_path}/out"
+    folder.mkdir()
+    for number in (300, 1):
+        file = folder / f"ADP_{day(number)}.csv"
+        file.write_text(csv_file(str(day(number)), "Abe"))
+        os.utime(file, (0, moment(number).timestamp()))
+        main(["stream", "snapshot-ingest", f"--csv-folder={folder}", f"--output={output}"])
+    assert tuples(SnapshotIngest(spark, output).result(), "scrape_date") == [(day(1),), (day(300),)]
+
+
 def test_an_earlier_capture_that_comes_late_takes_over_the_day(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "captured_pages"), PageIngest(spark, f"{tmp_path}/out")
     for hour, html, status, rows in ((9, page(), "ok", 1), (8, page(header=""), "bad_table", 0)):
