@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from draftlens.operators.joins import lookup_join
 from draftlens.workspace import stored
 
 
@@ -31,12 +32,13 @@ def _smallest_neighbour(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Relink the larger neighbours of every node to that node's smallest neighbour."""
     onward = _smallest_neighbour(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root")
+    joined = lookup_join(edges, onward, ["root"])
+    return joined.selectExpr("node", "coalesce(smallest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Relink every node and its smaller neighbours to the smallest of them."""
-    joined = edges.join(_smallest_neighbour(edges), "node")
+    joined = lookup_join(edges, _smallest_neighbour(edges), ["node"])
     relinked = joined.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
     return relinked.distinct()
 

@@ -33,15 +33,13 @@ def group_huber(
     The intercept is the line's value at the group's smallest x. Neither column may be null.
     Small groups are fitted inside one task each, and large ones by repeated aggregation.
     """
-    points = df.groupBy(*keys, F.expr(f"double({x}) AS x"), F.expr(f"double({y}) AS y")).agg(
-        F.expr("count(*) AS copies")
-    )
+    points = df.selectExpr(*keys, f"double({x}) AS x", f"double({y}) AS y", "1L AS copies")
     model = partial(_fit_in_task, threshold=threshold, min_x=min_x)
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _LINE.items())
     if Groups(df, keys).all_small:
         return group_apply(points, keys, model, schema)
     # A group that is large only through its copies is small once those are counted.
-    points = materialize(points)
+    points = materialize(points.groupBy(*keys, "x", "y").agg(F.expr("count(*) AS copies")))
     small, large = Groups(points, keys).split(points)
     large_fits = _fit_across_tasks(materialize(large), keys, threshold, min_x)
     return union_by_name([group_apply(small, keys, model, schema), *large_fits])

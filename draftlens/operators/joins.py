@@ -1,4 +1,4 @@
-"""Joins in which a missing key is a value like any other, and the as-of join."""
+"""Joins on keys that may be missing or hold most rows, and the as-of join."""
 
 from __future__ import annotations
 
@@ -20,6 +20,23 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """An ordinary equi-join to an aggregate by the same ``keys``, in which a hot key is split.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. A plain join would
+    reuse the aggregate's partitioning, and so send all rows of a hot key to one task. The null-safe
+    form gets a shuffle of its own, and is still broadcast if the lookup is small.
+    """
+    return null_safe_join(rows, lookup.dropna(subset=list(keys)), keys, how)
+
+
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` occur in ``others``. A key may be hot on either side."""
+    return lookup_join(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

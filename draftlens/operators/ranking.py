@@ -159,6 +159,7 @@ def _carry_forward(
     if sliced is None:
         return rows
     per_slice = sliced.groupBy(*keys, _SLICE).agg(F.expr(f"{how}({value}) AS _carry"))
+    # This window sees one row per slice of a group, so no more than there are shuffle partitions.
     earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carries = per_slice.withColumn("_carry", F.expr(f"{how}(_carry)").over(earlier))
     joined = null_safe_join(rows, stored(carries), [*keys, _SLICE], "left")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import hundredths
 from draftlens.functions.names import is_individual
+from draftlens.operators.joins import lookup_join
 from draftlens.operators.ranking import Groups, keep_first
 from draftlens.operators.regression import correlation, group_cor_test, group_spreads
 from draftlens.operators.smoothing import group_loess, group_spline
@@ -95,7 +96,7 @@ def pooled_accuracy_spline(accuracy: DataFrame) -> DataFrame:
 def unambiguous_results(results: DataFrame) -> DataFrame:
     """The season results whose name no other result has."""
     names = results.groupBy("full_player_name").count()
-    return results.join(names.where("count = 1"), "full_player_name", "left_semi")
+    return lookup_join(results, names.where("count = 1"), ["full_player_name"], "left_semi")
 
 
 def value_vs_finish(ranking: DataFrame, aliases: DataFrame, results: DataFrame) -> DataFrame:

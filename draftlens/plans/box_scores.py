@@ -17,7 +17,7 @@ from draftlens.functions.scoring import (
     fantasy_points,
     milestone_flags,
 )
-from draftlens.operators.joins import null_safe_join
+from draftlens.operators.joins import lookup_join, null_safe_join
 from draftlens.operators.ranking import row_numbers
 from draftlens.plans.players import roster_enrich
 
@@ -246,7 +246,7 @@ def game_box_score(
     An excluded game has no rows but still advances its teams' game numbers.
     """
     teams = game_numbers(team_totals(scope.loaded(plays)))
-    games = player_games(scope.counted(plays)).join(teams, TEAM_GAME, "left")
+    games = lookup_join(player_games(scope.counted(plays)), teams, TEAM_GAME)
     ordered = games.selectExpr(
         "player_id", "posteam", "game_id", "season", "week", *MEASURES,
         "team_targets", "team_air_yards", *MILESTONES, "half_ppr", "full_ppr", "game_num",

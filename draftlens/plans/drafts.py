@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import round_ratio
-from draftlens.operators.joins import null_safe_join
+from draftlens.operators.joins import lookup_join, null_safe_join
 from draftlens.operators.ranking import Groups, colocate, row_numbers
 from draftlens.sources.schemas import BOARD, BOARD_HEADERS, MARKET_PLAYER
 from draftlens.workspace import materialize, stored
@@ -95,7 +95,7 @@ def range_boards(
     drafts = counts.groupBy(*answer).agg(F.expr("sum(drafts) AS drafts"))
     boards = _ranked_boards(_merge_totals(totals, answer), drafts, answer, undrafted_pick)
     answered = null_safe_join(asked, questions, question).select("request_id", "market_id", *answer)
-    return answered.join(boards, answer).drop(*answer)
+    return null_safe_join(answered, boards, answer).drop(*answer)
 
 
 def validate_drafts(picks: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def availability(
         .agg(F.expr(per_round("pick < {0} AND last_pick >= {0}")).alias("gone"))
     )
     return (
-        players.join(markets, "market_id")
+        lookup_join(players, markets, ["market_id"])
         .selectExpr(*MARKET_PLAYER, "gone", "posexplode(reach) AS (index, drafts)")
         .where("drafts > 0")
         .selectExpr(
@@ -203,7 +203,7 @@ def _merge_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _ranked_boards(
     totals: DataFrame, drafts: DataFrame, keys: Sequence[str], undrafted_pick: int
 ) -> DataFrame:
-    players = totals.join(drafts, list(keys), "left").select(
+    players = lookup_join(totals, drafts, keys).select(
         *keys, "player", "latest.team", "latest.position",
         mean_pick(undrafted_pick).alias("adp"),
         "min_pick", "max_pick", "picks", "drafts",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from draftlens.operators.joins import lookup_join
 from draftlens.operators.ranking import Groups
 from draftlens.operators.regression import NORMAL_95
 from draftlens.plans.drafts import DRAFT, UNDRAFTED_PICK, first_picks, unique_picks
@@ -81,7 +82,8 @@ def sampled_adp(picks: DataFrame, seed: int = 0, undrafted_pick: int = UNDRAFTED
     )
     lots = drafts.withColumn("lot", F.xxhash64(F.lit(seed), *DRAFT))
     drawn = Groups(drafts, ["market_id"]).number(lots, ["lot", "draft_id"], "turn")
-    sample = stored(drawn.join(markets, "market_id").where("turn <= sampled").select(*DRAFT))
+    chosen = lookup_join(drawn, markets, ["market_id"]).where("turn <= sampled")
+    sample = stored(chosen.select(*DRAFT))
 
     # A pick's lead over the undrafted pick is 0 in a draft without the player, which needs no row.
     leads = (
@@ -93,9 +95,8 @@ def sampled_adp(picks: DataFrame, seed: int = 0, undrafted_pick: int = UNDRAFTED
     variance = "greatest(squares - pow(total, 2) / sampled, 0) / greatest(sampled - 1, 1)"
     players = picks.select(*MARKET_PLAYER).dropna().distinct()
     return (
-        players.join(leads, MARKET_PLAYER, "left")
+        lookup_join(players.join(leads, MARKET_PLAYER, "left"), markets, ["market_id"])
         .fillna(0, ["total", "squares"])
-        .join(markets, "market_id")
         .selectExpr(
             *MARKET_PLAYER, "drafts", "sampled",
             f"({undrafted_pick} * sampled - total) / sampled AS adp",

@@ -89,7 +89,8 @@ def robust_slopes(snapshots: DataFrame) -> DataFrame:
 
 def rank_moves(snapshots: DataFrame) -> DataFrame:
     """Each day's best rank of a player beside the previous listing, and the best rank so far."""
-    days = _ranked_rows(snapshots).dropna().groupBy(*_PLAYER_DAY).agg(F.expr("min(rk) AS rk"))
+    rows = colocate(_ranked_rows(snapshots).dropna(), MARKET_PLAYER)
+    days = rows.groupBy(*_PLAYER_DAY).agg(F.expr("min(rk) AS rk"))
     by_date = Window.partitionBy(*MARKET_PLAYER).orderBy("scrape_date")
     previous_date, previous_rk = (F.lag(name).over(by_date) for name in ("scrape_date", "rk"))
     return days.withColumns(
@@ -108,7 +109,7 @@ def team_spells(snapshots: DataFrame) -> DataFrame:
     known = snapshots.select(*_PLAYER_DAY, "rk", "team", "position").dropna(
         subset=["player", "team", "position"]
     )
-    days = keep_first(known, _PLAYER_DAY, ["rk", "team", "position"])
+    days = keep_first(colocate(known, MARKET_PLAYER), _PLAYER_DAY, ["rk", "team", "position"])
     player = Window.partitionBy(*MARKET_PLAYER)
     by_date, role = player.orderBy("scrape_date"), F.struct("team", "position")
     return (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import hundredths, one_decimal
 from draftlens.operators.clusters import group_clusters
+from draftlens.operators.joins import lookup_join
 from draftlens.operators.ranking import Groups, colocate, top_rows
 from draftlens.operators.regression import correlation, moment_sums, with_spreads
 from draftlens.plans.players import rookie_flag
@@ -106,10 +107,10 @@ def market_agreement(snapshots: DataFrame, min_shared: int = MIN_SHARED_PLAYERS)
     """
     ranks = stored(latest_ranks(snapshots))
     reach = ranks.groupBy("player").agg(F.expr("count(*) AS boards")).where("boards > 1")
-    shareable = stored(ranks.join(reach, "player"))
+    shareable = stored(lookup_join(ranks, reach, ["player"], "inner"))
     common = top_rows(shareable, ["market_id"], ["-boards", "player"], min_shared - 1, "place")
     sizes = shareable.groupBy("market_id").agg(F.expr("count(*) AS size"))
-    rare = shareable.join(common, MARKET_PLAYER, "left_anti").join(sizes, "market_id")
+    rare = lookup_join(shareable.join(common, MARKET_PLAYER, "left_anti"), sizes, ["market_id"])
 
     def side(df: DataFrame, name: str, column: str) -> DataFrame:
         return df.selectExpr(f"market_id AS {name}", "player", f"{column} AS {name}_{column}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.names import comparison_form, is_individual, strip_periods
 from draftlens.operators.components import connected_components
-from draftlens.operators.joins import union_by_name
+from draftlens.operators.joins import lookup_join, union_by_name
 from draftlens.operators.spelling import one_edit_pairs
 from draftlens.workspace import materialize, stored
 
@@ -15,7 +15,7 @@ from draftlens.workspace import materialize, stored
 def rookie_flag(df: DataFrame, rookies: DataFrame, name: str = "player") -> DataFrame:
     """Add ``rookie``: 1 if the list has exactly this name, periods and case included, else 0."""
     listed = rookies.where("rookie = 1").selectExpr(f"player AS {name}", "rookie").distinct()
-    return df.join(listed, name, "left").select(*df.columns, F.expr("coalesce(rookie, 0) rookie"))
+    return lookup_join(df, listed, [name]).fillna({"rookie": 0})
 
 
 def first_roster_rows(roster: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def first_roster_rows(roster: DataFrame) -> DataFrame:
 def roster_enrich(df: DataFrame, roster: DataFrame) -> DataFrame:
     """Put each ``player_id``'s name and position after it. Repeated roster rows add no rows."""
     added = ["player_id", "full_player_name", "position"]
-    joined = df.join(first_roster_rows(roster).select(*added), "player_id", "left")
+    joined = lookup_join(df, first_roster_rows(roster).select(*added), ["player_id"])
     return joined.select(*added, *(name for name in df.columns if name != "player_id"))
 
 
@@ -45,7 +45,7 @@ def apply_aliases(df: DataFrame, aliases: DataFrame) -> DataFrame:
     Periods go first. Then the earliest alias for the name applies, once: chains are not followed.
     """
     stripped = df.withColumn("draft_name", strip_periods("player"))
-    joined = stripped.join(_renames(aliases), "draft_name", "left")
+    joined = lookup_join(stripped, _renames(aliases), ["draft_name"])
     clean_name = F.coalesce("full_player_name", "draft_name")
     return joined.withColumn("clean_name", clean_name).drop("full_player_name", "draft_name")
 
@@ -59,9 +59,9 @@ def outcome_join(
     outcomes, so that the much larger draft side is joined once instead of twice.
     """
     renames, named = _renames(aliases), outcomes.where("full_player_name IS NOT NULL")
-    renamed = named.join(renames, "full_player_name").drop("full_player_name")
+    renamed = lookup_join(named, renames, ["full_player_name"], "inner").drop("full_player_name")
     direct = named.withColumnRenamed("full_player_name", "draft_name")
-    lookup = stored(renamed.unionByName(direct.join(renames, "draft_name", "left_anti")))
+    lookup = stored(renamed.unionByName(lookup_join(direct, renames, ["draft_name"], "left_anti")))
     stripped = df.withColumn("draft_name", strip_periods("player"))
     return stripped.join(lookup, "draft_name", how).drop("draft_name")
 
@@ -127,7 +127,7 @@ def identity_groups(snapshots: DataFrame, aliases: DataFrame, roster: DataFrame)
     anchors = named.groupBy("player_id").agg(F.min("name").alias("other"))
     links = union_by_name(
         [
-            named.join(anchors, "player_id").select("name", "other"),
+            lookup_join(named, anchors, ["player_id"], "inner").select("name", "other"),
             aliases.selectExpr("draft_name AS name", "roster_name AS other"),
         ]
     )
@@ -140,7 +140,7 @@ def identity_groups(snapshots: DataFrame, aliases: DataFrame, roster: DataFrame)
     groups = members.groupBy("root").agg(
         F.expr("min(name) AS group_name"), F.expr("count(*) AS group_size")
     )
-    return members.join(groups, "root").drop("root")
+    return lookup_join(members, groups, ["root"]).drop("root")
 
 
 def _renames(aliases: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import lenient_sum
 from draftlens.operators.grouped import group_apply
+from draftlens.operators.joins import lookup_join
 from draftlens.operators.linear import conjugate_gradient
 from draftlens.operators.ranking import Groups
 from draftlens.plans.drafts import DRAFT, first_picks
@@ -52,7 +53,8 @@ def team_ratings(plays: DataFrame, penalty: float = RATING_PENALTY) -> DataFrame
     matchups = stored(_matchups(plays))
     seasons = matchups.groupBy("season").agg(F.expr("sum(gained) / sum(games) AS season_mean"))
     totals = [F.expr(f"sum({name}) AS {name}") for name in ("games", "gained", "allowed")]
-    teams = materialize(matchups.groupBy("season", "team").agg(*totals).join(seasons, "season"))
+    teams = matchups.groupBy("season", "team").agg(*totals)
+    teams = materialize(lookup_join(teams, seasons, ["season"]))
 
     def rating(team: str, attacking: str) -> str:
         return f"struct(season, {team} AS team, {attacking} AS attacking)"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import hundredths, one_decimal
 from draftlens.functions.scoring import MILESTONES
+from draftlens.operators.joins import lookup_join
 from draftlens.operators.ranking import row_numbers
 from draftlens.plans.box_scores import DEFAULT_SCOPE, MEASURES, TEAM_GAME, UNKNOWN
 from draftlens.plans.players import roster_enrich
@@ -101,7 +102,7 @@ def usage_shares(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Each player's share of a team's carries, targets and air yards in the games they shared."""
     known = games.where(f"'{UNKNOWN}' NOT IN (player_id, posteam, game_id)")
     return (
-        known.join(teams, TEAM_GAME)
+        lookup_join(known, teams, TEAM_GAME)
         .groupBy("player_id", "posteam")
         .agg(
             F.expr("count(*) AS games"),

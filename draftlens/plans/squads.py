@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import hundredths
-from draftlens.operators.joins import latest_before_join
+from draftlens.operators.joins import latest_before_join, lookup_join
 from draftlens.operators.ranking import Groups, row_numbers, top_rows
 from draftlens.plans.drafts import DRAFT, unique_picks
 from draftlens.plans.markets import daily_quotes
@@ -61,7 +61,7 @@ def drafted_together(picks: DataFrame, top: int = TOP_PAIRS) -> DataFrame:
         .where(f"pair_rank = {top}")
         .selectExpr("market_id", "together AS floor")
     )
-    contenders = players.join(floors, "market_id", "left").where(
+    contenders = lookup_join(players, floors, ["market_id"]).where(
         f"squads >= coalesce(floor, {MIN_TOGETHER})"
     )
     pairs = _top_pairs(members, contenders, top)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from draftlens.functions.arithmetic import hundredths, one_decimal, strict_sum
 from draftlens.functions.dates import DAYS_PER_YEAR, date_spine, decimal_year, trend_day
 from draftlens.functions.names import position_label
-from draftlens.operators.joins import null_safe_join
+from draftlens.operators.joins import lookup_join, null_safe_join
 from draftlens.operators.ranking import Groups, row_numbers, top_rows
 from draftlens.operators.regression import group_ols
 from draftlens.operators.smoothing import group_loess
@@ -108,7 +108,8 @@ def near_max_flag(listings: DataFrame, slack: int = NEAR_MAX_SLACK) -> DataFrame
     """Add ``near_max``: whether the listing was taken in nearly every draft of its market."""
     most = listings.groupBy("market_id").agg(F.max("picks").alias("most_picks"))
     flag = F.expr(f"coalesce(picks > most_picks - {slack}, false)")
-    return listings.join(most, "market_id", "left").withColumn("near_max", flag).drop("most_picks")
+    flagged = lookup_join(listings, most, ["market_id"]).withColumn("near_max", flag)
+    return flagged.drop("most_picks")
 
 
 def rank_change(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from draftlens.operators.joins import with_keys_of
 from draftlens.sources.batch_tables import BatchTable, KeyedTable
 from draftlens.workspace import temporary_stages
 
@@ -101,5 +102,4 @@ def admit_events(
     earlier = within_range(seen.read(before=batch_id), events, group[0])
     fresh = events.distinct().join(earlier, events.columns, "left_anti")
     added = seen.write(fresh.sortWithinPartitions(group[0]), batch_id)
-    touched = added.select(*group).distinct()
-    return added.unionByName(earlier.join(touched, list(group), "left_semi"))
+    return added.unionByName(with_keys_of(earlier, added, group))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.functions.dates import utc_hour
-from draftlens.operators.joins import null_safe_join
+from draftlens.operators.joins import null_safe_join, with_keys_of
 from draftlens.plans.drafts import DRAFT, league_picks, mean_pick
 from draftlens.sources.batch_tables import BatchTable, KeyedTable
 from draftlens.sources.schemas import MARKET_PLAYER
@@ -49,7 +49,7 @@ class RunningAdp(StreamJob):
         taking = [*DRAFT, "player"]
         earlier = within_range(self.first_picks.read(before=batch_id), batch, "draft_id")
         counted = (
-            earlier.join(batch.select(*DRAFT).distinct(), DRAFT, "left_semi")
+            with_keys_of(earlier, batch, DRAFT)
             .groupBy(*taking)
             .agg(F.expr("min(pick) AS withdrawn"))
         )
@@ -62,8 +62,7 @@ class RunningAdp(StreamJob):
         changes = improved.selectExpr(
             *MARKET_PLAYER, "stack(2, pick, 1L, withdrawn, -1L) AS (pick, drafts)"
         ).where("pick IS NOT NULL")
-        touched = improved.select("market_id").distinct()
-        known = self.counts.read(before=batch_id).join(touched, "market_id", "left_semi")
+        known = with_keys_of(self.counts.read(before=batch_id), improved, ["market_id"])
         totals = known.unionByName(changes).groupBy(*MARKET_PLAYER, "pick")
         return totals.agg(F.expr("sum(drafts) AS drafts")).where("drafts > 0")
 

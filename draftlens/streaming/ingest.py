@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from draftlens.operators.joins import with_keys_of
 from draftlens.operators.ranking import keep_first
 from draftlens.plans import deliveries, pages
 from draftlens.plans.deliveries import FILE
@@ -31,7 +32,7 @@ class SnapshotIngest(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         offered = batch.drop("content")
-        known = self.taken.read(before=batch_id).join(offered, FILE, "left_semi")
+        known = with_keys_of(self.taken.read(before=batch_id), offered, FILE)
         first = keep_first(offered.unionByName(known), FILE, ["arrived_at", "file_id"])
         new = self.taken.write(first.join(known, "file_id", "left_anti"), batch_id)
 
@@ -56,7 +57,7 @@ class PageIngest(StreamJob):
         return pages.daily_captures(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.status.read(before=batch_id).join(batch, BOARD, "left_semi")
+        known = with_keys_of(self.status.read(before=batch_id), batch, BOARD)
         outcomes = pages.day_outcomes(pages.extract_status(batch))
         merged = stored(pages.merge_outcomes(outcomes.unionByName(known)))
         deciding = batch.join(merged, "capture_id", "left_semi")

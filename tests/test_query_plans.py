@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from draftlens.plans import box_scores, markets, pages, trends
+from draftlens.plans import box_scores, markets, pages, players, trends
 from draftlens.sources.tables import read_table
 from draftlens.streaming.base import within_range
 
@@ -50,6 +50,17 @@ def test_a_window_prunes_the_other_dates_of_a_partitioned_table(spark, data_root
     assert "dynamicpruningexpression(scrape_date" in plan(trends.edge_window(by_date, ["recent"]))
 
 
+def test_a_hot_name_is_split_when_its_lookup_is_too_large_to_broadcast(spark, setting, plan):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.shuffle.partitions", 32)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = spark.range(90_000, numPartitions=8).selectExpr("string(id * sign(id % 3)) player", "id")
+    flagged = players.rookie_flag(rows, rows.selectExpr("player", "1 AS rookie"))
+    assert len(flagged.toArrow()) == 90_000
+    assert "skew=true" in plan(flagged)
+
+
 def test_a_batchs_range_reaches_the_scan_of_the_history(spark, data_dir, plan):
     picks = read_table(spark, data_dir, "draft_picks")
     text = plan(within_range(picks, picks.where("pick IN (3, 7)"), "pick"))
