@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from draftlens.plans import drafts, estimates
 from draftlens.sources.batch_tables import KeyedTable
-from draftlens.sources.tables import replace_partitions, replace_table
+from draftlens.sources.results import read_partitions, replace_partitions, replace_table
 from draftlens.workspace import stored
 
 
@@ -22,8 +22,9 @@ def store_daily_boards(
     Other dates stay as they are. Returns the whole table.
     """
     chosen = picks if dates is None else picks.where(F.col("draft_date").isin(list(dates)))
-    boards = drafts.daily_boards(chosen)
-    return replace_partitions(boards, f"{output}/daily_boards", ["scrape_date"])
+    boards, path = drafts.daily_boards(chosen), f"{output}/daily_boards"
+    replace_partitions(boards, path, "scrape_date")
+    return read_partitions(picks.sparkSession, path, boards.schema)
 
 
 def screen_drafts(picks: DataFrame, output: str) -> DataFrame:

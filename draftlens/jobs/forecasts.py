@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from draftlens.plans.forecasts import error_report
-from draftlens.sources.tables import replace_table
+from draftlens.sources.results import replace_table
 
 logger = logging.getLogger(__name__)
 

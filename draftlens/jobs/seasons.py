@@ -8,7 +8,7 @@ from draftlens.functions.scoring import MILESTONES
 from draftlens.plans import accuracy, box_scores, seasons
 from draftlens.plans.box_scores import DEFAULT_SCOPE, MEASURES, PlayScope
 from draftlens.sources.batch_tables import KeyedTable
-from draftlens.sources.tables import replace_partitions, replace_table
+from draftlens.sources.results import read_partitions, replace_partitions, replace_table
 
 _GAME_SCHEMA = ", ".join(
     [
@@ -27,8 +27,9 @@ def store_box_scores(
     plays: DataFrame, roster: DataFrame, output: str, scope: PlayScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Replace the scope's seasons in ``<output>/box_scores`` and return their rows."""
-    games = box_scores.game_box_score(plays, roster, scope)
-    return scope.loaded(replace_partitions(games, f"{output}/box_scores", ["season"]))
+    games, path = box_scores.game_box_score(plays, roster, scope), f"{output}/box_scores"
+    replace_partitions(games, path, "season")
+    return scope.loaded(read_partitions(plays.sparkSession, path, games.schema))
 
 
 def store_season_results(games: DataFrame, roster: DataFrame, output: str) -> DataFrame:

@@ -10,7 +10,7 @@ from draftlens.jobs import ingest
 from draftlens.operators.joins import union_by_name
 from draftlens.plans import history, trends
 from draftlens.plans.deliveries import FIRST_DAY
-from draftlens.sources.tables import replace_table
+from draftlens.sources.results import replace_table
 from draftlens.workspace import stored
 
 
@@ -38,7 +38,7 @@ def refresh_markets(
     days = ingest.backfill(captures, files, output, start, end)
     # Should a day's file arrive after its page was stored, the page is left out from then on.
     taken = stored(days.where("status = 'ok'").select("capture_id"))
-    fetched = ingest.backfilled_boards(files.sparkSession, output).read()
+    fetched = ingest.backfilled_rows(files.sparkSession, output)
     snapshots = union_by_name(
         [ingest.validated_rows(files, output), fetched.join(taken, "capture_id", "left_semi")]
     )

@@ -132,6 +132,7 @@ def _top_pairs(members: DataFrame, players: DataFrame, top: int) -> DataFrame:
     """Each market's most frequent pairs among ``players``."""
     chosen = members.join(stored(players.select(*MARKET_PLAYER)), MARKET_PLAYER, "left_semi")
     first, second = (chosen.withColumnRenamed("player", f"player_{side}") for side in "ab")
+    # A merge join reads both sides from one shuffle, and Spark can split it for a very large squad.
     pairs = (
         first.join(second.hint("merge"), SQUAD)
         .where("player_a < player_b")

@@ -1,13 +1,11 @@
 """Parquet tables that change one numbered batch at a time, for upserts and stream sinks.
 
-Each attempt at a batch writes a new folder, which counts only once ``_commits`` lists it. So a
-reader never sees half a batch, and writing a finished batch again does nothing. No folder is ever
-changed or removed. A table must have one writer at a time.
+Each batch is a folder in a commit log. So a reader never sees half a batch, and writing a finished
+batch again does nothing.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from draftlens.operators.joins import null_safe_join, union_by_name
-from draftlens.sources import filesystem
+from draftlens.sources.results import CommitLog, scan_folders
 from draftlens.workspace import stored
 
 # This many folders of like size are merged into one, which keeps a long-lived table quick to read.
@@ -36,7 +34,7 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
-        self.path = path
+        self.log = CommitLog(spark, path)
         self.schema = StructType.fromDDL(schema)
 
     def last_batch_id(self) -> int:
@@ -83,20 +81,15 @@ class BatchTable:
         return self._scan(folders)
 
     def _folders(self) -> list[Folder]:
-        names = filesystem.list_names(self.spark, f"{self.path}/_commits")
-        return [Folder(*map(int, name.split("-")[:2]), name) for name in names]
+        return [Folder(*map(int, name.split("-")[:2]), name) for name in self.log.names()]
 
     def _commit(self, rows: DataFrame, first: int, last: int) -> None:
-        name = f"{first:09d}-{last:09d}-{uuid.uuid4().hex[:8]}"
-        rows.to(self.schema).write.parquet(f"{self.path}/{name}")
-        filesystem.touch(self.spark, f"{self.path}/_commits/{name}")
+        with self.log.commit(first, last) as folder:
+            rows.to(self.schema).write.parquet(folder)
 
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
-        if not folders:
-            # The filter shows Spark that the table is empty, so it drops joins against it.
-            return self.spark.createDataFrame([], self.schema).where("false")
-        paths = (f"{self.path}/{folder.name}" for folder in folders)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        paths = [f"{self.log.path}/{folder.name}" for folder in folders]
+        return scan_folders(self.spark, paths, self.schema)
 
 
 class KeyedTable(BatchTable):

@@ -1,14 +1,15 @@
-"""Parquet tables: reading a data folder, and writing results so that a rerun replaces them."""
+"""The input tables of a data folder, as batches and streams, and plays stored by season."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from draftlens.sources import filesystem
+from draftlens.sources.results import read_partitions, replace_partitions
 from draftlens.sources.schemas import TABLES
 
 
@@ -37,48 +38,12 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if single_file else path)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``df`` the whole content of the table at ``path`` and return that table.
-
-    A folder that holds anything other than such a table is refused.
-    """
-    own = ("part-", "_SUCCESS", "_temporary", *(f"{column}=" for column in partition_by))
-    for entry in filesystem.list_names(df.sparkSession, path):
-        if not entry.startswith(own):
-            raise FileExistsError(f"{path} is not a result table: it holds {entry}.")
-    _writer(df, partition_by, "static").parquet(path)
-    return _read_back(df, path)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Replace the partitions that ``df`` has rows for, keep the rest, and return the table."""
-    partition_writer(df, partition_by).parquet(path)
-    return _read_back(df, path)
-
-
-def partition_writer(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer, for any file format, that replaces only the partitions that ``df`` has rows for."""
-    return _writer(df, partition_by, "dynamic")
-
-
 def store_seasons(plays: DataFrame, path: str) -> None:
     """Store plays in one folder per season. Storing a season again replaces it alone."""
-    partition_writer(plays, ["season"]).parquet(path)
+    replace_partitions(plays, path, "season")
 
 
 def season_scan(spark: SparkSession, path: str, seasons: Sequence[int]) -> DataFrame:
     """Read the listed seasons of stored plays without opening the files of the others."""
-    plays = spark.read.schema(TABLES["play_by_play"]).parquet(path)
+    plays = read_partitions(spark, path, TABLES["play_by_play"])
     return plays.where(F.col("season").isin(*seasons))
-
-
-def _writer(df: DataFrame, partition_by: Sequence[str], scope: str) -> DataFrameWriter:
-    if not partition_by:
-        return df.write.mode("overwrite")
-    # Rebalancing gives a small partition one file and shares a large one among many tasks.
-    writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    return writer.mode("overwrite").option("partitionOverwriteMode", scope)
-
-
-def _read_back(df: DataFrame, path: str) -> DataFrame:
-    return df.sparkSession.read.schema(df.schema).parquet(path).to(df.schema.toNullable())

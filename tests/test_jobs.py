@@ -1,11 +1,14 @@
 """What the batch jobs store, and that they survive stops and reruns. All input is made up."""
 
+from pathlib import Path
+
 import pytest
 
 from draftlens import cli
 from draftlens.jobs import drafts, ingest, seasons
 from draftlens.plans.box_scores import PlayScope, player_games
-from draftlens.sources.batch_tables import BatchTable
+from draftlens.sources import filesystem
+from draftlens.sources.results import CommitLog, read_partitions, read_result
 from tests.boards import CSV_HEADER, csv_file, page, page_row
 from tests.support import day, files_under, moment, table, tuples
 
@@ -46,12 +49,13 @@ def test_backfill_resumes_repeats_nothing_and_retries_open_days(spark, tmp_path,
         return [row[1:] for row in tuples(report, "scrape_date", "status", "capture_id", "n_rows")]
 
     with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
-        stopped.setattr(BatchTable, "write", stop)
+        stopped.setattr(filesystem, "touch", stop)
         run()
     finished = [("skipped", None, None), ("ok", 2, 12), ("bad_table", 3, 0)]
     first = run()
     assert first == [*finished, ("no_table", None, None), ("no_page", None, None)]
-    market = tmp_path / "snapshots" / "market_id=1"
+    (folder,) = CommitLog(spark, f"{tmp_path}/backfill").folders()
+    market = Path(folder, "snapshots", "market_id=1")
     board = [f'{rank},"Cole, {rank}",FA,RB,{rank}.50,1,2,3,2020-03-02' for rank in range(1, 13)]
     assert csv_lines(market / "day=2020-03-02") == [CSV_HEADER, *board]
     assert csv_lines(market / "day=2020-03-03") == [CSV_HEADER]
@@ -61,18 +65,19 @@ def test_backfill_resumes_repeats_nothing_and_retries_open_days(spark, tmp_path,
     assert files_under(tmp_path) == stored
 
     assert run((4, page()), (2, page())) == [*finished, ("ok", 6, 1), ("no_page", None, None)]
-    assert ingest.backfilled_boards(spark, str(tmp_path)).read().count() == 13
+    assert ingest.backfilled_rows(spark, str(tmp_path)).count() == 13
 
 
 def test_range_exports_have_an_index_and_report_unusable_pages(spark, tmp_path):
     pages = captures(spark, (5, page(page_row(9) + page_row(2, "NA"))), (5, ""), start_date=day(1))
     exported = ingest.export_ranges(pages, str(tmp_path))
     assert tuples(exported, "row_index", "rk", "player") == [(0, 9, "Abe Cole"), (1, 2, "NA")]
-    assert csv_lines(tmp_path / "ranges" / "market_id=1" / "capture_id=0")[:2] == [
+    (folder,) = tmp_path.glob("ranges/*/market_id=1/capture_id=0")
+    assert csv_lines(folder)[:2] == [
         ",Rk,Player,Team,Position(s),ADP,Min,Max,# Picks,StartDate,ScrapeDate",
         "0,9,Abe Cole,FA,RB,9.50,1,2,3,2020-03-01,2020-03-05",
     ]
-    unusable = spark.read.parquet(str(tmp_path / "unusable_captures"))
+    unusable = read_result(spark, str(tmp_path / "unusable_captures"))
     assert tuples(unusable, "capture_id", "status") == [(1, "no_table")]
 
 
@@ -93,7 +98,7 @@ def test_corrections_replace_whole_days_however_often_they_run(spark, tmp_path):
             (day(2), "Bo", "stored"),
             (day(3), "Cy", "file"),
         ]
-    rejected = spark.read.parquet(str(tmp_path / "rejected_lines"))
+    rejected = read_result(spark, str(tmp_path / "rejected_lines"))
     assert tuples(rejected, "line_num", "verdict", "line") == [(3, "field_count", "cut,line")]
 
 
@@ -109,7 +114,7 @@ def test_rebuilding_a_seasons_box_scores_keeps_the_other_seasons(spark, tmp_path
     seasons.store_box_scores(both, roster, str(tmp_path), PlayScope(seasons=[2019, 2020]))
     returned = seasons.store_box_scores(runs(spark, 3, [1]), roster, str(tmp_path))
     assert tuples(returned, "season", "rush_yards") == [(2020, 3)]
-    stored = spark.read.parquet(str(tmp_path / "box_scores"))
+    stored = read_partitions(spark, str(tmp_path / "box_scores"), returned.schema)
     assert tuples(stored, "season", "rush_yards") == [(2019, 1), (2020, 3)]
 
 
@@ -147,7 +152,7 @@ def test_screening_keeps_valid_picks_once_and_quarantines_the_rest(spark, tmp_pa
     checks = drafts.screen_drafts(log, str(tmp_path))
     assert tuples(checks, "draft_id", "lost_picks", "is_valid") == [(1, 0, True), (2, 1, False)]
     for name, expected in (("valid_picks", logged[:2]), ("quarantined_picks", logged[3:])):
-        assert tuples(spark.read.parquet(str(tmp_path / name)), "draft_id", "pick") == expected
+        assert tuples(read_result(spark, str(tmp_path / name)), "draft_id", "pick") == expected
 
 
 def test_daily_summaries_add_up_over_runs(spark, tmp_path):
@@ -172,11 +177,11 @@ def test_the_trend_report_runs_from_csv_files_and_a_rerun_replaces_it(spark, tmp
         inputs = [f"--csv-folder={folder}", f"--rookies-csv={rookies}"]
         cli.main(["trend-report", *inputs, f"--output={output}"])
 
-    trend = spark.read.parquet(str(output / "draft_trend"))
+    trend = read_result(spark, str(output / "draft_trend"))
     assert tuples(trend, "pos_rank", "player", "diff", "rookie") == [
         ("RB1", "Bo", -1, 1),
         ("RB2", "Abe", 1, 0),
     ]
     side_tables = {"daily_drafts": 2, "slopes": 2, "top_movers": 4, "rejected_lines": 0}
     for name, rows in side_tables.items():
-        assert spark.read.parquet(str(output / name)).count() == rows
+        assert read_result(spark, str(output / name)).count() == rows

@@ -8,7 +8,8 @@ import pytest
 from draftlens import workspace
 from draftlens.sources import batch_tables, csv_files, filesystem
 from draftlens.sources.batch_tables import BatchTable, KeyedTable
-from draftlens.sources.tables import replace_table, season_scan, store_seasons
+from draftlens.sources.results import CommitLog, read_result, replace_table
+from draftlens.sources.tables import season_scan, store_seasons
 from tests.support import assert_same_rows, day, files_under, table, tuples
 
 # Made-up names with everything that can trip a CSV writer.
@@ -32,9 +33,10 @@ def test_republishing_a_date_leaves_the_others_alone(spark, tmp_path):
         csv_files.snapshot_sink(boards, str(tmp_path))
 
     publish("Old", 1, 2)
-    first_day = files_under(tmp_path / "day=2020-03-01")
+    before = files_under(tmp_path)
     publish("", 2)
-    assert first_day and files_under(tmp_path / "day=2020-03-01") == first_day
+    assert before.items() <= files_under(tmp_path).items()
+    assert len(list(tmp_path.glob("*/day=2020-03-01"))) == 1
     published = csv_files.read_published_snapshots(spark, str(tmp_path))
     assert tuples(published, "scrape_date", "player") == [(day(1), "Old"), (day(2), None)]
 
@@ -105,11 +107,17 @@ def test_an_unfinished_batch_is_invisible_and_a_finished_one_final(spark, tmp_pa
     assert tuples(stored.write(spark.range(9), 0)) == tuples(stored.read()) == [(0,)]
 
 
-def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+def test_a_result_is_replaced_only_by_a_finished_run_and_no_file_goes(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(FileExistsError, match="notes.txt"):
-        replace_table(spark.range(1), str(tmp_path))
-    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+    replace_table(spark.range(2), str(tmp_path))
+    before = files_under(tmp_path)
+    with pytest.raises(InterruptedError), CommitLog(spark, str(tmp_path)).commit() as folder:
+        spark.range(9).write.parquet(folder)
+        raise InterruptedError
+    assert tuples(read_result(spark, str(tmp_path))) == [(0,), (1,)]
+    replace_table(spark.range(1), str(tmp_path))
+    assert tuples(read_result(spark, str(tmp_path))) == [(0,)]
+    assert before.items() <= files_under(tmp_path).items()
 
 
 def test_only_stages_made_in_the_block_are_removed(spark):
