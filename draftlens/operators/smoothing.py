@@ -6,7 +6,7 @@ therefore sees at most one row per calendar day, however many points the group h
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -88,7 +88,16 @@ def group_spline(
     return _smooth(df, keys, x, y, smoother, grid_points, band=True)
 
 
-def _smooth(df, keys, x, y, smoother, grid_points: int, band: bool) -> DataFrame:
+def _smooth(
+    df: DataFrame,
+    keys: Sequence[str],
+    x: str,
+    y: str,
+    smoother: Callable[[_Points, np.ndarray], tuple],
+    grid_points: int,
+    band: bool,
+) -> DataFrame:
+    """Summarize each group and let ``smoother`` give the fit and its margin on the grid."""
     columns = {**_CURVE, **(_BAND if band else {})}
 
     def curve(group: dict[str, np.ndarray]):

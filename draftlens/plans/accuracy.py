@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import hundredths
 from draftlens.functions.names import is_individual
+from draftlens.operators.effort import with_once
 from draftlens.operators.joins import lookup_join
 from draftlens.operators.ranking import Groups, keep_first
 from draftlens.operators.regression import correlation, group_cor_test, group_spreads
@@ -134,5 +135,5 @@ def _with_finishes(rows: DataFrame, aliases: DataFrame, results: DataFrame) -> D
 
 def _charted(accuracy: DataFrame) -> DataFrame:
     """The chart's axis runs from 0 to 1, and points outside it do not shape the curve."""
-    visible = accuracy.where("round(estimate, 9) BETWEEN 0 AND 1")
+    visible = with_once(accuracy, "height", F.round("estimate", 9)).where("height BETWEEN 0 AND 1")
     return visible.withColumn("day", F.unix_date("scrape_date"))

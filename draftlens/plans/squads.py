@@ -14,7 +14,7 @@ from draftlens.plans.drafts import DRAFT, unique_picks
 from draftlens.plans.markets import daily_quotes
 from draftlens.plans.players import outcome_join, roster_enrich
 from draftlens.sources.schemas import MARKET_PLAYER
-from draftlens.workspace import materialize, stored
+from draftlens.workspace import stored
 
 SQUAD = [*DRAFT, "seat"]
 
@@ -52,8 +52,10 @@ def drafted_together(picks: DataFrame, top: int = TOP_PAIRS) -> DataFrame:
     are counted first, which shows how many squads the last reported pair has at least. Only the
     players who are in that many squads are then paired up, so the result is exact.
     """
-    members = materialize(picks.where("player IS NOT NULL").select(*SQUAD, "player").distinct())
-    players = stored(members.groupBy(*MARKET_PLAYER).agg(F.expr("count(*) AS squads")))
+    members = stored(picks.where("player IS NOT NULL").select(*SQUAD, "player").distinct())
+    taken = members.groupBy(*MARKET_PLAYER).agg(F.expr("count(*) AS squads"))
+    # Pairs are counted as numbers, which keep the order of the names and are cheaper to group.
+    players = stored(row_numbers(taken, ["market_id"], ["player"], "number"))
 
     favourites = top_rows(players, ["market_id"], ["-squads", "player"], 2 * top, "place")
     floors = (
@@ -67,8 +69,8 @@ def drafted_together(picks: DataFrame, top: int = TOP_PAIRS) -> DataFrame:
     pairs = _top_pairs(members, contenders, top)
 
     for side in "ab":
-        counts = players.toDF("market_id", f"player_{side}", f"squads_{side}")
-        pairs = pairs.join(counts, ["market_id", f"player_{side}"])
+        named = players.toDF("market_id", f"player_{side}", f"squads_{side}", side)
+        pairs = pairs.join(named, ["market_id", side])
     markets = members.groupBy("market_id").agg(F.expr("count(DISTINCT draft_id, seat) AS squads"))
     return pairs.join(markets, "market_id").selectExpr(
         "market_id", "pair_rank", "player_a", "player_b", "together", "squads_a", "squads_b",
@@ -129,15 +131,16 @@ def _member_scores(members: DataFrame, aliases: DataFrame, seasons: DataFrame) -
 
 
 def _top_pairs(members: DataFrame, players: DataFrame, top: int) -> DataFrame:
-    """Each market's most frequent pairs among ``players``."""
-    chosen = members.join(stored(players.select(*MARKET_PLAYER)), MARKET_PLAYER, "left_semi")
-    first, second = (chosen.withColumnRenamed("player", f"player_{side}") for side in "ab")
+    """Each market's most frequent pairs among ``players``, by their numbers ``a`` and ``b``."""
+    numbers = stored(players.select(*MARKET_PLAYER, "number"))
+    chosen = members.join(numbers, MARKET_PLAYER).select(*SQUAD, "number")
+    first, second = (chosen.withColumnRenamed("number", side) for side in "ab")
     # A merge join reads both sides from one shuffle, and Spark can split it for a very large squad.
     pairs = (
-        first.join(second.hint("merge"), SQUAD)
-        .where("player_a < player_b")
-        .groupBy("market_id", "player_a", "player_b")
+        first.join(second.hint("merge"), ["draft_id", "seat", "market_id"])
+        .where("a < b")
+        .groupBy("market_id", "a", "b")
         .agg(F.expr("count(*) AS together"))
         .where(f"together >= {MIN_TOGETHER}")
     )
-    return top_rows(pairs, ["market_id"], ["-together", "player_a", "player_b"], top, "pair_rank")
+    return top_rows(pairs, ["market_id"], ["-together", "a", "b"], top, "pair_rank")

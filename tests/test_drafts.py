@@ -107,10 +107,11 @@ def test_sampled_adp_is_exact_for_small_markets_and_close_for_large(spark, data_
     preview = queries.sampled_adp_preview(spark, data_dir).toPandas()
     preview = preview.set_index(["market_id", "player"]).sort_index()
     assert preview.drafts.equals(players.size())
-    assert (preview.sampled == preview.drafts.clip(upper=30)).all()
+    wanted = np.maximum(np.ceil(preview.drafts / 10), 30)
+    assert (preview.sampled == np.minimum(wanted, preview.drafts)).all()
     miss, whole = (preview.adp - players.mean()).abs(), preview.sampled == preview.drafts
     assert miss[whole].max() < 1e-9
-    assert (miss <= 3 * players.std(ddof=0) / 30**0.5)[~whole].mean() >= 0.95
+    assert (miss <= 3 * players.std(ddof=0) / preview.sampled**0.5)[~whole].mean() >= 0.95
 
 
 def test_the_sample_is_a_tenth_and_depends_on_the_seed_alone(spark):

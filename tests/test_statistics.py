@@ -8,7 +8,8 @@ from draftlens.operators.huber import group_huber
 from draftlens.operators.linear import conjugate_gradient
 from draftlens.operators.regression import group_cor_test, group_ols
 from draftlens.operators.ridge import Ridge
-from tests.support import table, tuples
+from draftlens.queries import trends
+from tests.support import database, table, tuples
 
 GROUPS = {
     "noisy": [(1, 2), (2, 1), (3, 4), (4, 3), (5, 5), (6, None)],
@@ -81,6 +82,23 @@ def test_robust_lines_are_as_good_as_a_grid_search(spark, any_group_size):
     assert fits["wild"][2] == approx(2, abs=0.2)
 
 
+def test_no_nearby_line_improves_on_a_players_robust_trend(spark, data_dir):
+    histories = database(data_dir).sql(
+        """SELECT (market_id, player), list(scrape_date - DATE '2020-01-01'), list(rk)
+           FROM adp_snapshots WHERE player IS NOT NULL AND rk IS NOT NULL
+           GROUP BY ALL HAVING count(DISTINCT scrape_date) >= 5"""
+    )
+    fits = {row[:2]: row for row in trends.robust_rank_slopes(spark, data_dir).collect()}
+    nudges = np.random.default_rng(8).normal(size=(2, 300, 1)) * np.logspace(-2, 1, 300)[:, None]
+    for key, days, ranks in histories.fetchall():
+        fit, years = fits.pop(key), (np.array(days) - min(days)) / 365
+        errors = np.array(ranks) - fit.intercept - fit.slope * years
+        nearby = huber_loss(errors + nudges[0] + nudges[1] * (years - years.mean()) / years.std())
+        assert (fit.n, fit.loss) == (len(ranks), approx(huber_loss(errors), abs=1e-6))
+        assert fit.loss <= nearby.min() * 1.001 + 0.001
+    assert not fits
+
+
 def test_clusters_are_stable_complete_and_ordered(spark):
     random = np.random.default_rng(5)
     groups = [np.round(random.pareto(1, random.integers(1, 40)) * 3, 1) for _ in range(300)]
