@@ -53,26 +53,36 @@ class Groups:
             null_safe_join(df, self._large, self.keys, "left_semi"),
         )
 
-    def number(
+    def colocate(self, df: DataFrame) -> DataFrame:
+        """Partition by the keys if all groups are small.
+
+        A chain of steps within the groups then shares one shuffle. If a group is large the rows
+        stay where they are, and each step combines them before a shuffle of its own.
+        """
+        return df.repartition(*self.keys) if self.all_small else df
+
+    def number(self, df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+        """Number each group's rows 1, 2, 3 and so on."""
+        return self.number_within(df, order, {name: []})
+
+    def number_within(
         self,
         df: DataFrame,
         order: Sequence[str],
-        name: str,
-        nested: Mapping[str, str] | None = None,
+        parts: Mapping[str, Sequence[str]],
         data_type: str = "int",
     ) -> DataFrame:
-        """Number each group's rows 1, 2, 3 and so on.
+        """Add several numberings in one order, each within further columns of the group.
 
-        ``nested`` asks for more numberings in the same order, each within one further column:
-        ``{"position_rank": "position"}``.
+        ``{"rank": [], "position_rank": ["position"]}`` numbers whole groups and their positions.
         """
-        within = {name: self.keys} | {new: [*self.keys, by] for new, by in (nested or {}).items()}
         rows, sliced = self._slice(df, order)
-        for new, keys in within.items():
-            rows = rows.withColumn(new, F.row_number().over(self._window(keys, order)))
-        for new, keys in within.items():
-            rows = _carry_forward(rows, sliced, keys, "sum", "1", new)
-        return rows.withColumns({new: F.col(new).cast(data_type) for new in within}).drop(_SLICE)
+        for name, part in parts.items():
+            window = self._window([*self.keys, *part], order)
+            rows = rows.withColumn(name, F.row_number().over(window))
+        for name, part in parts.items():
+            rows = _carry_forward(rows, sliced, [*self.keys, *part], "sum", "1", name)
+        return rows.withColumns({name: F.col(name).cast(data_type) for name in parts}).drop(_SLICE)
 
     def running(
         self,
@@ -120,12 +130,8 @@ def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str], name:
 
 
 def colocate(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition a scan by ``keys`` if all its groups are small.
-
-    A chain of steps within those groups then shares one shuffle. If a group is large the scan stays
-    as it is, and each step combines rows before a shuffle of its own.
-    """
-    return df.repartition(*keys) if Groups(df, keys).all_small else df
+    """Count a scan's groups and apply :meth:`Groups.colocate` to it."""
+    return Groups(df, keys).colocate(df)
 
 
 def top_rows(

@@ -22,8 +22,9 @@ _BOARD_ORDER = ["rk", "player", "position"]
 
 def daily_ranks(snapshots: DataFrame) -> DataFrame:
     """Board rows with their gap-free ``overall_rank`` and ``position_rank`` of the day."""
-    rows, by_position = snapshots.select(*BOARD, *_BOARD_ORDER), {"position_rank": "position"}
-    return Groups(rows, BOARD).number(rows, _BOARD_ORDER, "overall_rank", by_position)
+    rows = snapshots.select(*BOARD, *_BOARD_ORDER)
+    ranks = {"overall_rank": [], "position_rank": ["position"]}
+    return Groups(rows, BOARD).number_within(rows, _BOARD_ORDER, ranks)
 
 
 def rank_accuracy(snapshots: DataFrame, aliases: DataFrame, results: DataFrame) -> DataFrame:

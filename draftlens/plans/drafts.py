@@ -54,8 +54,8 @@ def daily_boards(
 ) -> DataFrame:
     """Every market's board of every day. A pick belongs to the day on which its draft began."""
     log = league_picks(picks, num_teams).withColumnRenamed("draft_date", "scrape_date")
-    drafts = _draft_counts(log, BOARD)
-    return _ranked_boards(_pick_totals(log, BOARD), drafts, BOARD, undrafted_pick)
+    totals = _pick_totals(colocate(log, BOARD), BOARD)
+    return _ranked_boards(totals, _draft_counts(log, BOARD), BOARD, undrafted_pick)
 
 
 def range_boards(
@@ -86,7 +86,8 @@ def range_boards(
         return null_safe_join(df, answer_cells, cell).drop(*cell)
 
     wanted = null_safe_join(picks, answer_cells.select(*cell), cell, "left_semi")
-    totals = per_answer(_pick_totals(wanted.join(scattered, DRAFT, "left_anti"), cell))
+    regular = Groups(picks, cell).colocate(wanted.join(scattered, DRAFT, "left_anti"))
+    totals = per_answer(_pick_totals(regular, cell))
     counts = per_answer(_draft_counts(draft_cells.join(scattered, DRAFT, "left_anti"), cell))
     if not scattered.isEmpty():
         rows = per_answer(wanted.join(scattered, DRAFT, "left_semi").distinct())
@@ -177,10 +178,10 @@ def _draft_counts(log: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _pick_totals(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each player's picks per group, a name counting once per draft, and latest listing."""
-    # Spark sorts to find the maximum of a struct, which is fastest with the most varied key first.
+    # Spark sorts to find the maximum of a struct. In this key order one sort serves both steps.
     once = (
         log.where("player IS NOT NULL")
-        .groupBy("draft_id", "player", *keys)
+        .groupBy("player", *keys, "draft_id")
         .agg(
             F.expr("min(pick) AS min_pick"),
             F.expr("max(struct(picked_at, draft_id, pick, team, position)) AS latest"),

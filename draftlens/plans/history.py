@@ -127,13 +127,13 @@ def team_spells(snapshots: DataFrame) -> DataFrame:
 
 def rolling_ranking(snapshots: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """The pick-weighted ranking of the latest days as it stood on each board date, ``as_of``."""
-    as_of = ["market_id", "as_of"]
-    boards = snapshots.selectExpr("market_id", "scrape_date AS as_of")
+    boards = snapshots.selectExpr("market_id", "scrape_date AS as_of").distinct()
     covered = date_spine(f"date_sub(as_of, {days})", "date_add(as_of, 1)")
-    windows = stored(boards.distinct().withColumn("scrape_date", covered))
-    rows = pick_weights(snapshots).join(windows, BOARD)
-    players = weighted_adp(rows, [*as_of, "player"]).drop("adp_agg")
-    return Groups(rows, as_of).number(players, ["adp", "player"], "rk")
+    windows = stored(boards.withColumn("scrape_date", covered))
+    markets = Groups(snapshots, ["market_id"])
+    rows = markets.colocate(pick_weights(snapshots)).join(windows, BOARD)
+    players = weighted_adp(rows, ["market_id", "as_of", "player"]).drop("adp_agg")
+    return markets.number_within(players, ["as_of", "adp", "player"], {"rk": ["as_of"]})
 
 
 def latest_listings(snapshots: DataFrame) -> DataFrame:

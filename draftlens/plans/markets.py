@@ -65,8 +65,8 @@ def pooled_ranking(snapshots: DataFrame) -> DataFrame:
             one_decimal("sum(weight)", "sum(picks)").alias("adp"),
         )
     )
-    order, by_position = ["adp", "player", "position"], {"position_rank": "position"}
-    return Groups(players, []).number(players, order, "rk", by_position, data_type="bigint")
+    order, ranks = ["adp", "player", "position"], {"rk": [], "position_rank": ["position"]}
+    return Groups(players, []).number_within(players, order, ranks, data_type="bigint")
 
 
 def daily_quotes(snapshots: DataFrame) -> DataFrame:
