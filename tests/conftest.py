@@ -33,7 +33,7 @@ def spark(tmp_path_factory):
         # Far from UTC and off the whole hour, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -43,15 +43,18 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def setting(spark):
     """A function that changes a session setting for the length of a test."""
-    changed = []
+    original = {}
 
     def change(name: str, value) -> None:
-        changed.append(name)
+        original.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in original.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture(params=["whole groups", "split groups"])
