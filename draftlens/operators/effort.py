@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out by ``keys`` to all cores if they come from too few files to keep those busy."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if len(df.inputFiles()) < cores else df
+    return df.repartition(cores, *keys) if _has_fewer_tasks(df, cores) else df
+
+
+def _has_fewer_tasks(df: DataFrame, tasks: int) -> bool:
+    """The size is asked first, so the files of a large table are never listed."""
+    task_bytes = df.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    return size < tasks * task_bytes and len(df.inputFiles()) < tasks
 
 
 def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:

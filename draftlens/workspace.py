@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from draftlens.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _stages_to_remove: ContextVar[list[str]] = ContextVar("stages_to_remove")
 
@@ -47,24 +48,44 @@ def stored(df: DataFrame) -> DataFrame:
     Spark then knows its true size before it plans the join. It broadcasts the result if that is
     within ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise, so no hint is needed.
     """
+    return _store(df, _stages_to_remove.get([]))
+
+
+def _store(df: DataFrame, made: list[str]) -> DataFrame:
     spark = df.sparkSession
     path = new_folder(spark, "stage")
-    df.write.parquet(path)
-    _stages_to_remove.get([]).append(path)
+    with releasing_shuffles(spark):
+        df.write.parquet(path)
+    made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def temporary_stages(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write in the block as soon as that write ends.
+
+    Otherwise they stay on the executors' disks until some later garbage collection.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove, at the end of the block, the folders that :func:`stored` made inside it.
 
     A long-running job needs this so as not to fill the shared folder. DataFrames built in the
-    block must be written out before it ends.
+    block must be written out before it ends, or passed to the function that the block is given,
+    which stores them so that they outlast it.
     """
-    made: list[str] = []
+    outer, made = _stages_to_remove.get([]), []
     token = _stages_to_remove.set(made)
     try:
-        yield
+        yield lambda df: _store(df, outer)
     finally:
         _stages_to_remove.reset(token)
         for folder in made:
