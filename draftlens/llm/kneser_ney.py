@@ -91,7 +91,8 @@ def log_perplexities(texts: DataFrame, model: LanguageModel, lanes: int = 1) ->
             tokens = _unpack(packet.as_py(), order)
             logs = token_weights[tokens[1]] + begin_weight * (tokens[0] == BEGIN)
             for length in range(2, order + 1):
-                logs += table[seen.get_indexer(gram_numbers(tokens, length))]
+                complete = tokens[length - 1] > 0
+                logs += complete * table[seen.get_indexer(gram_numbers(tokens, length))]
             sums.append(np.add.reduceat(logs, offsets_of(counts.values.to_numpy())[:-1]))
         keys, counts = (packets[name].combine_chunks().flatten() for name in ("keys", "counts"))
         return pa.table({"key": keys, "tokens": counts, "log": np.concatenate(sums)})
