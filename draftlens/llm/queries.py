@@ -39,12 +39,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "archive")
     warc.write_archive(warc.page_records(read_corpus(spark, data_dir, "pages")), path)
     return warc.read_archive(spark, path).select(
-        warc.header_field("Page-ID").cast("long").alias("page_id"),
+        warc.header_field("record", "Page-ID").cast("long").alias("page_id"),
         F.length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"),
-        warc.header_field("WARC-Type").alias("record_type"),
-        warc.header_field("Refers-To-Page-ID").cast("long").alias("refers_to"),
-        F.length("record").cast("long").alias("record_bytes"),
+        warc.header_field("record", "WARC-Type").alias("record_type"),
+        warc.header_field("record", "Refers-To-Page-ID").cast("long").alias("refers_to"),
     )
 
 

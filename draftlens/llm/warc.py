@@ -105,9 +105,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return records.withColumn("record", F.concat(_unterminated_record(), F.lit(_BLANK_LINE)))
 
 
-def header_field(name: str) -> Column:
-    """The value of a WARC field in ``header``, or null. HTTP headers are not searched."""
-    fields = F.substring_index(F.col("header").cast("string"), _BLANK_LINE.decode(), 1)
+def header_field(record: str, name: str) -> Column:
+    """A WARC field of a column of records or headers, or null. HTTP headers are not searched."""
+    fields = F.substring_index(F.col(record).cast("string"), _BLANK_LINE.decode(), 1)
     pattern = rf"(?i)\r\n\Q{name}\E:[ \t]*([^\r\n]*)"
     return F.get(F.regexp_extract_all(fields, F.lit(pattern)), 0)
 
