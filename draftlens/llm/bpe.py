@@ -156,7 +156,9 @@ def decode_documents(encoded: DataFrame, codec: TreeCodec) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [codec.decode(ids.values.to_numpy()) if ids.is_valid else b"" for ids in batch["ids"]]
+            rows = [
+                codec.decode(ids.values.to_numpy()) if ids.is_valid else b"" for ids in batch["ids"]
+            ]
             yield pa.record_batch({"doc_id": batch["doc_id"], "bytes": pa.array(rows, pa.binary())})
 
     rows = encoded.select(F.col("doc_id").cast("long"), "ids")
@@ -179,7 +181,9 @@ def round_trip_digests(docs: DataFrame, codec: TreeCodec) -> DataFrame:
             "decoded_sha256": [_sha256(codec.decode(ids)) for ids in encoded],
         }
 
-    return _map_encoded(docs, codec, columns, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return _map_encoded(
+        docs, codec, columns, "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    )
 
 
 def _map_encoded(

@@ -53,7 +53,7 @@ class LanguageModel(NamedTuple):
 
 
 def train(texts: DataFrame, order: int = 3, shard_rows: int = 250_000) -> LanguageModel:
-    """Estimate a model of 2 to 4 tokens from ``text``, with about ``shard_rows`` n-grams a shard."""
+    """Estimate a model of 2 to 4 tokens from ``text``, in shards of about ``shard_rows``."""
     if not 2 <= order <= 63 // TOKEN_BITS:
         raise ValueError(f"order must be from 2 to {63 // TOKEN_BITS}")
     with temporary_stages(texts.sparkSession) as keep:
@@ -68,7 +68,9 @@ def train(texts: DataFrame, order: int = 3, shard_rows: int = 250_000) -> Langua
     token_weights = single + single[0] - math.log(TOKENS)
     token_weights[FIRST_SHAPE:FIRST_WORD] += lexicon.rare_log_share
     shards = 1 + weights.count() // shard_rows
-    return LanguageModel(lexicon, order, token_weights, single[BEGIN], weights.where(~is_single), shards)
+    return LanguageModel(
+        lexicon, order, token_weights, single[BEGIN], weights.where(~is_single), shards
+    )
 
 
 def log_perplexities(texts: DataFrame, model: LanguageModel, lanes: int = 1) -> DataFrame:
@@ -133,13 +135,17 @@ def _adjusted_counts(texts: DataFrame, lexicon: Lexicon, order: int) -> dict[int
             for length in range(2, order + 1):
                 counted = (tokens[length - 1] > 0) & ((tokens[0] == BEGIN) | (length == order))
                 grams, counts = np.unique(gram_numbers(tokens, length)[counted], return_counts=True)
-                yield pa.record_batch({"n": np.full(len(grams), length), "gram": grams, "c": counts})
+                yield pa.record_batch(
+                    {"n": np.full(len(grams), length), "gram": grams, "c": counts}
+                )
 
     partial = texts.select("text").mapInArrow(count, "n long, gram long, c long")
     occurrences = stored(partial.groupBy("n", "gram").agg(F.sum("c").alias("c")))
     levels = {order: occurrences.where(F.col("n") == order)}
     for length in range(order - 1, 0, -1):
-        shorter = levels[length + 1].groupBy((F.col("n") - 1).alias("n"), _suffix(order).alias("gram"))
+        shorter = levels[length + 1].groupBy(
+            (F.col("n") - 1).alias("n"), _suffix(order).alias("gram")
+        )
         continuations = stored(shorter.agg(F.count("*").alias("c")))
         levels[length] = continuations.unionByName(occurrences.where(F.col("n") == length))
     return levels

@@ -57,7 +57,9 @@ class Lexicon(NamedTuple):
 
 def fit_lexicon(texts: DataFrame) -> Lexicon:
     """The most frequent words of ``text``. Those seen once stay out, to teach the shapes."""
-    counts = stored(texts.select(F.explode(split_words(F.col("text"))).alias("word")).groupBy("word").count())
+    counts = stored(
+        texts.select(F.explode(split_words(F.col("text"))).alias("word")).groupBy("word").count()
+    )
     frequent = (
         counts.where((F.col("count") > 1) & (F.octet_length("word") <= _MAX_WORD_BYTES))
         .orderBy(F.desc("count"), "word")

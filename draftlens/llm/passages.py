@@ -35,8 +35,8 @@ def remove_repeated_passages(
     of a passage stays. Words must be equal exactly, whatever white space is between them. No repeat
     is missed. A passage with more than ``block_rows`` occurrences is shared among tasks.
 
-    Every row comes back, with the new ``text``, ``removed_words``, and ``removed_spans``, the ranges
-    ``[start, stop)`` of code points that went. They replace columns of the same names.
+    Every row comes back, with the new ``text``, ``removed_words``, and ``removed_spans``, the
+    ranges ``[start, stop)`` of code points that went. They replace columns of the same names.
 
     A null text stays null, and a copy of an earlier text becomes blank. Rows equal in id and text
     are one document and get the same result. A null id comes last, and different texts under one
@@ -58,7 +58,7 @@ def remove_repeated_passages(
 
 
 def repeated_spans(docs: DataFrame, min_words: int, block_rows: int) -> DataFrame:
-    """Per document with repeats: ``spans`` of word positions ``[start, stop]``, which may overlap."""
+    """Per document with repeats: its ``spans`` of words ``[start, stop)``, which may overlap."""
     texts = docs.select(*named(document_key()), "text")
     block = ["seed", "block"]
 
@@ -112,7 +112,9 @@ def _suffixes(anchored: DataFrame, min_words: int) -> DataFrame:
             batch = batch.filter(~batch.select(_DOCUMENT).to_pandas().duplicated().to_numpy())
             words, anchors = Words(batch["text"]), batch["anchors"].flatten()
             row = np.repeat(np.arange(len(batch)), batch["anchors"].value_lengths())
-            at, first = (words.first[row] + anchors.field(name).to_numpy() for name in ("at", "first"))
+            at, first = (
+                words.first[row] + anchors.field(name).to_numpy() for name in ("at", "first")
+            )
             stop = first + anchors.field("windows").to_numpy() - 1 + min_words
             yield pa.record_batch(
                 {

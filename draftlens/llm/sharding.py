@@ -164,7 +164,7 @@ def _wishes(placed: DataFrame, edges: DataFrame, shards: int, follow_smaller: bo
 
 
 def _levelling_room(loads: Sequence[int], total: int) -> list[float]:
-    """What to add to each shard to bring the emptiest ones to one level and the sum to ``total``."""
+    """What each shard must gain for the emptiest to be level and all to hold ``total``."""
     rest, level = total, 0.0
     for fuller, load in enumerate(sorted(loads, reverse=True)):
         level = rest / (len(loads) - fuller)
@@ -179,7 +179,9 @@ def _pour(rows: DataFrame, room: Sequence[float]) -> DataFrame:
     middle = F.col("before") + F.col("size") / 2
     ends = F.array(*map(F.lit, accumulate(room)))
     shard = F.least(F.size(F.filter(ends, lambda end: end <= middle)), F.lit(len(room) - 1))
-    return _running_total(rows, "size", [], _BUCKET_BITS).select(*rows.columns, shard.alias("shard"))
+    return _running_total(rows, "size", [], _BUCKET_BITS).select(
+        *rows.columns, shard.alias("shard")
+    )
 
 
 def _running_total(rows: DataFrame, value: str, keys: list[str], bits: int) -> DataFrame:

@@ -17,8 +17,9 @@ _POSITION_MASK = np.uint64(2**32 - 1)
 def minimisers(words: Words, min_words: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """The text of each minimiser, and columns that describe it.
 
-    A seed is the hash of a third of ``min_words`` words, and a window's minimiser is the word ``at``
-    which its least seed begins, leftmost on ties. It serves ``windows`` windows from ``first`` on.
+    A seed is the hash of a third of ``min_words`` words, and a window's minimiser is the word
+    ``at`` which its least seed begins, leftmost on ties. It serves ``windows`` windows, from the
+    one at word ``first`` on.
     """
     seed_words = max(1, min_words // 3)
     seeds = _sliding(words.hashes(), seed_words, lambda a, b: scramble(a) + b)

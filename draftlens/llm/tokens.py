@@ -39,7 +39,9 @@ class WordCachingTokenizer:
         plain = not settings.get("normalizer") and not splitter.get("add_prefix_space")
         plain &= all(token["special"] for token in settings["added_tokens"])
         if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or not plain:
-            raise ValueError("Only byte-level tokenizers that leave the text as it is are supported")
+            raise ValueError(
+                "Only byte-level tokenizers that leave the text as it is are supported"
+            )
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()

@@ -128,7 +128,9 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
         for content in (cell.as_py() for batch in batches for cell in batch["content"]):
             stream = io.BytesIO(content)
             rows, size = [], 0
-            for header, payload in _parse(gzip.open(stream) if content[:2] == b"\x1f\x8b" else stream):
+            for header, payload in _parse(
+                gzip.open(stream) if content[:2] == b"\x1f\x8b" else stream
+            ):
                 rows.append({"header": header, "payload": payload, "embedded": True})
                 size += len(header) + len(payload)
                 if size > SLICE_BYTES:
@@ -174,4 +176,6 @@ def _header_block(first_line: str, fields: dict[str, Column]) -> Column:
 def _record_id(page_id: str) -> Column:
     """A name-based UUID of the page and its payload, so that a revisit can name its response."""
     name = F.md5(F.concat_ws(":", F.col(page_id).cast("string"), F.hex("digest")))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )

@@ -15,8 +15,8 @@ from tests.support import table
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = "ka lo mi ren tu sa vé nor ip el ush 世".split()
 # Names that the operators use for columns of their own.
-CLASHING = """id version key row site line lines words size shard weight count kept host component_id
-    nth spans anchors lot trusted limit payload header digest check a.b""".split()
+CLASHING = """id version key row site line lines words size shard weight count kept host
+    component_id nth spans anchors lot trusted limit payload header digest check a.b""".split()
 
 
 def words_of(text: str | None) -> list[str]:

@@ -9,7 +9,9 @@ from tests.support import assert_same_rows, tuples
 
 
 def test_a_line_is_judged_by_its_share_of_its_own_host(spark):
-    small = [{"doc_id": n, "source": "small", "text": f" Menu\r\nown {n}\n\nMenu"} for n in range(3)]
+    small = [
+        {"doc_id": n, "source": "small", "text": f" Menu\r\nown {n}\n\nMenu"} for n in range(3)
+    ]
     large = [{"doc_id": 10 + n, "text": "Menu" if n < 3 else f"page {n}"} for n in range(6)]
     cleaned = drop_boilerplate(documents(spark, small + large), max_ratio=0.5)
     rows = tuples(cleaned, "doc_id", "text", "dropped_lines")

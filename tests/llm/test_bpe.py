@@ -69,7 +69,9 @@ def test_joining_is_associative(codec):
         parts = (data[:i], data[i:j], data[j:])
         a, b, c = (np.array(codec.vocabulary.merge(part), np.int32) for part in parts)
         assert codec.join(codec.join(a, b, i, j - i), c, j, len(data) - j).tolist() == whole
-        assert codec.join(a, codec.join(b, c, j - i, len(data) - j), i, len(data) - i).tolist() == whole
+        assert codec.join(
+            a, codec.join(b, c, j - i, len(data) - j), i, len(data) - i
+        ).tolist() == whole
 
 
 def test_an_unknown_id_is_an_error(codec):

@@ -34,7 +34,9 @@ def by_all_pairs(df):
         if (rows[a].label, len(values[a])) == (rows[b].label, len(values[b]))
         and values[a] @ values[b] / (norms[a] * norms[b]) >= 0.98
     ]
-    degree, groups = Counter(end for link in links for end in link), components(range(len(rows)), links)
+    degree, groups = Counter(end for link in links for end in link), components(
+        range(len(rows)), links
+    )
     roots = [smallest(rows[other].vec_id for other in groups[n]) for n in range(len(rows))]
     return Counter(
         (row.vec_id, degree[n], roots[n], row.vec_id == roots[n]) for n, row in enumerate(rows)
@@ -50,7 +52,9 @@ def test_links_near_the_threshold_and_odd_rows(spark, block_rows):
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [-np.inf, 1.0]]
     odd = [(500 + n, vector, 5) for n, vector in enumerate(broken * 2)]
     odd += [(600, [1.0], None), (601, [1.0], None), (None, [1.0], 6), (602, [2.0], 6)]
-    odd += [(None, [1.0], 7), (603, [1.0, 0.0, 0.0], 5), (604, *rows[0][1:]), rows[1], (2, [1.0], 8)]
+    odd += [
+        (None, [1.0], 7), (603, [1.0, 0.0, 0.0], 5), (604, *rows[0][1:]), rows[1], (2, [1.0], 8)
+    ]
     df = vectors(spark, rows + chain + odd)
     linked = Counter(tuples(link_vectors(with_clashes(df), block_rows=block_rows)))
     assert linked == by_all_pairs(df)
@@ -60,7 +64,9 @@ def test_links_near_the_threshold_and_odd_rows(spark, block_rows):
 def test_the_screen_keeps_every_true_pair_and_few_others():
     draw = np.random.default_rng(2)
     units = np.repeat(draw.standard_cauchy((40, 64)), 20, axis=0)
-    units = units / np.linalg.norm(units, axis=1, keepdims=True) + draw.normal(0, 0.018, units.shape)
+    units = units / np.linalg.norm(units, axis=1, keepdims=True) + draw.normal(
+        0, 0.018, units.shape
+    )
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     found = {pair for a, b in possible_pairs(quantise(units), 0, 0.98) for pair in zip(a, b)}
     true = set(zip(*np.nonzero(np.triu(units @ units.T >= 0.98, 1))))

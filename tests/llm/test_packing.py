@@ -71,7 +71,9 @@ def test_scores_follow_the_formula_with_statistics_of_the_whole_corpus(spark):
     def weight(word, words):
         rarity = np.log(1 + (150 - having[word] + 0.5) / (having[word] + 0.5))
         relative = len(words) * 150 / sum(map(len, corpus))
-        return rarity * 2.2 * words.count(word) / (words.count(word) + 1.2 * (0.25 + 0.75 * relative))
+        return rarity * 2.2 * words.count(word) / (
+            words.count(word) + 1.2 * (0.25 + 0.75 * relative)
+        )
 
     direct = [sum(weight(word, words) for word in set(corpus[0])) for words in corpus[1:100]]
     assert index.scores(0)[1:] == pytest.approx(direct, rel=1e-5)
@@ -87,7 +89,9 @@ def test_sequences_keep_to_one_topic(spark, path):
     draw = np.random.default_rng(2)
     topics = [[f"{word}{topic}x" for word in prose(topic, 60).split()] for topic in range(4)]
     docs = documents(spark, [(n, " ".join(draw.choice(topics[n % 4], 20))) for n in range(400)])
-    mixed = pack_documents(docs, path).groupBy("sequence_id").agg(F.count_distinct(F.col("doc_id") % 4))
+    mixed = pack_documents(docs, path).groupBy("sequence_id").agg(
+        F.count_distinct(F.col("doc_id") % 4)
+    )
     counts = Counter(count for _, count in mixed.collect())
     assert counts[1] >= counts.total() - 3 > 30
 

@@ -10,7 +10,15 @@ import xxhash
 
 from draftlens.llm import queries, simhash
 from draftlens.llm.tables import read_corpus
-from tests.llm.corpus import components, documents, odd_rows, prose, smallest, with_clashes, words_of
+from tests.llm.corpus import (
+    components,
+    documents,
+    odd_rows,
+    prose,
+    smallest,
+    with_clashes,
+    words_of,
+)
 from tests.support import table, tuples
 
 
@@ -62,7 +70,9 @@ def test_any_layout_finds_the_same_groups(spark, key_bytes, block_rows):
 
 
 def test_near_copies_and_odd_rows(spark):
-    docs = documents(spark, [*near_copies(40), (50, "TWO\twords"), (51, "É"), (52, "é"), *odd_rows()])
+    docs = documents(
+        spark, [*near_copies(40), (50, "TWO\twords"), (51, "É"), (52, "é"), *odd_rows()]
+    )
     groups = tuples(simhash.near_duplicate_groups(with_clashes(docs)))
     unsigned = [(doc_id, key % 2**64, root) for doc_id, key, root in groups]
     assert Counter(unsigned) == Counter(by_all_pairs(docs))
