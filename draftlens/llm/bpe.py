@@ -5,6 +5,8 @@ window around their border again. A row of tokens is the encoding of its bytes e
 adjacent tokens are the encoding of theirs. So once the window keeps its outermost token on either
 side, or reaches the end of its piece there, nothing outside it can change. The join thus gives the
 encoding of the joined bytes, which makes it associative.
+
+So the subtrees of a long text can be encoded by different tasks, and joined when they meet again.
 """
 
 from __future__ import annotations
@@ -27,6 +29,11 @@ from draftlens.llm.merges import Vocabulary
 # The usual split of byte-level vocabularies: contractions, words, numbers, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A longer text is shared among tasks in subtrees of at most this size.
+SEGMENT_BYTES = 1 << 16
+
+_SEGMENT = "doc_id long, version long, copies long, start long"
+
 
 class _Fork(NamedTuple):
     """Two subtrees, and the bytes on either side that belong to the piece at their border."""
@@ -50,14 +57,26 @@ class TreeCodec:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. The leaves of all their trees are encoded in one go."""
-        array, offsets = flat_bytes(texts)
-        data, borders, cuts = array.tobytes(), self._piece_borders(texts), [0]
-        if borders[-1] != len(data):
-            raise ValueError("The split pattern leaves some characters unmatched")
-        trees = [self._halve(data, borders, *span, cuts) for span in pairwise(offsets.tolist())]
-        leaves = self._encode_leaves(array, borders, cuts)
+        return self.encode_ranges(*flat_bytes(texts), self._piece_borders(texts))
+
+    def encode_ranges(
+        self, data: np.ndarray, offsets: np.ndarray, borders: np.ndarray
+    ) -> list[np.ndarray]:
+        """The ids of the bytes between each two ``offsets``, given the ``borders`` of pieces."""
+        content, cuts = data.tobytes(), [0]
+        spans = pairwise(offsets.tolist())
+        trees = [self._halve(content, borders, span, self._leaf_bytes, cuts) for span in spans]
+        leaves = self._encode_leaves(data, borders, cuts)
         return [self._reduce(tree, leaves) for tree in trees]
 
+    def segments(self, text: str, size: int) -> Iterator[tuple[int, bytes, np.ndarray]]:
+        """Each subtree's start, its bytes, and from there the borders of the pieces it touches."""
+        content, borders, cuts = text.encode(), self._piece_borders(pa.array([text])), [0]
+        self._halve(content, borders, (0, len(content)), size, cuts)
+        for start, stop in pairwise(cuts):
+            first, last = borders.searchsorted([start + 1, stop])
+            yield start, content[start:stop], borders[first - 1 : last + 1] - start
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of a row of ids. An id that the vocabulary lacks is an error."""
         if len(ids) > self._leaf_bytes:
@@ -92,13 +111,17 @@ class TreeCodec:
     def _piece_borders(self, texts: pa.Array) -> np.ndarray:
         pieces = (self._pattern.findall(text or "") for text in texts.to_pylist())
         chunks = pa.chunked_array([pa.array(own, pa.string()) for own in pieces], pa.string())
-        return offsets_of(pc.binary_length(chunks).to_numpy())
+        borders = offsets_of(pc.binary_length(chunks).to_numpy())
+        if borders[-1] != pc.sum(pc.binary_length(texts), min_count=0).as_py():
+            raise ValueError("The split pattern leaves some characters unmatched")
+        return borders
 
     def _halve(
-        self, data: bytes, borders: np.ndarray, start: int, stop: int, cuts: list[int]
+        self, data: bytes, borders: np.ndarray, span: tuple[int, int], size: int, cuts: list[int]
     ) -> _Fork | None:
         """The tree over a range of bytes. A leaf is ``None``, and adds its end to ``cuts``."""
-        if stop - start > self._leaf_bytes:
+        start, stop = span
+        if stop - start > size:
             middle = (start + stop) // 2
             piece = borders.searchsorted(middle, side="right")
             begin, end = borders[piece - 1 : piece + 1].tolist()
@@ -107,8 +130,8 @@ class TreeCodec:
             if data[begin:end] in self.vocabulary.ranks:
                 middle = begin = begin if begin > start else end
             if middle < stop:
-                left = self._halve(data, borders, start, middle, cuts)
-                right = self._halve(data, borders, middle, stop, cuts)
+                left = self._halve(data, borders, (start, middle), size, cuts)
+                right = self._halve(data, borders, (middle, stop), size, cuts)
                 return _Fork(left, right, middle - begin, end - middle)
         cuts.append(stop)
         return None
@@ -117,7 +140,7 @@ class TreeCodec:
         self, data: np.ndarray, borders: np.ndarray, cuts: list[int]
     ) -> Iterator[np.ndarray]:
         is_border = np.zeros(len(data) + 1, bool)
-        is_border[borders] = True
+        is_border[borders[(borders >= 0) & (borders <= len(data))]] = True
         is_end = is_border.copy()
         is_end[cuts] = True
         ends = np.flatnonzero(is_end)
@@ -138,8 +161,10 @@ class TreeCodec:
         return self.join(left, right, tree.before, tree.after)
 
 
-def encode_documents(docs: DataFrame, codec: TreeCodec) -> DataFrame:
-    """``doc_id`` and the ``ids`` of every whole ``text``, without a shuffle.
+def encode_documents(
+    docs: DataFrame, codec: TreeCodec, segment_bytes: int = SEGMENT_BYTES
+) -> DataFrame:
+    """``doc_id`` and the ``ids`` of every whole ``text``. Only long texts are shuffled.
 
     There is one row per input row, whatever its id. A null or empty text has no ids. Other columns
     are not read, and an empty table gives no rows.
@@ -148,7 +173,7 @@ def encode_documents(docs: DataFrame, codec: TreeCodec) -> DataFrame:
     def columns(encoded: list[np.ndarray]) -> dict:
         return {"ids": pa.array(encoded, pa.list_(pa.int32()))}
 
-    return _map_encoded(docs, codec, columns, "ids array<int>")
+    return _map_encoded(docs, codec, columns, "ids array<int>", segment_bytes)
 
 
 def decode_documents(encoded: DataFrame, codec: TreeCodec) -> DataFrame:
@@ -165,8 +190,10 @@ def decode_documents(encoded: DataFrame, codec: TreeCodec) -> DataFrame:
     return rows.mapInArrow(decode, "doc_id long, bytes binary")
 
 
-def round_trip_digests(docs: DataFrame, codec: TreeCodec) -> DataFrame:
-    """Encode as :func:`encode_documents` does and decode again, in one task, keeping only digests.
+def round_trip_digests(
+    docs: DataFrame, codec: TreeCodec, segment_bytes: int = SEGMENT_BYTES
+) -> DataFrame:
+    """Encode as :func:`encode_documents` does and decode at once, keeping only digests.
 
     Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` of the decimal ids joined by commas, and
     ``decoded_sha256``, which equals the digest of the text if nothing was lost.
@@ -181,21 +208,80 @@ def round_trip_digests(docs: DataFrame, codec: TreeCodec) -> DataFrame:
             "decoded_sha256": [_sha256(codec.decode(ids)) for ids in encoded],
         }
 
-    return _map_encoded(
-        docs, codec, columns, "n_tokens long, ids_sha256 string, decoded_sha256 string"
-    )
+    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return _map_encoded(docs, codec, columns, schema, segment_bytes)
 
 
 def _map_encoded(
-    docs: DataFrame, codec: TreeCodec, columns: Callable[[list[np.ndarray]], dict], schema: str
+    docs: DataFrame,
+    codec: TreeCodec,
+    columns: Callable[[list[np.ndarray]], dict],
+    schema: str,
+    segment_bytes: int,
 ) -> DataFrame:
+    """``doc_id`` and the ``columns`` of each document's ids, made where those are complete."""
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             encoded = codec.encode(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], **columns(encoded)})
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(encode, f"doc_id long, {schema}")
+    def finish(segments: pa.Table) -> pa.Table:
+        ids = _join_segments(codec, segments.sort_by("start"))
+        row = pa.table({"doc_id": segments["doc_id"][:1], **columns([ids])})
+        return row.append_column("copies", segments["copies"][:1])
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    is_long, schema = F.octet_length("text") > segment_bytes, f"doc_id long, {schema}"
+    joined = (
+        _encoded_segments(texts.where(is_long), codec, segment_bytes)
+        .groupBy("doc_id", "version")
+        .applyInArrow(finish, f"{schema}, copies long")
+        .withColumn("copies", F.expr("explode(sequence(1, copies))"))
+    )
+    return texts.where(~is_long).mapInArrow(encode, schema).unionByName(joined.drop("copies"))
+
+
+def _encoded_segments(texts: DataFrame, codec: TreeCodec, segment_bytes: int) -> DataFrame:
+    """The ``ids`` of bytes ``[start, stop)``, whose first lies in the piece ``[begin, end)``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _single_rows(batches):
+            document = {name: row[name] for name in row.column_names[:-1]}
+            for start, data, borders in codec.segments(row["text"][0].as_py(), segment_bytes):
+                segment = {"start": [start], "data": [data], "borders": [borders]}
+                yield pa.record_batch(document | segment)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _single_rows(batches):
+            start, borders = row["start"][0].as_py(), row["borders"][0].values.to_numpy()
+            data, offsets = flat_bytes(row["data"])
+            places = {"stop": len(data), "begin": borders[0], "end": borders[1]}
+            yield pa.record_batch(
+                {name: row[name] for name in row.column_names[:-2]}
+                | {name: [start + place] for name, place in places.items()}
+                | {"ids": codec.encode_ranges(data, offsets, borders)}
+            )
+
+    distinct = texts.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    keyed = distinct.select("doc_id", F.xxhash64("text").alias("version"), "copies", "text")
+    segments = keyed.mapInArrow(cut, f"{_SEGMENT}, data binary, borders array<long>")
+    dealt = segments.repartition("doc_id", "version", "start")
+    return dealt.mapInArrow(encode, f"{_SEGMENT}, stop long, begin long, end long, ids array<int>")
+
+
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+def _join_segments(codec: TreeCodec, segments: pa.Table) -> np.ndarray:
+    if len(segments) == 1:
+        return segments["ids"][0].values.to_numpy()
+    left, right = segments[: len(segments) // 2], segments[len(segments) // 2 :]
+    middle, begin, end = (right[name][0].as_py() for name in ("start", "begin", "end"))
+    before = middle - max(begin, left["start"][0].as_py())
+    after = min(end, right["stop"][-1].as_py()) - middle
+    return codec.join(_join_segments(codec, left), _join_segments(codec, right), before, after)
 
 
 def _concatenation(table: pa.Array, ids: np.ndarray) -> bytes:

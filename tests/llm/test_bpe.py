@@ -90,6 +90,15 @@ def test_tables_encode_and_decode(spark, expected, rows):
     assert decoded == Counter((doc_id, text.encode()) for doc_id, text in texts)
 
 
+def test_subtrees_from_different_tasks_join_exactly(spark, expected):
+    codec = bpe.TreeCodec(tokenizer_file(queries.MULTILINGUAL_RANKS), leaf_bytes=16)
+    texts = ["a" * 701, " " * 500 + "x", prose(1, 300).replace(" ", ""), prose(2, 300), TRICKY * 9]
+    rows = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
+    encoded = bpe.encode_documents(documents(spark, rows), codec, segment_bytes=100)
+    ids = Counter((doc_id, *own) for doc_id, own in encoded.collect())
+    assert ids == Counter((doc_id, *expected(text)) for doc_id, text in rows)
+
+
 def test_the_query_matches_the_library(spark, corpus_dir, expected):
     def digests(doc_id, text):
         ids = expected(text)
