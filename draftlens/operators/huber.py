@@ -1,8 +1,10 @@
 """Robust line fits per group.
 
-The Huber loss squares small errors and counts large ones in proportion. Lines are found by
-reweighted least squares. Every step also yields a lower bound on the least possible loss (the
-dual value of its weighted errors), so the search stops when a line is provably good enough.
+The Huber loss squares small errors and counts large ones in proportion. Each pass lets Spark reduce
+a group's points to cells, one per x and narrow band of distance from the current line, and fits the
+cells' means by reweighted least squares. The loss is convex, so the dual value of that fit is a
+lower bound on the least loss of the points themselves. A group is done once a line provably comes
+close enough to it, which mostly takes one pass, whatever the size of the group.
 """
 
 from __future__ import annotations
@@ -16,13 +18,19 @@ from pyspark.sql import functions as F
 
 from draftlens.operators.grouped import group_apply
 from draftlens.operators.joins import null_safe_join, union_by_name
-from draftlens.operators.ranking import Groups
-from draftlens.workspace import materialize, stored
+from draftlens.workspace import stored
 
 # A line is accepted within this much of the least loss, relative plus absolute.
 TOLERANCE = 2e-4
 
-_LINE = {"n": "bigint", "intercept": "double", "slope": "double", "loss": "double"}
+# A band is this share of its distance from the line wide at first, and half as wide in each further
+# pass. What the cells hide thus shrinks below the tolerance, so the search always ends.
+_FIRST_BAND_WIDTH = 1 / 64
+_SMALLEST_DISTANCE = 1e-6
+
+_FIT = {
+    "n": "bigint", "intercept": "double", "slope": "double", "loss": "double", "origin": "double"
+}
 
 
 def group_huber(
@@ -30,25 +38,70 @@ def group_huber(
 ) -> DataFrame:
     """Per group with at least ``min_x`` distinct x: ``n``, ``intercept``, ``slope`` and ``loss``.
 
-    The intercept is the line's value at the group's smallest x. Neither column may be null.
-    Small groups are fitted inside one task each, and large ones by repeated aggregation.
+    The intercept is the line's value at the group's smallest x. Neither column may be null, and x
+    should have few distinct values, as days do.
     """
-    points = df.selectExpr(*keys, f"double({x}) AS x", f"double({y}) AS y", "1L AS copies")
-    model = partial(_fit_in_task, threshold=threshold, min_x=min_x)
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in _LINE.items())
-    if Groups(df, keys).all_small:
-        return group_apply(points, keys, model, schema)
-    # A group that is large only through its copies is small once those are counted.
-    points = materialize(points.groupBy(*keys, "x", "y").agg(F.expr("count(*) AS copies")))
-    small, large = Groups(points, keys).split(points)
-    large_fits = _fit_across_tasks(materialize(large), keys, threshold, min_x)
-    return union_by_name([group_apply(small, keys, model, schema), *large_fits])
-
-
-def _fit_in_task(group: dict[str, np.ndarray], threshold: float, min_x: int):
-    if len(np.unique(group["x"])) < min_x:
-        return dict.fromkeys(_LINE, ())
-    x, y, copies = group["x"] - group["x"].min(), group["y"], group["copies"]
+    points = df.selectExpr(*keys, f"double({x}) AS x", f"double({y}) AS y")
+    model = partial(_fit_cells, threshold=threshold, min_x=min_x)
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in _FIT.items())
+    line = ["origin", "intercept", "slope"]
+    searching, width, accepted = points.withColumns(
+        dict.fromkeys(line, F.lit(0.0))
+    ), _FIRST_BAND_WIDTH, []
+    while True:
+        cells = _cells(searching, [*keys, *line], threshold, width)
+        fits = stored(group_apply(cells, keys, model, schema))
+        accepted.append(fits.where("loss IS NOT NULL").drop("origin"))
+        unproven = fits.where("loss IS NULL").select(*keys, *line)
+        if unproven.isEmpty():
+            return union_by_name(accepted)
+        searching, width = null_safe_join(points, stored(unproven), keys), width / 2
+
+
+def _cells(points: DataFrame, keys: Sequence[str], threshold: float, width: float) -> DataFrame:
+    capped = f"least(abs(error), {threshold}D)"
+    band = F.expr(f"rint(asinh(error / {_SMALLEST_DISTANCE}D) / {width}D) AS band")
+    return (
+        points.withColumn("error", F.expr("y - intercept - slope * (x - origin)"))
+        .groupBy(*keys, "x", band)
+        .agg(
+            F.expr("count(*) AS points"),
+            F.expr("avg(y) AS mean"),
+            F.expr("var_pop(y) AS variance"),
+            F.expr("min(y) AS low"),
+            F.expr("max(y) AS high"),
+            F.expr(f"sum({capped} * (abs(error) - {capped} / 2)) AS loss"),
+        )
+    )
+
+
+def _fit_cells(cells: dict[str, np.ndarray], threshold: float, min_x: int):
+    """A proven line with its loss, or else a better line to try next, without one."""
+    if len(np.unique(cells["x"])) < min_x:
+        return dict.fromkeys(_FIT, ())
+    origin, points = cells["x"].min(), cells["points"]
+    x = cells["x"] - origin
+    intercept, slope, loss, bound = _reweighted_line(x, cells["mean"], points, threshold)
+
+    # The new line's true loss is known unless the threshold runs through a cell.
+    low, high = (
+        np.clip((cells[end] - intercept - slope * x) / threshold, -1, 1).astype(int)
+        for end in ("low", "high")
+    )
+    loss += points @ (cells["variance"] * (low == 0)) / 2 if (low == high).all() else np.nan
+    current = cells["intercept"][0], cells["slope"][0], cells["loss"].sum()
+    for fit in ((intercept, slope, loss), current):
+        if fit[-1] - bound <= TOLERANCE * (fit[-1] + 1):
+            break
+    else:
+        fit = intercept, slope, np.nan
+    return {name: [value] for name, value in zip(_FIT, (points.sum(), *fit, origin))}
+
+
+def _reweighted_line(
+    x: np.ndarray, y: np.ndarray, copies: np.ndarray, threshold: float
+) -> tuple[float, float, float, float]:
+    """Intercept, slope, loss, and a lower bound on any line's loss that is nearly as high."""
     damping = np.ones_like(x)
     while True:
         weights = copies * damping
@@ -61,61 +114,7 @@ def _fit_in_task(group: dict[str, np.ndarray], threshold: float, min_x: int):
         loss = copies @ (capped * (np.abs(error) - capped / 2))
         pull = damping * error
         pull *= threshold / max(np.abs(pull).max(), threshold)
-        if loss - copies @ (pull * (error - pull / 2)) <= TOLERANCE * (loss + 1):
-            return {"n": [copies.sum()], "intercept": [intercept], "slope": [slope], "loss": [loss]}
+        bound = copies @ (pull * (error - pull / 2))
+        if loss - bound <= TOLERANCE / 2 * (loss + 1):
+            return intercept, slope, loss, bound
         damping = threshold / np.maximum(np.abs(error), threshold)
-
-
-def _fit_across_tasks(
-    points: DataFrame, keys: Sequence[str], threshold: float, min_x: int
-) -> list[DataFrame]:
-    """The same search with one aggregation per step. Returns the lines accepted at each step."""
-
-    def damping(line: str) -> str:
-        error = f"abs(y - {line}.intercept - {line}.slope * x)"
-        return f"{threshold}D / greatest({error}, {threshold}D)"
-
-    no_line = "CAST(NULL AS struct<intercept: double, slope: double>)"
-    searching = stored(
-        points.groupBy(*keys)
-        .agg(F.expr("min(x) AS origin"), F.expr("count(DISTINCT x) AS distinct_x"))
-        .where(f"distinct_x >= {min_x}")
-        .selectExpr(*keys, "origin", f"{no_line} AS earlier", f"{no_line} AS line")
-    )
-    accepted = []
-    while not searching.isEmpty():
-        terms = (
-            null_safe_join(points, searching, keys)
-            .withColumn("x", F.expr("x - origin"))
-            .withColumn("error", F.expr("y - line.intercept - line.slope * x"))
-            .selectExpr(
-                "*",
-                f"least(abs(error), {threshold}D) AS capped",
-                f"{damping('earlier')} * error AS pull",
-                f"{damping('line')} * copies AS weight",
-            )
-        )
-        sums = terms.groupBy(*keys, "origin", "line").agg(
-            F.expr("sum(copies) AS n"),
-            F.expr("sum(copies * capped * (abs(error) - capped / 2)) AS loss"),
-            F.expr(f"{threshold}D / greatest(max(abs(pull)), {threshold}D) AS scale"),
-            F.expr("sum(copies * pull * error) AS gain"),
-            F.expr("sum(copies * pull * pull) AS cost"),
-            *(
-                F.expr(f"sum(weight * {' * '.join(term)}) / sum(weight) AS {term}")
-                for term in ("x", "y", "xx", "xy")
-            ),
-        )
-        gap = "loss - scale * (gain - scale * cost / 2)"
-        step = stored(
-            sums.selectExpr(
-                "*",
-                f"({gap} <= {TOLERANCE} * (loss + 1)) IS TRUE AS done",
-                "(xy - x * y) / (xx - x * x) AS slope",
-            )
-        )
-        accepted.append(step.where("done").select(*keys, "n", "line.*", "loss"))
-        searching = step.where("NOT done").selectExpr(
-            *keys, "origin", "line AS earlier", "struct(y - slope * x AS intercept, slope) AS line"
-        )
-    return accepted

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import lenient_sum
-from draftlens.operators.grouped import group_apply
 from draftlens.operators.joins import lookup_join
 from draftlens.operators.linear import conjugate_gradient
 from draftlens.operators.ranking import Groups
-from draftlens.plans.drafts import DRAFT, first_picks
+from draftlens.plans.drafts import first_picks
 from draftlens.sources.schemas import MARKET_PLAYER
-from draftlens.workspace import materialize, stored
+from draftlens.workspace import materialize, stored, temporary_stages
 
 STRENGTH_UPDATES = 10
 
@@ -32,16 +27,28 @@ def choice_strength(picks: DataFrame, updates: int = STRENGTH_UPDATES) -> DataFr
     Every pick is read as a choice among the players whom its draft had yet to take. A player's
     exposure is how long the player stayed on offer, relative to the strength of the others there.
     Strengths start at 1 and follow Hunter's (2004) update, with one pick and exposure of prior.
-
-    Markets do not affect each other. A small one is rated inside one task, a large one by a join
-    and two running sums per update.
+    An update is one join and two running sums within drafts, for markets of any size.
     """
-    lists = stored(first_picks(picks).select(*DRAFT, "pick", "player"))
-    markets = Groups(lists, ["market_id"])
-    small, large = markets.split(lists)
-    model = partial(_strengths_in_task, updates=updates)
-    rated = group_apply(small, ["market_id"], model, "player string, drafts long, strength double")
-    return rated if markets.all_small else rated.union(_strengths_across_tasks(large, updates))
+    renewed = [
+        F.expr("count(*) AS drafts"),
+        F.expr("(1 + count(*)) / (1 + sum(exposure)) AS strength"),
+    ]
+    with temporary_stages(picks.sparkSession) as keep:
+        lists = stored(first_picks(picks))
+        drafts = Groups(lists, ["draft_id", "market_id"])
+        # Cached by draft, the lists need no further shuffle while the strengths can be broadcast.
+        lists = drafts.colocate(lists).sortWithinPartitions(*drafts.keys, F.desc("pick")).persist()
+        try:
+            rated = lists.withColumn("strength", F.lit(1.0))
+            for left in reversed(range(updates)):
+                pools = drafts.running(rated, ["-pick"], pool=("sum", "strength"))
+                exposed = drafts.running(pools, ["pick"], exposure=("sum", "1 / pool"))
+                store = stored if left else keep
+                strengths = store(exposed.groupBy(*MARKET_PLAYER).agg(*renewed))
+                rated = lists.join(strengths.drop("drafts"), MARKET_PLAYER, "left")
+            return strengths
+        finally:
+            lists.unpersist()
 
 
 def team_ratings(plays: DataFrame, penalty: float = RATING_PENALTY) -> DataFrame:
@@ -76,40 +83,6 @@ def team_ratings(plays: DataFrame, penalty: float = RATING_PENALTY) -> DataFrame
     return teams.join(ratings, ["season", "team"]).drop("gained", "allowed")
 
 
-def _strengths_in_task(market: dict[str, np.ndarray], updates: int):
-    """The updates on one market's picks, which come sorted by draft and pick."""
-    who, players = pd.factorize(market["player"])
-    lists = np.split(who, np.flatnonzero(np.diff(market["draft_id"])) + 1)
-    drafts, strength = np.bincount(who), np.ones(len(players))
-    for _ in range(updates):
-        pools = (strength[taken[::-1]].cumsum()[::-1] for taken in lists)
-        exposure = np.concatenate([(1 / pool).cumsum() for pool in pools])
-        strength = (1 + drafts) / (1 + np.bincount(who, exposure))
-    return {"player": players, "drafts": drafts, "strength": strength}
-
-
-def _strengths_across_tasks(lists: DataFrame, updates: int) -> DataFrame:
-    renewed = [
-        F.expr("count(*) AS drafts"),
-        F.expr("(1 + count(*)) / (1 + sum(exposure)) AS strength"),
-    ]
-    drafts = Groups(lists, ["draft_id", "market_id"])
-    if drafts.all_small:
-        # Cached by draft, the lists need no further shuffle while the strengths can be broadcast.
-        lists = lists.repartition(*drafts.keys).sortWithinPartitions(*drafts.keys, F.desc("pick"))
-    lists.persist()
-    try:
-        rated = lists.withColumn("strength", F.lit(1.0))
-        for _ in range(updates):
-            pools = drafts.running(rated, ["-pick"], pool=("sum", "strength"))
-            exposed = drafts.running(pools, ["pick"], exposure=("sum", "1 / pool"))
-            strengths = stored(exposed.groupBy(*MARKET_PLAYER).agg(*renewed))
-            rated = lists.join(strengths.drop("drafts"), MARKET_PLAYER, "left")
-        return strengths
-    finally:
-        lists.unpersist()
-
-
 def _matchups(plays: DataFrame) -> DataFrame:
     """Per team and opponent: their games with exactly two teams, and the yards both ways."""
     scrimmage = plays.where("play_type IN ('pass', 'run')").dropna(subset=["posteam", "game_id"])

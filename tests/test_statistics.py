@@ -1,6 +1,7 @@
 """Line fits, correlation tests, robust lines, clusters and the linear solvers."""
 
 import numpy as np
+import pyarrow as pa
 from pytest import approx
 
 from draftlens.operators.clusters import group_clusters
@@ -82,6 +83,19 @@ def test_robust_lines_are_as_good_as_a_grid_search(spark, any_group_size):
     assert fits["wild"][2] == approx(2, abs=0.2)
 
 
+def test_a_large_group_of_distinct_points_is_fitted_in_a_few_jobs(spark):
+    random = np.random.default_rng(4)
+    x = random.integers(0, 100, 300_000)
+    y = 1e6 + 3 * x + 8 * random.standard_cauchy(len(x))
+    df = spark.createDataFrame(pa.table({"g": np.zeros(len(x), int), "x": x, "y": y}))
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup())
+    fit = group_huber(df, ["g"], "x", "y", threshold=10).first()
+    assert len(set(tracker.getJobIdsForGroup()) - before) < 40
+    assert fit.loss == approx(huber_loss(y - fit.intercept - fit.slope * x))
+    assert fit.loss <= 1.001 * huber_loss(y - 1e6 - 3 * x)
+
+
 def test_no_nearby_line_improves_on_a_players_robust_trend(spark, data_dir):
     histories = database(data_dir).sql(
         """SELECT (market_id, player), list(scrape_date - DATE '2020-01-01'), list(rk)
