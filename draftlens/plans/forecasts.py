@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.names import is_individual
 from draftlens.operators.joins import null_safe_join
-from draftlens.operators.ranking import colocate
 from draftlens.operators.ridge import Ridge
 from draftlens.plans import features
 from draftlens.plans.accuracy import unambiguous_results
@@ -151,7 +150,7 @@ def next_board_forecast(snapshots: DataFrame) -> DataFrame:
         for days in (3, 8, 21)
     }
     earlier = F.row_number().over(by_date) - 1
-    daily = daily_quotes(colocate(snapshots, MARKET_PLAYER))
+    daily = daily_quotes(snapshots)
     quotes = stored(daily.withColumns({"prev_adp": previous, "earlier": earlier, **pulls}))
     last_days = stored(quotes.groupBy("market_id").agg(F.expr("max(scrape_date) AS last_day")))
     usable = quotes.where(f"earlier >= {MIN_QUOTES}").join(last_days, "market_id", "left")

@@ -6,6 +6,7 @@ so such a window is never longer than the calendar.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,25 +59,41 @@ def trend_residuals(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def apply_history_model(snapshots: DataFrame, model: GroupModel, schema: str) -> DataFrame:
+def apply_history_model(
+    snapshots: DataFrame, model: GroupModel, schema: str, counted: bool = False
+) -> DataFrame:
     """Run your own model on each player's history and return its rows, as ``schema`` declares.
 
-    The model sees one entry per ranked day: ``scrape_date``, ``year``, the mean ``rk`` and the
-    number of ``rows`` behind it. See :func:`draftlens.operators.grouped.group_apply`.
+    The model sees every ranked row as ``scrape_date``, ``rk``, ``year`` and ``rows``, which is 1.
+    Copies cross the shuffle once, with a count. With ``counted`` they reach the model that way too,
+    which suits a player with more copies than a task can hold. See
+    :func:`draftlens.operators.grouped.group_apply`.
     """
-    days = (
+
+    def on_every_row(entries: dict[str, np.ndarray]):
+        rows = {name: values.repeat(entries["rows"]) for name, values in entries.items()}
+        return model(rows | {"rows": np.ones_like(rows["rows"])})
+
+    entries = (
         _ranked_rows(snapshots)
-        .groupBy(*_PLAYER_DAY)
-        .agg(F.expr("avg(rk) AS rk"), F.expr("count(*) AS rows"))
+        .groupBy(*_PLAYER_DAY, "rk")
+        .agg(F.expr("count(*) AS rows"))
         .withColumn("year", decimal_year("scrape_date"))
     )
-    return group_apply(days, MARKET_PLAYER, model, schema)
+    return group_apply(entries, MARKET_PLAYER, model if counted else on_every_row, schema)
 
 
-def model_residuals(snapshots: DataFrame, model: GroupModel, schema: str) -> DataFrame:
-    """:func:`trend_residuals` for your own model, which gives ``fitted`` per ``scrape_date``."""
-    fits = apply_history_model(snapshots, model, schema)
-    joined = null_safe_join(_ranked_rows(snapshots), fits, _PLAYER_DAY, "left")
+def model_residuals(
+    snapshots: DataFrame, model: GroupModel, schema: str, counted: bool = False
+) -> DataFrame:
+    """:func:`trend_residuals` for your own model, which gives ``fitted`` by ``scrape_date``.
+
+    It may answer once per day or once per row. If a day's rows differ in their fit, it must return
+    their ``rk`` too.
+    """
+    fits = apply_history_model(snapshots, model, schema, counted)
+    keys = [*_PLAYER_DAY, "rk"] if "rk" in fits.columns else _PLAYER_DAY
+    joined = null_safe_join(_ranked_rows(snapshots), fits.dropDuplicates(keys), keys, "left")
     return joined.withColumn("residual", F.expr("rk - fitted"))
 
 
@@ -89,8 +106,7 @@ def robust_slopes(snapshots: DataFrame) -> DataFrame:
 
 def rank_moves(snapshots: DataFrame) -> DataFrame:
     """Each day's best rank of a player beside the previous listing, and the best rank so far."""
-    rows = colocate(_ranked_rows(snapshots).dropna(), MARKET_PLAYER)
-    days = rows.groupBy(*_PLAYER_DAY).agg(F.expr("min(rk) AS rk"))
+    days = _ranked_rows(snapshots).dropna().groupBy(*_PLAYER_DAY).agg(F.expr("min(rk) AS rk"))
     by_date = Window.partitionBy(*MARKET_PLAYER).orderBy("scrape_date")
     previous_date, previous_rk = (F.lag(name).over(by_date) for name in ("scrape_date", "rk"))
     return days.withColumns(
@@ -109,7 +125,7 @@ def team_spells(snapshots: DataFrame) -> DataFrame:
     known = snapshots.select(*_PLAYER_DAY, "rk", "team", "position").dropna(
         subset=["player", "team", "position"]
     )
-    days = keep_first(colocate(known, MARKET_PLAYER), _PLAYER_DAY, ["rk", "team", "position"])
+    days = keep_first(known, _PLAYER_DAY, ["rk", "team", "position"])
     player = Window.partitionBy(*MARKET_PLAYER)
     by_date, role = player.orderBy("scrape_date"), F.struct("team", "position")
     return (
