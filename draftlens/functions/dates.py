@@ -15,6 +15,11 @@ DAYS_PER_YEAR = 365
 FILE_NAME_FORMAT = "'ADP_'yyyy-MM-dd'.csv'"
 FORM_DATE_FORMAT = "MM/dd/yyyy"
 
+# Aligned blocks of days are numbered as in a binary heap: block b is made of blocks 2b and 2b + 1.
+# This is the block that holds the first day of 1970 alone.
+_EPOCH_BLOCK = 3 << 31
+_BLOCK_LEVELS = "sequence(0, 32)"
+
 
 def decimal_year(date: str) -> Column:
     """The time axis of trends: the calendar year plus day-of-year / 365."""
@@ -43,6 +48,23 @@ def date_spine(start: str, end: str) -> Column:
     )
 
 
+def enclosing_blocks(date: str) -> Column:
+    """The numbers of the aligned blocks of 1, 2, 4 and more days that hold a date."""
+    return F.expr(f"transform({_BLOCK_LEVELS}, level -> shiftright({_day_block(date)}, level))")
+
+
+def covering_blocks(first: str, last: str) -> Column:
+    """The fewest aligned blocks that make up a range with both its ends; none if it is reversed.
+
+    They are the blocks inside the range whose parents are not, so at most two of each length.
+    """
+    low = f"(shiftright({_day_block(first)} - 1, level) + 1)"
+    high = f"shiftright({_day_block(last)} + 1, level)"
+    ends = f"array(if({low} % 2 = 1, {low}, NULL), if({high} % 2 = 1, {high} - 1, NULL))"
+    by_level = f"transform({_BLOCK_LEVELS}, level -> if({low} < {high}, {ends}, array()))"
+    return F.expr(f"array_compact(flatten({by_level}))")
+
+
 def snapshot_file_name(date: str) -> Column:
     """The name of a day's snapshot file."""
     return F.date_format(F.expr(date), FILE_NAME_FORMAT)
@@ -51,3 +73,7 @@ def snapshot_file_name(date: str) -> Column:
 def form_date(date: str) -> Column:
     """A day as a market's request form expects it."""
     return F.date_format(F.expr(date), FORM_DATE_FORMAT)
+
+
+def _day_block(date: str) -> str:
+    return f"({_EPOCH_BLOCK}L + unix_date({date}))"

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from draftlens.operators.effort import spread_by
 from draftlens.workspace import stored
 
 
@@ -37,6 +38,28 @@ def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup_join(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def pairs_within(rows: DataFrame, keys: Sequence[str], block_rows: int = 1000) -> DataFrame:
+    """A self-join on ``keys``, for a result that is about pairs. Other columns get ``_a``, ``_b``.
+
+    Spark judges skew by a join's input and cannot see its output grow. So a large group is cut
+    into blocks of about ``block_rows``, and each two blocks meet under a join key of their own.
+    """
+    blocks = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {block_rows}) AS _blocks"))
+    sized, values = lookup_join(rows, blocks, keys, "inner"), rows.drop(*keys).columns
+    meeting = [*keys, "_block_a", "_block_b"]
+
+    def side(own: str, other: str) -> DataFrame:
+        copies = sized.selectExpr(
+            *keys,
+            *(f"{name} AS {name}_{own}" for name in values),
+            f"pmod(xxhash64({', '.join(values)}), _blocks) AS _block_{own}",
+            f"explode(sequence(0, _blocks - 1)) AS _block_{other}",
+        )
+        return spread_by(copies, meeting)
+
+    return side("a", "b").join(side("b", "a"), meeting).drop("_block_a", "_block_b")
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

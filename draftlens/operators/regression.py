@@ -34,6 +34,32 @@ def moment_sums(x: str, y: str) -> list[Column]:
     ]
 
 
+def value_sums(y: str) -> list[Column]:
+    """Aggregates ``n``, ``sum_y`` and ``sum_yy``, which stand for all of a group's ``y``."""
+    return [
+        F.expr(f"count({y}) AS n"),
+        F.expr(f"sum({y}) AS sum_y"),
+        wide_sum(f"bigint({y}) * {y}").alias("sum_yy"),
+    ]
+
+
+def paired_sums(x: str) -> list[Column]:
+    """The :func:`moment_sums` of pairing each ``x`` with all values behind its :func:`value_sums`.
+
+    The pairs themselves are never listed. A row whose sums are null has none.
+    """
+    wide = f"CAST({x} AS decimal(10, 0))"
+    terms = {
+        "x": f"{wide} * n",
+        "y": "CAST(sum_y AS decimal(19, 0))",
+        "xx": f"{wide} * {wide} * n",
+        "xy": f"{wide} * sum_y",
+        "yy": "sum_yy",
+    }
+    sums = (F.expr(f"sum({term}) AS sum_{name}") for name, term in terms.items())
+    return [F.expr("coalesce(sum(n), 0) AS n"), *sums]
+
+
 def with_spreads(moments: DataFrame) -> DataFrame:
     """Add to :func:`moment_sums` the centred sums of squares and products, each times ``n``.
 
@@ -89,11 +115,14 @@ def group_ols(df: DataFrame, keys: Sequence[str], x: str, y: str, x_per_unit: in
 
 def group_cor_test(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
     """Per group: ``n``, Pearson's ``estimate``, its t test and its 95% Fisher interval."""
+    return cor_tests(group_spreads(df, keys, x, y), keys)
+
+
+def cor_tests(spreads: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`group_cor_test` from the spreads of each group."""
     testable = F.expr(f"1 - abs(estimate) > {PERFECT_CORRELATION_GAP}")
-    tests = (
-        group_spreads(df, keys, x, y)
-        .withColumn("estimate", correlation())
-        .select(*keys, "n", "estimate", F.when(testable, _t_statistic()).alias("statistic"))
+    tests = spreads.withColumn("estimate", correlation()).select(
+        *keys, "n", "estimate", F.when(testable, _t_statistic()).alias("statistic")
     )
     margin = f"CASE WHEN statistic IS NOT NULL AND n > 3 THEN {NORMAL_95} / sqrt(n - 3) END"
     return tests.withColumns(

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import hundredths
 from draftlens.functions.names import is_individual
 from draftlens.operators.effort import with_once
+from draftlens.operators.isotonic import group_non_increasing
 from draftlens.operators.joins import lookup_join
 from draftlens.operators.ranking import Groups, keep_first
-from draftlens.operators.regression import correlation, group_cor_test, group_spreads
+from draftlens.operators.regression import (
+    cor_tests,
+    correlation,
+    paired_sums,
+    value_sums,
+    with_spreads,
+)
 from draftlens.operators.smoothing import group_loess, group_spline
+from draftlens.plans.drafts import unique_picks
 from draftlens.plans.players import outcome_join
 from draftlens.sources.schemas import BOARD, MARKET_PLAYER
-from draftlens.workspace import materialize
+from draftlens.workspace import materialize, stored
 
 _BOARD_POSITION = [*BOARD, "position"]
 _BOARD_ORDER = ["rk", "player", "position"]
@@ -27,13 +37,17 @@ def daily_ranks(snapshots: DataFrame) -> DataFrame:
     return Groups(rows, BOARD).number_within(rows, _BOARD_ORDER, ranks)
 
 
-def rank_accuracy(snapshots: DataFrame, aliases: DataFrame, results: DataFrame) -> DataFrame:
-    """Per board and position: Pearson's r of the overall draft rank and the finish."""
-    rows = snapshots.select(*BOARD, *_BOARD_ORDER)
+def rank_accuracy(
+    snapshots: DataFrame,
+    aliases: DataFrame,
+    results: DataFrame,
+    order: Sequence[str] = tuple(_BOARD_ORDER),
+) -> DataFrame:
+    """Per board and position: Pearson's r of the row's place in ``order`` and the finish."""
+    rows = snapshots.select(*dict.fromkeys([*BOARD, *order, "player", "position"]))
     # Defences take up places on the board, so they are left out only after the numbering.
-    ranked = Groups(rows, BOARD).number(rows, _BOARD_ORDER, "place").where(is_individual())
-    pairs = _with_finishes(ranked, aliases, results)
-    spreads = group_spreads(pairs, _BOARD_POSITION, "place", "finish")
+    ranked = Groups(rows, BOARD).number(rows, order, "place").where(is_individual())
+    spreads = _place_spreads(ranked, aliases, results)
     return spreads.select(*_BOARD_POSITION, "n", correlation().alias("estimate"))
 
 
@@ -41,8 +55,7 @@ def positional_tests(snapshots: DataFrame, aliases: DataFrame, results: DataFram
     """Per board and position: the correlation test of the rank within position and the finish."""
     rows = snapshots.select(*BOARD, *_BOARD_ORDER).where(is_individual())
     ranked = Groups(rows, _BOARD_POSITION).number(rows, _BOARD_ORDER, "place")
-    pairs = _with_finishes(ranked, aliases, results)
-    return group_cor_test(pairs, _BOARD_POSITION, "place", "finish")
+    return cor_tests(_place_spreads(ranked, aliases, results), _BOARD_POSITION)
 
 
 def rank_order_accuracy(snapshots: DataFrame, aliases: DataFrame, results: DataFrame) -> DataFrame:
@@ -55,18 +68,24 @@ def rank_order_accuracy(snapshots: DataFrame, aliases: DataFrame, results: DataF
     groups = Groups(rows, _BOARD_POSITION)
     doubled_place = F.expr("double(2 * last_place - ties + 1)")
 
+    results = stored(results.selectExpr("full_player_name", "rank AS finish"))
     namesakes = results.groupBy("full_player_name").agg(F.expr("count(*) AS ties"))
     counted = outcome_join(rows, aliases, namesakes, "left").fillna({"ties": 0})
     drafted = groups.running(counted, _BOARD_ORDER, last_place=("sum", "ties"))
     placed = drafted.withColumn("x", F.when(F.col("ties") > 0, doubled_place))
+    # A name's rows are summed before they meet its results, so the two never multiply.
+    names = placed.groupBy(*_BOARD_POSITION, "player").agg(
+        F.expr("max(ties) AS draft_ties"),
+        F.expr("count(x) AS ties"),
+        F.expr("sum(x) AS x"),
+        F.expr("sum(x * x) AS xx"),
+    )
     finishes = (
-        _with_finishes(placed, aliases, results)
+        outcome_join(names, aliases, results, "left")
         .groupBy(*_BOARD_POSITION, "finish")
         .agg(
-            F.expr("max(ties) AS draft_ties"),
-            F.expr("count(x) AS ties"),
-            F.expr("sum(x) AS x"),
-            F.expr("sum(x * x) AS xx"),
+            F.expr("max(draft_ties) AS draft_ties"),
+            *(F.expr(f"sum({name}) AS {name}") for name in ("ties", "x", "xx")),
         )
     )
     # Doubled places average n + 1, so centring takes the same amount off every sum of products.
@@ -128,10 +147,30 @@ def trend_vs_outcome(trend: DataFrame, aliases: DataFrame, results: DataFrame) -
     )
 
 
-def _with_finishes(rows: DataFrame, aliases: DataFrame, results: DataFrame) -> DataFrame:
-    """Each board row once per ``finish`` of a player of that name, or once with null."""
-    finishes = results.selectExpr("full_player_name", "rank AS finish")
-    return outcome_join(rows, aliases, finishes, "left")
+def pick_values(picks: DataFrame, aliases: DataFrame, results: DataFrame) -> DataFrame:
+    """Each market's chart of what a pick number returned in season points.
+
+    ``mean_fp`` is over the ``n`` picks whose name has exactly one result. ``value`` is the closest
+    fit to those means in which a later pick is never worth more.
+    """
+    points = unambiguous_results(results).select(
+        "full_player_name", hundredths("fp").alias("points")
+    )
+    named = unique_picks(picks.where("player IS NOT NULL"), *MARKET_PLAYER)
+    means = (
+        outcome_join(named, aliases, points)
+        .groupBy("market_id", "pick")
+        .agg(F.expr("count(*) AS n"), F.expr("sum(points) / (100 * count(*)) AS mean_fp"))
+    )
+    fitted = group_non_increasing(means, ["market_id"], "pick", "mean_fp", "n")
+    return fitted.selectExpr(*means.columns, "fit AS value")
+
+
+def _place_spreads(ranked: DataFrame, aliases: DataFrame, results: DataFrame) -> DataFrame:
+    """The spreads of pairing each row's ``place`` with the finish of every player of its name."""
+    namesakes = results.groupBy("full_player_name").agg(*value_sums("rank"))
+    rows = outcome_join(ranked, aliases, namesakes, "left")
+    return with_spreads(rows.groupBy(*_BOARD_POSITION).agg(*paired_sums("place")))
 
 
 def _charted(accuracy: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import round_ratio
-from draftlens.operators.joins import lookup_join, null_safe_join
+from draftlens.functions.dates import covering_blocks, enclosing_blocks
+from draftlens.operators.effort import spread
+from draftlens.operators.joins import lookup_join, null_safe_join, union_by_name
 from draftlens.operators.ranking import Groups, colocate, row_numbers
 from draftlens.sources.schemas import BOARD, BOARD_HEADERS, MARKET_PLAYER
 from draftlens.workspace import materialize, stored
@@ -54,7 +56,7 @@ def daily_boards(
 ) -> DataFrame:
     """Every market's board of every day. A pick belongs to the day on which its draft began."""
     log = league_picks(picks, num_teams).withColumnRenamed("draft_date", "scrape_date")
-    totals = _pick_totals(colocate(log, BOARD), BOARD)
+    totals = _pick_totals(colocate(log.where("player IS NOT NULL"), BOARD), BOARD)
     return _ranked_boards(totals, _draft_counts(log, BOARD), BOARD, undrafted_pick)
 
 
@@ -63,42 +65,97 @@ def range_boards(
 ) -> DataFrame:
     """The board that answers each request for a market, date range and league size.
 
-    The log is summed once per market, day and league size, and each distinct request adds up its
-    share of those cells. So the cost of one more request does not depend on the number of drafts.
-    A draft whose rows disagree on its date or size would count once per cell that way. Those few
-    are summed per request from their own rows.
+    The log is summed once per market, day and league size. Those cells roll up into aligned blocks
+    of 1, 2, 4 and more days, and a request merges at most two blocks of each length. So one more
+    request costs the logarithm of its days, whatever the number of drafts. A draft whose rows
+    disagree on its date or size would count once per cell that way. Those few are summed per
+    request from their own rows.
     """
-    cell, answer = ["market_id", "draft_date", "num_teams"], ["answer_id"]
-    question = ["market_id", "start_date", "end_date", "wanted_teams"]
+    cell, block = ["market_id", "draft_date", "num_teams"], ["market_id", "wanted_teams", "days"]
+    question, answer = ["market_id", "start_date", "end_date", "wanted_teams"], ["answer_id"]
     asked = requests.withColumnRenamed("num_teams", "wanted_teams")
     questions = asked.groupBy(*question).agg(F.expr("min(request_id) AS answer_id"))
+    covering = F.explode(covering_blocks("start_date", "end_date"))
+    answer_blocks = stored(questions.withColumn("days", covering).select(*answer, *block))
 
     draft_cells = stored(picks.select("draft_id", *cell).distinct())
-    answer_cells = stored(
-        questions.join(draft_cells.select(*cell).distinct(), "market_id")
-        .where("draft_date BETWEEN start_date AND end_date")
-        .where("wanted_teams IS NULL OR wanted_teams = num_teams")
-        .select(*answer, *cell)
+    offered = (
+        draft_cells.select(*cell)
+        .distinct()
+        .withColumn("wanted_teams", F.expr("explode(array_distinct(array(num_teams, NULL)))"))
+        .withColumn("days", F.explode(enclosing_blocks("draft_date")))
     )
-    scattered = stored(draft_cells.groupBy(*DRAFT).count().where("count > 1"))
+    cell_blocks = stored(null_safe_join(offered, answer_blocks, block, "left_semi"))
+    scattered = draft_cells.groupBy(*DRAFT).count().where("count > 1")
 
-    def per_answer(df: DataFrame) -> DataFrame:
-        return null_safe_join(df, answer_cells, cell).drop(*cell)
+    def per_block(df: DataFrame) -> DataFrame:
+        return null_safe_join(df, cell_blocks, cell)
 
-    wanted = null_safe_join(picks, answer_cells.select(*cell), cell, "left_semi")
-    regular = Groups(picks, cell).colocate(wanted.join(scattered, DRAFT, "left_anti"))
-    totals = per_answer(_pick_totals(regular, cell))
-    counts = per_answer(_draft_counts(draft_cells.join(scattered, DRAFT, "left_anti"), cell))
+    def totals_by(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The players' totals, and a row without a player whose ``picks`` counts the drafts."""
+        both = F.expr("explode(array_distinct(array(player, NULL)))")
+        return _pick_totals(log.withColumn("player", both), keys)
+
+    regular, totals = picks, []
     if not scattered.isEmpty():
-        rows = per_answer(wanted.join(scattered, DRAFT, "left_semi").distinct())
-        totals = totals.unionByName(_pick_totals(rows, answer))
-        counts = counts.unionByName(_draft_counts(rows, answer))
-    drafts = counts.groupBy(*answer).agg(F.expr("sum(drafts) AS drafts"))
-    boards = _ranked_boards(_merge_totals(totals, answer), drafts, answer, undrafted_pick)
+        scattered = stored(scattered)
+        regular = picks.join(scattered, DRAFT, "left_anti")
+        rows = per_block(picks.join(scattered, DRAFT, "left_semi").distinct())
+        totals.append(totals_by(null_safe_join(rows, answer_blocks, block), answer))
+    wanted = null_safe_join(regular, cell_blocks.select(*cell), cell, "left_semi")
+    blocks = _merge_totals(per_block(totals_by(spread(wanted, *cell), cell)), block)
+    totals.append(null_safe_join(blocks, answer_blocks, block))
+    merged = materialize(_merge_totals(union_by_name(totals), answer))
+
+    drafts = merged.where("player IS NULL").selectExpr(*answer, "picks AS drafts")
+    boards = _ranked_boards(merged.where("player IS NOT NULL"), drafts, answer, undrafted_pick)
     answered = null_safe_join(asked, questions, question).select("request_id", "market_id", *answer)
     return null_safe_join(answered, boards, answer).drop(*answer)
 
 
+def reconcile_boards(published: DataFrame, logged: DataFrame) -> DataFrame:
+    """Compare published boards with the :func:`daily_boards` of the pick log, player by player.
+
+    Each side's figures come with the prefix ``board_`` or ``log_``. ``status`` is the first of
+    these that applies: ``no_board`` or ``no_log`` if a side lacks the whole day, ``log_only`` or
+    ``board_only``, ``ambiguous`` if the board gives differing figures, which are then withheld,
+    ``match`` if all figures are known and equal, and ``differs``.
+    """
+    listing, figures = [*BOARD, "player"], ["adp", "min_pick", "max_pick", "picks"]
+
+    def side(boards: DataFrame, name: str) -> DataFrame:
+        named = boards.where("player IS NOT NULL").withColumn("picks", F.expr("bigint(picks)"))
+        own = [f"{figure} AS {name}_{figure}" for figure in figures]
+        return named.selectExpr(*listing, *own, f"1 AS {name}_versions")
+
+    both = union_by_name([side(published, "board").distinct(), side(logged, "log")])
+    players = stored(
+        both.groupBy(*listing).agg(
+            *(F.max(f"{s}_{f}").alias(f"{s}_{f}") for f in figures for s in ("board", "log")),
+            F.expr("count(board_versions) AS versions"),
+            F.expr("count(log_versions) > 0 AS logged"),
+        )
+    )
+    days = players.groupBy(*BOARD).agg(
+        F.expr("bool_or(versions > 0) AS has_board"), F.expr("bool_or(logged) AS has_log")
+    )
+    status = f"""
+        CASE WHEN NOT has_board THEN 'no_board'
+             WHEN NOT has_log THEN 'no_log'
+             WHEN versions = 0 THEN 'log_only'
+             WHEN NOT logged THEN 'board_only'
+             WHEN versions > 1 THEN 'ambiguous'
+             WHEN {" AND ".join(f"board_{name} = log_{name}" for name in figures)} THEN 'match'
+             ELSE 'differs' END"""
+    compared = lookup_join(players, days, BOARD).selectExpr(
+        *listing,
+        f"{status} AS status",
+        *(f"if(versions = 1, board_{name}, NULL) AS board_{name}" for name in figures),
+        *(f"log_{name}" for name in figures),
+    )
+    return compared.withColumn("adp_gap", F.expr("board_adp - log_adp"))
+
+
 def validate_drafts(picks: DataFrame) -> DataFrame:
     """Per draft: its lost, skipped and doubled picks, and whether it may feed a board."""
     listing = ["player", "team", "position"]
@@ -180,8 +237,7 @@ def _pick_totals(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each player's picks per group, a name counting once per draft, and latest listing."""
     # Spark sorts to find the maximum of a struct. In this key order one sort serves both steps.
     once = (
-        log.where("player IS NOT NULL")
-        .groupBy("player", *keys, "draft_id")
+        log.groupBy("player", *keys, "draft_id")
         .agg(
             F.expr("min(pick) AS min_pick"),
             F.expr("max(struct(picked_at, draft_id, pick, team, position)) AS latest"),

@@ -69,8 +69,9 @@ def frequent_first_rounders(picks: DataFrame, share: float = FREQUENT_SHARE) ->
 def sampled_adp(picks: DataFrame, seed: int = 0, undrafted_pick: int = UNDRAFTED_PICK) -> DataFrame:
     """Every drafted player's ADP in a uniform sample of each market's whole drafts.
 
-    ``margin`` is the sample's own 95% margin of error. It is 0 where all drafts were drawn, and
-    also for a player whom no drawn draft took, of whom the sample shows no spread.
+    ``margin`` is a 95% margin of error, and 0 only where all drafts were drawn. Besides the spread
+    that the sample shows, it allows for what a sample of n can miss altogether: by the rule of
+    three, up to 3 in n drafts that differ by as much as the first pick does from none.
 
     Drafts are drawn in the order of a seeded hash, so the same seed draws the same sample however
     the log is partitioned, and a retried task agrees with its first attempt.
@@ -93,6 +94,8 @@ def sampled_adp(picks: DataFrame, seed: int = 0, undrafted_pick: int = UNDRAFTED
         .agg(F.expr("sum(lead) AS total"), F.expr("sum(pow(lead, 2)) AS squares"))
     )
     variance = "greatest(squares - pow(total, 2) / sampled, 0) / greatest(sampled - 1, 1)"
+    seen = f"{NORMAL_95} * sqrt({variance} / sampled)"
+    unseen = f"3 * {undrafted_pick - 1} / sampled"
     players = picks.select(*MARKET_PLAYER).dropna().distinct()
     return (
         lookup_join(players.join(leads, MARKET_PLAYER, "left"), markets, ["market_id"])
@@ -100,6 +103,6 @@ def sampled_adp(picks: DataFrame, seed: int = 0, undrafted_pick: int = UNDRAFTED
         .selectExpr(
             *MARKET_PLAYER, "drafts", "sampled",
             f"({undrafted_pick} * sampled - total) / sampled AS adp",
-            f"{NORMAL_95} * sqrt({variance} * (1 / sampled - 1 / drafts)) AS margin",
+            f"hypot({seen}, {unseen}) * sqrt(1 - sampled / drafts) AS margin",
         )
     )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import hundredths, one_decimal
 from draftlens.operators.clusters import group_clusters
-from draftlens.operators.joins import lookup_join
-from draftlens.operators.ranking import Groups, colocate, top_rows
+from draftlens.operators.joins import lookup_join, pairs_within
+from draftlens.operators.ranking import Groups, top_rows
 from draftlens.operators.regression import correlation, moment_sums, with_spreads
 from draftlens.plans.players import rookie_flag
 from draftlens.plans.trends import pick_weights, weight_totals
@@ -78,7 +78,7 @@ def daily_quotes(snapshots: DataFrame) -> DataFrame:
 def cross_market_spread(snapshots: DataFrame) -> DataFrame:
     """How far the markets that quote a player on a day disagree, and which quotes the latest."""
     player_day = ["player", "scrape_date"]
-    quotes = daily_quotes(colocate(snapshots, player_day)).withColumn("price", hundredths("adp"))
+    quotes = daily_quotes(snapshots).withColumn("price", hundredths("adp"))
     # The exact median keeps a count per distinct price, and an ADP has few possible values.
     spreads = quotes.groupBy(*player_day).agg(
         F.expr("count(*) AS markets"),
@@ -98,12 +98,15 @@ def latest_ranks(snapshots: DataFrame) -> DataFrame:
     return board.groupBy(*MARKET_PLAYER).agg(F.expr("min(rk) AS rk"))
 
 
-def market_agreement(snapshots: DataFrame, min_shared: int = MIN_SHARED_PLAYERS) -> DataFrame:
+def market_agreement(
+    snapshots: DataFrame, min_shared: int = MIN_SHARED_PLAYERS, block_markets: int = 1000
+) -> DataFrame:
     """How closely the latest boards of two markets agree, if they share enough players.
 
     Partners are found by prefix filtering. Order all players by how many boards list them. If two
     boards share ``min_shared`` players, the rarest of those is outside the ``min_shared - 1`` most
     common players of both. So those, who would pair up every market, are not searched on.
+    The markets of any other widely listed player meet in blocks of about ``block_markets``.
     """
     ranks = stored(latest_ranks(snapshots))
     reach = ranks.groupBy("player").agg(F.expr("count(*) AS boards")).where("boards > 1")
@@ -117,10 +120,9 @@ def market_agreement(snapshots: DataFrame, min_shared: int = MIN_SHARED_PLAYERS)
 
     # Each pair is checked by looking up the players of its shorter board on the longer one.
     shared = (
-        side(rare, "shorter", "size")
-        .join(side(rare, "longer", "size"), "player")
-        .where("(shorter_size, shorter) < (longer_size, longer)")
-        .select("shorter", "longer")
+        pairs_within(stored(rare.select(*MARKET_PLAYER, "size")), ["player"], block_markets)
+        .where("(size_a, market_id_a) < (size_b, market_id_b)")
+        .selectExpr("market_id_a AS shorter", "market_id_b AS longer")
         .distinct()
         .join(side(shareable, "shorter", "rk"), "shorter")
         .join(side(shareable, "longer", "rk"), ["longer", "player"])

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import hundredths, one_decimal
 from draftlens.functions.scoring import MILESTONES
-from draftlens.operators.joins import lookup_join
+from draftlens.operators.joins import lookup_join, pairs_within
 from draftlens.operators.ranking import row_numbers
+from draftlens.operators.regression import correlation, group_spreads
 from draftlens.plans.box_scores import DEFAULT_SCOPE, MEASURES, TEAM_GAME, UNKNOWN
 from draftlens.plans.players import roster_enrich
+from draftlens.workspace import stored
 
 
 def season_points(games: DataFrame, keys: Sequence[str], score: str = "full_ppr") -> DataFrame:
@@ -100,9 +102,8 @@ def season_totals(games: DataFrame) -> DataFrame:
 
 def usage_shares(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Each player's share of a team's carries, targets and air yards in the games they shared."""
-    known = games.where(f"'{UNKNOWN}' NOT IN (player_id, posteam, game_id)")
     return (
-        lookup_join(known, teams, TEAM_GAME)
+        lookup_join(_fully_keyed(games), teams, TEAM_GAME)
         .groupBy("player_id", "posteam")
         .agg(
             F.expr("count(*) AS games"),
@@ -114,3 +115,26 @@ def usage_shares(games: DataFrame, teams: DataFrame) -> DataFrame:
             F.expr("try_divide(sum(rec_air_yards), sum(team_air_yards)) AS air_yard_share"),
         )
     )
+
+
+def teammate_correlation(games: DataFrame, roster: DataFrame) -> DataFrame:
+    """How the points of each two teammates move together over the games that both played.
+
+    A positive ``estimate`` means that they peak together, a negative one that they take points
+    from each other. A traded player is paired within each team.
+    """
+    lineup, pair = ["posteam", "game_id"], ["posteam", "player_a", "player_b"]
+    scores = roster_enrich(_fully_keyed(games).select(*lineup, "player_id", "full_ppr"), roster)
+    scores = scores.withColumns({"player": F.col("player_id"), "points": hundredths("full_ppr")})
+    shared = pairs_within(stored(scores.select(*lineup, "player", "position", "points")), lineup)
+    keys = [*pair, "position_a", "position_b"]
+    return group_spreads(shared.where("player_a < player_b"), keys, "points_a", "points_b").select(
+        *keys,
+        F.expr("n AS games"),
+        F.expr("(sum_x + sum_y) / (100 * n) AS mean_combined"),
+        correlation().alias("estimate"),
+    )
+
+
+def _fully_keyed(games: DataFrame) -> DataFrame:
+    return games.where(f"'{UNKNOWN}' NOT IN (player_id, posteam, game_id)")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import hundredths
 from draftlens.operators.joins import latest_before_join, lookup_join
-from draftlens.operators.ranking import Groups, row_numbers, top_rows
-from draftlens.plans.drafts import DRAFT, unique_picks
+from draftlens.operators.ranking import colocate, row_numbers, top_rows
+from draftlens.plans.drafts import DRAFT, unique_picks, validate_drafts
 from draftlens.plans.markets import daily_quotes
 from draftlens.plans.players import outcome_join, roster_enrich
 from draftlens.sources.schemas import MARKET_PLAYER
@@ -95,7 +95,9 @@ def standings(
         .where("position > 0")
         .withColumn("slots", F.element_at(F.lit(list(lineup.values())), F.col("position")))
     )
-    scores = _member_scores(members, aliases, _weekly_scores(games, roster))
+    # Shuffling the members first spares the steps after it a shuffle of all their weeks.
+    scored = outcome_join(colocate(members, SQUAD), aliases, _weekly_scores(games, roster))
+    scores = scored.selectExpr(*SQUAD, "position", "slots", "inline(weeks)")
     contest = [*SQUAD, "position", "week"]
     # With a hash as the first key, the sort rarely has to look at the others.
     keyed = scores.withColumn("contest", F.xxhash64(*contest))
@@ -105,31 +107,43 @@ def standings(
     return row_numbers(squads, DRAFT, ["-points", "seat"], "place")
 
 
+def win_rates(picks: DataFrame, places: DataFrame) -> DataFrame:
+    """How often the squads that held a player won a valid draft, against what chance would give.
+
+    ``places`` are the :func:`standings`. By chance a squad wins one draft in as many as its draft
+    has seats, and ``lift`` is the player's wins over the sum of those chances.
+    """
+    valid = validate_drafts(picks).where("is_valid").select(*DRAFT)
+    squads = stored(lookup_join(places, valid, DRAFT, "left_semi"))
+    seats = squads.groupBy(*DRAFT).agg(F.expr("count(*) AS seats"))
+    named = picks.where("player IS NOT NULL")
+    members = named.groupBy(*SQUAD, "player").agg(F.expr("min(pick) AS pick"))
+    return (
+        members.join(lookup_join(squads, seats, DRAFT), SQUAD)
+        .groupBy(*MARKET_PLAYER)
+        .agg(
+            F.expr("count(*) AS squads"),
+            F.expr("count_if(place = 1) AS wins"),
+            F.expr("count_if(place = 1) / count(*) AS win_rate"),
+            F.expr("sum(1 / seats) AS expected_wins"),
+            F.expr("count_if(place = 1) / sum(1 / seats) AS lift"),
+            F.expr("avg(pick) AS mean_pick"),
+            (F.avg(hundredths("points")) / 100).alias("mean_points"),
+        )
+    )
+
+
 def _weekly_scores(games: DataFrame, roster: DataFrame) -> DataFrame:
-    """Per name: the best score of each week as one short array, and the ``total`` of those."""
+    """Per name: the best score of each week as one short array."""
     return (
         roster_enrich(games.select("player_id", "week", "full_ppr"), roster)
         .groupBy("full_player_name", "week")
         .agg(F.max(hundredths("full_ppr")).alias("score"))
         .groupBy("full_player_name")
-        .agg(F.expr("collect_list(struct(week, score)) AS weeks"), F.expr("sum(score) AS total"))
+        .agg(F.expr("collect_list(struct(week, score)) AS weeks"))
     )
 
 
-def _member_scores(members: DataFrame, aliases: DataFrame, seasons: DataFrame) -> DataFrame:
-    """Each squad member's ``score`` per ``week``."""
-    weeks = F.col("weeks")
-    if Groups(members, SQUAD).all_small:
-        # Shuffling the members here spares the steps after it a shuffle of all their weeks.
-        members = members.repartition(*SQUAD)
-        # Where a position has a slot for everyone, the total can stand in for all the weeks.
-        contested = F.count("*").over(Window.partitionBy(*SQUAD, "position")) > F.col("slots")
-        whole_season = F.expr("array(struct(0 AS week, total AS score))")
-        weeks = F.when(contested, weeks).otherwise(whole_season)
-    scored = outcome_join(members, aliases, seasons).withColumn("weeks", weeks)
-    return scored.selectExpr(*SQUAD, "position", "slots", "inline(weeks)")
-
-
 def _top_pairs(members: DataFrame, players: DataFrame, top: int) -> DataFrame:
     """Each market's most frequent pairs among ``players``, by their numbers ``a`` and ``b``."""
     numbers = stored(players.select(*MARKET_PLAYER, "number"))

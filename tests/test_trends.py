@@ -1,6 +1,7 @@
 """Hand-worked cases for rankings, trends and per-player models."""
 
 import numpy as np
+import pytest
 
 from draftlens.plans import history, markets, trends
 from tests.support import assert_same_rows, day, table, tuples
@@ -62,7 +63,7 @@ def test_regulars_are_strictly_within_the_slack(spark):
 
 def test_your_own_line_model_gives_the_built_in_residuals(spark):
     def line(days):
-        x, degree = days["year"] - 2020, min(len(days["year"]) - 1, 1)
+        x, degree = days["year"] - 2020, min(len(set(days["year"])) - 1, 1)
         fit = np.polyfit(x, days["rk"], degree, w=np.sqrt(days["rows"]))
         return {"scrape_date": days["scrape_date"], "fitted": np.polyval(fit, x)}
 
@@ -74,12 +75,28 @@ def test_your_own_line_model_gives_the_built_in_residuals(spark):
     assert_same_rows(own, history.trend_residuals(snapshots))
 
 
-def test_markets_that_share_only_common_players_are_still_compared(spark):
+@pytest.mark.parametrize("counted", [False, True])
+def test_your_own_model_sees_the_real_ranks(spark, counted):
+    def median(rows):
+        ranks = rows["rk"].repeat(rows["rows"]) if counted else rows["rk"]
+        return {"scrape_date": rows["scrape_date"], "fitted": [np.median(ranks)] * len(rows["rk"])}
+
+    rows = (
+        {"scrape_date": day(number), "rk": rk} for number, rk in [(1, 1), (1, 1), (1, 100), (2, 2)]
+    )
+    own = history.model_residuals(
+        boards(spark, *rows), median, "scrape_date date, fitted double", counted
+    )
+    assert tuples(own, "rk", "fitted") == [(1, 1.5), (1, 1.5), (2, 1.5), (100, 1.5)]
+
+
+@pytest.mark.parametrize("block_markets", [1000, 1])
+def test_markets_that_share_only_common_players_are_still_compared(spark, block_markets):
     listed = {1: "abcx", 2: "cbay", 3: "abz", 4: "ab"}
     rows = [
         {"market_id": market, "player": player, "rk": rank}
         for market, players in listed.items()
         for rank, player in enumerate(players, 1)
     ]
-    agreement = markets.market_agreement(boards(spark, *rows), min_shared=3)
+    agreement = markets.market_agreement(boards(spark, *rows), 3, block_markets)
     assert tuples(agreement) == [(1, 2, 3, -1.0, 4 / 3)]
