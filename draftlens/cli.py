@@ -14,15 +14,18 @@ from draftlens.plans.box_scores import DEFAULT_SCOPE, PlayScope, player_games
 from draftlens.plans.deliveries import FIRST_DAY
 from draftlens.queries import catalog
 from draftlens.session import build_session
-from draftlens.sources import csv_files
-from draftlens.sources.schemas import TABLES
-from draftlens.sources.tables import read_table, store_seasons, stream_table
+from draftlens.sources import csv_files, filesystem
+from draftlens.sources.results import read_result, scan_folders
+from draftlens.sources.schemas import BOARD, BOARD_HEADERS, TABLES
+from draftlens.sources.tables import read_table, season_scan, store_seasons, stream_table
 from draftlens.streaming.boards import DraftTrend, LatestListings, RankSlopes
 from draftlens.streaming.drafts import DraftActivity, RunningAdp
 from draftlens.streaming.games import LivePoints
 from draftlens.streaming.ingest import PageIngest, SnapshotIngest
 from draftlens.workspace import temporary_stages
 
+logger = logging.getLogger(__name__)
+
 # Each streaming job, with the table that it follows and the static tables that it needs.
 STREAMS = {
     "snapshot-ingest": (SnapshotIngest, "snapshot_files"),
@@ -61,7 +64,8 @@ class Commands:
 
     def export_ranges(self) -> None:
         """Write the board of each date-range capture as CSV."""
-        ingest.export_ranges(self._table("captured_pages"), self.output)
+        captures = self._table("captured_pages")
+        ingest.export_ranges(captures, self.output, self.options.file_per_capture)
 
     def load_snapshots(self) -> None:
         """Load delivered CSV files as one typed table."""
@@ -80,6 +84,10 @@ class Commands:
         lists = (f"{self.options.data}/{name}.csv" for name in ("roster", "rookies"))
         ingest.load_player_lookup(self.spark, *lists, self.output)
 
+    def import_roster(self) -> None:
+        """Turn a plain roster CSV into the roster table."""
+        ingest.import_roster(self.spark, self.options.csv, self.output)
+
     def store_plays(self) -> None:
         """Store plays in one folder per season."""
         store_seasons(self._table("play_by_play"), f"{self.output}/plays")
@@ -99,6 +107,21 @@ class Commands:
         tables = map(self._table, ("adp_snapshots", "name_aliases", "play_by_play", "roster"))
         seasons.accuracy_report(*tables, self.output, self._scope())
 
+    def accuracy_report(self) -> None:
+        """Go from CSV files, or from loaded boards and plays, to the accuracy table and curves."""
+        aliases, roster, scope = self._table("name_aliases"), self._table("roster"), self._scope()
+        if not self.options.csv_folder and self._is_stored("board_rows") and self._is_stored(
+            "plays"
+        ):
+            seasons.accuracy_from_store(aliases, roster, self.options.data, self.output, scope)
+        else:
+            plays = self._table("play_by_play")
+            seasons.accuracy_from_files(self._files(), aliases, plays, roster, self.output, scope)
+
+    def reconcile(self) -> None:
+        """Store where the published boards and the pick log disagree."""
+        drafts.reconcile(self._table("adp_snapshots"), self._table("draft_picks"), self.output)
+
     def daily_boards(self) -> None:
         """Build daily boards from the pick log."""
         drafts.store_daily_boards(self._table("draft_picks"), self.output, self.options.dates)
@@ -123,7 +146,24 @@ class Commands:
         catalog()[self.options.name](self.spark, self.options.data).write.parquet(self.output)
 
     def _table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.options.data, name)
+        """An input table, or else what an earlier command stored for it in the data folder."""
+        spark, data = self.spark, self.options.data
+        if name == "roster" and getattr(self.options, "roster_csv", None):
+            return ingest.import_roster(spark, self.options.roster_csv, self.output)
+        if not filesystem.exists(spark, f"{data}/{name}.parquet"):
+            if name == "adp_snapshots" and self._is_stored("board_rows"):
+                return ingest.loaded_boards(spark, data).select(*BOARD, *BOARD_HEADERS)
+            if name == "play_by_play" and self._is_stored("plays"):
+                return season_scan(spark, f"{data}/plays", None)
+            if name == "roster" and self._is_stored("roster"):
+                return read_result(spark, f"{data}/roster")
+            if name == "name_aliases":
+                logger.info("%s has no name_aliases, so names are matched as they are", data)
+                return scan_folders(spark, [], TABLES[name])
+        return read_table(spark, data, name)
+
+    def _is_stored(self, name: str) -> bool:
+        return filesystem.exists(self.spark, f"{self.options.data}/{name}/_commits")
 
     def _files(self) -> DataFrame:
         if self.options.csv_folder:
@@ -141,16 +181,17 @@ class Commands:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. It sets ``action`` to the method of :class:`Commands` to call."""
-    common, interval, files, rookies, scope = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    common, interval, files, rookies, roster, scope = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
     )
-    common.add_argument("--data", default=".", help="folder of the input tables")
+    common.add_argument("--data", default=".", help="input tables, or an earlier --output")
     common.add_argument("--output", required=True, help="folder for results and saved progress")
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
     interval.add_argument("--start", type=date.fromisoformat, default=FIRST_DAY, help="first day")
     interval.add_argument("--end", type=date.fromisoformat, help="the day after the last")
     files.add_argument("--csv-folder", help="read snapshots from this folder of CSV files")
     rookies.add_argument("--rookies-csv", help="read the rookie list from this CSV file")
+    roster.add_argument("--roster-csv", help="import the roster from this CSV file or folder")
     scope.add_argument("--seasons", type=int, nargs="+", default=DEFAULT_SCOPE.seasons)
     scope.add_argument("--max-week", type=int, default=DEFAULT_SCOPE.max_week)
     scope.add_argument("--excluded-games", nargs="*", default=DEFAULT_SCOPE.excluded_games)
@@ -167,15 +208,18 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.backfill, interval, files)
     add(Commands.refresh, interval, files, rookies)
     add(Commands.trend_report, files, rookies)
-    add(Commands.export_ranges)
+    add(Commands.export_ranges).add_argument("--file-per-capture", action="store_true")
     add(Commands.load_snapshots, files)
     add(Commands.correct_snapshots, files)
     add(Commands.publish_snapshots)
     add(Commands.player_lookup)
+    add(Commands.import_roster).add_argument("csv", help="a CSV file, or a folder of them")
     add(Commands.store_plays)
-    add(Commands.box_scores, scope)
+    add(Commands.box_scores, roster, scope)
     add(Commands.merge_weeks, scope)
-    add(Commands.accuracy, scope)
+    add(Commands.accuracy, roster, scope)
+    add(Commands.accuracy_report, files, roster, scope)
+    add(Commands.reconcile)
     boards = add(Commands.daily_boards)
     boards.add_argument("--dates", type=date.fromisoformat, nargs="+", help="rebuild only these")
     add(Commands.screen_drafts)

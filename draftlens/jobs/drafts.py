@@ -11,22 +11,25 @@ from pyspark.sql import functions as F
 from draftlens.plans import drafts, estimates
 from draftlens.sources.batch_tables import KeyedTable
 from draftlens.sources.results import read_partitions, replace_partitions, replace_table
-from draftlens.workspace import stored
+from draftlens.sources.schemas import BOARD
+from draftlens.workspace import stored, tidy_job
 
 
+@tidy_job
 def store_daily_boards(
     picks: DataFrame, output: str, dates: Sequence[date] | None = None
 ) -> DataFrame:
     """Build the boards of ``dates``, by default all, in ``<output>/daily_boards``.
 
-    Other dates stay as they are. Returns the whole table.
+    A date that has lost its drafts loses its boards, and other dates stay. Returns the whole table.
     """
     chosen = picks if dates is None else picks.where(F.col("draft_date").isin(list(dates)))
     boards, path = drafts.daily_boards(chosen), f"{output}/daily_boards"
-    replace_partitions(boards, path, "scrape_date")
+    replace_partitions(boards, path, "scrape_date", covered=dates)
     return read_partitions(picks.sparkSession, path, boards.schema)
 
 
+@tidy_job
 def screen_drafts(picks: DataFrame, output: str) -> DataFrame:
     """Split the log into ``valid_picks``, each once, and ``quarantined_picks``, as delivered.
 
@@ -40,6 +43,20 @@ def screen_drafts(picks: DataFrame, output: str) -> DataFrame:
     return checks
 
 
+@tidy_job
+def reconcile(snapshots: DataFrame, picks: DataFrame, output: str) -> DataFrame:
+    """Hold the published boards against the pick log, and return ``<output>/reconciliation``.
+
+    The rows that do not match go to ``mismatches``, and each day's tally to ``status_counts``.
+    """
+    compared = drafts.reconcile_boards(snapshots, drafts.daily_boards(picks))
+    compared = replace_table(compared, f"{output}/reconciliation")
+    replace_table(compared.where("status != 'match'"), f"{output}/mismatches")
+    counts = compared.groupBy(*BOARD, "status").agg(F.expr("count(*) AS players"))
+    replace_table(counts, f"{output}/status_counts")
+    return compared
+
+
 def count_distinct_drafted(picks: DataFrame, output: str) -> DataFrame:
     """Summarize whole days of picks, and answer days, months and the total from all summaries.
 

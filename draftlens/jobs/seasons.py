@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from draftlens.functions.scoring import MILESTONES
+from draftlens.jobs import ingest
 from draftlens.plans import accuracy, box_scores, seasons
 from draftlens.plans.box_scores import DEFAULT_SCOPE, MEASURES, PlayScope
 from draftlens.sources.batch_tables import KeyedTable
 from draftlens.sources.results import read_partitions, replace_partitions, replace_table
+from draftlens.sources.tables import season_scan, store_seasons
+from draftlens.workspace import tidy_job
 
 _GAME_SCHEMA = ", ".join(
     [
@@ -23,12 +26,13 @@ _TOTAL_SCHEMA = """
     rec_yards bigint, half_ppr double, full_ppr double"""
 
 
+@tidy_job
 def store_box_scores(
     plays: DataFrame, roster: DataFrame, output: str, scope: PlayScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Replace the scope's seasons in ``<output>/box_scores`` and return their rows."""
     games, path = box_scores.game_box_score(plays, roster, scope), f"{output}/box_scores"
-    replace_partitions(games, path, "season")
+    replace_partitions(games, path, "season", covered=scope.seasons)
     return scope.loaded(read_partitions(plays.sparkSession, path, games.schema))
 
 
@@ -37,6 +41,7 @@ def store_season_results(games: DataFrame, roster: DataFrame, output: str) -> Da
     return replace_table(seasons.season_results(games, roster), f"{output}/season_results")
 
 
+@tidy_job
 def accuracy_report(
     snapshots: DataFrame,
     aliases: DataFrame,
@@ -51,6 +56,43 @@ def accuracy_report(
     return replace_table(table, f"{output}/rank_accuracy")
 
 
+@tidy_job
+def accuracy_from_files(
+    files: DataFrame,
+    aliases: DataFrame,
+    plays: DataFrame,
+    roster: DataFrame,
+    output: str,
+    scope: PlayScope = DEFAULT_SCOPE,
+) -> DataFrame:
+    """Load the delivered files and the plays into ``output``, then run :func:`accuracy_from_store`.
+
+    Empty files, bad headers and bad lines are reported there and do not stop the run.
+    """
+    ingest.load_snapshots(files, output)
+    store_seasons(plays, f"{output}/plays", scope.seasons)
+    return accuracy_from_store(aliases, roster, output, output, scope)
+
+
+@tidy_job
+def accuracy_from_store(
+    aliases: DataFrame, roster: DataFrame, store: str, output: str, scope: PlayScope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Score the season from the boards and plays loaded into ``store``, and rate every board.
+
+    A day's rows are placed in reading order, by file name and line. ``output`` gets ``box_scores``,
+    ``season_results``, ``accuracy_curves`` and ``rank_accuracy``, which is returned.
+    """
+    spark = roster.sparkSession
+    plays = season_scan(spark, f"{store}/plays", scope.seasons)
+    results = store_season_results(store_box_scores(plays, roster, output, scope), roster, output)
+    boards = ingest.loaded_boards(spark, store)
+    table = accuracy.rank_accuracy(boards, aliases, results, order=["file_name", "line_num"])
+    table = replace_table(table, f"{output}/rank_accuracy")
+    replace_table(accuracy.accuracy_curves(table), f"{output}/accuracy_curves")
+    return table
+
+
 class SeasonBook:
     """A season's box scores and player totals, kept current as weekly deliveries arrive."""
 

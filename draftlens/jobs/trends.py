@@ -11,9 +11,10 @@ from draftlens.operators.joins import union_by_name
 from draftlens.plans import history, trends
 from draftlens.plans.deliveries import FIRST_DAY
 from draftlens.sources.results import replace_table
-from draftlens.workspace import stored
+from draftlens.workspace import stored, tidy_job
 
 
+@tidy_job
 def trend_report(files: DataFrame, rookies: DataFrame, output: str) -> DataFrame:
     """Parse the delivered files once and replace all trend tables under ``output``.
 
@@ -21,11 +22,12 @@ def trend_report(files: DataFrame, rookies: DataFrame, output: str) -> DataFrame
     """
     snapshots = ingest.validated_rows(files, output)
     replace_table(trends.daily_draft_count(snapshots), f"{output}/daily_drafts")
-    slopes = replace_table(trends.rank_slopes(snapshots), f"{output}/slopes")
-    replace_table(trends.top_movers(snapshots, slopes), f"{output}/top_movers")
+    replace_table(trends.rank_slopes(snapshots), f"{output}/slopes")
+    replace_table(trends.top_movers(snapshots), f"{output}/top_movers")
     return replace_table(trends.draft_trend(snapshots, rookies), f"{output}/draft_trend")
 
 
+@tidy_job
 def refresh_markets(
     captures: DataFrame,
     files: DataFrame,

@@ -18,6 +18,8 @@ OUTCOME_SCHEMA = """
     market_id bigint, scrape_date date, attempts bigint, status string, captured_at timestamp,
     capture_id bigint, n_rows bigint"""
 
+_N_ROWS = "bigint(size(board.rows)) AS n_rows"
+
 
 def daily_captures(pages: DataFrame) -> DataFrame:
     """The captures that ask for a single day."""
@@ -37,7 +39,7 @@ def extract_status(pages: DataFrame, table_id: str = BOARD_TABLE_ID) -> DataFram
     """
     kept = [name for name in pages.columns if name != "html"]
     boards = _find_boards(pages, table_id)
-    return boards.selectExpr(*kept, "board.status", "bigint(size(board.rows)) AS n_rows")
+    return boards.selectExpr(*kept, "board.status", _N_ROWS)
 
 
 def html_table_extract(pages: DataFrame, table_id: str = BOARD_TABLE_ID) -> DataFrame:
@@ -46,9 +48,18 @@ def html_table_extract(pages: DataFrame, table_id: str = BOARD_TABLE_ID) -> Data
     Columns are found by header text. An empty or absent cell, or text where a number belongs,
     gives null, and the row stays.
     """
+    return board_rows(parse_pages(pages, table_id))
+
+
+def parse_pages(pages: DataFrame, table_id: str = BOARD_TABLE_ID) -> DataFrame:
+    """Statuses and rows from one parse, for a job that needs both. Store it, then take each part.
+
+    Every row has its page's ``status`` and ``n_rows``. A page without rows has a null ``row_num``.
+    """
     kept = [name for name in pages.columns if name != "html"]
-    rows = _find_boards(pages, table_id).selectExpr(
-        *kept, "board.places", "posexplode(board.rows) AS (row_index, row)"
+    boards = _find_boards(pages, table_id).selectExpr(*kept, "board.*", _N_ROWS)
+    rows = boards.selectExpr(
+        *kept, "status", "n_rows", "places", "posexplode_outer(rows) AS (row_index, row)"
     )
     # Runs of rows are dealt out again, so that one long board is shared too.
     rows = spread(rows, *kept, F.expr("row_index div 1000"))
@@ -59,7 +70,17 @@ def html_table_extract(pages: DataFrame, table_id: str = BOARD_TABLE_ID) -> Data
         typed(F.expr(f"texts[{index}]"), BOARD_TYPES[name]).alias(name)
         for index, name in enumerate(BOARD_HEADERS)
     ]
-    return rows.select(*kept, F.expr("row_index + 1 AS row_num"), *values)
+    return rows.select(*kept, "status", "n_rows", F.expr("row_index + 1 AS row_num"), *values)
+
+
+def board_rows(parsed: DataFrame) -> DataFrame:
+    """The :func:`html_table_extract` part of :func:`parse_pages`."""
+    return parsed.where("row_num IS NOT NULL").drop("status", "n_rows")
+
+
+def page_statuses(parsed: DataFrame) -> DataFrame:
+    """The :func:`extract_status` part of :func:`parse_pages`."""
+    return parsed.where("row_num IS NULL OR row_num = 1").drop("row_num", *BOARD_HEADERS)
 
 
 def day_outcomes(rated: DataFrame) -> DataFrame:

@@ -27,6 +27,13 @@ def first_roster_rows(roster: DataFrame) -> DataFrame:
     ).select("player_id", "first_row.*", "n_rows")
 
 
+def first_row_flag(roster: DataFrame) -> DataFrame:
+    """Add ``is_first``: whether a row is the one that counts for its player id."""
+    firsts = roster.groupBy("player_id").agg(F.expr("min(roster_seq) AS first_seq"))
+    flagged = lookup_join(roster, firsts, ["player_id"])
+    return flagged.selectExpr(*roster.columns, "roster_seq <=> first_seq AS is_first")
+
+
 def roster_enrich(df: DataFrame, roster: DataFrame) -> DataFrame:
     """Put each ``player_id``'s name and position after it. Repeated roster rows add no rows."""
     added = ["player_id", "full_player_name", "position"]

@@ -160,12 +160,10 @@ def rank_slopes(snapshots: DataFrame) -> DataFrame:
     return group_ols(points, MARKET_PLAYER, "day", "rk", x_per_unit=DAYS_PER_YEAR)
 
 
-def top_slopes(
-    snapshots: DataFrame, slopes: DataFrame, movers: int = MOVERS, rising: bool = False
-) -> DataFrame:
+def top_slopes(snapshots: DataFrame, movers: int = MOVERS, rising: bool = False) -> DataFrame:
     """The fastest fallers, or risers, among each market's regulars, numbered by ``mover_rank``."""
-    regulars = near_max_flag(recent_adp(snapshots)).where("near_max").select(*MARKET_PLAYER)
-    candidates = null_safe_join(slopes, regulars, MARKET_PLAYER, "left_semi")
+    regulars = stored(near_max_flag(recent_adp(snapshots)).where("near_max").select(*MARKET_PLAYER))
+    candidates = rank_slopes(null_safe_join(snapshots, regulars, MARKET_PLAYER, "left_semi"))
     # Slopes that differ by rounding noise alone tie, and the name decides.
     rounded = candidates.withColumn("fall", F.round("estimate", 6))
     order = ["fall" if rising else "-fall", "player"]
@@ -173,11 +171,9 @@ def top_slopes(
     return top.select(*MARKET_PLAYER, "mover_rank", "estimate", "std_error", "statistic", "p_value")
 
 
-def top_movers(
-    snapshots: DataFrame, slopes: DataFrame, movers: int = MOVERS, rising: bool = False
-) -> DataFrame:
+def top_movers(snapshots: DataFrame, movers: int = MOVERS, rising: bool = False) -> DataFrame:
     """Every board row of the players in :func:`top_slopes`, beside their :func:`rank_slopes`."""
-    top = stored(top_slopes(snapshots, slopes, movers, rising))
+    top = stored(top_slopes(snapshots, movers, rising))
     history = null_safe_join(snapshots, top, MARKET_PLAYER)
     year = decimal_year("scrape_date").alias("year")
     return history.select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draftlens.jobs.seasons import accuracy_report
+from draftlens.jobs.seasons import accuracy_from_files, accuracy_report
 from draftlens.plans import accuracy, players, seasons, trends
 from draftlens.plans.box_scores import DEFAULT_SCOPE, player_games
 from draftlens.sources.schemas import BOARD
@@ -23,6 +23,13 @@ def rank_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rank_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from delivered CSV files and plays to stored curves, and give each board's accuracy."""
+    names = ("snapshot_files", "name_aliases", "play_by_play", "roster")
+    tables = (read_table(spark, data_dir, name) for name in names)
+    return accuracy_from_files(*tables, new_folder(spark, "accuracy"))
+
+
 def accuracy_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's accuracy per position as a smooth curve over time, with a 95% band."""
     return accuracy.accuracy_curves(accuracy.rank_accuracy(*_linked_tables(spark, data_dir)))
@@ -57,6 +64,12 @@ def draft_value_vs_finish(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.value_vs_finish(trends.recent_ranking(snapshots), aliases, results)
 
 
+def pick_value_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The season points that each pick number returned in a market, fitted so as never to rise."""
+    _, aliases, results = _linked_tables(spark, data_dir)
+    return accuracy.pick_values(read_table(spark, data_dir, "draft_picks"), aliases, results)
+
+
 def trend_vs_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season points of risers and fallers, rookies and veterans."""
     snapshots, aliases, results = _linked_tables(spark, data_dir)

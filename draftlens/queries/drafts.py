@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draftlens.jobs.drafts import count_distinct_drafted, screen_drafts, store_daily_boards
+from draftlens.jobs.drafts import (
+    count_distinct_drafted,
+    reconcile,
+    screen_drafts,
+    store_daily_boards,
+)
 from draftlens.plans import drafts, estimates, ratings, squads
 from draftlens.plans.box_scores import DEFAULT_SCOPE, player_games
 from draftlens.sources.tables import read_table
@@ -22,6 +27,15 @@ def daily_adp_from_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_daily_boards(_picks(spark, data_dir), new_folder(spark, "boards"))
 
 
+def board_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store where the published boards and the pick log disagree, and give each row's status."""
+    snapshots = read_table(spark, data_dir, "adp_snapshots")
+    return reconcile(snapshots, _picks(spark, data_dir), new_folder(spark, "reconciled")).select(
+        "market_id", "scrape_date", "player", "status",
+        "board_adp", "log_adp", "adp_gap", "board_picks", "log_picks",
+    )
+
+
 def draft_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set unsound drafts aside, and give every draft's checks."""
     return screen_drafts(_picks(spark, data_dir), new_folder(spark, "screening"))
@@ -58,6 +72,11 @@ def drafted_team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def player_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the squads that held each player won their draft, against chance."""
+    return squads.win_rates(_picks(spark, data_dir), drafted_team_standings(spark, data_dir))
+
+
 def draft_choice_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's strength, as the order of drafters' choices reveals it."""
     return ratings.choice_strength(_picks(spark, data_dir))
@@ -79,8 +98,8 @@ def frequent_first_round_picks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_adp_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each market's 12-team ADP as a random tenth of its drafts shows it."""
-    return estimates.sampled_adp(drafts.league_picks(_picks(spark, data_dir))).drop("margin")
+    """Each market's 12-team ADP as a random tenth of its drafts shows it, with a 95% margin."""
+    return estimates.sampled_adp(drafts.league_picks(_picks(spark, data_dir)))
 
 
 def _picks(spark: SparkSession, data_dir: str) -> DataFrame:

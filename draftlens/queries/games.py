@@ -84,6 +84,12 @@ def usage_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.usage_shares(player_games(plays), box_scores.team_totals(plays))
 
 
+def teammate_point_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the points of each two teammates move together from game to game."""
+    games = player_games(_counted_plays(spark, data_dir))
+    return seasons.teammate_correlation(games, _roster(spark, data_dir))
+
+
 def pass_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points and situation of every pass."""
     return features.pass_features(_all_plays(spark, data_dir)).select(*features.PASS_COLUMNS)

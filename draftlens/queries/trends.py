@@ -55,14 +55,12 @@ def player_rank_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full history of each market's 20 fastest fallers among regularly drafted players."""
-    snapshots = read_table(spark, data_dir, "adp_snapshots")
-    return trends.top_movers(snapshots, trends.rank_slopes(snapshots))
+    return trends.top_movers(read_table(spark, data_dir, "adp_snapshots"))
 
 
 def top_risers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full history of each market's 20 fastest risers among regularly drafted players."""
-    snapshots = read_table(spark, data_dir, "adp_snapshots")
-    return trends.top_movers(snapshots, trends.rank_slopes(snapshots), rising=True)
+    return trends.top_movers(read_table(spark, data_dir, "adp_snapshots"), rising=True)
 
 
 def top_mover_curves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,23 @@
 """Parquet tables that change one numbered batch at a time, for upserts and stream sinks.
 
-Each batch is a folder in a commit log. So a reader never sees half a batch, and writing a finished
-batch again does nothing.
+Each batch is a folder, and counts once a new manifest lists it. So a reader never sees half a
+batch, and writing a finished batch again does nothing. A manifest names only the few folders that
+a read needs, so neither reading nor writing slows down with the number of batches.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from draftlens.operators.joins import null_safe_join, union_by_name
-from draftlens.sources.results import CommitLog, scan_folders
+from draftlens.operators.joins import null_safe_join, union_by_name, with_keys_of
+from draftlens.sources import filesystem
+from draftlens.sources.results import folder_name, partitioned, scan_folders
 from draftlens.workspace import stored
 
 # This many folders of like size are merged into one, which keeps a long-lived table quick to read.
@@ -34,21 +37,24 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
-        self.log = CommitLog(spark, path)
+        self.path = path
         self.schema = StructType.fromDDL(schema)
+        self._manifests = 0
 
     def last_batch_id(self) -> int:
         """The number of the newest finished batch, or -1."""
-        return max((folder.last for folder in self._folders()), default=-1)
+        return _last_batch(self.live_folders())
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add a batch, by default the next one, unless it exists. Returns its stored rows."""
-        next_id = self.last_batch_id() + 1
-        number = next_id if batch_id is None else batch_id
-        if number >= next_id:
-            self._merge_recent_folders()
-            self._commit(rows, number, number)
-        return self._scan([f for f in self._folders() if f.first == f.last == number])
+        live = self.live_folders()
+        number = _last_batch(live) + 1 if batch_id is None else batch_id
+        if number > _last_batch(live):
+            live = [*self._merged(live), self._store(rows, number, number)]
+            filesystem.touch(self.spark, self._manifest(self._manifests), json.dumps(live))
+        else:
+            live = self.live_folders(before=number + 1)
+        return self._scan([folder for folder in live if folder.first == folder.last == number])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
@@ -60,35 +66,51 @@ class BatchTable:
 
     def live_folders(self, before: int | None = None) -> list[Folder]:
         """The fewest folders that cover all batches, oldest first. No read needs the others."""
-        live: list[Folder] = []
-        for folder in sorted(self._folders(), key=lambda f: (f.first, -f.last)):
-            covered = live and folder.first <= live[-1].last
-            if not covered and (before is None or folder.last < before):
-                live.append(folder)
-        return live
-
-    def _merge_recent_folders(self) -> None:
+        for number in reversed(range(self._count_manifests())):
+            listed = json.loads(filesystem.read_text(self.spark, self._manifest(number)))
+            live = [Folder(*entry) for entry in listed]
+            if before is None or _last_batch(live) < before:
+                return live
+        return []
+
+    def _manifest(self, number: int) -> str:
+        return f"{self.path}/_manifests/{number}"
+
+    def _count_manifests(self) -> int:
+        """They are numbered without gaps, so a few probes past the known ones find the last."""
+        stride = 1
+        while stride:
+            if filesystem.exists(self.spark, self._manifest(self._manifests + stride - 1)):
+                self._manifests, stride = self._manifests + stride, stride * 2
+            else:
+                stride //= 2
+        return self._manifests
+
+    def _merged(self, live: list[Folder]) -> list[Folder]:
         # The first batch, often a bulk load, is never copied.
-        recent = self.live_folders()[1:][-MERGE_WIDTH:]
+        recent = live[1:][-MERGE_WIDTH:]
         if len(recent) == MERGE_WIDTH:
             oldest, newest = recent[0], recent[-1]
             # A merge at least doubles the oldest folder, so a row is copied only a few times.
             if oldest.last - oldest.first < newest.last - oldest.last:
-                self._commit(self._combine(recent), oldest.first, newest.last)
+                merged = self._store(self._combine(recent), oldest.first, newest.last)
+                return [*live[:-MERGE_WIDTH], merged]
+        return live
 
     def _combine(self, folders: Sequence[Folder]) -> DataFrame:
         """The rows that result from applying the folders in order."""
         return self._scan(folders)
 
-    def _folders(self) -> list[Folder]:
-        return [Folder(*map(int, name.split("-")[:2]), name) for name in self.log.names()]
+    def _store(self, rows: DataFrame, first: int, last: int) -> Folder:
+        folder = Folder(first, last, folder_name(first, last))
+        self._writer(rows.to(self.schema)).parquet(f"{self.path}/{folder.name}")
+        return folder
 
-    def _commit(self, rows: DataFrame, first: int, last: int) -> None:
-        with self.log.commit(first, last) as folder:
-            rows.to(self.schema).write.parquet(folder)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
-        paths = [f"{self.log.path}/{folder.name}" for folder in folders]
+        paths = [f"{self.path}/{folder.name}" for folder in folders]
         return scan_folders(self.spark, paths, self.schema)
 
 
@@ -113,3 +135,48 @@ class KeyedTable(BatchTable):
         current = null_safe_join(changes, newest, [*self.keys, "_batch"], "left_semi")
         unchanged = null_safe_join(oldest, newest, self.keys, "left_anti")
         return unchanged.unionByName(current.drop("_batch"))
+
+
+class EventHistory(BatchTable):
+    """A growing table that finds the earlier rows of a batch's keys without reading the rest.
+
+    Rows are filed by their column ``period``, a whole number such as the day. A narrow index says
+    in which periods each key has rows, so a very late row opens only the periods of its own key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, path, f"{schema}, period bigint")
+        self.keys = list(keys)
+        entry = StructType([self.schema[name] for name in (*keys, "period")])
+        self._index = BatchTable(spark, f"{path}/index", entry.toDDL())
+
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        added = super().write(rows, batch_id)
+        self._index.write(added.select(*self.keys, "period").distinct(), batch_id)
+        return added
+
+    def related(self, batch: DataFrame, before: int) -> DataFrame:
+        """The rows of earlier batches that share their keys with a row of ``batch``."""
+        folders, paths = self.live_folders(before), []
+        if folders:
+            entries = with_keys_of(self._index.read(before), batch, self.keys)
+            wanted = {
+                f"part={period}" for (period,) in entries.select("period").distinct().collect()
+            }
+            for folder in (f"{self.path}/{folder.name}" for folder in folders):
+                present = wanted.intersection(filesystem.list_names(self.spark, folder))
+                paths += [f"{folder}/{name}" for name in sorted(present)]
+        return with_keys_of(self._scan_paths(paths), batch, self.keys)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return partitioned(rows.withColumn("part", F.col("period")), "part")
+
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        return self._scan_paths([f"{self.path}/{folder.name}" for folder in folders])
+
+    def _scan_paths(self, paths: list[str]) -> DataFrame:
+        return scan_folders(self.spark, paths, self.schema, recursiveFileLookup=True)
+
+
+def _last_batch(folders: Sequence[Folder]) -> int:
+    return folders[-1].last if folders else -1

@@ -2,15 +2,35 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, without hidden ones. A missing folder has none."""
     system, path = locate(spark, folder)
-    entries = system.listStatus(path) if system.exists(path) else ()
-    names = (entry.getPath().getName() for entry in entries)
-    return [name for name in names if not name.startswith(".")]
+    if not system.exists(path):
+        return []
+    # The paths leave the JVM as one text, since a call for each costs far more than the listing.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    names = (entry.rpartition("/")[2] for entry in joined.split("\0"))
+    return [name for name in names if name and not name.startswith(".")]
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    system, path = locate(spark, location)
+    return system.exists(path)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    system, path = locate(spark, location)
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
@@ -19,10 +39,17 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    """Create an empty file, unless there is one."""
+def touch(spark: SparkSession, location: str, text: str = "") -> None:
+    """Create a small file that does not exist yet. Readers see all of it or nothing."""
     system, path = locate(spark, location)
-    system.createNewFile(path)
+    if not text:
+        system.createNewFile(path)
+        return
+    _, draft = locate(spark, f"{location.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    with closing(system.create(draft)) as stream:
+        stream.write(text.encode())
+    if system.exists(path) or not system.rename(draft, path):
+        raise FileExistsError(f"Another writer has made {location}.")
 
 
 def qualified(spark: SparkSession, location: str) -> str:

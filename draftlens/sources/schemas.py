@@ -46,6 +46,7 @@ RANGE_HEADERS = {**BOARD_HEADERS, "start_date": "StartDate", "scrape_date": "Scr
 # The type of every column that a published board can hold.
 BOARD_TYPES = {
     "market_id": "bigint",
+    "capture_id": "bigint",
     "row_index": "int",
     "rk": "int",
     "player": "string",

@@ -38,12 +38,15 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if single_file else path)
 
 
-def store_seasons(plays: DataFrame, path: str) -> None:
-    """Store plays in one folder per season. Storing a season again replaces it alone."""
-    replace_partitions(plays, path, "season")
+def store_seasons(plays: DataFrame, path: str, covered: Sequence[int] | None = ()) -> None:
+    """Store plays in one folder per season. Storing a season again replaces it alone.
 
+    The ``covered`` seasons, or with ``None`` all, are replaced even if they now have no plays.
+    """
+    replace_partitions(plays, path, "season", covered=covered)
 
-def season_scan(spark: SparkSession, path: str, seasons: Sequence[int]) -> DataFrame:
-    """Read the listed seasons of stored plays without opening the files of the others."""
+
+def season_scan(spark: SparkSession, path: str, seasons: Sequence[int] | None) -> DataFrame:
+    """Read the listed seasons of stored plays, or all, without opening the files of the others."""
     plays = read_partitions(spark, path, TABLES["play_by_play"])
-    return plays.where(F.col("season").isin(*seasons))
+    return plays if seasons is None else plays.where(F.col("season").isin(*seasons))

@@ -11,11 +11,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from draftlens.operators.joins import with_keys_of
-from draftlens.sources.batch_tables import BatchTable, KeyedTable
+from draftlens.sources.batch_tables import EventHistory, KeyedTable
 from draftlens.workspace import temporary_stages
 
 
@@ -82,24 +81,14 @@ class AggregateJob(StreamJob):
         return self.table.read()
 
 
-def within_range(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The history between the batch's extremes of ``column``. Parquet skips the rest unread."""
-    if not history.inputFiles():
-        return history
-    # The extremes must be literals. A subquery in their place would not reach the file reader.
-    low, high = batch.agg(F.min(column), F.max(column)).first()
-    return history.where(F.col(column).between(low, high))
-
-
 def admit_events(
-    seen: BatchTable, events: DataFrame, batch_id: int, group: Sequence[str]
+    seen: EventHistory, events: DataFrame, batch_id: int, group: Sequence[str]
 ) -> DataFrame:
     """Record the events not seen before, and return all events of the groups that gained one.
 
-    Events are the same if all their columns are, and none may be null. The first ``group`` column
-    should advance with time: a batch is compared only with the history in its own range of it.
+    Events are the same if all their columns are, and none may be null. ``group`` includes the keys
+    of the history.
     """
-    earlier = within_range(seen.read(before=batch_id), events, group[0])
-    fresh = events.distinct().join(earlier, events.columns, "left_anti")
-    added = seen.write(fresh.sortWithinPartitions(group[0]), batch_id)
+    earlier = seen.related(events, before=batch_id)
+    added = seen.write(events.distinct().join(earlier, events.columns, "left_anti"), batch_id)
     return added.unionByName(with_keys_of(earlier, added, group))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from draftlens.functions.dates import utc_hour
 from draftlens.operators.joins import null_safe_join, with_keys_of
 from draftlens.plans.drafts import DRAFT, league_picks, mean_pick
-from draftlens.sources.batch_tables import BatchTable, KeyedTable
+from draftlens.sources.batch_tables import EventHistory, KeyedTable
 from draftlens.sources.schemas import MARKET_PLAYER
-from draftlens.streaming.base import StreamJob, admit_events, within_range
+from draftlens.streaming.base import StreamJob, admit_events
 
 
 class RunningAdp(StreamJob):
@@ -29,13 +29,14 @@ class RunningAdp(StreamJob):
         board = """
             market_id bigint, player string, adp decimal(7,2), min_pick int, max_pick int,
             picks bigint, drafts bigint"""
-        self.first_picks = BatchTable(spark, f"{output}/first_picks", first)
+        self.first_picks = EventHistory(spark, f"{output}/first_picks", first, DRAFT)
         self.counts = KeyedTable(spark, f"{output}/pick_counts", counts, ["market_id"])
         self.board = KeyedTable(spark, f"{output}/board", board, ["market_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         pick_and_draft = "stack(2, player, if(player IS NULL, 0, pick), NULL, 0) AS (player, pick)"
-        return league_picks(stream).selectExpr(*DRAFT, pick_and_draft)
+        day = "coalesce(unix_date(draft_date), 0) AS period"
+        return league_picks(stream).selectExpr(*DRAFT, day, pick_and_draft)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         improved = self.first_picks.write(self._improvements(batch, batch_id), batch_id)
@@ -47,16 +48,13 @@ class RunningAdp(StreamJob):
 
     def _improvements(self, batch: DataFrame, batch_id: int) -> DataFrame:
         taking = [*DRAFT, "player"]
-        earlier = within_range(self.first_picks.read(before=batch_id), batch, "draft_id")
-        counted = (
-            with_keys_of(earlier, batch, DRAFT)
-            .groupBy(*taking)
-            .agg(F.expr("min(pick) AS withdrawn"))
+        earlier = self.first_picks.related(batch, before=batch_id)
+        counted = earlier.groupBy(*taking).agg(F.expr("min(pick) AS withdrawn"))
+        offered = batch.groupBy(*taking).agg(
+            F.expr("min(pick) AS pick"), F.expr("min(period) AS period")
         )
-        offered = batch.groupBy(*taking).agg(F.expr("min(pick) AS pick"))
         compared = null_safe_join(offered, counted, taking, "left")
-        improved = compared.where("withdrawn IS NULL OR pick < withdrawn")
-        return improved.sortWithinPartitions("draft_id")
+        return compared.where("withdrawn IS NULL OR pick < withdrawn")
 
     def _updated_counts(self, improved: DataFrame, batch_id: int) -> DataFrame:
         changes = improved.selectExpr(
@@ -88,17 +86,17 @@ class DraftActivity(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        # Seen picks hold their hour as a number, since Parquet cannot skip by Spark's timestamps.
         pick = "market_id bigint, hour bigint, draft_id bigint, pick int, skipped boolean"
         activity = """
             market_id bigint, hour_start timestamp, picks bigint, skipped_picks bigint,
             active_drafts bigint, drafts_started bigint"""
-        self.seen = BatchTable(spark, f"{output}/seen_picks", pick)
+        self.seen = EventHistory(spark, f"{output}/seen_picks", pick, ["hour"])
         self.hours = KeyedTable(spark, f"{output}/hours", activity, ["market_id", "hour_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         hour = utc_hour("picked_at").alias("hour")
-        return stream.select(*DRAFT, hour, "pick", F.expr("player IS NULL AS skipped"))
+        picks = stream.select(*DRAFT, hour, "pick", F.expr("player IS NULL AS skipped"))
+        return picks.withColumn("period", F.expr("floor(hour / 86400)"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         picks = admit_events(self.seen, batch, batch_id, ["hour", "market_id"])

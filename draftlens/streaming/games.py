@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from draftlens.plans.features import play_credits
 from draftlens.plans.players import roster_enrich
-from draftlens.sources.batch_tables import BatchTable, KeyedTable
+from draftlens.sources.batch_tables import EventHistory, KeyedTable
 from draftlens.streaming.base import StreamJob, admit_events
 
 
@@ -24,12 +24,14 @@ class LivePoints(StreamJob):
             season int, game_id string, player_id string, full_player_name string, position string,
             credits bigint, points double"""
         self.roster = roster
-        self.seen = BatchTable(spark, f"{output}/credits", credit)
+        self.seen = EventHistory(spark, f"{output}/credits", credit, ["season", "game_id"])
         self.totals = KeyedTable(spark, f"{output}/points", total, self._PLAYER_GAME)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         plays = stream.where("game_id IS NOT NULL").withColumn("play", _fingerprint(stream))
-        return play_credits(plays).fillna({"points": 0}).select(*self.seen.schema.names)
+        credits = play_credits(plays).fillna({"points": 0})
+        week = F.expr("100L * season + coalesce(week, 0)")
+        return credits.withColumn("period", week).select(*self.seen.schema.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         credits = admit_events(self.seen, batch, batch_id, self._PLAYER_GAME)

@@ -58,10 +58,10 @@ class PageIngest(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         known = with_keys_of(self.status.read(before=batch_id), batch, BOARD)
-        outcomes = pages.day_outcomes(pages.extract_status(batch))
+        parsed = stored(pages.parse_pages(batch))
+        outcomes = pages.day_outcomes(pages.page_statuses(parsed))
         merged = stored(pages.merge_outcomes(outcomes.unionByName(known)))
-        deciding = batch.join(merged, "capture_id", "left_semi")
-        self.rows.write(pages.html_table_extract(deciding), batch_id)
+        self.rows.write(pages.board_rows(parsed).join(merged, "capture_id", "left_semi"), batch_id)
         self.status.write(merged, batch_id)
 
     def result(self) -> DataFrame:

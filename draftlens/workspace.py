@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,3 +92,15 @@ def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
         for folder in made:
             system, path = filesystem.locate(spark, folder)
             system.delete(path, True)
+
+
+def tidy_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job within :func:`temporary_stages`. What it returns must be read from its output."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        inputs = (x for x in (*arguments, *options.values()) if isinstance(x, DataFrame))
+        with temporary_stages(next(inputs).sparkSession):
+            return job(*arguments, **options)
+
+    return run

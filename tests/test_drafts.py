@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from pytest import approx
 
+from draftlens.functions.dates import covering_blocks
 from draftlens.plans import drafts, estimates, squads
 from draftlens.queries import drafts as queries
 from tests.support import database, day, defined, moment, table, tuples
@@ -29,6 +30,29 @@ def test_a_name_counts_once_per_draft_and_undrafted_as_281(spark):
     assert board == [("Abe", None, Decimal("246.13"), 2, 1, 8)]
 
 
+def test_every_range_adds_up_across_block_borders(spark):
+    log = picks(
+        spark, "draft_id pick player draft_date", *((n, n, "Abe", day(n)) for n in range(1, 21))
+    )
+    ranges = [(first, last) for first in range(1, 21) for last in range(first, 21)]
+    rows = [
+        {"request_id": number, "start_date": day(first), "end_date": day(last)}
+        for number, (first, last) in enumerate([*ranges, (-30_000, 900_000)])
+    ]
+    boards = drafts.range_boards(table(spark, "range_requests", rows, market_id=1), log)
+    figures = tuples(boards, "request_id", "adp", "min_pick", "max_pick", "drafts")
+    assert [row[1:] for row in figures] == [
+        ((first + last) / 2, first, last, last - first + 1) for first, last in [*ranges, (1, 20)]
+    ]
+
+
+def test_a_long_range_takes_a_logarithmic_number_of_blocks(spark):
+    ranges = spark.range(1, 5000).selectExpr(
+        "id AS days", "DATE'2020-02-04' AS first", "date_add(DATE'2020-02-03', int(id)) AS last"
+    )
+    assert ranges.where(F.size(covering_blocks("first", "last")) > 2 * F.log2("days") + 1).isEmpty()
+
+
 def test_a_draft_logged_under_several_dates_and_sizes_counts_once(spark):
     log = picks(
         spark,
@@ -112,6 +136,9 @@ def test_sampled_adp_is_exact_for_small_markets_and_close_for_large(spark, data_
     miss, whole = (preview.adp - players.mean()).abs(), preview.sampled == preview.drafts
     assert miss[whole].max() < 1e-9
     assert (miss <= 3 * players.std(ddof=0) / preview.sampled**0.5)[~whole].mean() >= 0.95
+    assert ((preview.margin == 0) == whole).all()
+    generous = 6 * players.std(ddof=0) / preview.sampled**0.5 + 900 / preview.sampled
+    assert preview.margin.between(miss, generous)[~whole].mean() >= 0.95
 
 
 def test_the_sample_is_a_tenth_and_depends_on_the_seed_alone(spark):

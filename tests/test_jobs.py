@@ -4,10 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from draftlens import cli
-from draftlens.jobs import drafts, ingest, seasons
+from draftlens import cli, workspace
+from draftlens.jobs import drafts, ingest, seasons, trends
 from draftlens.plans.box_scores import PlayScope, player_games
-from draftlens.sources import filesystem
+from draftlens.plans.deliveries import file_audit
+from draftlens.sources import csv_files, filesystem
 from draftlens.sources.results import CommitLog, read_partitions, read_result
 from tests.boards import CSV_HEADER, csv_file, page, page_row
 from tests.support import day, files_under, moment, table, tuples
@@ -68,9 +69,62 @@ def test_backfill_resumes_repeats_nothing_and_retries_open_days(spark, tmp_path,
     assert ingest.backfilled_rows(spark, str(tmp_path)).count() == 13
 
 
+def test_a_file_of_zero_bytes_settles_its_day_and_is_audited(spark, tmp_path):
+    market = tmp_path / "my boards" / "1"
+    market.mkdir(parents=True)
+    (market / "ADP_2020-03-01.csv").touch()
+    (market / "ADP_2020-03-02.csv").write_text(csv_file("2020-03-02", "Abe"))
+    files = csv_files.snapshot_scan(spark, str(market.parent))
+    report = ingest.backfill(captures(spark, (1, page())), files, f"{tmp_path}/out", day(1), day(2))
+    assert tuples(report, "scrape_date", "status") == [(day(1), "skipped")]
+    assert tuples(file_audit(files), "market_id", "file_name", "status") == [
+        (1, "ADP_2020-03-01.csv", "empty"),
+        (1, "ADP_2020-03-02.csv", "loaded"),
+    ]
+
+
+def test_the_refresh_resumes_and_a_second_run_changes_nothing(spark, tmp_path, monkeypatch):
+    pages = captures(spark, (1, page()), (20, page(page_row(1, "Bo") + page_row(2, "Abe"))))
+    inputs = pages, deliveries(
+        spark, day01=csv_file("2020-03-01", "Abe", "Bo")
+    ), table(spark, "rookies", [])
+
+    def run():
+        return tuples(
+            trends.refresh_markets(*inputs, str(tmp_path), day(1), day(21)), "player", "diff"
+        )
+
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(trends, "replace_table", stop)
+        run()
+    backfilled = files_under(tmp_path / "backfill")
+    assert run() == run() == [("Abe", 1), ("Bo", -1)]
+    assert backfilled and files_under(tmp_path / "backfill") == backfilled
+
+
+def test_loaded_boards_are_split_by_date_and_leave_no_stage_behind(spark, tmp_path):
+    files = deliveries(
+        spark, day01=csv_file("2020-03-01", "A"), day02=csv_file("2020-03-02", "B"), day03=""
+    )
+    stages = set(Path(workspace.shared_root(spark)).glob("stage-*"))
+    assert tuples(ingest.load_snapshots(files, str(tmp_path)), "player") == [("A",), ("B",)]
+    assert set(Path(workspace.shared_root(spark)).glob("stage-*")) == stages
+    folders = sorted(folder.name for folder in tmp_path.glob("board_rows/*/scrape_date=*"))
+    assert folders == ["scrape_date=2020-03-01", "scrape_date=2020-03-02"]
+    audit = read_result(spark, str(tmp_path / "file_audit"))
+    assert tuples(audit, "file_id", "status") == [(0, "loaded"), (1, "loaded"), (2, "empty")]
+
+
 def test_range_exports_have_an_index_and_report_unusable_pages(spark, tmp_path):
     pages = captures(spark, (5, page(page_row(9) + page_row(2, "NA"))), (5, ""), start_date=day(1))
-    exported = ingest.export_ranges(pages, str(tmp_path))
+    shared = ingest.export_ranges(pages, str(tmp_path / "shared"))
+    (folder,) = tmp_path.glob("shared/ranges/0*")
+    header, first, _ = csv_lines(folder)
+    assert header.startswith(",Rk,") and header.endswith("StartDate,ScrapeDate,MarketId,CaptureId")
+    assert first == "0,9,Abe Cole,FA,RB,9.50,1,2,3,2020-03-01,2020-03-05,1,0"
+
+    exported = ingest.export_ranges(pages, str(tmp_path), file_per_capture=True)
+    assert tuples(exported) == tuples(shared)
     assert tuples(exported, "row_index", "rk", "player") == [(0, 9, "Abe Cole"), (1, 2, "NA")]
     (folder,) = tmp_path.glob("ranges/*/market_id=1/capture_id=0")
     assert csv_lines(folder)[:2] == [
@@ -117,6 +171,11 @@ def test_rebuilding_a_seasons_box_scores_keeps_the_other_seasons(spark, tmp_path
     stored = read_partitions(spark, str(tmp_path / "box_scores"), returned.schema)
     assert tuples(stored, "season", "rush_yards") == [(2019, 1), (2020, 3)]
 
+    nothing = PlayScope(excluded_games=["g1"])
+    assert seasons.store_box_scores(runs(spark, 3, [1]), roster, str(tmp_path), nothing).isEmpty()
+    stored = read_partitions(spark, str(tmp_path / "box_scores"), returned.schema)
+    assert tuples(stored, "season", "rush_yards") == [(2019, 1)]
+
 
 def test_season_totals_catch_up_after_a_stop_between_the_writes(spark, tmp_path, monkeypatch):
     book = seasons.SeasonBook(spark, str(tmp_path))
@@ -145,6 +204,45 @@ def test_rebuilding_a_dates_boards_keeps_the_other_dates(spark, tmp_path):
     boards = drafts.store_daily_boards(log("Bo"), str(tmp_path), dates=[day(2)])
     assert tuples(boards, "scrape_date", "player") == [(day(1), "Abe"), (day(2), "Bo")]
 
+    ten_teams = picks(spark, {"draft_date": day(2), "num_teams": 10, "player": "Bo"})
+    boards = drafts.store_daily_boards(ten_teams, str(tmp_path), dates=[day(2)])
+    assert tuples(boards, "scrape_date", "player") == [(day(1), "Abe")]
+    assert drafts.store_daily_boards(ten_teams, str(tmp_path)).isEmpty()
+
+
+def test_reconciliation_gives_each_status_and_a_rerun_empties_it(spark, tmp_path):
+    logged = [{"pick": n, "player": name} for n, name in enumerate("ABCDE", 1)]
+    log = picks(spark, *logged, {"draft_id": 2, "draft_date": day(2), "player": "A"})
+    listed = [
+        ("A", 1, 1),
+        ("A", 1, 1),
+        ("B", 2.5, 2),
+        ("C", 3, 3),
+        ("C", 4, 3),
+        ("E", 5, None),
+        ("F", 6, 6),
+    ]
+    rows = [
+        {"player": name, "adp": adp, "min_pick": at, "max_pick": at} for name, adp, at in listed
+    ]
+    rows += [{"scrape_date": day(3), "player": "A"}, {"scrape_date": day(2), "player": None}]
+    boards = table(spark, "adp_snapshots", rows, market_id=1, scrape_date=day(1), picks=1)
+    compared = drafts.reconcile(boards, log, str(tmp_path))
+    assert tuples(compared, "scrape_date", "player", "status", "adp_gap") == [
+        (day(1), "A", "match", 0),
+        (day(1), "B", "differs", 0.5),
+        (day(1), "C", "ambiguous", None),
+        (day(1), "D", "log_only", None),
+        (day(1), "E", "differs", 0),
+        (day(1), "F", "board_only", None),
+        (day(2), "A", "no_board", None),
+        (day(3), "A", "no_log", None),
+    ]
+    sizes = {"mismatches": 7, "status_counts": 7}
+    assert {name: read_result(spark, str(tmp_path / name)).count() for name in sizes} == sizes
+    drafts.reconcile(boards.limit(0), log.limit(0), str(tmp_path))
+    assert all(read_result(spark, str(tmp_path / name)).isEmpty() for name in sizes)
+
 
 def test_screening_keeps_valid_picks_once_and_quarantines_the_rest(spark, tmp_path):
     logged = [(1, 1), (1, 2), (1, 2), (2, 2), (2, 2)]
@@ -185,3 +283,36 @@ def test_the_trend_report_runs_from_csv_files_and_a_rerun_replaces_it(spark, tmp
     side_tables = {"daily_drafts": 2, "slopes": 2, "top_movers": 4, "rejected_lines": 0}
     for name, rows in side_tables.items():
         assert read_result(spark, str(output / name)).count() == rows
+
+
+def test_commands_chain_from_csv_files_to_the_accuracy_table(spark, tmp_path):
+    folder, roster, store = tmp_path / "boards", tmp_path / "roster.csv", tmp_path / "store"
+    folder.mkdir()
+    (folder / "ADP_2020-03-01.csv").write_text(csv_file("2020-03-01", "A.J.", "Bo", "Cy"))
+    roster.write_text(
+        "position,full_player_name,player,player_id\nRB,AJ,A,a\nRB,Bo,B,b\nRB,Cy,C,c\nWR,Bo,B,b\n"
+    )
+    rows = [
+        {"rusher_player_id": id, "yards_gained": yards} for id, yards in zip("abc", (30, 10, 20))
+    ]
+    shared = {"season": 2020, "week": 1, "game_id": "g", "play_type": "run", "down": 1}
+    table(spark, "play_by_play", rows, **shared).write.parquet(f"{tmp_path}/play_by_play.parquet")
+
+    def run(*arguments, output):
+        cli.main([*arguments, f"--output={output}"])
+        return tuples(read_result(spark, f"{output}/rank_accuracy"), "position", "n", "estimate")
+
+    # Places 1, 2, 3 against finishes 1, 3, 2.
+    inputs = f"--data={tmp_path}", f"--csv-folder={folder}", f"--roster-csv={roster}"
+    assert run("accuracy-report", *inputs, output=store) == [("RB", 3, 0.5)]
+    assert tuples(read_result(spark, f"{store}/roster"), "roster_seq", "is_first")[-1] == (4, False)
+    assert read_result(spark, f"{store}/accuracy_curves").columns[-3:] == ["fit", "lower", "upper"]
+
+    again = tmp_path / "again"
+    assert run("accuracy", f"--data={store}", output=again) == [("RB", 3, 0.5)]
+    results = tuples(read_result(spark, f"{again}/season_results"), "player_id", "fp", "rank")
+    assert results == [("a", 3, 1), ("b", 1, 3), ("c", 2, 2)]
+    assert run(
+        "accuracy-report", f"--data={store}", "--excluded-games=g", output=again
+    ) == [("RB", 0, None)]
+    assert read_result(spark, f"{again}/season_results").isEmpty()

@@ -6,7 +6,6 @@ import pytest
 
 from draftlens.plans import box_scores, markets, pages, players, trends
 from draftlens.sources.tables import read_table
-from draftlens.streaming.base import within_range
 
 
 @pytest.fixture
@@ -61,7 +60,6 @@ def test_a_hot_name_is_split_when_its_lookup_is_too_large_to_broadcast(spark, se
     assert "skew=true" in plan(flagged)
 
 
-def test_a_batchs_range_reaches_the_scan_of_the_history(spark, data_dir, plan):
-    picks = read_table(spark, data_dir, "draft_picks")
-    text = plan(within_range(picks, picks.where("pick IN (3, 7)"), "pick"))
-    assert "GreaterThanOrEqual(pick,3), LessThanOrEqual(pick,7)" in text
+def test_statuses_and_rows_come_from_one_parse(spark, data_dir, plan):
+    text = plan(pages.parse_pages(read_table(spark, data_dir, "captured_pages")))
+    assert text.count("regexp_replace(html") == 1

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from draftlens import workspace
+from draftlens.plans import deliveries
 from draftlens.sources import batch_tables, csv_files, filesystem
-from draftlens.sources.batch_tables import BatchTable, KeyedTable
+from draftlens.sources.batch_tables import BatchTable, EventHistory, KeyedTable
 from draftlens.sources.results import CommitLog, read_result, replace_table
 from draftlens.sources.tables import season_scan, store_seasons
 from tests.support import assert_same_rows, day, files_under, table, tuples
@@ -41,6 +42,35 @@ def test_republishing_a_date_leaves_the_others_alone(spark, tmp_path):
     assert tuples(published, "scrape_date", "player") == [(day(1), "Old"), (day(2), None)]
 
 
+def test_a_republished_export_scans_back_once_under_its_markets(spark, tmp_path):
+    rows = [{"market_id": 7, "player": 'Abe "A", Jr.'}, {"market_id": 8, "player": "Bo"}]
+    boards = table(spark, "adp_snapshots", rows, scrape_date=day(1), rk=1, adp=1.5)
+    for _ in range(2):
+        csv_files.snapshot_sink(boards, str(tmp_path))
+    files = csv_files.snapshot_scan(spark, str(tmp_path))
+    assert tuples(files, "market_id", "file_name") == [(n, "ADP_2020-03-01.csv") for n in (7, 8)]
+    assert_same_rows(
+        deliveries.good_rows(deliveries.parse_lines(files)).select(boards.columns), boards
+    )
+
+
+def test_numbered_records_follow_file_names_whatever_the_columns(spark, tmp_path):
+    (tmp_path / "b.csv").write_bytes(b'\xef\xbb\xbfname,id\r\n" Bo\t",2\r\nNA,\r\n')
+    (tmp_path / "a 1.csv").write_text(
+        'id,note,name\n1,x,"two\nlines, ""quoted"""\n1,x,Zoë\n', "utf-8"
+    )
+    (tmp_path / "a!.csv").write_text("id,name\n")
+    records = csv_files.numbered_scan(spark, str(tmp_path), ["id", "name"])
+    assert tuples(records) == [
+        (1, "1", 'two\nlines, "quoted"'),
+        (2, "1", "Zoë"),
+        (3, "2", "Bo"),
+        (4, None, None),
+    ]
+    with pytest.raises(ValueError, match="lacks note"):
+        csv_files.numbered_scan(spark, str(tmp_path), ["id", "note"])
+
+
 def test_lookup_lists_keep_text_and_read_na_as_null(spark, tmp_path):
     schema, path = "player string, rookie int", str(tmp_path / "list")
     rows = [{"player": name} for name in [*AWKWARD, "", "NA", None]]
@@ -97,6 +127,39 @@ def test_a_growing_table_keeps_few_live_folders_and_every_row_once(spark, tmp_pa
     assert tuples(stored.read()) == [(number,) for number in range(24)]
 
 
+def test_a_write_costs_the_same_after_five_thousand_batches(spark, tmp_path, monkeypatch):
+    def file_calls(table):
+        calls, locate = [], filesystem.locate
+        with monkeypatch.context() as counted:
+            counted.setattr(filesystem, "locate", lambda *at: calls.append(at) or locate(*at))
+            counted.delattr(filesystem, "list_names")
+            table.write(spark.range(1))
+        return len(calls)
+
+    young = BatchTable(spark, str(tmp_path), "id long")
+    young.write(spark.range(1))
+    early = file_calls(young)
+    manifests = tmp_path / "_manifests"
+    for number in range(2, 5000):
+        (manifests / str(number)).write_text((manifests / "1").read_text())
+    restarted = BatchTable(spark, str(tmp_path), "id long")
+    assert file_calls(restarted) < 50
+    assert file_calls(restarted) == early
+    assert young.read().count() == 4
+
+
+def test_a_history_finds_a_key_in_every_period_that_has_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "MERGE_WIDTH", 2)
+    history = EventHistory(spark, str(tmp_path), "key long", ["key"])
+    for number in range(4):
+        history.write(
+            spark.range(1).selectExpr(f"{number % 2}L AS key", f"{number}L AS period"), number
+        )
+    wanted = spark.range(1, 2).toDF("key")
+    assert tuples(history.related(wanted, before=4)) == [(1, 1), (1, 3)]
+    assert tuples(history.related(wanted, before=3)) == [(1, 1)]
+
+
 def test_an_unfinished_batch_is_invisible_and_a_finished_one_final(spark, tmp_path, monkeypatch):
     stored = BatchTable(spark, str(tmp_path), "id long")
     with monkeypatch.context() as stopped:

@@ -1,6 +1,7 @@
 """Streaming jobs reach the batch result through any batches, late rows, failures and restarts."""
 
 import os
+from datetime import date
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from draftlens.cli import STREAMS, main
 from draftlens.sources.tables import read_table, stream_table
 from draftlens.streaming.boards import LatestListings
-from draftlens.streaming.drafts import RunningAdp
+from draftlens.streaming.drafts import DraftActivity, RunningAdp
 from draftlens.streaming.ingest import PageIngest, SnapshotIngest
 from tests.boards import csv_file, page
 from tests.support import (
@@ -118,3 +119,19 @@ def test_a_lower_pick_that_comes_late_withdraws_the_one_counted(spark, tmp_path)
     skipped = {"draft_id": 2, "pick": 1, "player": None}
     inbox.deliver(arrow_table("draft_picks", [{"pick": 3}, {"pick": 9}, skipped], **shared))
     assert tuples(job.catch_up(inbox.stream)) == [(1, "Abe", 142, 3, 3, 1, 2)]
+
+
+@pytest.mark.parametrize(
+    "job_class, history", [(RunningAdp, "first_picks"), (DraftActivity, "seen")]
+)
+def test_a_very_late_row_opens_only_its_own_day(spark, tmp_path, job_class, history):
+    def batch(*numbers):
+        rows = [{"draft_id": n, "draft_date": day(n), "picked_at": moment(n)} for n in numbers]
+        shared = {"market_id": 1, "num_teams": 12, "pick": 1, "player": "Abe"}
+        return job.prepare(table(spark, "draft_picks", rows, **shared))
+
+    job = job_class(spark, str(tmp_path))
+    job.process(batch(*range(1, 21)), 0)
+    opened = getattr(job, history).related(batch(2, 20, 21), before=1).inputFiles()
+    days = [(day(number) - date(1970, 1, 1)).days for number in (2, 20)]
+    assert sorted(file.split("/")[-2] for file in opened) == [f"part={number}" for number in days]
