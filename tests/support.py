@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -49,6 +51,19 @@ def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def side_by_side(request, test: Callable, run: Callable[[str], object]) -> dict[str, Future]:
+    """Run the queries selected for ``test`` a few at once, as each spends most time planning."""
+    names = [
+        item.callspec.params["name"] for item in request.session.items if item.function is test
+    ]
+    # PySpark cannot start its first two streams at the same moment.
+    with ThreadPoolExecutor(4) as batches, ThreadPoolExecutor(1) as streams:
+        return {
+            name: (streams if name.startswith("stream_") else batches).submit(run, name)
+            for name in names
+        }
+
+
 def files_under(folder: Path) -> dict[Path, int]:
     """Every file below a folder, with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -1,35 +1,21 @@
 """Every query that SQL can state gives what its definition gives."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from draftlens.operators.ranking import GROUP_LIMIT_SETTING
 from draftlens.queries import catalog
 from draftlens.queries.definitions import has_definition
-from tests.support import assert_same_rows, defined
+from tests.support import assert_same_rows, defined, side_by_side
 
 QUERIES = catalog()
 
 
 @pytest.fixture(scope="module")
 def results(spark, data_dir, request):
-    """The selected queries' results. They run side by side, as each spends most time planning."""
-    selected = [
-        item.callspec.params["name"]
-        for item in request.session.items
-        if item.function is test_query_matches_its_definition
-    ]
-
     def run(name):
         return QUERIES[name](spark, data_dir).toArrow()
 
-    # PySpark cannot start its first two streams at the same moment.
-    with ThreadPoolExecutor(4) as batches, ThreadPoolExecutor(1) as streams:
-        return {
-            name: (streams if name.startswith("stream_") else batches).submit(run, name)
-            for name in selected
-        }
+    return side_by_side(request, test_query_matches_its_definition, run)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
