@@ -31,11 +31,13 @@ from draftlens.llm.lexicon import (
     fit_lexicon,
     gram_numbers,
 )
+from draftlens.operators.effort import spread_by
 from draftlens.operators.joins import lookup_join, union_by_name
 from draftlens.workspace import stored, temporary_stages
 
 # The discounts of counts 1, 2 and more, where the text is too short to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+_COPIES_PER_TASK = 64
 # A multiplier and a prime modulus that scatter token pairs alike in Spark and in NumPy.
 _SCATTER, _PRIME = 1_588_635_695, 4_294_967_291
 _REQUEST_SCHEMA = "shard long, lane long, keys array<long>, counts array<int>, tokens binary"
@@ -100,11 +102,10 @@ def log_perplexities(texts: DataFrame, model: LanguageModel, lanes: int = 1) ->
         return pa.table({"key": keys, "tokens": counts, "log": np.concatenate(sums)})
 
     pair = F.shiftright("gram", TOKEN_BITS * (order - 2))
-    served = (
-        weights.groupBy(_shard(pair, shards).alias("shard"))
-        .agg(F.collect_list("gram").alias("grams"), F.collect_list("weight").alias("weights"))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1))))
+    packed = weights.groupBy(_shard(pair, shards).alias("shard")).agg(
+        F.collect_list("gram").alias("grams"), F.collect_list("weight").alias("weights")
     )
+    served = _in_lanes(packed, lanes)
     lane = (F.spark_partition_id() % lanes).cast("long").alias("lane")
     packets = texts.select("key", "text", lane).mapInArrow(request, _REQUEST_SCHEMA)
     return (
@@ -182,6 +183,15 @@ def _weights(levels: dict[int, DataFrame], order: int) -> DataFrame:
     return union_by_name(terms).groupBy("gram").agg(F.sum("weight").cast("float").alias("weight"))
 
 
+def _in_lanes(shards: DataFrame, lanes: int) -> DataFrame:
+    """A copy of each row per ``lane``. Copies are copied again, so that no task makes too many."""
+    if lanes <= _COPIES_PER_TASK:
+        return shards.withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}))"))
+    fewer = math.ceil(lanes / _COPIES_PER_TASK)
+    sources = spread_by(_in_lanes(shards, fewer), ["shard", "lane"])
+    return sources.withColumn("lane", F.expr(f"explode(sequence(lane, {lanes - 1}, {fewer}))"))
+
+
 def _suffix(order: int) -> Column:
     """An n-gram without its first token."""
     return F.shiftleft(F.col("gram") % (1 << TOKEN_BITS * (order - 1)), TOKEN_BITS)

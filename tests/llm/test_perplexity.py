@@ -56,8 +56,8 @@ def test_rare_words_are_told_apart_by_shape():
     assert (begin, known, end) == (BEGIN, FIRST_WORD, END) and one == other != loud
 
 
-@pytest.mark.parametrize("order", [2, 3, 4])
-def test_shards_add_up_to_the_textbook_probabilities(spark, order):
+@pytest.mark.parametrize("order, lanes", [(2, 70), (3, 2), (4, 1)])
+def test_shards_add_up_to_the_textbook_probabilities(spark, order, lanes):
     draw = np.random.default_rng(order)
     texts = [" ".join(f"w{n}" for n in draw.zipf(1.4, size % 60)) for size in range(300)]
     model = kneser_ney.train(documents(spark, enumerate(texts[:240])), order, shard_rows=300)
@@ -78,7 +78,7 @@ def test_shards_add_up_to_the_textbook_probabilities(spark, order):
         )
 
     keyed = documents(spark, enumerate(texts[200:])).selectExpr("doc_id AS key", "text")
-    scores = tuples(kneser_ney.log_perplexities(keyed.repartition(3), model, lanes=2))
+    scores = tuples(kneser_ney.log_perplexities(keyed.repartition(3), model, lanes))
     assert model.shards > 1
     expected = [log_perplexity(tokens) for tokens in sentences[200:]]
     assert [score for _, score in scores] == pytest.approx(expected, rel=1e-5)
