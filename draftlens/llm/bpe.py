@@ -19,15 +19,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.llm.batches import byte_strings, flat_bytes, offsets_of, text_slices
+from draftlens.llm.batches import byte_strings, flat_bytes, text_slices
 from draftlens.llm.merges import Vocabulary
-
-# The usual split of byte-level vocabularies: contractions, words, numbers, symbols, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from draftlens.llm.pieces import piece_borders
 
 # A longer text is shared among tasks in subtrees of at most this size.
 SEGMENT_BYTES = 1 << 16
@@ -45,19 +42,20 @@ class _Fork(NamedTuple):
 
 
 class TreeCodec:
-    """Encodes each match of ``pattern`` apart, by the ranks in a ``.tiktoken`` file.
+    """Encodes each piece of a text apart, by the ranks in a ``.tiktoken`` file.
 
-    The pattern must match every character. There are no special tokens. The file is read where the
-    codec is made, so executors do not need it.
+    There are no special tokens. The file is read where the codec is made, so executors do not need
+    it.
     """
 
-    def __init__(self, path: str, pattern: str = SPLIT_PATTERN, leaf_bytes: int = 1024):
+    def __init__(self, path: str, leaf_bytes: int = 1024):
         self.vocabulary = Vocabulary(path)
-        self._pattern, self._leaf_bytes = regex.compile(pattern), leaf_bytes
+        self._leaf_bytes = leaf_bytes
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. The leaves of all their trees are encoded in one go."""
-        return self.encode_ranges(*flat_bytes(texts), self._piece_borders(texts))
+        data, offsets = flat_bytes(texts)
+        return self.encode_ranges(data, offsets, piece_borders(data, offsets))
 
     def encode_ranges(
         self, data: np.ndarray, offsets: np.ndarray, borders: np.ndarray
@@ -69,9 +67,10 @@ class TreeCodec:
         leaves = self._encode_leaves(data, borders, cuts)
         return [self._reduce(tree, leaves) for tree in trees]
 
-    def segments(self, text: str, size: int) -> Iterator[tuple[int, bytes, np.ndarray]]:
+    def segments(self, text: pa.Array, size: int) -> Iterator[tuple[int, bytes, np.ndarray]]:
         """Each subtree's start, its bytes, and from there the borders of the pieces it touches."""
-        content, borders, cuts = text.encode(), self._piece_borders(pa.array([text])), [0]
+        data, offsets = flat_bytes(text)
+        content, borders, cuts = data.tobytes(), piece_borders(data, offsets), [0]
         self._halve(content, borders, (0, len(content)), size, cuts)
         for start, stop in pairwise(cuts):
             first, last = borders.searchsorted([start + 1, stop])
@@ -108,14 +107,6 @@ class TreeCodec:
             size += len(tokens[-1])
         return tokens, size
 
-    def _piece_borders(self, texts: pa.Array) -> np.ndarray:
-        pieces = (self._pattern.findall(text or "") for text in texts.to_pylist())
-        chunks = pa.chunked_array([pa.array(own, pa.string()) for own in pieces], pa.string())
-        borders = offsets_of(pc.binary_length(chunks).to_numpy())
-        if borders[-1] != pc.sum(pc.binary_length(texts), min_count=0).as_py():
-            raise ValueError("The split pattern leaves some characters unmatched")
-        return borders
-
     def _halve(
         self, data: bytes, borders: np.ndarray, span: tuple[int, int], size: int, cuts: list[int]
     ) -> _Fork | None:
@@ -248,7 +239,7 @@ def _encoded_segments(texts: DataFrame, codec: TreeCodec, segment_bytes: int) ->
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _single_rows(batches):
             document = {name: row[name] for name in row.column_names[:-1]}
-            for start, data, borders in codec.segments(row["text"][0].as_py(), segment_bytes):
+            for start, data, borders in codec.segments(row["text"], segment_bytes):
                 segment = {"start": [start], "data": [data], "borders": [borders]}
                 yield pa.record_batch(document | segment)
 

@@ -7,11 +7,14 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from draftlens.llm import bpe, queries
+from draftlens.llm.batches import flat_bytes
+from draftlens.llm.pieces import SPLIT_PATTERN, piece_borders
 from draftlens.llm.tables import read_corpus
 from draftlens.llm.tokens import tokenizer_file
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
@@ -32,7 +35,7 @@ def expected():
 
 def library_encoder(codec):
     settings = {"mergeable_ranks": codec.vocabulary.ranks, "special_tokens": {}}
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, **settings).encode_ordinary
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, **settings).encode_ordinary
 
 
 def assert_round_trips(codec, expected, texts):
@@ -47,6 +50,24 @@ def test_any_tree_gives_the_same_ids(codec, expected, texts):
     assert_round_trips(codec, expected, texts)
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.text(TRICKY + "''rmd", max_size=12), max_size=6))
+def test_pieces_are_the_matches_of_the_pattern(texts):
+    sizes = [len(piece.encode()) for text in texts for piece in regex.findall(SPLIT_PATTERN, text)]
+    assert np.diff(piece_borders(*flat_bytes(pa.array(texts, pa.string())))).tolist() == sizes
+
+
+@pytest.mark.parametrize("kind, member", [(r"\p{L}", "a"), (r"\p{N}", "1"), (r"\s", "\n")])
+def test_every_character_has_the_kind_that_the_library_gives_it(kind, member):
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    only = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    data, offsets = flat_bytes(pa.array([member + character for character in characters]))
+    joined = np.flatnonzero(~np.isin(offsets[:-1] + 1, piece_borders(data, offsets)))
+    expected = bytes(only.encode_ordinary("".join(characters))).decode()
+    assert "".join(characters[index] for index in joined) == expected
+
+
 def test_pieces_longer_than_a_leaf(codec, expected):
     unbroken = prose(1, 900).replace(" ", "")
     texts = ["a" * 3001, " " * 2500 + "x", "ab" * 1500, "9" * 2049, "=" * 4097, unbroken]
