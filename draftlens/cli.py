@@ -69,7 +69,7 @@ class Commands:
 
     def load_snapshots(self) -> None:
         """Load delivered CSV files as one typed table."""
-        ingest.load_snapshots(self._files(), self.output)
+        ingest.load_snapshots(self._files(), self.output, audit=True)
 
     def correct_snapshots(self) -> None:
         """Merge delivered daily files into the stored boards."""

@@ -25,7 +25,7 @@ def store_daily_boards(
     """
     chosen = picks if dates is None else picks.where(F.col("draft_date").isin(list(dates)))
     boards, path = drafts.daily_boards(chosen), f"{output}/daily_boards"
-    replace_partitions(boards, path, "scrape_date", covered=dates)
+    replace_partitions(boards.hint("rebalance", "scrape_date"), path, "scrape_date", covered=dates)
     return read_partitions(picks.sparkSession, path, boards.schema)
 
 

@@ -69,7 +69,7 @@ def accuracy_from_files(
 
     Empty files, bad headers and bad lines are reported there and do not stop the run.
     """
-    ingest.load_snapshots(files, output)
+    ingest.load_snapshots(files, output, audit=True)
     store_seasons(plays, f"{output}/plays", scope.seasons)
     return accuracy_from_store(aliases, roster, output, output, scope)
 

@@ -72,7 +72,7 @@ def replace_partitions(
     """Replace the partitions by ``column`` that ``df`` has rows for, and keep the others.
 
     The numbers or dates in ``covered`` are replaced even if ``df`` has no rows for them, and with
-    ``None`` all partitions are.
+    ``None`` all partitions are. Rows are not shuffled, so rebalance by a column with many values.
     """
     spark, log = df.sparkSession, CommitLog(df.sparkSession, path)
     if covered is None:
@@ -80,7 +80,7 @@ def replace_partitions(
     else:
         names = {f"{column}={value}" for value in covered}
     with log.commit() as folder:
-        partitioned(df, column).save(folder, file_format, **options)
+        df.write.partitionBy(column).save(folder, file_format, **options)
         # An empty partition hides its predecessors like any other.
         for name in names - _partition_names(spark, folder):
             filesystem.touch(spark, f"{folder}/{name}/_empty")

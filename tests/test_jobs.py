@@ -107,7 +107,7 @@ def test_loaded_boards_are_split_by_date_and_leave_no_stage_behind(spark, tmp_pa
         spark, day01=csv_file("2020-03-01", "A"), day02=csv_file("2020-03-02", "B"), day03=""
     )
     stages = set(Path(workspace.shared_root(spark)).glob("stage-*"))
-    assert tuples(ingest.load_snapshots(files, str(tmp_path)), "player") == [("A",), ("B",)]
+    assert tuples(ingest.load_snapshots(files, str(tmp_path), True), "player") == [("A",), ("B",)]
     assert set(Path(workspace.shared_root(spark)).glob("stage-*")) == stages
     folders = sorted(folder.name for folder in tmp_path.glob("board_rows/*/scrape_date=*"))
     assert folders == ["scrape_date=2020-03-01", "scrape_date=2020-03-02"]
