@@ -86,17 +86,18 @@ class TreeCodec:
         """Join two encodings whose last ``before`` and first ``after`` bytes are of one piece."""
         if not before or not after:
             return np.concatenate([left, right])
-        reach = 2
+        back = ahead = 2
         while True:
-            tail, tail_bytes = self._within(left[: -reach - 1 : -1], before)
-            head, head_bytes = self._within(right[:reach], after)
+            tail, tail_bytes = self._within(left[: -back - 1 : -1], before)
+            head, head_bytes = self._within(right[:ahead], after)
             window = self.vocabulary.merge(b"".join([*reversed(tail), *head]))
             left_stable = tail_bytes == before or window[0] == left[-len(tail)]
             right_stable = head_bytes == after or window[-1] == right[len(head) - 1]
             if left_stable and right_stable:
                 parts = [left[: -len(tail)], np.array(window, np.int32), right[len(head) :]]
                 return np.concatenate(parts)
-            reach *= 2
+            back *= 1 if left_stable else 4
+            ahead *= 1 if right_stable else 4
 
     def _within(self, ids: np.ndarray, room: int) -> tuple[list[bytes], int]:
         tokens, size = [], 0

@@ -54,14 +54,14 @@ def attach(
     return joined.withColumns({name: F.col(result)[name] for name in fields}).drop(match, result)
 
 
-def matching(rows: DataFrame, keys: Mapping[str, Column], lookup: DataFrame) -> DataFrame:
-    """The ``rows`` that have a match in ``lookup``, with ``keys`` as in :func:`attach`."""
+def without(rows: DataFrame, keys: Mapping[str, Column], lookup: DataFrame) -> DataFrame:
+    """The ``rows`` that have no match in ``lookup``, with ``keys`` as in :func:`attach`."""
     match = spare_name()
-    return rows.join(lookup.select(F.struct(*keys).alias(match)), _equal(keys, match), "left_semi")
+    return rows.join(lookup.select(F.struct(*keys).alias(match)), _equal(keys, match), "left_anti")
 
 
 def matching_once(rows: DataFrame, keys: Mapping[str, Column], lookup: DataFrame) -> DataFrame:
-    """Like :func:`matching`, but one row per key. Repeats are dropped before the one shuffle."""
+    """One of the ``rows`` for each key in ``lookup``. Repeats are dropped before the shuffle."""
     keyed = rows.select(*named(keys), F.struct("*").alias("row"))
     plain = [f"row.`{name}`" for name in ("lang", "source") if name in rows.columns]
     first = F.row_number().over(Window.partitionBy(*keys).orderBy(*plain, *keys))

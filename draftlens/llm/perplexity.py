@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.llm import kneser_ney
-from draftlens.llm.frames import matching
+from draftlens.llm.frames import without
 from draftlens.operators.joins import null_safe_join
 from draftlens.workspace import stored, temporary_stages
 
@@ -51,9 +51,9 @@ class PerplexityFilter:
     def apply(self, docs: DataFrame, trusted: DataFrame) -> DataFrame:
         """The rows that :meth:`judge` keeps, unchanged."""
         language = F.xxhash64("lang")
-        kept = self._verdicts(docs, trusted).where("kept").select("key", language.alias("language"))
-        keys = {"key": F.xxhash64("text"), "language": language}
-        return matching(docs, keys, stored(kept.distinct()))
+        rejected = self._verdicts(docs, trusted).where("NOT kept")
+        rejected = stored(rejected.select("key", language.alias("language")).distinct())
+        return without(docs, {"key": F.xxhash64("text"), "language": language}, rejected)
 
     def _verdicts(self, docs: DataFrame, trusted: DataFrame) -> DataFrame:
         texts = docs.select("doc_id", "lang", "text", F.xxhash64("text").alias("key"))
