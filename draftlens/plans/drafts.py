@@ -56,7 +56,7 @@ def daily_boards(
 ) -> DataFrame:
     """Every market's board of every day. A pick belongs to the day on which its draft began."""
     log = league_picks(picks, num_teams).withColumnRenamed("draft_date", "scrape_date")
-    totals = _pick_totals(colocate(log.where("player IS NOT NULL"), BOARD), BOARD)
+    totals = _pick_totals(colocate(log, BOARD), BOARD)
     return _ranked_boards(totals, _draft_counts(log, BOARD), BOARD, undrafted_pick)
 
 
@@ -91,24 +91,24 @@ def range_boards(
     def per_block(df: DataFrame) -> DataFrame:
         return null_safe_join(df, cell_blocks, cell)
 
-    def totals_by(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The players' totals, and a row without a player whose ``picks`` counts the drafts."""
-        both = F.expr("explode(array_distinct(array(player, NULL)))")
-        return _pick_totals(log.withColumn("player", both), keys)
+    def per_answer(df: DataFrame) -> DataFrame:
+        return null_safe_join(df, answer_blocks, block).drop(*block)
 
-    regular, totals = picks, []
+    totals, counts = [], []
     if not scattered.isEmpty():
         scattered = stored(scattered)
-        regular = picks.join(scattered, DRAFT, "left_anti")
-        rows = per_block(picks.join(scattered, DRAFT, "left_semi").distinct())
-        totals.append(totals_by(null_safe_join(rows, answer_blocks, block), answer))
-    wanted = null_safe_join(regular, cell_blocks.select(*cell), cell, "left_semi")
-    blocks = _merge_totals(per_block(totals_by(spread(wanted, *cell), cell)), block)
-    totals.append(null_safe_join(blocks, answer_blocks, block))
-    merged = materialize(_merge_totals(union_by_name(totals), answer))
-
-    drafts = merged.where("player IS NULL").selectExpr(*answer, "picks AS drafts")
-    boards = _ranked_boards(merged.where("player IS NOT NULL"), drafts, answer, undrafted_pick)
+        rows = per_answer(per_block(picks.join(scattered, DRAFT, "left_semi").distinct()))
+        totals, counts = [_pick_totals(rows, answer)], [_draft_counts(rows, answer)]
+        picks, draft_cells = (df.join(scattered, DRAFT, "left_anti") for df in (picks, draft_cells))
+    wanted = spread(null_safe_join(picks, cell_blocks.select(*cell), cell, "left_semi"), *cell)
+    all_drafts = F.expr("sum(drafts) AS drafts")
+    cell_counts = draft_cells.groupBy(*cell).agg(F.expr("count(*) AS drafts"))
+    totals.append(per_answer(_merge_totals(per_block(_pick_totals(wanted, cell)), block)))
+    counts.append(per_answer(per_block(cell_counts).groupBy(*block).agg(all_drafts)))
+
+    merged = _merge_totals(union_by_name(totals), answer)
+    drafts = union_by_name(counts).groupBy(*answer).agg(all_drafts)
+    boards = _ranked_boards(merged, drafts, answer, undrafted_pick)
     answered = null_safe_join(asked, questions, question).select("request_id", "market_id", *answer)
     return null_safe_join(answered, boards, answer).drop(*answer)
 
@@ -237,7 +237,8 @@ def _pick_totals(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each player's picks per group, a name counting once per draft, and latest listing."""
     # Spark sorts to find the maximum of a struct. In this key order one sort serves both steps.
     once = (
-        log.groupBy("player", *keys, "draft_id")
+        log.where("player IS NOT NULL")
+        .groupBy("player", *keys, "draft_id")
         .agg(
             F.expr("min(pick) AS min_pick"),
             F.expr("max(struct(picked_at, draft_id, pick, team, position)) AS latest"),

@@ -93,15 +93,13 @@ def opening_ranking(snapshots: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
 
 
 def recent_adp(snapshots: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
-    """The pick-weighted ADP of every listing over each market's latest days, materialized."""
-    window = edge_window(pick_weights(snapshots), ["recent"], days)
-    return materialize(weighted_adp(window, LISTING))
+    """The pick-weighted ADP of every listing over each market's latest days."""
+    return weighted_adp(edge_window(pick_weights(snapshots), ["recent"], days), LISTING)
 
 
 def recent_ranking(snapshots: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """All listings of each market's latest days, ranked by pick-weighted ADP."""
-    listings = recent_adp(snapshots, days)
-    return Groups(listings, ["market_id"]).number(listings, _LISTING_ORDER, "rk")
+    return row_numbers(recent_adp(snapshots, days), ["market_id"], _LISTING_ORDER, "rk")
 
 
 def near_max_flag(listings: DataFrame, slack: int = NEAR_MAX_SLACK) -> DataFrame:
