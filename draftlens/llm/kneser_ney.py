@@ -40,6 +40,8 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _COPIES_PER_TASK = 64
 # A multiplier and a prime modulus that scatter token pairs alike in Spark and in NumPy.
 _SCATTER, _PRIME = 1_588_635_695, 4_294_967_291
+# The bits of a Bloom filter of the model's n-grams, which is under 4 MB for a model of any size.
+_FILTER_BITS = 30_000_001
 _REQUEST_SCHEMA = "shard long, lane long, keys array<long>, counts array<int>, tokens binary"
 
 
@@ -80,12 +82,16 @@ def log_perplexities(texts: DataFrame, model: LanguageModel, lanes: int = 1) ->
 
     N-grams travel to their shards in compressed packets and are joined with its weights there. Each
     shard is served in ``lanes`` copies, which split its packets however common its n-grams are.
+    Tokens that a Bloom filter shows to match nothing are blanked first, to compress better.
     """
     lexicon, order, token_weights, begin_weight, weights, shards = model
+    present = texts.sparkSession.sparkContext.broadcast(_bloom_filter(weights))
 
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            yield _packets(batch, *lexicon.grams(batch["text"], order), shards)
+            tokens, counts = lexicon.grams(batch["text"], order)
+            shard = _shard(gram_numbers(tokens[:2], 2), shards).astype(np.min_scalar_type(shards))
+            yield _packets(batch, _without_unseen(tokens, present.value), counts, shard)
 
     def answer(packets: pa.Table, shard: pa.Table) -> pa.Table:
         seen = pd.Index(shard["grams"].combine_chunks().flatten().to_numpy())
@@ -201,11 +207,31 @@ def _shard(pair: Column | np.ndarray, shards: int) -> Column | np.ndarray:
     return pair * _SCATTER % _PRIME % shards
 
 
+def _bloom_filter(weights: DataFrame) -> np.ndarray:
+    bits = weights.select((F.col("gram") % _FILTER_BITS).cast("int").alias("bit"))
+    words = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, bit % 64))"))
+    places, values = (column.to_numpy() for column in words.toArrow().columns)
+    present = np.zeros(_FILTER_BITS // 64 + 1, np.int64)
+    present[places] = values
+    return present
+
+
+def _without_unseen(tokens: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """Of an unseen pair only the predicted token matters, and of a longer n-gram only its start."""
+    needed = tokens.copy()
+    for length in range(2, len(tokens) + 1):
+        bit = gram_numbers(tokens, length) % _FILTER_BITS
+        unseen = present[bit >> 6] >> (bit & 63) & 1 == 0
+        needed[max(2, length - 1) :] *= ~unseen
+        if length == 2:
+            needed[0] *= ~unseen | (tokens[0] == BEGIN)
+    return needed
+
+
 def _packets(
-    batch: pa.RecordBatch, tokens: np.ndarray, counts: np.ndarray, shards: int
+    batch: pa.RecordBatch, tokens: np.ndarray, counts: np.ndarray, shard: np.ndarray
 ) -> pa.RecordBatch:
     """One row per shard: its n-grams in the batch, and how many are of each text."""
-    shard = _shard(gram_numbers(tokens[:2], 2), shards).astype(np.min_scalar_type(shards))
     by_shard = np.argsort(shard, kind="stable")
     shard, tokens = shard[by_shard], tokens.take(by_shard, axis=1)
     keys = np.repeat(batch["key"].to_numpy(), counts)[by_shard]
