@@ -12,6 +12,5 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that ``labels`` calls good and not toxic."""
-    return read_corpus(spark, data_dir, "labels").where(
-        "quality = 1 AND toxic = 0"
-    ).select("doc_id")
+    labels = read_corpus(spark, data_dir, "labels")
+    return labels.where("quality = 1 AND toxic = 0").select("doc_id")

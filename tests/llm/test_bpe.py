@@ -90,9 +90,8 @@ def test_joining_is_associative(codec):
         parts = (data[:i], data[i:j], data[j:])
         a, b, c = (np.array(codec.vocabulary.merge(part), np.int32) for part in parts)
         assert codec.join(codec.join(a, b, i, j - i), c, j, len(data) - j).tolist() == whole
-        assert codec.join(
-            a, codec.join(b, c, j - i, len(data) - j), i, len(data) - i
-        ).tolist() == whole
+        later = codec.join(b, c, j - i, len(data) - j)
+        assert codec.join(a, later, i, len(data) - i).tolist() == whole
 
 
 def test_an_unknown_id_is_an_error(codec):
@@ -122,8 +121,8 @@ def test_subtrees_from_different_tasks_join_exactly(spark, expected):
 
 def test_the_query_matches_the_library(spark, corpus_dir, expected):
     def digests(doc_id, text):
-        ids = expected(text)
-        parts = (",".join(map(str, ids)), text)
+        ids = expected(text or "")
+        parts = (",".join(map(str, ids)), text or "")
         return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in parts)
 
     texts = tuples(read_corpus(spark, corpus_dir, "documents"), "doc_id", "text")
