@@ -45,9 +45,8 @@ def group_huber(
     model = partial(_fit_cells, threshold=threshold, min_x=min_x)
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _FIT.items())
     line = ["origin", "intercept", "slope"]
-    searching, width, accepted = points.withColumns(
-        dict.fromkeys(line, F.lit(0.0))
-    ), _FIRST_BAND_WIDTH, []
+    searching = points.withColumns(dict.fromkeys(line, F.lit(0.0)))
+    width, accepted = _FIRST_BAND_WIDTH, []
     while True:
         cells = _cells(searching, [*keys, *line], threshold, width)
         fits = stored(group_apply(cells, keys, model, schema))

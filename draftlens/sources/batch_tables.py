@@ -66,7 +66,11 @@ class BatchTable:
 
     def live_folders(self, before: int | None = None) -> list[Folder]:
         """The fewest folders that cover all batches, oldest first. No read needs the others."""
-        for number in reversed(range(self._count_manifests())):
+        count = self._count_manifests()
+        if not count and filesystem.exists(self.spark, f"{self.path}/_commits"):
+            raise ValueError(f"{self.path} holds a table without manifests. Use a new folder.")
+        # No manifest has a higher number than its last batch.
+        for number in reversed(range(count if before is None else min(count, before))):
             listed = json.loads(filesystem.read_text(self.spark, self._manifest(number)))
             live = [Folder(*entry) for entry in listed]
             if before is None or _last_batch(live) < before:

@@ -85,9 +85,8 @@ def test_a_file_of_zero_bytes_settles_its_day_and_is_audited(spark, tmp_path):
 
 def test_the_refresh_resumes_and_a_second_run_changes_nothing(spark, tmp_path, monkeypatch):
     pages = captures(spark, (1, page()), (20, page(page_row(1, "Bo") + page_row(2, "Abe"))))
-    inputs = pages, deliveries(
-        spark, day01=csv_file("2020-03-01", "Abe", "Bo")
-    ), table(spark, "rookies", [])
+    files = deliveries(spark, day01=csv_file("2020-03-01", "Abe", "Bo"))
+    inputs = pages, files, table(spark, "rookies", [])
 
     def run():
         return tuples(
@@ -312,7 +311,6 @@ def test_commands_chain_from_csv_files_to_the_accuracy_table(spark, tmp_path):
     assert run("accuracy", f"--data={store}", output=again) == [("RB", 3, 0.5)]
     results = tuples(read_result(spark, f"{again}/season_results"), "player_id", "fp", "rank")
     assert results == [("a", 3, 1), ("b", 1, 3), ("c", 2, 2)]
-    assert run(
-        "accuracy-report", f"--data={store}", "--excluded-games=g", output=again
-    ) == [("RB", 0, None)]
+    emptied = run("accuracy-report", f"--data={store}", "--excluded-games=g", output=again)
+    assert emptied == [("RB", 0, None)]
     assert read_result(spark, f"{again}/season_results").isEmpty()
