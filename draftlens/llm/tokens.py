@@ -11,11 +11,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from draftlens.llm.batches import byte_strings, flat_bytes, offsets_of
+from draftlens.llm.batches import byte_strings, flat_bytes, offsets_of, ranges
 from draftlens.llm.words import SPACE
 
-_REMEMBERED_BYTES = 48 << 20
-_WORDS_PER_CALL = 64
+_REMEMBERED_BYTES = 32 << 20
+_WORDS_PER_CALL = 24
 # The first bytes of all white space outside ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _BEGINS_WORD = (np.arange(256) > SPACE) & ~np.isin(np.arange(256), _WIDE_SPACE_LEADS)
@@ -29,8 +29,9 @@ def tokenizer_file(name: str) -> str:
 class WordCachingTokenizer:
     """Gives the ids that the tokenizer gives for whole texts, with special tokens as plain text.
 
-    A byte-level pre-tokenizer always begins a new piece at the space before a word, and pieces are
-    encoded apart. So texts can be cut there, and the ids of the parts remembered.
+    A byte-level pre-tokenizer always begins a new piece at the space before a word and where its
+    letters end, and pieces are encoded apart. So texts can be cut there, and the ids of the parts
+    remembered.
     """
 
     def __init__(self, definition: str):
@@ -49,43 +50,47 @@ class WordCachingTokenizer:
         vocabulary = settings["model"]["vocab"]
         self._token_bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._words: list[pa.Array] = []
+        # Word i has the ids from _offsets[i] up to _offsets[i + 1]. Both arrays have spare room.
+        self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self._room = _REMEMBERED_BYTES
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets. A null text has none."""
         data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == SPACE)
-        is_cut[spaces] = _BEGINS_WORD[data[spaces + 1]]
+        is_cut = _safe_cuts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = byte_strings(data, cuts).dictionary_encode()
-        ids = self._encode_distinct(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        entries = self._look_up(words.dictionary)
+        starts, stops = self._offsets[entries], self._offsets[entries + 1]
+        starts, sizes = (values.take(words.indices) for values in (starts, stops - starts))
+        return self._ids[ranges(starts, sizes)], offsets_of(sizes)[np.searchsorted(cuts, offsets)]
 
-    def _encode_distinct(self, words: pa.Array) -> pa.Array:
-        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The entry of each distinct word. Once memory is full, new ones last for one call."""
+        remembered = pa.chunked_array(self._words, words.type)
+        wanted = pc.index_in(remembered, words).fill_null(-1).to_numpy()
         hits = np.flatnonzero(wanted >= 0)
-        place = np.full(len(words), -1)
-        place[wanted[hits]] = hits
-        new = np.flatnonzero(place < 0)
-        place[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._ids = pa.concat_arrays([self._ids, self._encode_new(words.take(new))])
-        ids = self._ids.take(place)
-        # The words that came first are the common ones, so the latest are forgotten.
-        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            kept = len(self._words) * 7 // 8
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
-        return ids
-
-    def _encode_new(self, words: pa.Array) -> pa.Array:
-        """Encode words several to a call, where a space still parts them, and split the ids."""
+        entries = np.full(len(words), -1)
+        entries[wanted[hits]] = hits
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(remembered) + np.arange(len(new))
+        ids, offsets = self._encode_new(new)
+        used = self._offsets[len(remembered)]
+        self._ids = _written(self._ids, used, ids)
+        self._offsets = _written(self._offsets, len(remembered), used + offsets)
+        # The words that come first are the common ones, so none is ever replaced.
+        if self._room > 0 and len(new):
+            self._words.append(new)
+            self._room -= new.nbytes + ids.nbytes + offsets.nbytes
+        return entries
+
+    def _encode_new(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and their offsets. Words share a call where they could be cut apart again."""
         data, offsets = flat_bytes(words)
         begins = offsets[:-1]
-        joins = (data[begins] == SPACE) & _BEGINS_WORD[data.take(begins + 1, mode="clip")]
-        joins &= np.diff(offsets) > 1
+        joins = _safe_cuts(data)[begins] & (np.diff(offsets) > 1)
         joins[::_WORDS_PER_CALL] = False
         text = data.tobytes()
         encodings = (
@@ -93,5 +98,21 @@ class WordCachingTokenizer:
             for a, b in pairwise([*begins[~joins].tolist(), len(text)])
         )
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
-        firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
-        return pa.LargeListArray.from_arrays(firsts, ids)
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+
+
+def _written(array: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    if start + len(values) > len(array):
+        array = np.resize(array, 2 * start + len(values))
+    array[start : start + len(values)] = values
+    return array
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Flags for places at which a piece begins, whatever stands further to either side."""
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    spaces = np.flatnonzero((data[:-1] == SPACE) & ~is_cut[:-2])
+    is_cut[spaces] = _BEGINS_WORD[data[spaces + 1]]
+    return is_cut

@@ -53,8 +53,9 @@ def test_remembered_words_give_the_ids_of_whole_texts(caching, encode, texts):
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == list(map(encode, texts))
 
 
-def test_forgetting_words_changes_no_ids(caching, encode, monkeypatch):
+def test_a_full_memory_changes_no_ids(path, encode, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 2000)
+    caching = tokens.WordCachingTokenizer(Path(path).read_text(encoding="utf-8"))
     for text in (prose(1, 500), prose(2, 500), "a <|endoftext|> b", prose(1, 500)):
         assert caching.encode(pa.array([text]))[0].tolist() == encode(text)
 
