@@ -11,7 +11,7 @@ from draftlens.functions.arithmetic import hundredths, one_decimal
 from draftlens.functions.scoring import MILESTONES
 from draftlens.operators.joins import lookup_join, pairs_within
 from draftlens.operators.ranking import row_numbers
-from draftlens.operators.regression import correlation, group_spreads
+from draftlens.operators.regression import correlation
 from draftlens.plans.box_scores import DEFAULT_SCOPE, MEASURES, TEAM_GAME, UNKNOWN
 from draftlens.plans.players import roster_enrich
 from draftlens.workspace import stored
@@ -128,12 +128,13 @@ def teammate_correlation(games: DataFrame, roster: DataFrame) -> DataFrame:
     scores = scores.withColumns({"player": F.col("player_id"), "points": hundredths("full_ppr")})
     shared = pairs_within(stored(scores.select(*lineup, "player", "position", "points")), lineup)
     keys = [*pair, "position_a", "position_b"]
-    return group_spreads(shared.where("player_a < player_b"), keys, "points_a", "points_b").select(
-        *keys,
-        F.expr("n AS games"),
-        F.expr("(sum_x + sum_y) / (100 * n) AS mean_combined"),
-        correlation().alias("estimate"),
+    spreads = shared.where("player_a < player_b").groupBy(*keys).agg(
+        F.expr("count(*) AS n"),
+        F.expr("avg(points_a + points_b) / 100 AS mean_combined"),
+        *(F.expr(f"regr_{name}(points_b, points_a) AS {name}") for name in ("sxx", "sxy", "syy")),
     )
+    estimate = correlation().alias("estimate")
+    return spreads.select(*keys, F.expr("n AS games"), "mean_combined", estimate)
 
 
 def _fully_keyed(games: DataFrame) -> DataFrame:
