@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import hundredths
 from draftlens.operators.joins import latest_before_join, lookup_join
-from draftlens.operators.ranking import colocate, row_numbers, top_rows
+from draftlens.operators.ranking import Groups, row_numbers, top_rows
 from draftlens.plans.drafts import DRAFT, unique_picks, validate_drafts
 from draftlens.plans.markets import daily_quotes
 from draftlens.plans.players import outcome_join, roster_enrich
@@ -95,9 +95,7 @@ def standings(
         .where("position > 0")
         .withColumn("slots", F.element_at(F.lit(list(lineup.values())), F.col("position")))
     )
-    # Shuffling the members first spares the steps after it a shuffle of all their weeks.
-    scored = outcome_join(colocate(members, SQUAD), aliases, _weekly_scores(games, roster))
-    scores = scored.selectExpr(*SQUAD, "position", "slots", "inline(weeks)")
+    scores = _member_scores(members, aliases, _weekly_scores(games, roster))
     contest = [*SQUAD, "position", "week"]
     # With a hash as the first key, the sort rarely has to look at the others.
     keyed = scores.withColumn("contest", F.xxhash64(*contest))
@@ -134,16 +132,27 @@ def win_rates(picks: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _weekly_scores(games: DataFrame, roster: DataFrame) -> DataFrame:
-    """Per name: the best score of each week as one short array."""
+    """Per name: the best score of each week as one short array, and the ``total`` of those."""
     return (
         roster_enrich(games.select("player_id", "week", "full_ppr"), roster)
         .groupBy("full_player_name", "week")
         .agg(F.max(hundredths("full_ppr")).alias("score"))
         .groupBy("full_player_name")
-        .agg(F.expr("collect_list(struct(week, score)) AS weeks"))
+        .agg(F.expr("collect_list(struct(week, score)) AS weeks"), F.expr("sum(score) AS total"))
     )
 
 
+def _member_scores(members: DataFrame, aliases: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Each squad member's ``score`` per ``week``."""
+    role = [*SQUAD, "position"]
+    rivals = members.groupBy(*role).agg(F.expr("count(*) AS rivals"))
+    # Shuffling the members here spares the steps after it a shuffle of all their weeks.
+    counted = Groups(members, SQUAD).colocate(lookup_join(members, rivals, role))
+    # Where a position has a slot for everyone, the total can stand in for all the weeks.
+    weeks = "if(rivals > slots, weeks, array(struct(0 AS week, total AS score)))"
+    return outcome_join(counted, aliases, seasons).selectExpr(*role, "slots", f"inline({weeks})")
+
+
 def _top_pairs(members: DataFrame, players: DataFrame, top: int) -> DataFrame:
     """Each market's most frequent pairs among ``players``, by their numbers ``a`` and ``b``."""
     numbers = stored(players.select(*MARKET_PLAYER, "number"))
