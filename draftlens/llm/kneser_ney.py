@@ -78,7 +78,7 @@ def train(texts: DataFrame, order: int = 3, shard_rows: int = 250_000) -> Langua
 
 
 def log_perplexities(texts: DataFrame, model: LanguageModel, lanes: int = 1) -> DataFrame:
-    """The ``log_perplexity`` of every whole ``text`` by its ``key``, the end of the text included.
+    """By ``key``, every whole ``text``'s ``log_perplexity`` over its ``tokens``, its end included.
 
     N-grams travel to their shards in compressed packets and are joined with its weights there. Each
     shard is served in ``lanes`` copies, which split its packets however common its n-grams are.
@@ -96,16 +96,19 @@ def log_perplexities(texts: DataFrame, model: LanguageModel, lanes: int = 1) ->
     def answer(packets: pa.Table, shard: pa.Table) -> pa.Table:
         seen = pd.Index(shard["grams"].combine_chunks().flatten().to_numpy())
         table = np.append(shard["weights"].combine_chunks().flatten().to_numpy(), 0.0)
-        sums = [np.empty(0)]
+        sums, openings = [np.empty(0)], [np.empty(0, np.int32)]
         for packet, counts in zip(packets["tokens"], packets["counts"]):
             tokens = _unpack(packet.as_py(), order)
-            logs = token_weights[tokens[1]] + begin_weight * (tokens[0] == BEGIN)
+            opens, starts = tokens[0] == BEGIN, offsets_of(counts.values.to_numpy())[:-1]
+            logs = token_weights[tokens[1]] + begin_weight * opens
             for length in range(2, order + 1):
                 complete = tokens[length - 1] > 0
                 logs += complete * table[seen.get_indexer(gram_numbers(tokens, length))]
-            sums.append(np.add.reduceat(logs, offsets_of(counts.values.to_numpy())[:-1]))
+            sums.append(np.add.reduceat(logs, starts))
+            openings.append(np.add.reduceat(opens, starts, dtype=np.int32))
         keys, counts = (packets[name].combine_chunks().flatten() for name in ("keys", "counts"))
-        return pa.table({"key": keys, "tokens": counts, "log": np.concatenate(sums)})
+        copies, log = np.concatenate(openings), np.concatenate(sums)
+        return pa.table({"key": keys, "tokens": counts, "copies": copies, "log": log})
 
     pair = F.shiftright("gram", TOKEN_BITS * (order - 2))
     packed = weights.groupBy(_shard(pair, shards).alias("shard")).agg(
@@ -117,9 +120,12 @@ def log_perplexities(texts: DataFrame, model: LanguageModel, lanes: int = 1) ->
     return (
         packets.groupBy("shard", "lane")
         .cogroup(served.groupBy("shard", "lane"))
-        .applyInArrow(answer, "key long, tokens int, log double")
+        .applyInArrow(answer, "key long, tokens int, copies int, log double")
         .groupBy("key")
-        .agg((-F.sum("log") / F.sum("tokens")).alias("log_perplexity"))
+        .agg(
+            F.expr("-sum(log) / sum(tokens) AS log_perplexity"),
+            F.expr("sum(tokens) div sum(copies) AS tokens"),
+        )
     )
 
 

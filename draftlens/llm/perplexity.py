@@ -22,22 +22,27 @@ class PerplexityFilter:
     """A Kneser-Ney model of ``order`` words, and a limit on perplexity for each language.
 
     The model learns from a sample of the distinct trusted texts, drawn by hash, of about
-    ``max_training_bytes`` at most. At least the share ``held_out`` is left out. A language's limit
-    is ``margin`` times the ``quantile`` of its held-out trusted documents, so it does not depend on
-    how much junk there is. With fewer than ``min_reference`` of those, all its documents stand in.
-    Every document is scored, whole.
+    ``max_training_bytes`` at most; with ``None`` it grows with them. At least the share
+    ``held_out`` is left out. A language's limit is ``margin`` times the ``quantile`` of its
+    held-out trusted documents, so it does not depend on how much junk there is. With fewer than
+    ``min_reference`` of those, all its documents stand in.
+
+    Every document is scored, whole. One odd word, such as an address, can multiply the perplexity
+    of a short text. So each text is forgiven ``allowance`` nats, about what such a word costs.
     """
 
     order: int = 3
-    max_training_bytes: int = 16 << 20
+    max_training_bytes: int | None = 16 << 20
     held_out: float = 0.25
     quantile: float = 0.99
     margin: float = 2.0
     min_reference: int = 5
+    allowance: float = 20.0
 
     def judge(self, docs: DataFrame, trusted: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, ``lang``, ``perplexity``, its ``limit`` and ``kept``.
 
+        ``lenient_perplexity`` is what is left after the allowance, and is held against the limit.
         ``trusted`` lists the ``doc_id`` of good documents. Null, repeated and unknown ids in it do
         no harm, and if it is empty the model is uniform.
 
@@ -55,6 +60,12 @@ class PerplexityFilter:
         rejected = stored(rejected.select("key", language.alias("language")).distinct())
         return without(docs, {"key": F.xxhash64("text"), "language": language}, rejected)
 
+    def training_share(self, trusted_bytes: int) -> float:
+        """The share of that much trusted text that the model learns from."""
+        if self.max_training_bytes is None:
+            return 1 - self.held_out
+        return min(1 - self.held_out, self.max_training_bytes / trusted_bytes)
+
     def _verdicts(self, docs: DataFrame, trusted: DataFrame) -> DataFrame:
         texts = docs.select("doc_id", "lang", "text", F.xxhash64("text").alias("key"))
         has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
@@ -65,8 +76,7 @@ class PerplexityFilter:
             sizes = listed.selectExpr("sum(size)", "sum(size) FILTER (WHERE trusted)").first()
             all_bytes, trusted_bytes = (size or 1 for size in sizes)
 
-            share = min(1 - self.held_out, self.max_training_bytes / trusted_bytes)
-            drawn = F.pmod("key", F.lit(_LOTS)) < share * _LOTS
+            drawn = F.pmod("key", F.lit(_LOTS)) < self.training_share(trusted_bytes) * _LOTS
             sample = texts.where(drawn & has_words).join(trusted, "doc_id", "left_semi")
             model = kneser_ney.train(stored(sample.select("text").distinct()), self.order)
 
@@ -74,14 +84,17 @@ class PerplexityFilter:
             scores = stored(kneser_ney.log_perplexities(texts.where(has_words), model, lanes))
             scored = stored(listed.join(scores, "key", "left"))
             limits = stored(self._limits(scored, F.col("trusted") & ~drawn))
+            lenient = F.exp(F.col("log_perplexity") - self.allowance / F.col("tokens"))
+            limited = null_safe_join(scored, limits, ["lang"], "left")
             return keep(
-                null_safe_join(scored, limits, ["lang"], "left").selectExpr(
+                limited.withColumn("lenient_perplexity", lenient).selectExpr(
                     "doc_id",
                     "lang",
                     "key",
                     "exp(log_perplexity) AS perplexity",
+                    "lenient_perplexity",
                     "limit",
-                    "coalesce(exp(log_perplexity) <= limit, false) AS kept",
+                    "coalesce(lenient_perplexity <= limit, false) AS kept",
                 )
             )
 

@@ -78,10 +78,12 @@ def test_shards_add_up_to_the_textbook_probabilities(spark, order, lanes):
         )
 
     keyed = documents(spark, enumerate(texts[200:])).selectExpr("doc_id AS key", "text")
-    scores = tuples(kneser_ney.log_perplexities(keyed.repartition(3), model, lanes))
+    with_copies = keyed.union(keyed.where("key < 30")).repartition(3)
+    scores = tuples(kneser_ney.log_perplexities(with_copies, model, lanes))
     assert model.shards > 1
     expected = [log_perplexity(tokens) for tokens in sentences[200:]]
-    assert [score for _, score in scores] == pytest.approx(expected, rel=1e-5)
+    assert [score for _, score, _ in scores] == pytest.approx(expected, rel=1e-5)
+    assert [tokens for *_, tokens in scores] == [len(tokens) - 1 for tokens in sentences[200:]]
 
 
 @pytest.mark.parametrize("trusted_ids", [[*range(60), 3, None, -5], []], ids=["some", "none"])
@@ -95,6 +97,22 @@ def test_odd_rows_get_a_verdict_each(spark, trusted_ids):
     assert all(row.kept for row in judged if row.doc_id in [*range(80), 9006, 9020, 9021])
 
 
+def test_one_odd_word_does_not_condemn_a_short_text(spark):
+    junk = " ".join(f"{word.upper()}$$$" for word in prose(101, 150).split())
+    rows = [*((n, prose(n, 200)) for n in range(80)), (100, "ka 192.0.2.10"), (101, junk)]
+    docs = documents(spark, rows)
+    judged = PerplexityFilter().judge(docs, docs.where("doc_id < 80"))
+    short, garbled = judged.where("doc_id >= 100").orderBy("doc_id").collect()
+    assert short.lenient_perplexity == pytest.approx(short.perplexity * math.exp(-20 / 3))
+    assert short.perplexity > short.limit and short.kept and not garbled.kept
+
+
+def test_the_training_sample_is_bounded_unless_asked_otherwise():
+    assert PerplexityFilter().training_share(1 << 20) == 0.75
+    assert PerplexityFilter().training_share(1 << 30) == 1 / 64
+    assert PerplexityFilter(max_training_bytes=None).training_share(1 << 30) == 0.75
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = documents(spark, [])
     assert PerplexityFilter().judge(docs, docs).collect() == []
