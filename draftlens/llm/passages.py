@@ -12,13 +12,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.llm import suffixes
 from draftlens.llm.batches import text_slices, whole_groups
 from draftlens.llm.frames import attach, document_key, named
 from draftlens.llm.words import WHITE_SPACE, Words
+from draftlens.operators.joins import lookup_join
 from draftlens.workspace import stored, temporary_stages
 
 _DOCUMENT = ["id", "version"]
@@ -75,9 +76,10 @@ def repeated_spans(docs: DataFrame, min_words: int, block_rows: int) -> DataFram
             .mapInArrow(compare, "id long, version long, start long, stop long, window binary")
         )
         # A block of a split seed reports each window's first occurrence. The earliest one stands.
-        place = F.rank().over(Window.partitionBy("window").orderBy(*_DOCUMENT, "start"))
-        later = found.where("window IS NOT NULL").withColumn("place", place).where("place > 1")
-        repeats = found.where("window IS NULL").unionByName(later.drop("place"))
+        reported, place = found.where("window IS NOT NULL"), F.struct(*_DOCUMENT, "start")
+        earliest = reported.groupBy("window").agg(F.min(place).alias("earliest"))
+        later = lookup_join(reported, earliest, ["window"]).where(place > F.col("earliest"))
+        repeats = found.where("window IS NULL").unionByName(later.drop("earliest"))
         spans = F.collect_set(F.array("start", "stop")).alias("spans")
         return keep(repeats.groupBy(*_DOCUMENT).agg(spans))
 
