@@ -68,7 +68,7 @@ def page_records(
         "Content-Length": F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("size")),
     }
     return rows.join(stored(repeated), "digest", "left").select(
-        _header_block("WARC/1.1", fields).cast("binary").alias("header"),
+        F.concat(_header_block("WARC/1.1", fields), http).cast("binary").alias("header"),
         "payload",
         (~revisit).alias("embedded"),
     )

@@ -49,6 +49,17 @@ def test_payloads_are_stored_once_and_revisits_name_their_response(spark, pages,
     assert len(revisits) == 4 and set(revisits) <= set(responses.items())
 
 
+def test_page_records_make_well_formed_files(spark, pages, tmp_path):
+    records = warc.page_records(pages.coalesce(1))
+    warc.write_warc_files(records, f"{tmp_path}/out")
+    parsed = tuples(warc.read_warc_files(spark, f"{tmp_path}/out"), "header", "payload")
+    assert parsed == tuples(records.selectExpr("header", "if(embedded, payload, X'') AS payload"))
+    for header, payload in tuples(records, "header", "payload"):
+        _, http, rest = bytes(header).split(b"\r\n\r\n")
+        assert http.startswith(b"HTTP/1.1 200 OK\r\n") and not rest
+        assert http.endswith(b"\r\nContent-Length: %d" % len(payload))
+
+
 def test_foreign_files_come_back_byte_for_byte(spark, tmp_path):
     binary, http = bytes(range(256)) + b"\r\n\r\n", b"Content-Type: application/http"
     originals = [
