@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from draftlens.llm import bm25, queries, tokens
-from draftlens.llm.packing import fill_windows, pack_documents
+from draftlens.llm import bm25, packing, queries, tokens
+from draftlens.llm.packing import Windows, pack_documents
 from draftlens.llm.tables import read_corpus
 from draftlens.llm.words import SEARCH_TERMS, Words
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
@@ -64,8 +64,8 @@ def test_scores_follow_the_formula_with_statistics_of_the_whole_corpus(spark):
     draw = np.random.default_rng(1)
     corpus = [[f"w{n}" for n in draw.zipf(1.3, draw.integers(1, 40)) % 200] for _ in range(150)]
     texts = [", ".join(words).title() for words in corpus]
-    docs = documents(spark, enumerate(texts)).repartition(3).withColumn("weight", F.lit(1))
-    idf, mean_length, _ = bm25.corpus_statistics(docs)
+    docs = documents(spark, enumerate(texts)).repartition(3)
+    idf, mean_length = bm25.corpus_statistics(docs)
     index = bm25.Bm25Index(Words(pa.array(texts[:100]), SEARCH_TERMS), idf, mean_length)
     having = Counter(word for words in corpus for word in set(words))
 
@@ -77,13 +77,60 @@ def test_scores_follow_the_formula_with_statistics_of_the_whole_corpus(spark):
         )
 
     direct = [sum(weight(word, words) for word in set(corpus[0])) for words in corpus[1:100]]
-    assert index.scores(0)[1:] == pytest.approx(direct, rel=1e-5)
+    (scores,) = index.scores(bm25.Queries.of(bm25.distinct_terms(pa.array(texts[:1]))))
+    assert scores[0, 1:] == pytest.approx(direct, rel=1e-5)
 
 
 def test_a_window_takes_the_best_unused_neighbours_of_its_seed():
     texts = ["cat dog fox", "red blue", "cat ash elm", "cat dog", "elm oak", "blue green"]
     index = bm25.Bm25Index(Words(pa.array(texts)), np.ones(bm25.TERM_SLOTS), 2)
-    assert fill_windows(index, np.array([3, 4, 7, 3, 7, 4]), 10) == [0, 3, 2, 4, 1, 5]
+    (scores,) = index.scores(bm25.Queries.of(bm25.distinct_terms(pa.array(texts))))
+    hits = dict(enumerate(np.argsort(-scores, kind="stable")))
+    pieces, _ = Windows(np.array([3, 4, 7, 3, 7, 4]), 10).fill(hits)
+    assert [number for number, start, *_ in pieces if not start] == [0, 3, 2, 4, 1, 5]
+
+
+@pytest.mark.parametrize("small_batches", [False, True])
+def test_neighbours_are_the_best_unused_of_the_whole_corpus(
+    spark, path, monkeypatch, small_batches
+):
+    if small_batches:
+        monkeypatch.setattr(packing, "_BATCH_SEEDS", 24)
+        monkeypatch.setattr(packing, "_BATCH_HITS", 200)
+    draw = np.random.default_rng(3)
+    corpus = [[f"word{n:04}" for n in draw.zipf(1.2, draw.integers(3, 20)) % 150] for _ in range(70)]
+    corpus = [corpus[0]] * 20 + corpus
+    having = Counter(word for words in corpus for word in set(words))
+    mean_length = np.mean([len(words) for words in corpus])
+
+    def score(seed, other):
+        counts = Counter(corpus[other])
+        saturation = 1.2 * (0.25 + 0.75 * len(corpus[other]) / mean_length)
+        return sum(
+            np.log1p((len(corpus) - having[word] + 0.5) / (having[word] + 0.5))
+            * (2.2 * counts[word] / (counts[word] + saturation))
+            for word in set(corpus[seed])
+        )
+
+    docs = documents(spark, enumerate(map(" ".join, corpus))).repartition(3)
+    pieces = pack_documents(docs, path, 128, shard_bytes=10_000).collect()
+    unused = set(range(len(corpus)))
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if not piece.offset:
+            seed = piece.doc_id
+        else:
+            best = max(score(seed, other) for other in unused)
+            assert score(seed, piece.doc_id) == pytest.approx(best, rel=1e-5)
+        if piece.start + piece.length == piece.doc_tokens:
+            unused.remove(piece.doc_id)
+    assert not unused
+
+
+def test_shards_and_partitions_do_not_change_the_sequences(spark, path, setting):
+    docs = documents(spark, [(n, prose(n % 150, 40)) for n in range(200)])
+    whole = tuples(pack_documents(docs, path, 128))
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert tuples(pack_documents(docs.repartition(5), path, 128, shard_bytes=10_000)) == whole
 
 
 def test_sequences_keep_to_one_topic(spark, path):
@@ -111,10 +158,7 @@ def test_every_id_of_odd_rows_is_packed_once(spark, path, encode, shard_bytes):
         assert len(ids) == piece.length
         packed.update((piece.doc_id, piece.doc_tokens, *own) for own in enumerate(ids, piece.start))
     assert packed == expected
-    shards = {piece.sequence_id >> 32 for piece in pieces}
-    assert sum(length < 128 for length in sequence_lengths(pieces, 128)) <= len(shards) + 2
-    repeated = {piece.sequence_id >> 32 for piece in pieces if piece.doc_id == 99}
-    assert (len(repeated) > 2) == (shard_bytes == 20_000)
+    assert sum(length < 128 for length in sequence_lengths(pieces, 128)) <= 1
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
