@@ -24,8 +24,10 @@ class PerplexityFilter:
     The model learns from a sample of the distinct trusted texts, drawn by hash, of about
     ``max_training_bytes`` at most; with ``None`` it grows with them. At least the share
     ``held_out`` is left out. A language's limit is ``margin`` times the ``quantile`` of its
-    held-out trusted documents, so it does not depend on how much junk there is. With fewer than
-    ``min_reference`` of those, all its documents stand in.
+    held-out trusted documents, shrunk towards an estimate that counts as ``prior_documents`` more:
+    the language's median text, plus how far that quantile lies above the median among the trusted
+    documents of all languages. Held-out trusted documents cap that median, whatever the share of
+    junk. A language without any relies on most of its distinct texts being sound.
 
     Every document is scored, whole. One odd word, such as an address, can multiply the perplexity
     of a short text. So each text is forgiven ``allowance`` nats, about what such a word costs.
@@ -36,7 +38,7 @@ class PerplexityFilter:
     held_out: float = 0.25
     quantile: float = 0.99
     margin: float = 2.0
-    min_reference: int = 5
+    prior_documents: int = 5
     allowance: float = 20.0
 
     def judge(self, docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ class PerplexityFilter:
             lanes = 1 + all_bytes // (model.shards * _TEXT_BYTES_PER_TASK)
             scores = stored(kneser_ney.log_perplexities(texts.where(has_words), model, lanes))
             scored = stored(listed.join(scores, "key", "left"))
-            limits = stored(self._limits(scored, F.col("trusted") & ~drawn))
+            limits = stored(self._limits(scored, drawn))
             lenient = F.exp(F.col("log_perplexity") - self.allowance / F.col("tokens"))
             limited = null_safe_join(scored, limits, ["lang"], "left")
             return keep(
@@ -98,11 +100,30 @@ class PerplexityFilter:
                 )
             )
 
-    def _limits(self, scored: DataFrame, is_reference: Column) -> DataFrame:
+    def _limits(self, scored: DataFrame, drawn: Column) -> DataFrame:
         # A percentile holds each distinct value once, so rounding bounds it for any corpus.
-        value = F.round("log_perplexity", 3)
-        reference = F.when(is_reference, value)
-        level = F.when(
-            F.count(reference) >= self.min_reference, F.percentile(reference, self.quantile)
-        ).otherwise(F.percentile(value, self.quantile))
-        return scored.groupBy("lang").agg((self.margin * F.exp(level)).alias("limit"))
+        rows = scored.withColumn("value", F.round("log_perplexity", 3))
+        held_out = rows.where(F.col("trusted") & ~drawn & F.col("value").isNotNull())
+        own = stored(
+            held_out.groupBy("lang").agg(
+                F.count("*").alias("n"),
+                F.median("value").alias("middle"),
+                F.percentile("value", self.quantile).alias("top"),
+            )
+        )
+        excess = F.percentile(F.col("value") - F.col("middle"), self.quantile)
+        pooled = null_safe_join(held_out, own, ["lang"], "left").agg(F.median("value"), excess)
+        usual, spread = pooled.first()
+
+        # The model flatters the texts that it learnt from, so they count as usual trusted ones.
+        learnt = F.bool_or(F.col("trusted") & drawn & F.col("value").isNotNull())
+        texts = rows.groupBy("lang", "key", "value").agg(learnt.alias("learnt"))
+        fair = F.when(F.col("learnt"), F.lit(usual)).otherwise(F.col("value"))
+        median = F.coalesce(F.median(fair), F.median("value"))
+        medians = texts.groupBy("lang").agg(median.alias("median"))
+
+        prior = F.least("median", "top") + (spread or 0.0)
+        weight = F.col("n") / (F.col("n") + self.prior_documents)
+        level = prior + F.coalesce(weight * (F.col("top") - prior), F.lit(0.0))
+        limit = self.margin * F.exp(level)
+        return null_safe_join(medians, own, ["lang"], "left").select("lang", limit.alias("limit"))

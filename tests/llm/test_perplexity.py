@@ -107,6 +107,22 @@ def test_one_odd_word_does_not_condemn_a_short_text(spark):
     assert short.perplexity > short.limit and short.kept and not garbled.kept
 
 
+def test_junk_is_rejected_in_languages_with_few_or_no_trusted_documents(spark):
+    rows = [{"doc_id": n, "text": prose(n, 200)} for n in range(80)]
+    garbled = set()
+    for first, lang, n_garbled in [(100, "aa", 4), (200, "bb", 12), (300, None, 8), (400, "cc", 8)]:
+        for n in range(first, first + 40):
+            text = prose(n, 200)
+            if n < first + n_garbled:
+                # Corrupted text, made up for the test.
+                text = " ".join(f"{word.upper()}$$$" for word in text.split())
+                garbled.add(n)
+            rows.append({"doc_id": n, "text": text, "lang": lang})
+    docs = documents(spark, rows)
+    judged = PerplexityFilter().judge(docs, docs.where("doc_id < 80 OR doc_id >= 434"))
+    assert {row.doc_id for row in judged.collect() if not row.kept} == garbled
+
+
 def test_the_training_sample_is_bounded_unless_asked_otherwise():
     assert PerplexityFilter().training_share(1 << 20) == 0.75
     assert PerplexityFilter().training_share(1 << 30) == 1 / 64
