@@ -16,21 +16,13 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.llm.batches import offsets_of, run_starts, text_slices
-from draftlens.llm.lexicon import (
-    BEGIN,
-    FIRST_SHAPE,
-    FIRST_WORD,
-    TOKEN_BITS,
-    TOKENS,
-    Lexicon,
-    fit_lexicon,
-    gram_numbers,
-)
+from draftlens.llm.batches import byte_strings, flat_bytes, offsets_of, run_starts, text_slices
+from draftlens.llm.lexicon import BEGIN, FIRST_SHAPE, FIRST_WORD, Lexicon, fit_lexicon, gram_numbers
 from draftlens.operators.effort import spread_by
 from draftlens.operators.joins import lookup_join, union_by_name
 from draftlens.workspace import stored, temporary_stages
@@ -38,8 +30,8 @@ from draftlens.workspace import stored, temporary_stages
 # The discounts of counts 1, 2 and more, where the text is too short to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _COPIES_PER_TASK = 64
-# A multiplier and a prime modulus that scatter token pairs alike in Spark and in NumPy.
-_SCATTER, _PRIME = 1_588_635_695, 4_294_967_291
+# While it is counted, an n-gram is the bytes of its tokens. It is looked up by their hash.
+_TOKEN_BYTES = 4
 # The bits of a Bloom filter of the model's n-grams, which is under 4 MB for a model of any size.
 _FILTER_BITS = 30_000_001
 _REQUEST_SCHEMA = "shard long, lane long, keys array<long>, counts array<int>, tokens binary"
@@ -58,22 +50,22 @@ class LanguageModel(NamedTuple):
 
 def train(texts: DataFrame, order: int = 3, shard_rows: int = 250_000) -> LanguageModel:
     """Estimate a model of 2 to 4 tokens from ``text``, in shards of about ``shard_rows``."""
-    if not 2 <= order <= 63 // TOKEN_BITS:
-        raise ValueError(f"order must be from 2 to {63 // TOKEN_BITS}")
+    if not 2 <= order <= 4:
+        raise ValueError("order must be from 2 to 4")
     with temporary_stages(texts.sparkSession) as keep:
         lexicon = fit_lexicon(texts)
-        weights = keep(_weights(_adjusted_counts(texts, lexicon, order), order))
-    rest = TOKEN_BITS * (order - 1)
-    is_single = F.col("gram") % (1 << rest) == 0
-    single = np.zeros(TOKENS)
-    for gram, weight in weights.where(is_single).collect():
-        single[gram >> rest] = weight
+        levels = _adjusted_counts(texts, lexicon, order)
+        parts = _weights(levels, order, lexicon.size)
+        weights = union_by_name([keep(_hashed(part, order)) for part in parts])
+    single = np.zeros(lexicon.size)
+    singles = weights.where("pair IS NULL").toArrow()
+    single[singles["gram"].to_numpy()] = singles["weight"].to_numpy()
     # Number zero is the empty context, whose back-off leads to the uniform distribution.
-    token_weights = single + single[0] - math.log(TOKENS)
+    token_weights = single + single[0] - math.log(lexicon.size)
     token_weights[FIRST_SHAPE:FIRST_WORD] += lexicon.rare_log_share
     shards = 1 + weights.count() // shard_rows
     return LanguageModel(
-        lexicon, order, token_weights, single[BEGIN], weights.where(~is_single), shards
+        lexicon, order, token_weights, single[BEGIN], weights.where("pair IS NOT NULL"), shards
     )
 
 
@@ -90,7 +82,7 @@ def log_perplexities(texts: DataFrame, model: LanguageModel, lanes: int = 1) ->
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             tokens, counts = lexicon.grams(batch["text"], order)
-            shard = _shard(gram_numbers(tokens[:2], 2), shards).astype(np.min_scalar_type(shards))
+            shard = (gram_numbers(tokens, 2) % shards).astype(np.min_scalar_type(shards))
             yield _packets(batch, _without_unseen(tokens, present.value), counts, shard)
 
     def answer(packets: pa.Table, shard: pa.Table) -> pa.Table:
@@ -110,8 +102,7 @@ def log_perplexities(texts: DataFrame, model: LanguageModel, lanes: int = 1) ->
         copies, log = np.concatenate(openings), np.concatenate(sums)
         return pa.table({"key": keys, "tokens": counts, "copies": copies, "log": log})
 
-    pair = F.shiftright("gram", TOKEN_BITS * (order - 2))
-    packed = weights.groupBy(_shard(pair, shards).alias("shard")).agg(
+    packed = weights.groupBy((F.col("pair") % shards).alias("shard")).agg(
         F.collect_list("gram").alias("grams"), F.collect_list("weight").alias("weights")
     )
     served = _in_lanes(packed, lanes)
@@ -147,52 +138,72 @@ def _adjusted_counts(texts: DataFrame, lexicon: Lexicon, order: int) -> dict[int
             tokens, _ = lexicon.grams(batch["text"], order)
             for length in range(2, order + 1):
                 counted = (tokens[length - 1] > 0) & ((tokens[0] == BEGIN) | (length == order))
-                grams, counts = np.unique(gram_numbers(tokens, length)[counted], return_counts=True)
+                data = np.ascontiguousarray(tokens[:length, counted].T, "<u4")
+                offsets = np.arange(len(data) + 1) * length * _TOKEN_BYTES
+                grams = byte_strings(data.ravel().view(np.uint8), offsets).cast(pa.binary())
+                grams, counts = grams.value_counts().flatten()
                 yield pa.record_batch(
                     {"n": np.full(len(grams), length), "gram": grams, "c": counts}
                 )
 
-    partial = texts.select("text").mapInArrow(count, "n long, gram long, c long")
+    partial = texts.select("text").mapInArrow(count, "n long, gram binary, c long")
     occurrences = stored(partial.groupBy("n", "gram").agg(F.sum("c").alias("c")))
     levels = {order: occurrences.where(F.col("n") == order)}
     for length in range(order - 1, 0, -1):
-        shorter = levels[length + 1].groupBy(
-            (F.col("n") - 1).alias("n"), _suffix(order).alias("gram")
-        )
+        shorter = levels[length + 1].groupBy((F.col("n") - 1).alias("n"), _suffix().alias("gram"))
         continuations = stored(shorter.agg(F.count("*").alias("c")))
         levels[length] = continuations.unionByName(occurrences.where(F.col("n") == length))
     return levels
 
 
-def _weights(levels: dict[int, DataFrame], order: int) -> DataFrame:
+def _weights(levels: dict[int, DataFrame], order: int, n_tokens: int) -> list[DataFrame]:
+    """Those of the longest n-grams, which are no context and so need no sum, and all others."""
     rare = union_by_name(levels.values()).where("c <= 4").groupBy("n", "c").count().collect()
     terms, shorter = [], None
     for length in range(1, order + 1):
         own = discounts({c: grams for n, c, grams in rare if n == length})
         discount = F.get(F.array(*map(F.lit, own)), (F.least("c", F.lit(3)) - 1).cast("int"))
-        last = TOKEN_BITS * (order - length + 1)
-        grams = levels[length].withColumn("context", F.shiftleft(F.shiftright("gram", last), last))
+        context = F.substring("gram", 1, _TOKEN_BYTES * (length - 1))
+        grams = levels[length].withColumn("context", context)
+        contexts = stored(
+            grams.groupBy("context").agg(
+                F.sum("c").alias("total"), (F.sum(discount) / F.sum("c")).alias("backoff")
+            )
+        )
+        grams = stored(grams.join(contexts, "context").select("gram", "c", "total", "backoff"))
         if shorter is None:
-            grams = grams.withColumn("lower", F.lit(1 / TOKENS))
+            grams = grams.withColumn("lower", F.lit(1 / n_tokens))
         else:
             lower = shorter.selectExpr("gram AS suffix", "p AS lower")
-            grams = lookup_join(grams.withColumn("suffix", _suffix(order)), lower, ["suffix"])
-        # A context has no more rows than there are tokens.
-        siblings = Window.partitionBy("context")
-        total = F.sum("c").over(siblings)
-        shorter = stored(
-            grams.select(
-                "gram",
-                "context",
-                "lower",
-                ((F.col("c") - discount) / total).alias("own"),
-                (F.sum(discount).over(siblings) / total).alias("backoff"),
-                (F.col("gram") == F.min("gram").over(siblings)).alias("leads"),
-            )
-        ).withColumn("p", F.expr("own + backoff * lower"))
-        terms.append(shorter.selectExpr("gram", "ln(p / (backoff * lower)) AS weight"))
-        terms.append(shorter.where("leads").selectExpr("context AS gram", "ln(backoff) AS weight"))
-    return union_by_name(terms).groupBy("gram").agg(F.sum("weight").cast("float").alias("weight"))
+            grams = lookup_join(grams.withColumn("suffix", _suffix()), lower, ["suffix"])
+        p = (F.col("c") - discount) / F.col("total") + F.expr("backoff * lower")
+        shorter = grams.withColumn("p", p).selectExpr(
+            "gram", "p", "ln(p / (backoff * lower)) AS weight"
+        )
+        if length < order:
+            shorter = stored(shorter)
+            terms.append(shorter.drop("p"))
+        terms.append(contexts.selectExpr("context AS gram", "ln(backoff) AS weight"))
+    others = union_by_name(terms).groupBy("gram").agg(F.sum("weight").alias("weight"))
+    return [part.select("gram", F.col("weight").cast("float")) for part in (shorter, others)]
+
+
+def _hashed(weights: DataFrame, order: int) -> DataFrame:
+    """Weights by the hashes of ``gram`` and its first ``pair``. A lone token keeps its number."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pc.binary_length(batch["gram"]).to_numpy() // _TOKEN_BYTES
+            for length in range(order + 1):
+                rows = batch.filter(lengths == length)
+                tokens = flat_bytes(rows["gram"])[0].view("<u4").reshape(len(rows), length).T
+                if length < 2:
+                    gram, pair = tokens.sum(axis=0, dtype=np.int64), pa.nulls(len(rows), pa.int64())
+                else:
+                    gram, pair = gram_numbers(tokens, length), gram_numbers(tokens, 2)
+                yield pa.record_batch({"gram": gram, "pair": pair, "weight": rows["weight"]})
+
+    return weights.mapInArrow(convert, "gram long, pair long, weight float")
 
 
 def _in_lanes(shards: DataFrame, lanes: int) -> DataFrame:
@@ -204,13 +215,9 @@ def _in_lanes(shards: DataFrame, lanes: int) -> DataFrame:
     return sources.withColumn("lane", F.expr(f"explode(sequence(lane, {lanes - 1}, {fewer}))"))
 
 
-def _suffix(order: int) -> Column:
+def _suffix() -> Column:
     """An n-gram without its first token."""
-    return F.shiftleft(F.col("gram") % (1 << TOKEN_BITS * (order - 1)), TOKEN_BITS)
-
-
-def _shard(pair: Column | np.ndarray, shards: int) -> Column | np.ndarray:
-    return pair * _SCATTER % _PRIME % shards
+    return F.substr("gram", F.lit(_TOKEN_BYTES + 1))
 
 
 def _bloom_filter(weights: DataFrame) -> np.ndarray:
@@ -259,11 +266,13 @@ def _pack(tokens: np.ndarray) -> bytes:
     """Common words have small numbers, so the high bytes compress well once they stand apart."""
     settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7)
     stream = zstandard.ZstdCompressor(compression_params=settings).compressobj(tokens.nbytes)
-    high = stream.compress((tokens >> 8).astype(np.uint8).tobytes())
-    high += stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return high + stream.compress(tokens.astype(np.uint8).tobytes()) + stream.flush()
+    planes = ((tokens >> 8 * byte).astype(np.uint8).tobytes() for byte in range(_TOKEN_BYTES))
+    blocks = (
+        stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes
+    )
+    return b"".join(blocks) + stream.flush()
 
 
 def _unpack(packet: bytes, order: int) -> np.ndarray:
-    high, low = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(2, order, -1)
-    return high.astype(np.uint16) << 8 | low
+    planes = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(_TOKEN_BYTES, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").reshape(order, -1)

@@ -1,24 +1,24 @@
-"""The closed vocabulary of the n-gram model, and n-grams as numbers."""
+"""The vocabulary of the n-gram model, and n-grams as numbers."""
 
 from __future__ import annotations
 
 import math
 import string
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.llm.batches import offsets_of, ranges
-from draftlens.llm.words import Words, split_words
+from draftlens.llm.batches import offsets_of, ranges, scramble, text_slices
+from draftlens.llm.words import Words
 from draftlens.workspace import stored
 
-# An n-gram is a number with one digit of this many bits per token, filled up with zeros.
-TOKEN_BITS = 15
-TOKENS = 1 << TOKEN_BITS
+# Chance is spread over at least this many tokens, so an unseen one surprises a small model too.
+TOKENS = 1 << 15
 BEGIN, END, FIRST_SHAPE = 1, 2, 3
 # A word outside the vocabulary is known by the kinds of its first byte and of its last two.
 _KINDS = [string.ascii_uppercase, string.digits, string.punctuation, ".", ","]
@@ -26,15 +26,19 @@ _N_KINDS = len(_KINDS) + 1
 _KIND_OF = {ord(character): kind for kind, group in enumerate(_KINDS, 1) for character in group}
 _BYTE_KINDS = np.array([_KIND_OF.get(byte, 0) for byte in range(256)], np.uint16)
 FIRST_WORD = FIRST_SHAPE + _N_KINDS**3
-_MAX_WORD_BYTES = 64
 
 
 class Lexicon(NamedTuple):
-    """The most frequent words, and the log-probability of one rare word among those of a shape."""
+    """The hashes of known words, and the log-probability of a rare one among those of a shape."""
 
-    words: pa.Array
+    words: pd.Index
     rare_log_share: float
 
+    @property
+    def size(self) -> int:
+        """The number of tokens that the model gives a probability."""
+        return max(TOKENS, FIRST_WORD + len(self.words))
+
     def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``order`` tokens from each text's start and from each of its words, as columns.
 
@@ -45,9 +49,9 @@ class Lexicon(NamedTuple):
         shape = np.zeros(len(begins), np.uint16)
         for place in (begins, np.maximum(ends - 1, begins), ends):
             shape = shape * _N_KINDS + _BYTE_KINDS[words.data[place]]
-        known = pc.index_in(words.strings(), self.words).fill_null(-1).to_numpy()
+        known = self.words.get_indexer(words.hashes())
         *starts, total = offsets_of(words.counts + order)
-        starts, tokens = np.array(starts), np.zeros(total, "<u2")
+        starts, tokens = np.array(starts), np.zeros(total, np.uint32)
         tokens[starts], tokens[starts + words.counts + 1] = BEGIN, END
         own = np.where(known < 0, FIRST_SHAPE + shape, FIRST_WORD + known)
         tokens[ranges(starts + 1, words.counts)] = own
@@ -56,23 +60,23 @@ class Lexicon(NamedTuple):
 
 
 def fit_lexicon(texts: DataFrame) -> Lexicon:
-    """The most frequent words of ``text``. Those seen once stay out, to teach the shapes."""
-    counts = stored(
-        texts.select(F.explode(split_words(F.col("text"))).alias("word")).groupBy("word").count()
-    )
-    frequent = (
-        counts.where((F.col("count") > 1) & (F.octet_length("word") <= _MAX_WORD_BYTES))
-        .orderBy(F.desc("count"), "word")
-        .limit(TOKENS - FIRST_WORD)
-        .collect()
-    )
-    words = pa.array([f"{row.word} ".encode() for row in frequent], pa.large_binary())
-    return Lexicon(words, -math.log(1 + counts.count() - len(words)))
+    """The words of ``text``, most frequent first. Those seen once stay out, to teach the shapes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words, counts = np.unique(Words(batch["text"]).hashes(), return_counts=True)
+            yield pa.record_batch({"word": words.view(np.int64), "c": counts})
+
+    partial = texts.select("text").mapInArrow(count, "word long, c long")
+    totals = stored(partial.groupBy("word").agg(F.sum("c").alias("c")))
+    known = totals.where("c > 1").toArrow().sort_by([("c", "descending"), ("word", "ascending")])
+    words = pd.Index(known["word"].to_numpy().view(np.uint64))
+    return Lexicon(words, -math.log(1 + totals.count() - len(words)))
 
 
 def gram_numbers(tokens: np.ndarray, length: int) -> np.ndarray:
-    """The numbers of the n-grams made of the first ``length`` rows of ``tokens``."""
-    numbers = np.zeros(tokens.shape[1], np.int64)
+    """Hashes, never negative, of the n-grams made of the first ``length`` rows of ``tokens``."""
+    numbers = np.full(tokens.shape[1], 1 << 32, np.uint64)
     for place in range(length):
-        numbers |= tokens[place].astype(np.int64) << TOKEN_BITS * (len(tokens) - 1 - place)
-    return numbers
+        numbers = scramble(numbers + tokens[place])
+    return (numbers >> np.uint64(1)).view(np.int64)

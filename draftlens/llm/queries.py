@@ -99,7 +99,7 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's perplexity under a model of the well-labelled ones, and the verdict."""
     docs = read_corpus(spark, data_dir, "documents")
-    return PerplexityFilter().judge(docs, trusted_documents(spark, data_dir))
+    return PerplexityFilter(max_training_bytes=None).judge(docs, trusted_documents(spark, data_dir))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -11,6 +12,7 @@ from draftlens.llm import kneser_ney, queries
 from draftlens.llm.lexicon import BEGIN, END, FIRST_SHAPE, FIRST_WORD, TOKENS, Lexicon
 from draftlens.llm.perplexity import PerplexityFilter
 from draftlens.llm.tables import read_corpus, trusted_documents
+from draftlens.llm.words import Words
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes, words_of
 from tests.support import table, tuples
 
@@ -51,11 +53,23 @@ def test_discounts_by_hand():
 
 
 def test_rare_words_are_told_apart_by_shape():
-    lexicon = Lexicon(pa.array([b"the "], pa.large_binary()), 0.0)
+    lexicon = Lexicon(pd.Index(Words(pa.array(["the"])).hashes()), 0.0)
     begin, known, one, other, loud, end = tokens_of(lexicon, " the\ncat horse CAT!!")
     assert (begin, known, end) == (BEGIN, FIRST_WORD, END) and one == other != loud
 
 
+def test_a_large_vocabulary_does_not_crowd_out_a_small_language(spark):
+    many = " ".join(f"w{n}" for n in range(70_000))
+    # Both the small language and the gibberish are made up for the test.
+    sound, gibberish = "kalo miren tusa norip", "qzxv jjkw pfft xkqd"
+    model = kneser_ney.train(documents(spark, enumerate([many] * 3 + [sound] * 2)))
+    keyed = documents(spark, enumerate([sound, gibberish, many]))
+    scores = tuples(kneser_ney.log_perplexities(keyed.selectExpr("doc_id AS key", "text"), model))
+    of_sound, of_gibberish, of_many = (score for _, score, _ in scores)
+    assert max(of_sound, of_many) < of_gibberish - 1
+    assert len(model.lexicon.words) == 70_004
+
+
 @pytest.mark.parametrize("order, lanes", [(2, 70), (3, 2), (4, 1)])
 def test_shards_add_up_to_the_textbook_probabilities(spark, order, lanes):
     draw = np.random.default_rng(order)
