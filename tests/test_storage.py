@@ -71,6 +71,14 @@ def test_numbered_records_follow_file_names_whatever_the_columns(spark, tmp_path
         csv_files.numbered_scan(spark, str(tmp_path), ["id", "note"])
 
 
+def test_numbered_records_find_their_columns_in_a_wide_header(spark, tmp_path):
+    others = ['"two\nlines, one name"', *(f"note_{n}" for n in range(50)), *[""] * 150]
+    (tmp_path / "a.csv").write_text("id,name\n1,Abe\n")
+    (tmp_path / "b.csv").write_text(f"id,{','.join(others)},name\n2,{'x,' * len(others)}Bo\n")
+    records = csv_files.numbered_scan(spark, str(tmp_path), ["id", "name"])
+    assert tuples(records) == [(1, "1", "Abe"), (2, "2", "Bo")]
+
+
 def test_lookup_lists_keep_text_and_read_na_as_null(spark, tmp_path):
     schema, path = "player string, rookie int", str(tmp_path / "list")
     rows = [{"player": name} for name in [*AWKWARD, "", "NA", None]]
