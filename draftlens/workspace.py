@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
@@ -16,7 +16,7 @@ from draftlens.sources import filesystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_stages_to_remove: ContextVar[list[str]] = ContextVar("stages_to_remove")
+_stages_to_remove: ContextVar[dict[DataFrame, str]] = ContextVar("stages_to_remove")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,22 +43,35 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, replacing: Iterable[DataFrame] = (), **options: str) -> DataFrame:
     """Compute ``df`` now and read it back from Parquet, for a result that joins a larger table.
 
     Spark then knows its true size before it plans the join. It broadcasts the result if that is
     within ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise, so no hint is needed.
+
+    ``replacing`` lists results that nothing will read again. Those that were stored in the current
+    :func:`temporary_stages` block are removed now. ``options`` go to the Parquet writer.
     """
-    return _store(df, _stages_to_remove.get([]))
+    made = _stages_to_remove.get({})
+    result = _store(df, made, **options)
+    _remove(df.sparkSession, [made.pop(stage) for stage in replacing if stage in made])
+    return result
 
 
-def _store(df: DataFrame, made: list[str]) -> DataFrame:
+def _store(df: DataFrame, made: dict[DataFrame, str], **options: str) -> DataFrame:
     spark = df.sparkSession
     path = new_folder(spark, "stage")
     with releasing_shuffles(spark):
-        df.write.parquet(path)
-    made.append(path)
-    return spark.read.schema(df.schema).parquet(path)
+        df.write.options(**options).parquet(path)
+    result = spark.read.schema(df.schema).parquet(path)
+    made[result] = path
+    return result
+
+
+def _remove(spark: SparkSession, stages: Iterable[str]) -> None:
+    for folder in stages:
+        system, path = filesystem.locate(spark, folder)
+        system.delete(path, True)
 
 
 @contextmanager
@@ -76,22 +89,20 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_stages(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Remove, at the end of the block, the folders that :func:`stored` made inside it.
 
     A long-running job needs this so as not to fill the shared folder. DataFrames built in the
     block must be written out before it ends, or passed to the function that the block is given,
     which stores them so that they outlast it.
     """
-    outer, made = _stages_to_remove.get([]), []
+    outer, made = _stages_to_remove.get({}), {}
     token = _stages_to_remove.set(made)
     try:
-        yield lambda df: _store(df, outer)
+        yield lambda df, **options: _store(df, outer, **options)
     finally:
         _stages_to_remove.reset(token)
-        for folder in made:
-            system, path = filesystem.locate(spark, folder)
-            system.delete(path, True)
+        _remove(spark, made.values())
 
 
 def tidy_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
