@@ -29,6 +29,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often and deeply it is mentioned."""
+    return F.transform(F.array(value), lambda known: use(known))[0]
+
+
 def spare_name() -> str:
     """A column name that no input uses."""
     return f"_{uuid.uuid4().hex}"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from draftlens.llm import bpe, warc
 from draftlens.llm.boilerplate import drop_boilerplate
 from draftlens.llm.embedding_dedup import link_vectors
+from draftlens.llm.filter_audit import audit_filters
 from draftlens.llm.host_rules import apply_host_rules
 from draftlens.llm.packing import pack_documents
 from draftlens.llm.passages import remove_repeated_passages
@@ -16,7 +17,9 @@ from draftlens.llm.sharding import shard_documents
 from draftlens.llm.simhash import near_duplicate_groups
 from draftlens.llm.tables import read_corpus, trusted_documents
 from draftlens.llm.tokens import tokenizer_file
+from draftlens.llm.vector_codes import compress_vectors
 from draftlens.operators.effort import spread
+from draftlens.operators.joins import null_safe_join
 from draftlens.workspace import new_folder
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -107,3 +110,23 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents")
     groups = near_duplicate_groups(docs, shingle_words=4, max_distance=4)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By language, what each of five standard filters removes at every step of every order."""
+    docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
+    return audit_filters(docs, labels)
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's code of 16 bytes, with its own error and that of its label."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    codes, codebooks = compress_vectors(vectors, parts=16, entries=64, rounds=2, scale=256)
+    by_label = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return null_safe_join(codes, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
