@@ -9,7 +9,7 @@ its n-grams, and each shard can add up its share of them without asking another.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -32,20 +32,28 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _COPIES_PER_TASK = 64
 # While it is counted, an n-gram is the bytes of its tokens. It is looked up by their hash.
 _TOKEN_BYTES = 4
-# The bits of a Bloom filter of the model's n-grams, which is under 4 MB for a model of any size.
-_FILTER_BITS = 30_000_001
-_REQUEST_SCHEMA = "shard long, lane long, keys array<long>, counts array<int>, tokens binary"
+# A Bloom filter of this many bits per n-gram lets an eighth of the unseen ones through.
+_FILTER_BITS_PER_GRAM = 8
+_SUMS = "key: long, tokens: long, copies: long, log: double"
+_REQUEST_SCHEMA = f"""
+    shard long, lane long, keys array<long>, counts array<int>, tokens binary,
+    settled array<struct<{_SUMS}>>"""
 
 
 class LanguageModel(NamedTuple):
-    """The weights of single tokens, and a table of all others in ``shards`` by their first two."""
+    """The weights of single tokens, and a table of all others in ``shards`` by their first two.
+
+    ``seen`` is a Bloom filter of that table. It and the single tokens go to every task, which takes
+    a few bytes per word of the training text. So train on a text of bounded size.
+    """
 
     lexicon: Lexicon
     order: int
     token_weights: np.ndarray
     begin_weight: float
-    weights: DataFrame
+    seen: np.ndarray
     shards: int
+    weights: DataFrame | None
 
 
 def train(texts: DataFrame, order: int = 3, shard_rows: int = 250_000) -> LanguageModel:
@@ -53,65 +61,74 @@ def train(texts: DataFrame, order: int = 3, shard_rows: int = 250_000) -> Langua
     if not 2 <= order <= 4:
         raise ValueError("order must be from 2 to 4")
     with temporary_stages(texts.sparkSession) as keep:
+        texts = stored(texts.select("text"))
         lexicon = fit_lexicon(texts)
         levels = _adjusted_counts(texts, lexicon, order)
+        n_grams = union_by_name(levels.values()).count()
+        shards = 1 + n_grams // shard_rows
         parts = _weights(levels, order, lexicon.size)
-        weights = union_by_name([keep(_hashed(part, order)) for part in parts])
+        weights = union_by_name([keep(_hashed(part, order, shards)) for part in parts])
     single = np.zeros(lexicon.size)
-    singles = weights.where("pair IS NULL").toArrow()
+    singles = weights.where("shard IS NULL").toArrow()
     single[singles["gram"].to_numpy()] = singles["weight"].to_numpy()
     # Number zero is the empty context, whose back-off leads to the uniform distribution.
     token_weights = single + single[0] - math.log(lexicon.size)
     token_weights[FIRST_SHAPE:FIRST_WORD] += lexicon.rare_log_share
-    shards = 1 + weights.count() // shard_rows
-    return LanguageModel(
-        lexicon, order, token_weights, single[BEGIN], weights.where("pair IS NOT NULL"), shards
-    )
+    longer = weights.where("shard IS NOT NULL")
+    seen = _bloom_filter(longer, 1 + n_grams * _FILTER_BITS_PER_GRAM // 64)
+    return LanguageModel(lexicon, order, token_weights, single[BEGIN], seen, shards, longer)
 
 
-def log_perplexities(texts: DataFrame, model: LanguageModel, lanes: int = 1) -> DataFrame:
-    """By ``key``, every whole ``text``'s ``log_perplexity`` over its ``tokens``, its end included.
+def lanes_needed(
+    texts: DataFrame, model: LanguageModel, share: float, lane_grams: int = 4 << 20
+) -> list[int]:
+    """How many copies of each shard keep a task to ``lane_grams``, judged on a ``share`` of rows.
 
-    N-grams travel to their shards in compressed packets and are joined with its weights there. Each
-    shard is served in ``lanes`` copies, which split its packets however common its n-grams are.
-    Tokens that a Bloom filter shows to match nothing are blanked first, to compress better.
+    A word pair that fills a third of the corpus gives its shard that many more. The numbers decide
+    only where the work is done, and never a score.
     """
-    lexicon, order, token_weights, begin_weight, weights, shards = model
-    present = texts.sparkSession.sparkContext.broadcast(_bloom_filter(weights))
+    packets = _requests(texts.sample(share, seed=0), model, [1] * model.shards)
+    asked = F.expr("sum(aggregate(counts, 0L, (a, b) -> a + b))")
+    loads = dict(packets.where("tokens IS NOT NULL").groupBy("shard").agg(asked).collect())
+    return [1 + int(loads.get(shard, 0) / share / lane_grams) for shard in range(model.shards)]
 
-    def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            tokens, counts = lexicon.grams(batch["text"], order)
-            shard = (gram_numbers(tokens, 2) % shards).astype(np.min_scalar_type(shards))
-            yield _packets(batch, _without_unseen(tokens, present.value), counts, shard)
+
+def log_perplexities(
+    texts: DataFrame, model: LanguageModel, lanes: Sequence[int] | None = None
+) -> DataFrame:
+    """By ``key``, every whole ``text``'s ``log_perplexity`` over its ``tokens``, its end included.
+
+    N-grams travel to their shards in compressed packets and are joined with its weights there,
+    unless the Bloom filter shows that they have none. Each shard is served in as many copies as
+    ``lanes`` says, which share its packets.
+    """
+    order, lanes = model.order, lanes or [1] * model.shards
 
     def answer(packets: pa.Table, shard: pa.Table) -> pa.Table:
         seen = pd.Index(shard["grams"].combine_chunks().flatten().to_numpy())
         table = np.append(shard["weights"].combine_chunks().flatten().to_numpy(), 0.0)
-        sums, openings = [np.empty(0)], [np.empty(0, np.int32)]
+        settled = pa.Table.from_struct_array(packets["settled"].combine_chunks().flatten())
+        packets, sums = packets.filter(packets["tokens"].is_valid()), [np.empty(0)]
         for packet, counts in zip(packets["tokens"], packets["counts"]):
             tokens = _unpack(packet.as_py(), order)
-            opens, starts = tokens[0] == BEGIN, offsets_of(counts.values.to_numpy())[:-1]
-            logs = token_weights[tokens[1]] + begin_weight * opens
+            logs = np.zeros(tokens.shape[1])
             for length in range(2, order + 1):
-                complete = tokens[length - 1] > 0
-                logs += complete * table[seen.get_indexer(gram_numbers(tokens, length))]
-            sums.append(np.add.reduceat(logs, starts))
-            openings.append(np.add.reduceat(opens, starts, dtype=np.int32))
-        keys, counts = (packets[name].combine_chunks().flatten() for name in ("keys", "counts"))
-        copies, log = np.concatenate(openings), np.concatenate(sums)
-        return pa.table({"key": keys, "tokens": counts, "copies": copies, "log": log})
-
-    packed = weights.groupBy((F.col("pair") % shards).alias("shard")).agg(
+                asked = np.flatnonzero(tokens[length - 1])
+                logs[asked] += table[seen.get_indexer(gram_numbers(tokens[:, asked], length))]
+            sums.append(np.add.reduceat(logs, offsets_of(counts.values.to_numpy())[:-1]))
+        keys = packets["keys"].combine_chunks().flatten()
+        none = np.zeros(len(keys), np.int64)
+        found = pa.table([keys, none, none, np.concatenate(sums)], schema=settled.schema)
+        return pa.concat_tables([settled, found])
+
+    packed = model.weights.groupBy("shard").agg(
         F.collect_list("gram").alias("grams"), F.collect_list("weight").alias("weights")
     )
-    served = _in_lanes(packed, lanes)
-    lane = (F.spark_partition_id() % lanes).cast("long").alias("lane")
-    packets = texts.select("key", "text", lane).mapInArrow(request, _REQUEST_SCHEMA)
     return (
-        packets.groupBy("shard", "lane")
-        .cogroup(served.groupBy("shard", "lane"))
-        .applyInArrow(answer, "key long, tokens int, copies int, log double")
+        _requests(texts, model, lanes)
+        .groupBy("shard", "lane")
+        .cogroup(_in_lanes(packed, np.array(lanes)).groupBy("shard", "lane"))
+        .applyInArrow(answer, _SUMS)
         .groupBy("key")
         .agg(
             F.expr("-sum(log) / sum(tokens) AS log_perplexity"),
@@ -147,12 +164,12 @@ def _adjusted_counts(texts: DataFrame, lexicon: Lexicon, order: int) -> dict[int
                 )
 
     partial = texts.select("text").mapInArrow(count, "n long, gram binary, c long")
-    occurrences = stored(partial.groupBy("n", "gram").agg(F.sum("c").alias("c")))
+    occurrences = stored(partial.groupBy("n", "gram").agg(F.sum("c").alias("c")), [texts])
     levels = {order: occurrences.where(F.col("n") == order)}
     for length in range(order - 1, 0, -1):
         shorter = levels[length + 1].groupBy((F.col("n") - 1).alias("n"), _suffix().alias("gram"))
-        continuations = stored(shorter.agg(F.count("*").alias("c")))
-        levels[length] = continuations.unionByName(occurrences.where(F.col("n") == length))
+        continuations = shorter.agg(F.count("*").alias("c"))
+        levels[length] = stored(continuations.unionByName(occurrences.where(F.col("n") == length)))
     return levels
 
 
@@ -170,7 +187,7 @@ def _weights(levels: dict[int, DataFrame], order: int, n_tokens: int) -> list[Da
                 F.sum("c").alias("total"), (F.sum(discount) / F.sum("c")).alias("backoff")
             )
         )
-        grams = stored(grams.join(contexts, "context").select("gram", "c", "total", "backoff"))
+        grams = grams.join(contexts, "context").select("gram", "c", "total", "backoff")
         if shorter is None:
             grams = grams.withColumn("lower", F.lit(1 / n_tokens))
         else:
@@ -181,15 +198,15 @@ def _weights(levels: dict[int, DataFrame], order: int, n_tokens: int) -> list[Da
             "gram", "p", "ln(p / (backoff * lower)) AS weight"
         )
         if length < order:
-            shorter = stored(shorter)
+            shorter = stored(shorter, replacing=[levels[length]])
             terms.append(shorter.drop("p"))
         terms.append(contexts.selectExpr("context AS gram", "ln(backoff) AS weight"))
     others = union_by_name(terms).groupBy("gram").agg(F.sum("weight").alias("weight"))
     return [part.select("gram", F.col("weight").cast("float")) for part in (shorter, others)]
 
 
-def _hashed(weights: DataFrame, order: int) -> DataFrame:
-    """Weights by the hashes of ``gram`` and its first ``pair``. A lone token keeps its number."""
+def _hashed(weights: DataFrame, order: int, shards: int) -> DataFrame:
+    """Weights by ``shard`` and the hash of ``gram``. A lone token has its number and no shard."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,21 +215,22 @@ def _hashed(weights: DataFrame, order: int) -> DataFrame:
                 rows = batch.filter(lengths == length)
                 tokens = flat_bytes(rows["gram"])[0].view("<u4").reshape(len(rows), length).T
                 if length < 2:
-                    gram, pair = tokens.sum(axis=0, dtype=np.int64), pa.nulls(len(rows), pa.int64())
+                    gram = tokens.sum(axis=0, dtype=np.int64)
+                    shard = pa.nulls(len(rows), pa.int64())
                 else:
-                    gram, pair = gram_numbers(tokens, length), gram_numbers(tokens, 2)
-                yield pa.record_batch({"gram": gram, "pair": pair, "weight": rows["weight"]})
+                    gram, shard = gram_numbers(tokens, length), gram_numbers(tokens, 2) % shards
+                yield pa.record_batch({"gram": gram, "shard": shard, "weight": rows["weight"]})
 
-    return weights.mapInArrow(convert, "gram long, pair long, weight float")
+    return weights.mapInArrow(convert, "gram long, shard long, weight float")
 
 
-def _in_lanes(shards: DataFrame, lanes: int) -> DataFrame:
+def _in_lanes(shards: DataFrame, lanes: np.ndarray) -> DataFrame:
     """A copy of each row per ``lane``. Copies are copied again, so that no task makes too many."""
-    if lanes <= _COPIES_PER_TASK:
-        return shards.withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}))"))
-    fewer = math.ceil(lanes / _COPIES_PER_TASK)
-    sources = spread_by(_in_lanes(shards, fewer), ["shard", "lane"])
-    return sources.withColumn("lane", F.expr(f"explode(sequence(lane, {lanes - 1}, {fewer}))"))
+    sources, fewer = shards.withColumn("lane", F.lit(0).cast("long")), -(-lanes // _COPIES_PER_TASK)
+    if fewer.max() > 1:
+        sources = spread_by(_in_lanes(shards, fewer), ["shard", "lane"])
+    stop, step = (F.lit(numbers)[F.col("shard")] for numbers in (lanes, fewer))
+    return sources.withColumn("lane", F.explode(F.sequence("lane", stop - 1, step)))
 
 
 def _suffix() -> Column:
@@ -220,44 +238,69 @@ def _suffix() -> Column:
     return F.substr("gram", F.lit(_TOKEN_BYTES + 1))
 
 
-def _bloom_filter(weights: DataFrame) -> np.ndarray:
-    bits = weights.select((F.col("gram") % _FILTER_BITS).cast("int").alias("bit"))
-    words = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, bit % 64))"))
+def _bloom_filter(weights: DataFrame, size: int) -> np.ndarray:
+    """``size`` words of 64 bits, in which each n-gram sets one."""
+    bits = weights.select((F.col("gram") % (64 * size)).alias("bit"))
+    words = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
     places, values = (column.to_numpy() for column in words.toArrow().columns)
-    present = np.zeros(_FILTER_BITS // 64 + 1, np.int64)
-    present[places] = values
-    return present
+    seen = np.zeros(size, np.int64)
+    seen[places] = values
+    return seen
+
+
+def _may_be_seen(grams: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    bit = grams % (64 * len(seen))
+    return seen[bit >> 6] >> (bit & 63) & 1 == 1
+
 
+def _requests(texts: DataFrame, model: LanguageModel, lanes: Sequence[int]) -> DataFrame:
+    """Packets of n-grams, and in further rows what each text's single tokens have ``settled``."""
+    shared = texts.sparkSession.sparkContext.broadcast(model._replace(weights=None))
+    lanes = np.array(lanes)
+
+    def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for batch in text_slices(batches):
+            keys, task = batch["key"].to_numpy(), batch["task"][0].as_py()
+            tokens, counts = known.lexicon.grams(batch["text"], known.order)
+            packets = _packets(np.repeat(keys, counts), tokens, known, task % lanes)
+            logs = np.add.reduceat(known.token_weights[tokens[1]], offsets_of(counts)[:-1])
+            sums = pa.StructArray.from_arrays(
+                [keys, counts, np.ones_like(counts), logs + known.begin_weight],
+                ["key", "tokens", "copies", "log"],
+            )
+            settled, shard = pa.ListArray.from_arrays([0, len(sums)], sums), task % known.shards
+            route = [{"shard": shard, "lane": task % lanes[shard]}]
+            yield packets.append_column("settled", pa.nulls(len(packets), settled.type))
+            yield pa.RecordBatch.from_pylist(route, packets.schema).append_column("settled", settled)
 
-def _without_unseen(tokens: np.ndarray, present: np.ndarray) -> np.ndarray:
-    """Of an unseen pair only the predicted token matters, and of a longer n-gram only its start."""
-    needed = tokens.copy()
-    for length in range(2, len(tokens) + 1):
-        bit = gram_numbers(tokens, length) % _FILTER_BITS
-        unseen = present[bit >> 6] >> (bit & 63) & 1 == 0
-        needed[max(2, length - 1) :] *= ~unseen
-        if length == 2:
-            needed[0] *= ~unseen | (tokens[0] == BEGIN)
-    return needed
+    rows = texts.select("key", "text", F.spark_partition_id().alias("task"))
+    return rows.mapInArrow(request, _REQUEST_SCHEMA)
 
 
 def _packets(
-    batch: pa.RecordBatch, tokens: np.ndarray, counts: np.ndarray, shard: np.ndarray
+    keys: np.ndarray, tokens: np.ndarray, model: LanguageModel, lane_of_shard: np.ndarray
 ) -> pa.RecordBatch:
-    """One row per shard: its n-grams in the batch, and how many are of each text."""
+    """One row per shard: the n-grams that it may know, and how many are of each text."""
+    pairs = gram_numbers(tokens, 2)
+    asked = np.flatnonzero(_may_be_seen(pairs, model.seen))
+    shard = (pairs[asked] % model.shards).astype(np.min_scalar_type(model.shards))
     by_shard = np.argsort(shard, kind="stable")
-    shard, tokens = shard[by_shard], tokens.take(by_shard, axis=1)
-    keys = np.repeat(batch["key"].to_numpy(), counts)[by_shard]
+    shard, asked = shard[by_shard], asked[by_shard]
+    keys, tokens = keys[asked], tokens.take(asked, axis=1)
+    for length in range(3, model.order + 1):
+        tokens[length - 1 :] *= _may_be_seen(gram_numbers(tokens, length), model.seen)
     texts, starts = run_starts(shard, keys), run_starts(shard)
     firsts = np.searchsorted(texts, [*starts, len(keys)])
     sizes = np.diff(texts, append=len(keys)).astype(np.int32)
+    packed = [_pack(tokens[:, a:b]) for a, b in pairwise([*starts, len(keys)])]
     return pa.record_batch(
         {
             "shard": shard[starts].astype(np.int64),
-            "lane": pa.repeat(batch["lane"][0], len(starts)),
+            "lane": lane_of_shard[shard[starts]],
             "keys": pa.ListArray.from_arrays(firsts, keys[texts]),
             "counts": pa.ListArray.from_arrays(firsts, sizes),
-            "tokens": [_pack(tokens[:, a:b]) for a, b in pairwise([*starts, len(keys)])],
+            "tokens": pa.array(packed, pa.binary()),
         }
     )
 

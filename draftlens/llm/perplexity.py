@@ -12,8 +12,8 @@ from draftlens.llm.frames import without
 from draftlens.operators.joins import null_safe_join
 from draftlens.workspace import stored, temporary_stages
 
-# About how much text has its n-grams looked up by one task.
-_TEXT_BYTES_PER_TASK = 48 << 20
+# About how much text is looked at to learn which shards of the model are asked most.
+_PROBE_BYTES = 16 << 20
 _LOTS = 1 << 40
 
 
@@ -22,23 +22,26 @@ class PerplexityFilter:
     """A Kneser-Ney model of ``order`` words, and a limit on perplexity for each language.
 
     The model learns from a sample of the distinct trusted texts, drawn by hash, of about
-    ``max_training_bytes`` at most; with ``None`` it grows with them. At least the share
-    ``held_out`` is left out. A language's limit is ``margin`` times the ``quantile`` of its
-    held-out trusted documents, shrunk towards an estimate that counts as ``prior_documents`` more:
-    the language's median text, plus how far that quantile lies above the median among the trusted
-    documents of all languages. Held-out trusted documents cap that median, whatever the share of
-    junk. A language without any relies on most of its distinct texts being sound.
+    ``max_training_bytes`` at most. That also bounds its vocabulary, which every task holds. At
+    least the share ``held_out`` is left out.
+
+    A language's limit is ``margin`` times the ``quantile`` of its held-out trusted documents,
+    shrunk towards an estimate that counts as ``prior_documents`` more. The estimate takes the best
+    ``sound_share`` of the language's distinct texts to be sound, and adds how far the quantile lies
+    above that share among the trusted documents of all languages. Held-out trusted documents cap
+    it, whatever the share of junk. A language without any is marked as not ``calibrated``.
 
     Every document is scored, whole. One odd word, such as an address, can multiply the perplexity
     of a short text. So each text is forgiven ``allowance`` nats, about what such a word costs.
     """
 
     order: int = 3
-    max_training_bytes: int | None = 16 << 20
+    max_training_bytes: int = 16 << 20
     held_out: float = 0.25
     quantile: float = 0.99
     margin: float = 2.0
     prior_documents: int = 5
+    sound_share: float = 0.2
     allowance: float = 20.0
 
     def judge(self, docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -48,10 +51,10 @@ class PerplexityFilter:
         ``trusted`` lists the ``doc_id`` of good documents. Null, repeated and unknown ids in it do
         no harm, and if it is empty the model is uniform.
 
-        A text that is null or has no words has a null perplexity and is not kept. A perplexity
-        equal to the limit is kept. A null ``lang`` is a language of its own. Equal texts of one
-        language get one verdict, whatever their ids. Other columns are not read, and an empty table
-        gives no rows.
+        A text that is null or has no words has a null perplexity and is not kept. A long one is cut
+        into n-grams whole, in one task. A perplexity equal to the limit is kept. A null ``lang`` is
+        a language of its own. Equal texts of one language get one verdict, whatever their ids.
+        Other columns are not read, and an empty table gives no rows.
         """
         return self._verdicts(docs, trusted).drop("key")
 
@@ -64,8 +67,6 @@ class PerplexityFilter:
 
     def training_share(self, trusted_bytes: int) -> float:
         """The share of that much trusted text that the model learns from."""
-        if self.max_training_bytes is None:
-            return 1 - self.held_out
         return min(1 - self.held_out, self.max_training_bytes / trusted_bytes)
 
     def _verdicts(self, docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -80,10 +81,11 @@ class PerplexityFilter:
 
             drawn = F.pmod("key", F.lit(_LOTS)) < self.training_share(trusted_bytes) * _LOTS
             sample = texts.where(drawn & has_words).join(trusted, "doc_id", "left_semi")
-            model = kneser_ney.train(stored(sample.select("text").distinct()), self.order)
+            model = kneser_ney.train(sample.select("text").distinct(), self.order)
 
-            lanes = 1 + all_bytes // (model.shards * _TEXT_BYTES_PER_TASK)
-            scores = stored(kneser_ney.log_perplexities(texts.where(has_words), model, lanes))
+            worded = texts.where(has_words)
+            lanes = kneser_ney.lanes_needed(worded, model, min(1.0, _PROBE_BYTES / all_bytes))
+            scores = stored(kneser_ney.log_perplexities(worded, model, lanes))
             scored = stored(listed.join(scores, "key", "left"))
             limits = stored(self._limits(scored, drawn))
             lenient = F.exp(F.col("log_perplexity") - self.allowance / F.col("tokens"))
@@ -96,6 +98,7 @@ class PerplexityFilter:
                     "exp(log_perplexity) AS perplexity",
                     "lenient_perplexity",
                     "limit",
+                    "calibrated",
                     "coalesce(lenient_perplexity <= limit, false) AS kept",
                 )
             )
@@ -107,11 +110,11 @@ class PerplexityFilter:
         own = stored(
             held_out.groupBy("lang").agg(
                 F.count("*").alias("n"),
-                F.median("value").alias("middle"),
+                F.percentile("value", self.sound_share).alias("low"),
                 F.percentile("value", self.quantile).alias("top"),
             )
         )
-        excess = F.percentile(F.col("value") - F.col("middle"), self.quantile)
+        excess = F.percentile(F.col("value") - F.col("low"), self.quantile)
         pooled = null_safe_join(held_out, own, ["lang"], "left").agg(F.median("value"), excess)
         usual, spread = pooled.first()
 
@@ -119,11 +122,14 @@ class PerplexityFilter:
         learnt = F.bool_or(F.col("trusted") & drawn & F.col("value").isNotNull())
         texts = rows.groupBy("lang", "key", "value").agg(learnt.alias("learnt"))
         fair = F.when(F.col("learnt"), F.lit(usual)).otherwise(F.col("value"))
-        median = F.coalesce(F.median(fair), F.median("value"))
-        medians = texts.groupBy("lang").agg(median.alias("median"))
+        sound = F.coalesce(*(F.percentile(value, self.sound_share) for value in (fair, "value")))
+        levels = texts.groupBy("lang").agg(sound.alias("sound"))
 
-        prior = F.least("median", "top") + (spread or 0.0)
+        prior = F.least("sound", "top") + (spread or 0.0)
         weight = F.col("n") / (F.col("n") + self.prior_documents)
         level = prior + F.coalesce(weight * (F.col("top") - prior), F.lit(0.0))
-        limit = self.margin * F.exp(level)
-        return null_safe_join(medians, own, ["lang"], "left").select("lang", limit.alias("limit"))
+        return null_safe_join(levels, own, ["lang"], "left").select(
+            "lang",
+            (self.margin * F.exp(level)).alias("limit"),
+            F.col("n").isNotNull().alias("calibrated"),
+        )

@@ -93,7 +93,8 @@ def test_shards_add_up_to_the_textbook_probabilities(spark, order, lanes):
 
     keyed = documents(spark, enumerate(texts[200:])).selectExpr("doc_id AS key", "text")
     with_copies = keyed.union(keyed.where("key < 30")).repartition(3)
-    scores = tuples(kneser_ney.log_perplexities(with_copies, model, lanes))
+    uneven = [1 + shard * (lanes - 1) // (model.shards - 1) for shard in range(model.shards)]
+    scores = tuples(kneser_ney.log_perplexities(with_copies, model, uneven))
     assert model.shards > 1
     expected = [log_perplexity(tokens) for tokens in sentences[200:]]
     assert [score for _, score, _ in scores] == pytest.approx(expected, rel=1e-5)
@@ -124,7 +125,7 @@ def test_one_odd_word_does_not_condemn_a_short_text(spark):
 def test_junk_is_rejected_in_languages_with_few_or_no_trusted_documents(spark):
     rows = [{"doc_id": n, "text": prose(n, 200)} for n in range(80)]
     garbled = set()
-    for first, lang, n_garbled in [(100, "aa", 4), (200, "bb", 12), (300, None, 8), (400, "cc", 8)]:
+    for first, lang, n_garbled in [(100, "aa", 4), (200, "bb", 24), (300, None, 8), (400, "cc", 8)]:
         for n in range(first, first + 40):
             text = prose(n, 200)
             if n < first + n_garbled:
@@ -135,12 +136,65 @@ def test_junk_is_rejected_in_languages_with_few_or_no_trusted_documents(spark):
     docs = documents(spark, rows)
     judged = PerplexityFilter().judge(docs, docs.where("doc_id < 80 OR doc_id >= 434"))
     assert {row.doc_id for row in judged.collect() if not row.kept} == garbled
+    calibrated = dict(tuples(judged, "lang", "calibrated"))
+    assert calibrated["en"] and not any(calibrated[lang] for lang in ("aa", "bb", None))
+
+
+def test_a_common_word_pair_gets_more_lanes_and_the_same_scores(spark):
+    texts = [f"{prose(n, 100)} ka lo" for n in range(60)]
+    model = kneser_ney.train(documents(spark, enumerate(texts)), shard_rows=500)
+    crowded = documents(spark, enumerate([*texts, *["ka lo " * 300] * 30])).repartition(8)
+    keyed = crowded.selectExpr("doc_id AS key", "text")
+    lanes = kneser_ney.lanes_needed(keyed, model, 1.0, lane_grams=1500)
+    assert max(lanes) >= 6 and sorted(lanes)[-3] == 1
+    split, plain = (tuples(kneser_ney.log_perplexities(keyed, model, n)) for n in (lanes, None))
+    assert np.allclose(split, plain)
+
+
+def test_limits_and_verdicts_match_a_plain_calculation(spark):
+    languages = ["en", "en", "en", "fr", None]
+    texts = [f"{prose(n, 60 + n)} {'X$ ' * (n // 100) * (n % 50)}" for n in range(200)]
+    rows = [{"doc_id": n, "text": text, "lang": languages[n % 5]} for n, text in enumerate(texts)]
+    docs = documents(spark, rows)
+    judged = PerplexityFilter(margin=1.1).judge(docs, docs.where("doc_id < 100 AND lang > ''"))
+    lots = dict(tuples(docs.selectExpr("doc_id", f"pmod(xxhash64(text), {2**40}) / {2**40}")))
+    values, held_out = defaultdict(list), defaultdict(list)
+    for row in judged.collect():
+        value, trusted = round(math.log(row.perplexity), 3), row.doc_id < 100 and row.lang
+        values[row.lang].append(None if trusted and lots[row.doc_id] < 0.75 else value)
+        if trusted and lots[row.doc_id] >= 0.75:
+            held_out[row.lang].append(value)
+    usual = np.median(np.concatenate(list(held_out.values())))
+    excess = np.concatenate([own - np.quantile(own, 0.2) for own in held_out.values()])
+
+    def limit(lang):
+        sound = np.quantile([usual if value is None else value for value in values[lang]], 0.2)
+        own = held_out.get(lang, [])
+        top = np.quantile(own, 0.99) if own else sound
+        prior = min(sound, top) + np.quantile(excess, 0.99)
+        return 1.1 * math.exp((len(own) * top + 5 * prior) / (len(own) + 5))
+
+    for row in judged.collect():
+        assert row.limit == pytest.approx(limit(row.lang))
+        lenient = row.perplexity * math.exp(-20 / (len(words_of(texts[row.doc_id])) + 1))
+        assert row.kept == (lenient <= limit(row.lang))
+    assert 10 < judged.where("NOT kept").count() < 100
+
+
+def test_a_perplexity_equal_to_the_limit_is_kept(spark, monkeypatch):
+    def fixed_scores(texts, *_):
+        return texts.selectExpr("key", "2 + doc_id * 1e-9 AS log_perplexity", "5L AS tokens")
+
+    monkeypatch.setattr(kneser_ney, "log_perplexities", fixed_scores)
+    docs = documents(spark, enumerate("ab"))
+    judged = PerplexityFilter(margin=1.0, allowance=0.0).judge(docs, docs.limit(0))
+    assert tuples(judged, "doc_id", "kept") == [(0, True), (1, False)]
 
 
 def test_the_training_sample_is_bounded_unless_asked_otherwise():
     assert PerplexityFilter().training_share(1 << 20) == 0.75
     assert PerplexityFilter().training_share(1 << 30) == 1 / 64
-    assert PerplexityFilter(max_training_bytes=None).training_share(1 << 30) == 0.75
+    assert PerplexityFilter(max_training_bytes=1 << 30).training_share(1 << 30) == 0.75
 
 
 def test_an_empty_table_gives_no_rows(spark):
