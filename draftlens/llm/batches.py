@@ -12,10 +12,12 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 << 20
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of ``text``. No text is ever cut."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE_BYTES`` of ``column``. No text is ever cut."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         starts = run_starts(offsets_of(sizes)[:-1] // SLICE_BYTES)
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)

@@ -19,6 +19,9 @@ _WORDS_PER_CALL = 24
 # The first bytes of all white space outside ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _BEGINS_WORD = (np.arange(256) > SPACE) & ~np.isin(np.arange(256), _WIDE_SPACE_LEADS)
+# A byte-level vocabulary spells these bytes as themselves, and the others from code point 256 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_SPELT_BYTES = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 256))
 
 
 def tokenizer_file(name: str) -> str:
@@ -50,6 +53,8 @@ class WordCachingTokenizer:
         vocabulary = settings["model"]["vocab"]
         self._token_bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        spellings = "".join(sorted(vocabulary, key=vocabulary.get)).translate(_SPELT_BYTES)
+        self._token_data = np.frombuffer(spellings.encode("latin-1", "replace"), np.uint8)
         self._words: list[pa.Array] = []
         # Word i has the ids from _offsets[i] up to _offsets[i + 1]. Both arrays have spare room.
         self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
@@ -67,6 +72,12 @@ class WordCachingTokenizer:
         starts, sizes = (values.take(words.indices) for values in (starts, stops - starts))
         return self._ids[ranges(starts, sizes)], offsets_of(sizes)[np.searchsorted(cuts, offsets)]
 
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The bytes that each run of ``ids`` between two ``offsets`` stands for, if any."""
+        sizes = np.append(self._token_bytes, 0).take(ids, mode="clip")
+        data = self._token_data[ranges(offsets_of(self._token_bytes).take(ids, mode="clip"), sizes)]
+        return byte_strings(data, offsets_of(sizes)[offsets])
+
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """The entry of each distinct word. Once memory is full, new ones last for one call."""
         remembered = pa.chunked_array(self._words, words.type)

@@ -1,5 +1,7 @@
 """Packed sequences: complete, tight, and made of related documents."""
 
+import math
+import string
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -12,11 +14,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from draftlens.llm import bm25, packing, queries, tokens
-from draftlens.llm.packing import Windows, pack_documents
+from draftlens.llm import bm25, queries, tokens
+from draftlens.llm.packing import fill_in_turn, fill_windows, pack_documents
 from draftlens.llm.tables import read_corpus
-from draftlens.llm.words import SEARCH_TERMS, Words
-from tests.llm.corpus import documents, odd_rows, prose, with_clashes
+from draftlens.llm.words import Words
+from tests.llm.corpus import documents, odd_rows, prose, with_clashes, words_of
 from tests.support import tuples
 
 
@@ -42,7 +44,7 @@ def sequence_lengths(pieces, window):
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id] and piece.length > 0
         filled[piece.sequence_id] += piece.length
-    assert max(filled.values()) <= window
+    assert max(filled.values()) <= window and sorted(filled) == list(range(len(filled)))
     return list(filled.values())
 
 
@@ -51,6 +53,7 @@ def sequence_lengths(pieces, window):
 def test_remembered_words_give_the_ids_of_whole_texts(caching, encode, texts):
     ids, offsets = caching.encode(pa.array(texts, pa.string()))
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == list(map(encode, texts))
+    assert caching.decode(ids, offsets).to_pylist() == [text.encode() for text in texts]
 
 
 def test_a_full_memory_changes_no_ids(path, encode, monkeypatch):
@@ -60,77 +63,131 @@ def test_a_full_memory_changes_no_ids(path, encode, monkeypatch):
         assert caching.encode(pa.array([text]))[0].tolist() == encode(text)
 
 
-def test_scores_follow_the_formula_with_statistics_of_the_whole_corpus(spark):
-    draw = np.random.default_rng(1)
-    corpus = [[f"w{n}" for n in draw.zipf(1.3, draw.integers(1, 40)) % 200] for _ in range(150)]
-    texts = [", ".join(words).title() for words in corpus]
-    docs = documents(spark, enumerate(texts)).repartition(3)
-    idf, mean_length = bm25.corpus_statistics(docs)
-    index = bm25.Bm25Index(Words(pa.array(texts[:100]), SEARCH_TERMS), idf, mean_length)
-    having = Counter(word for words in corpus for word in set(words))
-
-    def weight(word, words):
-        rarity = np.log(1 + (150 - having[word] + 0.5) / (having[word] + 0.5))
-        relative = len(words) * 150 / sum(map(len, corpus))
-        return rarity * 2.2 * words.count(word) / (
-            words.count(word) + 1.2 * (0.25 + 0.75 * relative)
+class PlainSearch:
+    """BM25 over dictionaries, for texts by their ids."""
+
+    def __init__(self, texts):
+        plain = str.maketrans(
+            string.ascii_uppercase + string.punctuation,
+            string.ascii_lowercase + " " * len(string.punctuation),
         )
+        self.counts = {n: Counter(words_of(text.translate(plain))) for n, text in texts.items()}
+        self.lengths = {n: counts.total() for n, counts in self.counts.items()}
+        self.mean_length = sum(self.lengths.values()) / len(texts)
+        self.having = defaultdict(list)
+        for n, counts in self.counts.items():
+            for word in counts:
+                self.having[word].append(n)
+        hashes = Words(pa.array(list(self.having))).hashes().view(np.int64)
+        self.hashes = dict(zip(self.having, hashes))
+
+    def scores(self, seed, query_terms):
+        shared = [word for word in self.counts[seed] if len(self.having[word]) > 1]
+        shared.sort(key=lambda word: (len(self.having[word]), self.hashes[word]))
+        scores = Counter()
+        for word in shared[:query_terms]:
+            frequency = len(self.having[word])
+            rarity = math.log(1 + (len(self.counts) - frequency + 0.5) / (frequency + 0.5))
+            for n in self.having[word]:
+                repeats, relative = self.counts[n][word], self.lengths[n] / self.mean_length
+                scores[n] += rarity * 2.2 * repeats / (repeats + 1.2 * (0.25 + 0.75 * relative))
+        del scores[seed]
+        return scores
+
+
+def indexed(docs, query_terms, depth):
+    index = bm25.index_texts(docs, query_terms, depth)
+    return docs.selectExpr("doc_id", "xxhash64(text) AS key").join(index, "key", "left")
+
+
+def found_scores(docs, query_terms, depth, seeds="true"):
+    rows, found = indexed(docs, query_terms, depth), defaultdict(Counter)
+    asking = rows.where(seeds).selectExpr("doc_id AS seed", "query")
+    for seed, other, score in tuples(bm25.search(asking, rows.select("doc_id", "postings"), depth)):
+        if seed != other:
+            found[seed][other] = score
+    return found
+
+
+def zipf_texts(count):
+    draw = np.random.default_rng(1)
+    texts = [
+        ", ".join(f"W{n}" for n in draw.zipf(1.3, draw.integers(1, 40)) % 200) for _ in range(count)
+    ]
+    return dict(enumerate([texts[0]] * 20 + texts))
 
-    direct = [sum(weight(word, words) for word in set(corpus[0])) for words in corpus[1:100]]
-    (scores,) = index.scores(bm25.Queries.of(bm25.distinct_terms(pa.array(texts[:1]))))
-    assert scores[0, 1:] == pytest.approx(direct, rel=1e-5)
+
+@pytest.mark.parametrize("query_terms, common_terms", [(1000, 1000), (3, 30)])
+def test_scores_follow_the_formula_with_statistics_of_the_whole_corpus(
+    spark, monkeypatch, query_terms, common_terms
+):
+    monkeypatch.setattr(bm25, "_COMMON_TERMS", common_terms)
+    monkeypatch.setattr(bm25, "_BLOCK_POSTINGS", 100)
+    texts = zipf_texts(150)
+    plain = PlainSearch(texts)
+    found = found_scores(documents(spark, texts.items()).repartition(3), query_terms, None)
+    for seed in texts:
+        assert found[seed] == pytest.approx(plain.scores(seed, query_terms), rel=1e-5)
+
+
+def test_each_of_very_many_terms_has_its_own_frequency(spark):
+    text = " ".join(f"w{n}" for n in range(200_000))
+    docs = documents(spark, [(1, f"{text} a"), (2, f"{text} b")])
+    weights = bm25.index_texts(docs, 10**6, None).select(F.inline("postings")).groupBy("weight")
+    assert tuples(weights.count()) == [(pytest.approx(math.log(1.2)), 400_000)]
+
+
+def test_the_pruned_search_recalls_the_exact_neighbours(spark, data_root):
+    docs = read_corpus(spark, str(data_root / "sf0.1"), "documents")
+    texts = dict(tuples(docs, "doc_id", "text"))
+    plain, found = PlainSearch(texts), found_scores(docs, 4, 12, "doc_id % 20 = 0")
+    wanted = recalled = 0
+    for seed in (n for n in texts if n % 20 == 0):
+        exact = plain.scores(seed, 4)
+        best = [score for _, score in exact.most_common(10)]
+        wanted += len(best)
+        recalled += sum(exact[n] >= best[-1] for n, _ in found[seed].most_common(10))
+    assert recalled >= 0.9 * wanted > 1000
 
 
 def test_a_window_takes_the_best_unused_neighbours_of_its_seed():
     texts = ["cat dog fox", "red blue", "cat ash elm", "cat dog", "elm oak", "blue green"]
-    index = bm25.Bm25Index(Words(pa.array(texts)), np.ones(bm25.TERM_SLOTS), 2)
-    (scores,) = index.scores(bm25.Queries.of(bm25.distinct_terms(pa.array(texts))))
-    hits = dict(enumerate(np.argsort(-scores, kind="stable")))
-    pieces, _ = Windows(np.array([3, 4, 7, 3, 7, 4]), 10).fill(hits)
-    assert [number for number, start, *_ in pieces if not start] == [0, 3, 2, 4, 1, 5]
-
-
-@pytest.mark.parametrize("small_batches", [False, True])
-def test_neighbours_are_the_best_unused_of_the_whole_corpus(
-    spark, path, monkeypatch, small_batches
-):
-    if small_batches:
-        monkeypatch.setattr(packing, "_BATCH_SEEDS", 24)
-        monkeypatch.setattr(packing, "_BATCH_HITS", 200)
-    draw = np.random.default_rng(3)
-    corpus = [[f"word{n:04}" for n in draw.zipf(1.2, draw.integers(3, 20)) % 150] for _ in range(70)]
-    corpus = [corpus[0]] * 20 + corpus
-    having = Counter(word for words in corpus for word in set(words))
-    mean_length = np.mean([len(words) for words in corpus])
-
-    def score(seed, other):
-        counts = Counter(corpus[other])
-        saturation = 1.2 * (0.25 + 0.75 * len(corpus[other]) / mean_length)
-        return sum(
-            np.log1p((len(corpus) - having[word] + 0.5) / (having[word] + 0.5))
-            * (2.2 * counts[word] / (counts[word] + saturation))
-            for word in set(corpus[seed])
-        )
-
-    docs = documents(spark, enumerate(map(" ".join, corpus))).repartition(3)
-    pieces = pack_documents(docs, path, 128, shard_bytes=10_000).collect()
-    unused = set(range(len(corpus)))
-    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
-        if not piece.offset:
-            seed = piece.doc_id
-        else:
-            best = max(score(seed, other) for other in unused)
-            assert score(seed, piece.doc_id) == pytest.approx(best, rel=1e-5)
-        if piece.start + piece.length == piece.doc_tokens:
-            unused.remove(piece.doc_id)
-    assert not unused
-
-
-def test_shards_and_partitions_do_not_change_the_sequences(spark, path, setting):
+    pieces = fill_in_turn(bm25.SmallIndex(pa.array(texts)), np.array([6, 4, 5, 3, 5, 4]), 10)
+    assert list(pieces) == [
+        *[(0, 0, 6), (3, 0, 3), (2, 0, 1)],
+        *[(2, 1, 4), (4, 0, 5), (1, 0, 1)],
+        *[(1, 1, 3), (5, 0, 4)],
+    ]
+
+
+def test_neighbours_are_the_best_unused_of_the_whole_corpus(spark):
+    texts = zipf_texts(40)
+    plain, left = PlainSearch(texts), {n: 4 + n % 5 for n in texts}
+    pool = indexed(documents(spark, texts.items()).repartition(3), 4, None).selectExpr(
+        "doc_id AS row", "doc_id AS lot", "4 + doc_id % 5 AS left", "query", "postings"
+    )
+    rounds, remaining = fill_windows(pool, 20, depth=None, rounds=None)
+    assert len(rounds) > 2
+    for _, spans in (window for windows in rounds for window in windows.collect()):
+        seed, *neighbours = spans = sorted(spans, key=lambda span: span.offset)
+        scores = plain.scores(seed.row, 4)
+        best = sorted((score for n, score in scores.items() if left[n]), reverse=True)
+        taken = [scores[span.row] for span in neighbours]
+        assert taken == pytest.approx(best[: len(taken)], rel=1e-5)
+        assert sum(span.length for span in spans) == 20
+        for span in spans:
+            assert span.left == left[span.row]
+            left[span.row] -= span.length
+    assert dict(tuples(remaining, "row", "left")) == {n: rest for n, rest in left.items() if rest}
+    assert all(left[n] + sum(map(left.get, plain.scores(n, 4))) < 20 for n in left if left[n])
+
+
+def test_partitions_do_not_change_the_sequences(spark, path, setting):
     docs = documents(spark, [(n, prose(n % 150, 40)) for n in range(200)])
-    whole = tuples(pack_documents(docs, path, 128))
+    whole = tuples(pack_documents(docs, path, 128, shard_windows=5))
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    assert tuples(pack_documents(docs.repartition(5), path, 128, shard_bytes=10_000)) == whole
+    setting("spark.sql.shuffle.partitions", 7)
+    assert tuples(pack_documents(docs.repartition(5), path, 128, shard_windows=5)) == whole
 
 
 def test_sequences_keep_to_one_topic(spark, path):
@@ -144,11 +201,11 @@ def test_sequences_keep_to_one_topic(spark, path):
     assert counts[1] >= counts.total() - 3 > 30
 
 
-@pytest.mark.parametrize("shard_bytes", [3 << 20, 20_000])
-def test_every_id_of_odd_rows_is_packed_once(spark, path, encode, shard_bytes):
+@pytest.mark.parametrize("shard_windows", [256, 3])
+def test_every_id_of_odd_rows_is_packed_once(spark, path, encode, shard_windows):
     rows = [(n, prose(n, 5 * n)) for n in range(60)] + [(99, prose(99, 30))] * 100
     docs = documents(spark, [*rows, *odd_rows()])
-    pieces = pack_documents(with_clashes(docs), path, 128, shard_bytes=shard_bytes).collect()
+    pieces = pack_documents(with_clashes(docs), path, 128, shard_windows=shard_windows).collect()
     expected, packed = Counter(), Counter()
     for doc_id, text in tuples(docs, "doc_id", "text"):
         ids = [*encode(text), 0]
