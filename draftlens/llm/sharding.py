@@ -1,25 +1,40 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
 The method is that of Ugander and Backstrom (2013): nodes ask to move to the shard that holds most
-of their neighbours, and as many move as quotas on the flows between shards allow.
+of their neighbours, and as many move as quotas on the flows between shards allow. A node moves on
+its own and never at a loss, so full shards cannot make room for a group. Nodes therefore start
+beside their smallest neighbour, and shards are filled with whole such groups.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from draftlens.operators.joins import lookup_join, with_keys_of
+from draftlens.operators.joins import lookup_join
+from draftlens.operators.ranking import Groups
 from draftlens.workspace import stored, temporary_stages
 
+logger = logging.getLogger(__name__)
+
 _GAIN_CLASSES = 8
 # Running totals are taken in this many buckets, which bounds the offsets that are broadcast.
 _BUCKET_BITS = 13
 
 
+class Quotas(NamedTuple):
+    """The ``least`` and ``most`` bytes of a shard, and the ``spare`` bytes that can go anywhere."""
+
+    least: float
+    most: float
+    spare: int
+
+
 def shard_documents(
     docs: DataFrame,
     links: DataFrame | None = None,
@@ -30,16 +45,18 @@ def shard_documents(
     """Put documents into ``shards`` of near equal bytes, cutting as few ``links`` as it can.
 
     ``links`` has the document ids ``a`` and ``b``. By default, equal texts are linked. Linked
-    documents start evenly spread and then move while no shard grows more than ``slack`` beyond its
+    documents start evenly spread and then move while every shard can stay within ``slack`` of its
     share, so a group that is too large for a shard is split. The others fill the room that is left.
-    No shard ends above that capacity by more than one document.
+    No shard ends outside that range by more than one document. The links still cut are logged, with
+    a warning if ``max_passes`` ended the moves.
 
     Returns one row per input row: ``doc_id``, ``size`` (its text's bytes and one for a separator),
     ``text_crc32``, ``shard`` and ``slot``, its gapless place there in a shuffled order.
 
-    A null text counts as empty. Linked rows that share an id move together. A row with a null id
-    has no links, and links to unknown ids are ignored. Other columns are not read, and an empty
-    table gives no rows.
+    A null text counts as empty, and a long one is never cut. Linked rows that share an id move
+    together. A document stays where a move would only tie, and a hash decides between equally good
+    shards. A row with a null id has no links, and links to unknown ids are ignored. Other columns
+    are not read, and an empty table gives no rows.
     """
     content = F.coalesce("text", F.lit("")).cast("binary")
     with temporary_stages(docs.sparkSession) as keep:
@@ -55,13 +72,16 @@ def shard_documents(
         links = equal_text_links(rows) if links is None else links
         both_ways = links.where("a != b").selectExpr("stack(2, a, b, b, a) AS (doc_id, other)")
         edges = stored(both_ways.distinct())
-        nodes = with_keys_of(rows, edges, ["doc_id"]).groupBy("doc_id")
-        nodes = stored(nodes.agg(F.sum("size").alias("size")))
-        placed, loads = propagate(nodes, edges, shards, total / shards * (1 + slack), max_passes)
+        hubs = edges.groupBy("doc_id").agg(F.least("doc_id", F.min("other")).alias("hub"))
+        nodes = lookup_join(rows, hubs, ["doc_id"], "inner").groupBy("doc_id", "hub")
+        start = stored(_first_shards(stored(nodes.agg(F.sum("size").alias("size"))), shards))
+        spare = total - sum(_loads(start, shards))
+        quotas = Quotas(total / shards * (1 - slack), total / shards * (1 + slack), spare)
+        placed, loads = propagate(start, edges, shards, quotas, max_passes)
 
         rows = stored(rows.join(placed.select("doc_id", "shard"), "doc_id", "left"))
-        unlinked = rows.where("shard IS NULL").drop("shard")
-        filled = _pour(unlinked, _levelling_room(loads, total))
+        unlinked = _running_total(rows.where("shard IS NULL"), "size", [], _BUCKET_BITS)
+        filled = _pour(unlinked, _levelling_room(loads, total)).select(rows.columns)
         sharded = stored(rows.where("shard IS NOT NULL").unionByName(filled))
         bits = max(1, _BUCKET_BITS - (shards - 1).bit_length())
         numbered = _running_total(sharded.withColumn("one", F.lit(1)), "one", ["shard"], bits)
@@ -76,62 +96,89 @@ def equal_text_links(rows: DataFrame) -> DataFrame:
 
 
 def propagate(
-    nodes: DataFrame, edges: DataFrame, shards: int, capacity: float, max_passes: int
+    placed: DataFrame, edges: DataFrame, shards: int, quotas: Quotas, max_passes: int
 ) -> tuple[DataFrame, list[int]]:
-    """Give ``nodes`` a ``shard``, and return them with the bytes that each shard then holds.
+    """Improve the ``shard`` of the ``placed`` nodes, and give the bytes that each shard then holds.
 
     It ends when no node gains by moving, when two passes in a row admit nobody, or after
     ``max_passes``. Only sums by pair of shards and priority are collected.
     """
-    linked_bytes = nodes.agg(F.sum("size")).first()[0] or 0
-    placed = stored(_pour(nodes, [linked_bytes / shards] * shards))
-    held = dict(placed.groupBy("shard").sum("size").collect())
-    loads, idle = [held.get(shard, 0) for shard in range(shards)], 0
-    for step in range(max_passes):
+    loads, idle = _loads(placed, shards), 0
+    for step in count():
         wishes = stored(_wishes(placed, edges, shards, follow_smaller=step % 2 == 0))
-        flows = wishes.groupBy("shard", "target", "priority").agg(F.sum("size").alias("size"))
-        flows = flows.collect()
-        cutoffs, loads = admit([flow for flow in flows if flow.target is not None], loads, capacity)
-        idle = idle + 1 if all(cutoff is None for cutoff in cutoffs) else 0
-        if not flows or idle == 2:
-            break
-        if not idle:
-            cutoff = F.get(F.array(*map(F.lit, cutoffs)), "target")
-            moves = wishes.where(F.col("priority") >= cutoff).select("doc_id", "target")
-            moved = placed.join(moves, "doc_id", "left")
-            placed = stored(moved.selectExpr("doc_id", "size", "coalesce(target, shard) AS shard"))
-    return placed, loads
+        sums = (F.sum(name).alias(name) for name in ("size", "cut", "restless"))
+        flows = wishes.groupBy("shard", "target", "priority").agg(*sums).collect()
+        cutoffs, after = admit([flow for flow in flows if flow.target is not None], loads, quotas)
+        idle = 0 if cutoffs else idle + 1
+        settled = idle == 2 or not any(flow.restless for flow in flows)
+        if settled or step == max_passes:
+            level, cut = logging.INFO if settled else logging.WARNING, sum(f.cut for f in flows)
+            logger.log(level, "%d links are cut after %d of %d passes", cut // 2, step, max_passes)
+            return placed, loads
+        if cutoffs:
+            pairs = [shard * shards + target for shard, target in cutoffs]
+            by_pair = F.map_from_arrays(F.lit(pairs), F.lit(list(cutoffs.values())))
+            cutoff = by_pair[F.col("shard") * shards + F.col("target")]
+            moves = wishes.where(F.col("priority") >= cutoff)
+            moved = placed.join(moves.select("doc_id", "target"), "doc_id", "left")
+            moved = moved.selectExpr("doc_id", "size", "coalesce(target, shard) AS shard")
+            placed, loads = stored(moved, replacing=[wishes]), after
 
 
 def admit(
-    flows: Sequence[Row], loads: Sequence[int], capacity: float
-) -> tuple[list[int | None], list[int]]:
-    """The lowest priority that each shard lets in, and the loads that result.
+    flows: Sequence[Row], loads: Sequence[int], quotas: Quotas
+) -> tuple[dict[tuple[int, int], int], list[int]]:
+    """The lowest priority that may move between each two shards, and the loads that result.
 
     All flows are granted at first, so full shards can still trade. A shard that then exceeds its
-    capacity turns away its least useful inflow, until none does.
+    quota turns away its least useful inflow. If the spare bytes cannot fill up those that fall
+    short, the emptiest holds back its least useful outflow. This goes on until neither happens.
     """
-    after, inflows = list(loads), [[] for _ in loads]
-    for flow in sorted(flows, key=lambda flow: -flow.priority):
-        inflows[flow.target].append(flow)
+    after, granted = list(loads), set(range(len(flows)))
+    flows = sorted(flows, key=lambda flow: (-flow.priority, flow.shard, flow.target))
+    inflows, outflows = [[] for _ in loads], [[] for _ in loads]
+    for number, flow in enumerate(flows):
+        inflows[flow.target].append(number)
+        outflows[flow.shard].append(number)
         after[flow.shard] -= flow.size
         after[flow.target] += flow.size
-    unchecked = set(range(len(loads)))
-    while unchecked:
-        shard = unchecked.pop()
-        while after[shard] > max(capacity, loads[shard]):
-            flow = inflows[shard].pop()
-            after[shard] -= flow.size
-            after[flow.shard] += flow.size
-            unchecked.add(flow.shard)
-    return [granted[-1].priority if granted else None for granted in inflows], after
+
+    def offending() -> list[int] | None:
+        for shard, load in enumerate(after):
+            if load > max(quotas.most, loads[shard]):
+                return inflows[shard]
+        drained = [(load, n) for n, load in enumerate(after) if load < min(quotas.least, loads[n])]
+        lacking = sum(max(0.0, quotas.least - load) for load in after)
+        return outflows[min(drained)[1]] if drained and lacking > quotas.spare else None
+
+    while queue := offending():
+        if (number := queue.pop()) in granted:
+            granted.remove(number)
+            after[flows[number].shard] += flows[number].size
+            after[flows[number].target] -= flows[number].size
+    return {(flows[n].shard, flows[n].target): flows[n].priority for n in sorted(granted)}, after
+
+
+def _first_shards(nodes: DataFrame, shards: int) -> DataFrame:
+    """Fill shards evenly, group by group. A hub stands amid its group, in case that is parted."""
+    size = nodes.agg(F.sum("size")).first()[0] or 0
+    seat = F.when(F.col("doc_id") != F.col("hub"), F.xxhash64("doc_id")).otherwise(0)
+    seated = nodes.withColumns({"lot": F.xxhash64("hub"), "seat": seat})
+    lined_up = Groups(seated, []).running(seated, ["lot", "seat", "doc_id"], upto=("sum", "size"))
+    poured = _pour(lined_up.withColumn("before", F.expr("upto - size")), [size / shards] * shards)
+    return poured.select("doc_id", "size", "shard")
+
+
+def _loads(placed: DataFrame, shards: int) -> list[int]:
+    held = dict(placed.groupBy("shard").sum("size").collect())
+    return [held.get(shard, 0) for shard in range(shards)]
 
 
 def _wishes(placed: DataFrame, edges: DataFrame, shards: int, follow_smaller: bool) -> DataFrame:
-    """The nodes with more neighbours in some other shard. ``target`` is null if they must wait.
+    """The nodes with ``cut`` links, ``restless`` if another shard has more of their neighbours.
 
-    Passes alternate between following smaller ids and larger ones, so that two neighbours do not
-    trade places for ever.
+    ``target`` is null for one that must wait. Passes alternate between following smaller ids and
+    larger ones, so that two neighbours do not trade places for ever.
     """
     leads = (F.col("other") < F.col("doc_id")) == follow_smaller
     pulls = (
@@ -139,25 +186,28 @@ def _wishes(placed: DataFrame, edges: DataFrame, shards: int, follow_smaller: bo
         .groupBy("doc_id", "target")
         .agg(F.count("*").alias("pull"), F.bool_or(leads).alias("led"))
     )
-    restless = (
+    parted = (
         pulls.join(placed, "doc_id")
         .groupBy("doc_id", "size", "shard")
         .agg(
             F.expr("max(if(target = shard, pull, 0)) AS own"),
+            F.expr("sum(if(target = shard, 0, pull)) AS cut"),
             F.expr("max(pull) AS most"),
             F.expr("max(if(led, struct(pull, hash(doc_id, target) AS lot, target), NULL)) AS best"),
         )
-        .where("most > own")
+        .where("cut > 0")
     )
     # Lots divide each flow so finely that a quota can admit a part of it.
     lots = max(1, min(256, (1 << 14) // shards**2))
     gain = F.col("best.pull") - F.col("own")
     gain_class = F.least(F.floor(F.log2(gain)), F.lit(_GAIN_CLASSES - 1))
-    priority = (gain_class * lots + F.pmod(F.hash("doc_id"), lots)) * shards + F.col("shard")
-    return restless.select(
+    priority = gain_class * lots + F.pmod(F.hash("doc_id"), lots)
+    return parted.select(
         "doc_id",
         "size",
         "shard",
+        "cut",
+        F.expr("int(most > own) AS restless"),
         F.when(gain > 0, F.col("best.target")).alias("target"),
         F.when(gain > 0, priority).alias("priority"),
     )
@@ -175,13 +225,11 @@ def _levelling_room(loads: Sequence[int], total: int) -> list[float]:
 
 
 def _pour(rows: DataFrame, room: Sequence[float]) -> DataFrame:
-    """Deal rows in hashed order to shards, giving each the bytes that it has ``room`` for."""
+    """Deal rows by the bytes ``before`` them, giving each shard what it has ``room`` for."""
     middle = F.col("before") + F.col("size") / 2
     ends = F.array(*map(F.lit, accumulate(room)))
     shard = F.least(F.size(F.filter(ends, lambda end: end <= middle)), F.lit(len(room) - 1))
-    return _running_total(rows, "size", [], _BUCKET_BITS).select(
-        *rows.columns, shard.alias("shard")
-    )
+    return rows.withColumn("shard", shard)
 
 
 def _running_total(rows: DataFrame, value: str, keys: list[str], bits: int) -> DataFrame:

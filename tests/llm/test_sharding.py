@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import Row
 
 from draftlens.llm import queries
-from draftlens.llm.sharding import admit, shard_documents
+from draftlens.llm.sharding import Quotas, admit, propagate, shard_documents
 from draftlens.llm.tables import read_corpus
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tests.support import table, tuples
@@ -18,17 +18,63 @@ def assert_lawful(docs, rows, shards=8, slack=0.01):
     expected = Counter((doc_id, len(data) + 1, zlib.crc32(data)) for doc_id, data in texts)
     assert Counter((row.doc_id, row.size, row.text_crc32) for row in rows) == expected
     assert {row.shard for row in rows} <= set(range(shards))
-    capacity = sum(row.size for row in rows) / shards * (1 + slack) + max(row.size for row in rows)
+    share, largest = sum(row.size for row in rows) / shards, max(row.size for row in rows)
     for shard in range(shards):
         own = [row for row in rows if row.shard == shard]
         assert sorted(row.slot for row in own) == list(range(len(own)))
-        assert sum(row.size for row in own) <= capacity
+        assert abs(sum(row.size for row in own) - share) <= slack * share + largest
 
 
 def test_full_shards_trade_but_do_not_grow():
     flows = [(0, 1, 9, 30), (0, 1, 2, 30), (1, 0, 5, 32), (2, 0, 1, 10)]
     rows = [Row("shard", "target", "priority", "size")(*flow) for flow in flows]
-    assert admit(rows, [100, 100, 100], 105) == ([5, 9, None], [102, 98, 100])
+    traded = {(0, 1): 9, (1, 0): 5}, [102, 98, 100]
+    assert admit(rows, [100, 100, 100], Quotas(95, 105, 0)) == traded
+
+
+def test_a_shard_is_drained_only_as_far_as_spare_bytes_can_fill_it():
+    rows = [Row(shard=0, target=target, priority=target, size=4) for target in (1, 2, 3)]
+    assert admit(rows, [100] * 4, Quotas(95, 105, 0))[1] == [96, 100, 100, 104]
+    assert admit(rows, [100] * 4, Quotas(95, 105, 3))[1] == [92, 100, 104, 104]
+
+
+def test_passes_match_a_plain_version(spark, caplog):
+    draw, neighbours = random.Random(2), defaultdict(set)
+    for a, b in ((n, n // 10 * 10 + draw.randrange(10)) for n in range(60) for _ in range(3)):
+        if a != b:
+            neighbours[a].add(b)
+            neighbours[b].add(a)
+    shard, quotas = {n: n % 2 for n in range(60)}, Quotas(28, 32, 0)
+    rows = [{"doc_id": n, "shard": own} for n, own in shard.items()]
+    start = table(spark, "doc_id long, size long, shard int", rows, size=1)
+    rows = [{"doc_id": n, "other": other} for n in neighbours for other in neighbours[n]]
+    placed, loads = propagate(start, table(spark, "doc_id long, other long", rows), 2, quotas, 2)
+
+    lots = dict(tuples(start.selectExpr("doc_id", "pmod(hash(doc_id), 256)")))
+    for step in range(2):
+        wishes = defaultdict(list)
+        for n in shard:
+            away = [other for other in neighbours[n] if shard[other] != shard[n]]
+            gain = 2 * len(away) - len(neighbours[n])
+            if gain > 0 and any((other < n) == (step == 0) for other in away):
+                wishes[shard[n], gain.bit_length(), lots[n]].append(n)
+        while True:
+            moved = shard | {n: 1 - shard[n] for flow in wishes.values() for n in flow}
+            if 28 <= sum(moved.values()) <= 32:
+                break
+            del wishes[min(key for key in wishes if key[0] == (sum(moved.values()) < 28))]
+        shard = moved
+    assert dict(tuples(placed, "doc_id", "shard")) == shard and loads[1] == sum(shard.values())
+    cut = sum(shard[n] != shard[other] for n in shard for other in neighbours[n]) // 2
+    assert f"{cut} links are cut after 2 of 2 passes" in caplog.text
+
+
+def test_groups_stay_whole_where_linked_rows_fill_every_shard(spark):
+    docs = documents(spark, [(n, prose(n % 400, 20)) for n in range(8000)])
+    placed = shard_documents(docs).collect()
+    assert_lawful(docs, placed)
+    shard = {row.doc_id: row.shard for row in placed}
+    assert sum(shard[n] != shard[n % 400] for n in shard) < 0.01 * 7600
 
 
 def test_propagation_uncuts_most_links_of_communities(spark):
