@@ -2,7 +2,8 @@
 
 A table of records has three columns. ``header`` is every byte before the payload, so the WARC
 fields and any HTTP headers. ``payload`` is the content that the record stands for. ``embedded``
-says whether the record itself holds that content, which a revisit does not.
+says whether the record itself holds that content, which a revisit does not. The payload of a
+revisit is null if the record that it refers to is not at hand.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import gzip
 import io
 import re
+import string
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from typing import BinaryIO
@@ -21,11 +23,12 @@ from pyspark.sql import functions as F
 from draftlens.llm.batches import SLICE_BYTES
 from draftlens.workspace import releasing_shuffles, stored
 
-RECORD_SCHEMA = "header binary, payload binary, embedded boolean"
 _HEADERS_SCHEMA = "header binary, digest binary, embedded boolean"
 _PAYLOADS_SCHEMA = "digest binary, payload binary"
 _BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# The Base32 alphabet of RFC 4648, and the digits of a number in base 32.
+_BASE32 = string.ascii_uppercase + "234567", string.digits + string.ascii_uppercase[:22]
 
 
 def page_records(
@@ -36,7 +39,8 @@ def page_records(
     Among equal payloads of at least ``min_revisit_bytes``, the smallest ``page_id`` is the response
     and the others revisit it. Rows that share that id are all responses, and a null id counts as
     the largest. Null ``html`` is an empty payload, a null ``url`` is ``about:blank``, and line
-    breaks in a URL are percent-encoded. Other columns are not read.
+    breaks in a URL are percent-encoded. A long page is held whole by one task. Other columns are
+    not read, and an empty table gives no records.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"))
@@ -81,7 +85,7 @@ def write_archive(records: DataFrame, path: str) -> None:
     header. Headers are written last, so an archive that has them is complete. ``records`` is read
     twice and must give the same rows both times.
     """
-    payloads = records.select("payload").distinct()
+    payloads = records.select("payload").dropna().distinct()
     payloads = payloads.select(_digest("payload").alias("digest"), "payload")
     headers = records.select("header", _digest("payload").alias("digest"), "embedded")
     with releasing_shuffles(records.sparkSession):
@@ -99,8 +103,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     payloads = spark.read.schema(_PAYLOADS_SCHEMA).parquet(f"{path}/payloads")
     intact = payloads.where(_digest("payload") == F.col("digest"))
     lost = F.concat(F.lit("Payload missing or damaged: sha256:"), F.lower(F.hex("digest")))
+    payload = F.when(F.col("digest").isNotNull(), F.coalesce("payload", F.raise_error(lost)))
     records = headers.join(intact, "digest", "left").select(
-        "header", F.coalesce("payload", F.raise_error(lost)).alias("payload"), "embedded"
+        "header", payload.alias("payload"), "embedded"
     )
     return records.withColumn("record", F.concat(_unterminated_record(), F.lit(_BLANK_LINE)))
 
@@ -121,7 +126,10 @@ def write_warc_files(records: DataFrame, path: str, compression: str = "gzip") -
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     """The records of plain or gzipped WARC files. A malformed or cut record fails the job.
 
-    A task holds one file as it is stored and unpacks it a record at a time.
+    A task holds one file as it is stored and unpacks it a record at a time. A revisit gets the
+    payload, from any of the files, that has its ``WARC-Payload-Digest``: SHA-256, SHA-1 or MD5, in
+    hexadecimal or Base32. Digests are computed from the bytes, and one that several different
+    payloads share identifies none.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +139,7 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
             for header, payload in _parse(
                 gzip.open(stream) if content[:2] == b"\x1f\x8b" else stream
             ):
-                rows.append({"header": header, "payload": payload, "embedded": True})
+                rows.append({"header": header, "payload": payload})
                 size += len(header) + len(payload)
                 if size > SLICE_BYTES:
                     yield pa.RecordBatch.from_pylist(rows)
@@ -139,8 +147,39 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)
 
-    files = spark.read.format("binaryFile").load(path)
-    return files.select("content").mapInArrow(unpack, RECORD_SCHEMA)
+    files = spark.read.format("binaryFile").load(path).select("content")
+    parsed = stored(files.mapInArrow(unpack, "header binary, payload binary"))
+    revisit = F.lower(header_field("header", "WARC-Type")).eqNullSafe("revisit")
+    records = parsed.withColumn("embedded", ~revisit | (F.length("payload") > 0))
+    whole = records.where("embedded")
+    return whole.union(_with_payloads(records.where("NOT embedded"), whole))
+
+
+def _with_payloads(revisits: DataFrame, whole: DataFrame) -> DataFrame:
+    claims = revisits.select("header", "embedded", _claimed_digest().alias("claim"))
+    digests = {"sha256": F.sha2("payload", 256), "sha1": F.sha1("payload"), "md5": F.md5("payload")}
+    computed = F.array(*(F.concat(F.lit(f"{name}:"), value) for name, value in digests.items()))
+    offered = whole.select("payload", F.explode(computed).alias("claim"))
+    asked = stored(claims.select("claim").distinct())
+    matches = stored(offered.join(asked, "claim", "left_semi").distinct())
+    ambiguous = matches.groupBy("claim").count().where("count > 1")
+    known = stored(matches.join(ambiguous, "claim", "left_anti"), replacing=[asked, matches])
+    return claims.join(known, "claim", "left").select("header", "payload", "embedded")
+
+
+def _claimed_digest() -> Column:
+    """A header's payload digest as ``algorithm:hexadecimal``, in lower case."""
+    field = F.trim(header_field("header", "WARC-Payload-Digest"))
+    algorithm = F.replace(F.substring_index(field, ":", 1), F.lit("-"))
+    value = F.upper(F.btrim(F.substring_index(field, ":", -1), F.lit("=")))
+    hex_length = F.when(F.lower(algorithm) == "md5", 32).when(F.lower(algorithm) == "sha1", 40)
+    hex_length = hex_length.otherwise(64)
+    # Eight Base32 letters are ten hexadecimal digits.
+    groups = F.regexp_extract_all(F.translate(value, *_BASE32), F.lit("[0-9A-V]{1,8}"), 0)
+    digits = F.transform(groups, lambda own: F.lpad(F.conv(F.rpad(own, 8, "0"), 32, 16), 10, "0"))
+    decoded = F.left(F.array_join(digits, ""), hex_length)
+    hexadecimal = F.when(F.length(value) == hex_length, value).otherwise(decoded)
+    return F.lower(F.concat(algorithm, F.lit(":"), hexadecimal))
 
 
 def _parse(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:

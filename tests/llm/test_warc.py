@@ -1,6 +1,9 @@
 """The archive gives back exactly what it was given. All pages are made up for the tests."""
 
+import base64
 import gzip
+import hashlib
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -52,8 +55,12 @@ def test_payloads_are_stored_once_and_revisits_name_their_response(spark, pages,
 def test_page_records_make_well_formed_files(spark, pages, tmp_path):
     records = warc.page_records(pages.coalesce(1))
     warc.write_warc_files(records, f"{tmp_path}/out")
-    parsed = tuples(warc.read_warc_files(spark, f"{tmp_path}/out"), "header", "payload")
-    assert parsed == tuples(records.selectExpr("header", "if(embedded, payload, X'') AS payload"))
+    warc.write_archive(warc.read_warc_files(spark, f"{tmp_path}/out"), f"{tmp_path}/archive")
+    restored = warc.read_archive(spark, f"{tmp_path}/archive")
+    assert tuples(restored, *records.columns) == tuples(records)
+    written = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("out/*.gz"))
+    rebuilt = [bytes(own) for (own,) in tuples(restored, "record")]
+    assert all(own in written for own in rebuilt) and sum(map(len, rebuilt)) == len(written)
     for header, payload in tuples(records, "header", "payload"):
         _, http, rest = bytes(header).split(b"\r\n\r\n")
         assert http.startswith(b"HTTP/1.1 200 OK\r\n") and not rest
@@ -80,6 +87,39 @@ def test_foreign_files_come_back_byte_for_byte(spark, tmp_path):
     assert tuples(again) == tuples(restored.drop("record"))
 
 
+def test_foreign_revisits_are_resolved_by_verified_digests(spark, tmp_path):
+    def revisit(digest):
+        return record(b"WARC-Type: revisit\r\nWARC-Payload-Digest: " + digest, b"")
+
+    spellings = [
+        b"%s:%s" % (label, spell(hashlib.new(name, b"content").digest()))
+        for name, label in (("sha1", b"sha1"), ("sha256", b"SHA-256"), ("md5", b"md5"))
+        for spell in (base64.b32encode, base64.b16encode)
+    ]
+    # This record deliberately claims a digest that its payload does not have.
+    false_claim = b"sha1:" + b"A" * 32
+    expected = {
+        record(b"WARC-Type: resource", b"content"): b"content",
+        record(b"WARC-Type: resource\r\nWARC-Payload-Digest: " + false_claim, b"other"): b"other",
+        revisit(false_claim): None,
+        revisit(b"?"): None,
+    } | dict.fromkeys(map(revisit, spellings), b"content")
+    (tmp_path / "in.warc").write_bytes(b"".join(expected))
+    warc.write_archive(warc.read_warc_files(spark, f"{tmp_path}/in.warc"), f"{tmp_path}/archive")
+    restored = tuples(warc.read_archive(spark, f"{tmp_path}/archive"), "record", "payload")
+    assert dict(restored) == expected
+
+
+def test_odd_pages_match_a_plain_version(spark, pages, tmp_path):
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    rows, expected = [(row.page_id, (row.html or "").encode()) for row in pages.collect()], Counter()
+    for page_id, payload in rows:
+        first = min(other for other, same in rows if same == payload and other is not None)
+        kind = ("revisit", first) if len(payload) >= 100 and page_id != first else ("response", None)
+        expected[(page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind)] += 1
+    assert Counter(tuples(queries.archived_pages(spark, str(tmp_path)))) == expected
+
+
 def test_a_cut_file_is_an_error(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record(b"WARC-Type: resource", b"abcdef")[:-6])
     with pytest.raises(Exception, match="does not end at its stated length"):
