@@ -21,7 +21,8 @@ def drop_boilerplate(
 
     Every row comes back, with the new ``text`` and ``dropped_lines``, which replaces a column of
     that name. A null text stays null, and a page of boilerplate alone becomes empty. Every row is
-    a page, even if repeated or without text. Rows with a null host form one host.
+    a page, even if repeated or without text. Rows with a null host form one host. A line exactly at
+    the ratio stays. One task holds a long text whole, and an empty table gives no rows.
     """
     # A host has at most (its mean lines per page) / max_ratio such lines, however many pages.
     per_host = (

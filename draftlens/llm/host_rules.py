@@ -56,7 +56,8 @@ def apply_host_rules(
     document and its host to pass. ``rules`` are SQL conditions on the measures.
 
     A null or empty text has no words and fails. Repeated rows all count. Rows with a null host form
-    one host. Other columns are not read, and an empty table gives no rows.
+    one host, and a host exactly at the limit stays. One task holds a long text whole. Other columns
+    are not read, and an empty table gives no rows.
     """
     rules = {**BASE_RULES, **rules}
     failed = [F.when(F.expr(condition), F.lit(name)) for name, condition in rules.items()]

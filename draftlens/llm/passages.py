@@ -41,7 +41,7 @@ def remove_repeated_passages(
 
     A null text stays null, and a copy of an earlier text becomes blank. Rows equal in id and text
     are one document and get the same result. A null id comes last, and different texts under one
-    id are ordered by their hashes. An empty table gives no rows.
+    id are ordered by their hashes. One task holds a long text whole. An empty table gives no rows.
     """
     cut = F.pandas_udf(_cut_texts, _CUT_SCHEMA)
 

@@ -43,8 +43,8 @@ def near_duplicate_groups(
     searched once, and a bucket of more than ``block_rows`` is shared among tasks.
 
     A text that is null or has no words gets fingerprint zero, which links like any other. A null id
-    never names a group that has another id. Other columns are not read, and an empty table gives no
-    rows.
+    never names a group that has another id. One task holds a long text whole. Other columns are not
+    read, and an empty table gives no rows.
     """
     prints = stored(fingerprints(docs, shingle_words))
     groups = _fingerprint_groups(prints, max_distance, block_rows)

@@ -1,5 +1,8 @@
 """Lines that a host repeats."""
 
+import random
+from collections import Counter
+
 from draftlens.llm import queries
 from draftlens.llm.boilerplate import drop_boilerplate
 from draftlens.llm.definitions import TEXTS_WITHOUT_BOILERPLATE_SQL
@@ -40,6 +43,30 @@ def test_odd_rows_match_the_definition_and_keep_their_other_columns(spark):
     assert_same_rows(cleaned.select(expected.column_names), expected)
 
 
+def test_random_pages_match_a_plain_count(spark):
+    draw = random.Random(5)
+    stock = ["", " ", "Menu", " Menu\r", *(f"line {n}" for n in range(12))]
+    rows = [
+        {
+            "doc_id": n,
+            "source": draw.choice(["big", "big", "big", "small", None]),
+            "text": "\n".join(draw.choices(stock, k=draw.randint(1, 7))),
+        }
+        for n in range(80)
+    ]
+
+    def cleaned(row):
+        site = [other["text"].split("\n") for other in rows if other["source"] == row["source"]]
+        pages = Counter(line for page in site for line in set(map(str.strip, page)) - {""})
+        common = {line for line, seen in pages.items() if seen >= 3 and seen > 0.25 * len(site)}
+        lines = row["text"].split("\n")
+        kept = [line for line in lines if line.strip() not in common]
+        return row["doc_id"], "\n".join(kept), len(lines) - len(kept)
+
+    result = drop_boilerplate(documents(spark, rows), max_ratio=0.25)
+    assert tuples(result, "doc_id", "text", "dropped_lines") == list(map(cleaned, rows))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_boilerplate(documents(spark, [])).collect() == []
 

@@ -49,6 +49,26 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_unlucky_one_does_not(spark)
     assert verdicts["fair0"][1] < verdicts["tiny"][1] < 0.5 < verdicts["spam"][1] < 0.9
 
 
+def test_shrunk_rates_and_verdicts_match_a_plain_calculation(spark):
+    sizes, failing = np.array([[30, 12, 2, 25, 8, 1, 16], [3, 10, 2, 5, 6, 0, 9]])
+    rows = [
+        {"doc_id": n, "source": str(host), "text": "too short" if n < bad else prose(n, 60)}
+        for host, (size, bad) in enumerate(zip(sizes, failing))
+        for n in range(size)
+    ]
+    mean, freedom = failing.sum() / sizes.sum(), len(sizes) - 1
+    chi_square = (sizes * (failing / sizes - mean) ** 2).sum() / (mean * (1 - mean))
+    correlation = (chi_square - freedom) / ((sizes * (1 - sizes / sizes.sum())).sum() - freedom)
+    alpha, beta = np.array([mean, 1 - mean]) * (1 / correlation - 1)
+    rates = (failing + alpha) / (sizes + alpha + beta)
+    judged = apply_host_rules(documents(spark, rows)).collect()
+    assert len(judged) == len(rows)
+    for row in judged:
+        host = int(row.host)
+        assert row.host_rates.any_rule == pytest.approx(rates[host])
+        assert row.kept == (row.doc_id >= failing[host] and rates[host] <= 0.5)
+
+
 def test_the_prior_recovers_the_distribution_of_host_rates(spark):
     draw = np.random.default_rng(3)
     sizes = draw.integers(1, 200, 4000)
