@@ -100,3 +100,18 @@ def test_markets_that_share_only_common_players_are_still_compared(spark, block_
     ]
     agreement = markets.market_agreement(boards(spark, *rows), 3, block_markets)
     assert tuples(agreement) == [(1, 2, 3, -1.0, 4 / 3)]
+
+
+def test_a_days_drafts_are_its_largest_pick_count_however_often_it_was_loaded(spark):
+    days = {(1, 1): [7, 3, None], (1, 2): [4, 5] * 2, (1, 3): [None, None], (2, 1): [0]}
+    rows = [
+        {"market_id": market, "scrape_date": day(number), "picks": picks}
+        for (market, number), counts in days.items()
+        for picks in counts
+    ]
+    assert tuples(trends.daily_draft_count(table(spark, "adp_snapshots", rows))) == [
+        (1, day(1), 7),
+        (1, day(2), 5),
+        (1, day(3), None),
+        (2, day(1), 0),
+    ]
