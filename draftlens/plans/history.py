@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.dates import DAYS_PER_YEAR, date_spine, decimal_year, trend_day
 from draftlens.functions.ordering import sortable_struct
+from draftlens.operators.change_points import group_change_points
 from draftlens.operators.grouped import GroupModel, group_apply
 from draftlens.operators.huber import group_huber
 from draftlens.operators.joins import null_safe_join
@@ -29,6 +30,25 @@ _PLAYER_DAY = [*MARKET_PLAYER, "scrape_date"]
 _LISTED = ["rk", "adp", "picks", "team", "position"]
 
 
+def change_points(snapshots: DataFrame, min_days: int = 3) -> DataFrame:
+    """The day on which a market changed its mind on each player, and the mean ranks around it.
+
+    A day counts with the player's best rank on it, and each level lasts ``min_days`` listed days at
+    least. ``shift`` is negative for a riser, and ``explained`` says how clear the step is.
+    """
+    listed = snapshots.select(*_PLAYER_DAY, "rk").dropna()
+    days = colocate(listed, MARKET_PLAYER).groupBy(*_PLAYER_DAY).agg(F.min("rk").alias("rk"))
+    return group_change_points(days, MARKET_PLAYER, "scrape_date", "rk", min_days).selectExpr(
+        *MARKET_PLAYER,
+        "n AS days",
+        "scrape_date AS change_date",
+        "before AS rk_before",
+        "after AS rk_after",
+        "after - before AS shift",
+        "explained",
+    )
+
+
 def nested_history(snapshots: DataFrame) -> DataFrame:
     """One row per market and player, holding all of the player's board rows in date order."""
     fields = ["scrape_date", *_LISTED]
