@@ -14,14 +14,14 @@ from draftlens.plans.box_scores import DEFAULT_SCOPE, PlayScope, player_games
 from draftlens.plans.deliveries import FIRST_DAY
 from draftlens.queries import catalog
 from draftlens.session import build_session
-from draftlens.sources import csv_files, filesystem
+from draftlens.sources import csv_files, delivered, filesystem
 from draftlens.sources.results import read_result, scan_folders
 from draftlens.sources.schemas import BOARD, BOARD_HEADERS, TABLES
 from draftlens.sources.tables import read_table, season_scan, store_seasons, stream_table
 from draftlens.streaming.boards import DraftTrend, LatestListings, RankSlopes
 from draftlens.streaming.drafts import DraftActivity, RunningAdp
 from draftlens.streaming.games import LivePoints
-from draftlens.streaming.ingest import PageIngest, SnapshotIngest
+from draftlens.streaming.ingest import FolderIngest, PageIngest, SnapshotIngest
 from draftlens.workspace import temporary_stages
 
 logger = logging.getLogger(__name__)
@@ -77,7 +77,9 @@ class Commands:
 
     def publish_snapshots(self) -> None:
         """Publish the boards as CSV, one folder per date."""
-        csv_files.snapshot_sink(self._table("adp_snapshots"), f"{self.output}/published")
+        boards, dates = self._table("adp_snapshots"), self.options.dates
+        chosen = boards.where(boards.scrape_date.isin(dates)) if dates else boards
+        csv_files.snapshot_sink(chosen, f"{self.output}/published", withdrawn=dates or ())
 
     def player_lookup(self) -> None:
         """Build one row per player from roster.csv and rookies.csv in the data folder."""
@@ -92,6 +94,15 @@ class Commands:
         """Store plays in one folder per season."""
         store_seasons(self._table("play_by_play"), f"{self.output}/plays")
 
+    def screen_plays(self) -> None:
+        """Store the sound plays by season, and quarantine the others with their reasons."""
+        seasons.screen_plays(self._table("play_by_play"), self._table("roster"), self.output)
+
+    def crosswalk(self) -> None:
+        """Resolve drafted names to roster ids, and list the unresolved ones for review."""
+        tables = map(self._table, ("adp_snapshots", "name_aliases", "roster", "play_by_play"))
+        seasons.store_crosswalk(*tables, self.options.season, self.output)
+
     def box_scores(self) -> None:
         """Build the box scores of the given seasons."""
         plays, roster = self._table("play_by_play"), self._table("roster")
@@ -110,9 +121,7 @@ class Commands:
     def accuracy_report(self) -> None:
         """Go from CSV files, or from loaded boards and plays, to the accuracy table and curves."""
         aliases, roster, scope = self._table("name_aliases"), self._table("roster"), self._scope()
-        if not self.options.csv_folder and self._is_stored("board_rows") and self._is_stored(
-            "plays"
-        ):
+        if not self.options.csv_folder and all(map(self._is_stored, ("board_lines", "plays"))):
             seasons.accuracy_from_store(aliases, roster, self.options.data, self.output, scope)
         else:
             plays = self._table("play_by_play")
@@ -133,11 +142,12 @@ class Commands:
     def stream(self) -> None:
         """Run a streaming job, resuming where it last stopped."""
         job_class, followed, *static = STREAMS[self.options.name]
-        job = job_class(self.spark, self.output, *map(self._table, static))
-        files_per_batch = self.options.files_per_batch
-        if followed == "snapshot_files" and self.options.csv_folder:
-            rows = csv_files.snapshot_stream(self.spark, self.options.csv_folder, files_per_batch)
+        folder, files_per_batch = self.options.csv_folder, self.options.files_per_batch
+        if followed == "snapshot_files" and folder:
+            job = FolderIngest(self.spark, self.output, folder)
+            rows = delivered.snapshot_stream(self.spark, folder, files_per_batch)
         else:
+            job = job_class(self.spark, self.output, *map(self._table, static))
             rows = stream_table(self.spark, self.options.data, followed, files_per_batch)
         job.start(rows, self.options.every).awaitTermination()
 
@@ -151,7 +161,7 @@ class Commands:
         if name == "roster" and getattr(self.options, "roster_csv", None):
             return ingest.import_roster(spark, self.options.roster_csv, self.output)
         if not filesystem.exists(spark, f"{data}/{name}.parquet"):
-            if name == "adp_snapshots" and self._is_stored("board_rows"):
+            if name == "adp_snapshots" and self._is_stored("board_lines"):
                 return ingest.loaded_boards(spark, data).select(*BOARD, *BOARD_HEADERS)
             if name == "play_by_play" and self._is_stored("plays"):
                 return season_scan(spark, f"{data}/plays", None)
@@ -163,11 +173,12 @@ class Commands:
         return read_table(spark, data, name)
 
     def _is_stored(self, name: str) -> bool:
-        return filesystem.exists(self.spark, f"{self.options.data}/{name}/_commits")
+        finished = (f"{self.options.data}/{name}/{sign}" for sign in ("_commits", "batch_id=0"))
+        return any(filesystem.exists(self.spark, path) for path in finished)
 
     def _files(self) -> DataFrame:
         if self.options.csv_folder:
-            return csv_files.snapshot_scan(self.spark, self.options.csv_folder)
+            return delivered.snapshot_scan(self.spark, self.options.csv_folder)
         return self._table("snapshot_files")
 
     def _rookies(self) -> DataFrame:
@@ -211,10 +222,14 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.export_ranges).add_argument("--file-per-capture", action="store_true")
     add(Commands.load_snapshots, files)
     add(Commands.correct_snapshots, files)
-    add(Commands.publish_snapshots)
+    publish = add(Commands.publish_snapshots)
+    publish.add_argument("--dates", type=date.fromisoformat, nargs="+", help="replace only these")
     add(Commands.player_lookup)
     add(Commands.import_roster).add_argument("csv", help="a CSV file, or a folder of them")
     add(Commands.store_plays)
+    add(Commands.screen_plays, roster)
+    crosswalk = add(Commands.crosswalk, roster)
+    crosswalk.add_argument("--season", type=int, default=DEFAULT_SCOPE.seasons[0])
     add(Commands.box_scores, roster, scope)
     add(Commands.merge_weeks, scope)
     add(Commands.accuracy, roster, scope)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.plans import drafts, estimates
-from draftlens.sources.batch_tables import KeyedTable
-from draftlens.sources.results import read_partitions, replace_partitions, replace_table
+from draftlens.sources.partitions import KeyedTable, read_partitions, replace_partitions
+from draftlens.sources.results import replace_table
 from draftlens.sources.schemas import BOARD
 from draftlens.workspace import stored, tidy_job
 

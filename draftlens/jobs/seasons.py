@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from draftlens.functions.scoring import MILESTONES
 from draftlens.jobs import ingest
-from draftlens.plans import accuracy, box_scores, seasons
+from draftlens.plans import accuracy, box_scores, crosswalk, play_log, seasons
 from draftlens.plans.box_scores import DEFAULT_SCOPE, MEASURES, PlayScope
-from draftlens.sources.batch_tables import KeyedTable
-from draftlens.sources.results import read_partitions, replace_partitions, replace_table
+from draftlens.sources.partitions import KeyedTable, read_partitions, replace_partitions
+from draftlens.sources.results import replace_table
 from draftlens.sources.tables import season_scan, store_seasons
-from draftlens.workspace import tidy_job
+from draftlens.workspace import stored, tidy_job
 
 _GAME_SCHEMA = ", ".join(
     [
@@ -26,6 +26,38 @@ _TOTAL_SCHEMA = """
     rec_yards bigint, half_ppr double, full_ppr double"""
 
 
+@tidy_job
+def screen_plays(plays: DataFrame, roster: DataFrame, output: str) -> DataFrame:
+    """Split the log into ``<output>/plays``, the sound ones by season, and ``quarantined_plays``.
+
+    ``play_checks``, which is returned, accounts for the rows of every game. A rerun replaces all
+    three. The box-score commands take ``output`` as their data folder.
+    """
+    judged = play_log.judge_plays(plays)
+    store_seasons(play_log.sound_plays(judged), f"{output}/plays", covered=None)
+    replace_table(play_log.quarantined_plays(judged), f"{output}/quarantined_plays")
+    return replace_table(play_log.game_report(judged, roster), f"{output}/play_checks")
+
+
+@tidy_job
+def store_crosswalk(
+    snapshots: DataFrame,
+    aliases: DataFrame,
+    roster: DataFrame,
+    plays: DataFrame,
+    season: int,
+    output: str,
+) -> DataFrame:
+    """Replace ``<output>/crosswalk``, the roster id of each drafted name, and return it.
+
+    ``names_to_review`` lists the unknown and ambiguous names with the candidates that remain.
+    """
+    matches = stored(crosswalk.clue_matches(roster, plays, season))
+    resolved = stored(crosswalk.resolve_names(snapshots, aliases, matches))
+    replace_table(crosswalk.review_list(resolved, matches), f"{output}/names_to_review")
+    return replace_table(resolved.drop(*crosswalk.CLUE), f"{output}/crosswalk")
+
+
 @tidy_job
 def store_box_scores(
     plays: DataFrame, roster: DataFrame, output: str, scope: PlayScope = DEFAULT_SCOPE
@@ -113,6 +145,6 @@ class SeasonBook:
         """
         covered, delivered = self.totals.last_batch_id(), self.games.last_batch_id()
         if delivered > covered:
-            players = self.games.written_after(covered).select("player_id")
+            players = self.games.batches().where(f"batch_id > {covered}").select("player_id")
             games = self.games.read().join(players, "player_id", "left_semi")
             self.totals.write(seasons.season_totals(games), delivered)

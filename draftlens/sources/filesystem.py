@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-from contextlib import closing
-
 from pyspark.sql import SparkSession
 
 
@@ -26,30 +23,23 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def read_text(spark: SparkSession, location: str) -> str:
-    """The content of a small file."""
-    system, path = locate(spark, location)
-    with closing(system.open(path)) as stream:
-        return bytes(stream.readAllBytes()).decode()
-
-
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether a path exists and is not a folder."""
     system, path = locate(spark, location)
     return system.isFile(path)
 
 
-def touch(spark: SparkSession, location: str, text: str = "") -> None:
-    """Create a small file that does not exist yet. Readers see all of it or nothing."""
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty file."""
     system, path = locate(spark, location)
-    if not text:
-        system.createNewFile(path)
-        return
-    _, draft = locate(spark, f"{location.rpartition('/')[0]}/.{uuid.uuid4().hex}")
-    with closing(system.create(draft)) as stream:
-        stream.write(text.encode())
-    if system.exists(path) or not system.rename(draft, path):
-        raise FileExistsError(f"Another writer has made {location}.")
+    system.createNewFile(path)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that nothing has yet."""
+    (system, old), (_, new) = locate(spark, source), locate(spark, target)
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"Cannot rename {source} to {target}. Is there another writer?")
 
 
 def qualified(spark: SparkSession, location: str) -> str:

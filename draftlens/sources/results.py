@@ -8,13 +8,12 @@ never has files taken from under it. A path must have one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from draftlens.operators.joins import union_by_name
 from draftlens.sources import filesystem
 
 
@@ -36,20 +35,17 @@ class CommitLog:
     @contextmanager
     def commit(self) -> Iterator[str]:
         """Give a new folder to fill, and list it if the block ends without an error."""
-        name = folder_name(max((int(name.split("-")[0]) for name in self.names()), default=-1) + 1)
+        number = max((int(name.split("-")[0]) for name in self.names()), default=-1) + 1
+        # A second attempt takes another name.
+        name = f"{number:09d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
         filesystem.touch(self.spark, f"{self.path}/_commits/{name}")
 
 
-def folder_name(*numbers: int) -> str:
-    """A name that sorts by ``numbers``, and that a second attempt will not take again."""
-    return "-".join([*(f"{number:09d}" for number in numbers), uuid.uuid4().hex[:8]])
-
-
-def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``df`` the whole content of the Parquet table at ``path`` and return that table."""
     with CommitLog(df.sparkSession, path).commit() as folder:
-        (partitioned(df, partition_by) if partition_by else df.write).parquet(folder)
+        (partitioned(df, *partition_by) if partition_by else df.write).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
 
 
@@ -61,63 +57,14 @@ def read_result(spark: SparkSession, path: str, schema: str | None = None) -> Da
     return spark.read.load(folders[-1], "parquet", schema)
 
 
-def replace_partitions(
-    df: DataFrame,
-    path: str,
-    column: str,
-    file_format: str = "parquet",
-    covered: Iterable | None = (),
-    **options,
-) -> None:
-    """Replace the partitions by ``column`` that ``df`` has rows for, and keep the others.
-
-    The numbers or dates in ``covered`` are replaced even if ``df`` has no rows for them, and with
-    ``None`` all partitions are. Rows are not shuffled, so rebalance by a column with many values.
-    """
-    spark, log = df.sparkSession, CommitLog(df.sparkSession, path)
-    if covered is None:
-        names = {name for folder in log.folders() for name in _partition_names(spark, folder)}
-    else:
-        names = {f"{column}={value}" for value in covered}
-    with log.commit() as folder:
-        df.write.partitionBy(column).save(folder, file_format, **options)
-        # An empty partition hides its predecessors like any other.
-        for name in names - _partition_names(spark, folder):
-            filesystem.touch(spark, f"{folder}/{name}/_empty")
-
-
-def read_partitions(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str,
-    file_format: str = "parquet",
-    **options,
-) -> DataFrame:
-    """The table that :func:`replace_partitions` keeps: every partition as it was last written."""
-    parts, seen = [], set()
-    for folder in reversed(CommitLog(spark, path).folders()):
-        current = _partition_names(spark, folder) - seen
-        if current:
-            paths = [f"{folder}/{name}" for name in sorted(current)]
-            parts.append(spark.read.load(paths, file_format, schema, basePath=folder, **options))
-            seen |= current
-    return union_by_name([scan_folders(spark, [], schema), *parts])
-
-
-def scan_folders(
-    spark: SparkSession, folders: list[str], schema: StructType | str, **options
-) -> DataFrame:
+def scan_folders(spark: SparkSession, folders: list[str], schema: StructType | str) -> DataFrame:
     """Any number of Parquet folders as one table."""
     if not folders:
         # The filter shows Spark that the table is empty, so it drops joins and unions with it.
         return spark.createDataFrame([], schema).where("false")
-    return spark.read.schema(schema).parquet(*folders, **options)
+    return spark.read.schema(schema).parquet(*folders)
 
 
-def partitioned(df: DataFrame, column: str) -> DataFrameWriter:
+def partitioned(df: DataFrame, *columns: str) -> DataFrameWriter:
     """A writer that gives a small partition one file and shares a large one among many tasks."""
-    return df.hint("rebalance", column).write.partitionBy(column)
-
-
-def _partition_names(spark: SparkSession, folder: str) -> set[str]:
-    return {name for name in filesystem.list_names(spark, folder) if "=" in name}
+    return df.hint("rebalance", *columns).write.partitionBy(*columns)

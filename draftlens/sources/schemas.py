@@ -60,6 +60,9 @@ BOARD_TYPES = {
     "scrape_date": "date",
 }
 
+# What is known of a delivered file without opening it.
+DELIVERY = ["file_id", "market_id", "file_name", "arrived_at"]
+
 # The columns that identify one board, and one player's history in a market.
 BOARD = ["market_id", "scrape_date"]
 MARKET_PLAYER = ["market_id", "player"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from draftlens.sources import filesystem
-from draftlens.sources.results import read_partitions, replace_partitions
+from draftlens.sources.partitions import read_partitions, replace_partitions
 from draftlens.sources.schemas import TABLES
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from draftlens.operators.joins import with_keys_of
-from draftlens.sources.batch_tables import EventHistory, KeyedTable
+from draftlens.sources.partitions import EventHistory, KeyedTable
 from draftlens.workspace import temporary_stages
 
 

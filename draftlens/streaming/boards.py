@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draftlens.operators.joins import with_keys_of
 from draftlens.plans import history, trends
-from draftlens.sources.batch_tables import KeyedTable
+from draftlens.sources.partitions import KeyedTable
 from draftlens.sources.schemas import BOARD, MARKET_PLAYER
 from draftlens.streaming.base import AggregateJob, StreamJob
 
@@ -54,7 +53,7 @@ class DraftTrend(StreamJob):
         self.report = KeyedTable(spark, f"{output}/draft_trend", trends.TREND_SCHEMA, ["market_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        known = with_keys_of(self.windows.read(before=batch_id), batch, ["market_id"])
+        known = self.windows.related(batch, before=batch_id)
         rows = known.unionByName(trends.pick_weights(batch).select(*known.columns))
         kept = rows.join(trends.window_days(rows), BOARD, "left_semi")
         totals = trends.weight_totals(kept, [*trends.LISTING, "scrape_date"])

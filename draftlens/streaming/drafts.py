@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.functions.dates import utc_hour
-from draftlens.operators.joins import null_safe_join, with_keys_of
+from draftlens.operators.joins import null_safe_join
 from draftlens.plans.drafts import DRAFT, league_picks, mean_pick
-from draftlens.sources.batch_tables import EventHistory, KeyedTable
+from draftlens.sources.partitions import EventHistory, KeyedTable
 from draftlens.sources.schemas import MARKET_PLAYER
 from draftlens.streaming.base import StreamJob, admit_events
 
+# Drafts are filed in runs of this many ids, so those that are live together share few folders.
+DRAFTS_PER_PERIOD = 1 << 14
+_DRAFT_PERIOD = f"pmod(draft_id div {DRAFTS_PER_PERIOD}, 256)"
+
 
 class RunningAdp(StreamJob):
     """Keeps each market's season-to-date board.
@@ -29,14 +33,13 @@ class RunningAdp(StreamJob):
         board = """
             market_id bigint, player string, adp decimal(7,2), min_pick int, max_pick int,
             picks bigint, drafts bigint"""
-        self.first_picks = EventHistory(spark, f"{output}/first_picks", first, DRAFT)
+        self.first_picks = EventHistory(spark, f"{output}/first_picks", first, DRAFT, _DRAFT_PERIOD)
         self.counts = KeyedTable(spark, f"{output}/pick_counts", counts, ["market_id"])
         self.board = KeyedTable(spark, f"{output}/board", board, ["market_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         pick_and_draft = "stack(2, player, if(player IS NULL, 0, pick), NULL, 0) AS (player, pick)"
-        day = "coalesce(unix_date(draft_date), 0) AS period"
-        return league_picks(stream).selectExpr(*DRAFT, day, pick_and_draft)
+        return league_picks(stream).selectExpr(*DRAFT, pick_and_draft)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         improved = self.first_picks.write(self._improvements(batch, batch_id), batch_id)
@@ -50,9 +53,7 @@ class RunningAdp(StreamJob):
         taking = [*DRAFT, "player"]
         earlier = self.first_picks.related(batch, before=batch_id)
         counted = earlier.groupBy(*taking).agg(F.expr("min(pick) AS withdrawn"))
-        offered = batch.groupBy(*taking).agg(
-            F.expr("min(pick) AS pick"), F.expr("min(period) AS period")
-        )
+        offered = batch.groupBy(*taking).agg(F.expr("min(pick) AS pick"))
         compared = null_safe_join(offered, counted, taking, "left")
         return compared.where("withdrawn IS NULL OR pick < withdrawn")
 
@@ -60,7 +61,7 @@ class RunningAdp(StreamJob):
         changes = improved.selectExpr(
             *MARKET_PLAYER, "stack(2, pick, 1L, withdrawn, -1L) AS (pick, drafts)"
         ).where("pick IS NOT NULL")
-        known = with_keys_of(self.counts.read(before=batch_id), improved, ["market_id"])
+        known = self.counts.related(improved, before=batch_id)
         totals = known.unionByName(changes).groupBy(*MARKET_PLAYER, "pick")
         return totals.agg(F.expr("sum(drafts) AS drafts")).where("drafts > 0")
 
@@ -90,13 +91,12 @@ class DraftActivity(StreamJob):
         activity = """
             market_id bigint, hour_start timestamp, picks bigint, skipped_picks bigint,
             active_drafts bigint, drafts_started bigint"""
-        self.seen = EventHistory(spark, f"{output}/seen_picks", pick, ["hour"])
+        self.seen = EventHistory(spark, f"{output}/seen_picks", pick, ["hour"], "hour div 86400")
         self.hours = KeyedTable(spark, f"{output}/hours", activity, ["market_id", "hour_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         hour = utc_hour("picked_at").alias("hour")
-        picks = stream.select(*DRAFT, hour, "pick", F.expr("player IS NULL AS skipped"))
-        return picks.withColumn("period", F.expr("floor(hour / 86400)"))
+        return stream.select(*DRAFT, hour, "pick", F.expr("player IS NULL AS skipped"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         picks = admit_events(self.seen, batch, batch_id, ["hour", "market_id"])

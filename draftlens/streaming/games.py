@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from draftlens.plans.features import play_credits
 from draftlens.plans.players import roster_enrich
-from draftlens.sources.batch_tables import EventHistory, KeyedTable
+from draftlens.sources.partitions import EventHistory, KeyedTable
 from draftlens.streaming.base import StreamJob, admit_events
 
+# Games are filed by season and by the week that their id names, if it does.
+_GAME_WEEK = "100L * season + int('0' || regexp_extract(game_id, '^[0-9]+_([0-9]{1,2})_'))"
+
 
 class LivePoints(StreamJob):
     """Keeps each player's points per game. Plays that are equal in every column count once."""
@@ -24,14 +27,15 @@ class LivePoints(StreamJob):
             season int, game_id string, player_id string, full_player_name string, position string,
             credits bigint, points double"""
         self.roster = roster
-        self.seen = EventHistory(spark, f"{output}/credits", credit, ["season", "game_id"])
+        self.seen = EventHistory(
+            spark, f"{output}/credits", credit, ["season", "game_id"], _GAME_WEEK
+        )
         self.totals = KeyedTable(spark, f"{output}/points", total, self._PLAYER_GAME)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         plays = stream.where("game_id IS NOT NULL").withColumn("play", _fingerprint(stream))
         credits = play_credits(plays).fillna({"points": 0})
-        week = F.expr("100L * season + coalesce(week, 0)")
-        return credits.withColumn("period", week).select(*self.seen.schema.names)
+        return credits.select(*self._PLAYER_GAME, "play", "role", "points")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         credits = admit_events(self.seen, batch, batch_id, self._PLAYER_GAME)

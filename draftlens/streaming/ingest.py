@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draftlens.operators.joins import with_keys_of
 from draftlens.operators.ranking import keep_first
 from draftlens.plans import deliveries, pages
 from draftlens.plans.deliveries import FILE
-from draftlens.sources.batch_tables import BatchTable, KeyedTable
+from draftlens.sources.delivered import number_lines
+from draftlens.sources.partitions import BatchTable, KeyedTable
 from draftlens.sources.schemas import BOARD
 from draftlens.streaming.base import StreamJob
 from draftlens.workspace import stored
@@ -31,8 +31,8 @@ class SnapshotIngest(StreamJob):
         return deliveries.csv_files(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        offered = batch.drop("content")
-        known = with_keys_of(self.taken.read(before=batch_id), offered, FILE)
+        offered = deliveries.listing(batch)
+        known = self.taken.related(offered, before=batch_id)
         first = keep_first(offered.unionByName(known), FILE, ["arrived_at", "file_id"])
         new = self.taken.write(first.join(known, "file_id", "left_anti"), batch_id)
 
@@ -45,6 +45,20 @@ class SnapshotIngest(StreamJob):
         return self.rows.read().join(self.taken.read(), "file_id", "left_semi")
 
 
+class FolderIngest(SnapshotIngest):
+    """The same for the :func:`~draftlens.sources.delivered.snapshot_stream` of ``root``."""
+
+    def __init__(self, spark: SparkSession, output: str, root: str):
+        super().__init__(spark, output)
+        self.root = root
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        super().process(number_lines(batch, self.root), batch_id)
+
+
 class PageIngest(StreamJob):
     """Keeps a status per market-day, and the board of the capture that decided it."""
 
@@ -57,7 +71,7 @@ class PageIngest(StreamJob):
         return pages.daily_captures(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        known = with_keys_of(self.status.read(before=batch_id), batch, BOARD)
+        known = self.status.related(batch, before=batch_id)
         parsed = stored(pages.parse_pages(batch))
         outcomes = pages.day_outcomes(pages.page_statuses(parsed))
         merged = stored(pages.merge_outcomes(outcomes.unionByName(known)))

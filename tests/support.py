@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
@@ -69,6 +69,12 @@ def files_under(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def spoil(files: Iterable[Path]) -> None:
+    """Corrupt files on purpose, so that a job fails if it opens one."""
+    sizes = [file.write_bytes(b"?" * file.stat().st_size) for file in files]
+    assert sizes, "There is no such file."
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in a data folder."""
     connection = duckdb.connect()

@@ -8,8 +8,9 @@ from draftlens import cli, workspace
 from draftlens.jobs import drafts, ingest, seasons, trends
 from draftlens.plans.box_scores import PlayScope, player_games
 from draftlens.plans.deliveries import file_audit
-from draftlens.sources import csv_files, filesystem
-from draftlens.sources.results import CommitLog, read_partitions, read_result
+from draftlens.sources import delivered, filesystem
+from draftlens.sources.partitions import read_partitions
+from draftlens.sources.results import CommitLog, read_result
 from tests.boards import CSV_HEADER, csv_file, page, page_row
 from tests.support import day, files_under, moment, table, tuples
 
@@ -74,7 +75,7 @@ def test_a_file_of_zero_bytes_settles_its_day_and_is_audited(spark, tmp_path):
     market.mkdir(parents=True)
     (market / "ADP_2020-03-01.csv").touch()
     (market / "ADP_2020-03-02.csv").write_text(csv_file("2020-03-02", "Abe"))
-    files = csv_files.snapshot_scan(spark, str(market.parent))
+    files = delivered.snapshot_scan(spark, str(market.parent))
     report = ingest.backfill(captures(spark, (1, page())), files, f"{tmp_path}/out", day(1), day(2))
     assert tuples(report, "scrape_date", "status") == [(day(1), "skipped")]
     assert tuples(file_audit(files), "market_id", "file_name", "status") == [
@@ -108,7 +109,7 @@ def test_loaded_boards_are_split_by_date_and_leave_no_stage_behind(spark, tmp_pa
     stages = set(Path(workspace.shared_root(spark)).glob("stage-*"))
     assert tuples(ingest.load_snapshots(files, str(tmp_path), True), "player") == [("A",), ("B",)]
     assert set(Path(workspace.shared_root(spark)).glob("stage-*")) == stages
-    folders = sorted(folder.name for folder in tmp_path.glob("board_rows/*/scrape_date=*"))
+    folders = sorted(folder.name for folder in tmp_path.glob("board_lines/*/verdict=good/*"))
     assert folders == ["scrape_date=2020-03-01", "scrape_date=2020-03-02"]
     audit = read_result(spark, str(tmp_path / "file_audit"))
     assert tuples(audit, "file_id", "status") == [(0, "loaded"), (1, "loaded"), (2, "empty")]

@@ -1,7 +1,6 @@
 """Streaming jobs reach the batch result through any batches, late rows, failures and restarts."""
 
 import os
-from datetime import date
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from draftlens.cli import STREAMS, main
 from draftlens.sources.tables import read_table, stream_table
 from draftlens.streaming.boards import LatestListings
-from draftlens.streaming.drafts import DraftActivity, RunningAdp
+from draftlens.streaming.drafts import DRAFTS_PER_PERIOD, DraftActivity, RunningAdp
 from draftlens.streaming.ingest import PageIngest, SnapshotIngest
 from tests.boards import csv_file, page
 from tests.support import (
@@ -21,6 +20,7 @@ from tests.support import (
     defined,
     files_under,
     moment,
+    spoil,
     table,
     tuples,
 )
@@ -124,14 +124,36 @@ def test_a_lower_pick_that_comes_late_withdraws_the_one_counted(spark, tmp_path)
 @pytest.mark.parametrize(
     "job_class, history", [(RunningAdp, "first_picks"), (DraftActivity, "seen")]
 )
-def test_a_very_late_row_opens_only_its_own_day(spark, tmp_path, job_class, history):
+def test_a_very_late_row_opens_only_its_own_period(spark, tmp_path, job_class, history):
     def batch(*numbers):
-        rows = [{"draft_id": n, "draft_date": day(n), "picked_at": moment(n)} for n in numbers]
+        rows = [{"draft_id": n * DRAFTS_PER_PERIOD, "picked_at": moment(n)} for n in numbers]
         shared = {"market_id": 1, "num_teams": 12, "pick": 1, "player": "Abe"}
         return job.prepare(table(spark, "draft_picks", rows, **shared))
 
-    job = job_class(spark, str(tmp_path))
+    job, alone = (job_class(spark, f"{tmp_path}/{name}") for name in ("all", "alone"))
     job.process(batch(*range(1, 21)), 0)
-    opened = getattr(job, history).related(batch(2, 20, 21), before=1).inputFiles()
-    days = [(day(number) - date(1970, 1, 1)).days for number in (2, 20)]
-    assert sorted(file.split("/")[-2] for file in opened) == [f"part={number}" for number in days]
+    alone.process(batch(2, 20), 0)
+    own = {folder.name for folder in tmp_path.glob("alone/*/*/period=*")}
+    others = [file for file in tmp_path.glob("all/*/*/*/*.parquet") if file.parent.name not in own]
+    assert len(others) == 18
+    spoil(others)
+    found = getattr(job, history).related(batch(2, 20, 21), before=1)
+    assert_same_rows(found, getattr(alone, history).read().drop("period"))
+    before = tuples(job.result())
+    job.process(batch(2, 20), 1)
+    assert tuples(job.result()) == before
+
+
+def test_a_stop_between_two_tables_of_a_batch_counts_no_pick_twice(spark, tmp_path, monkeypatch):
+    def batch(draft_id):
+        shared = {"market_id": 1, "num_teams": 12, "pick": 1, "player": "Abe"}
+        return job.prepare(table(spark, "draft_picks", [{"draft_id": draft_id}], **shared))
+
+    job = RunningAdp(spark, str(tmp_path))
+    job.process(batch(1), 0)
+    with monkeypatch.context() as stopped, pytest.raises(AttributeError):
+        stopped.delattr(job, "board")
+        job.process(batch(2), 1)
+    assert tuples(job.result(), "picks", "drafts") == [(1, 1)]
+    job.process(batch(2), 1)
+    assert tuples(job.result(), "picks", "drafts") == [(2, 2)]
