@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from draftlens.jobs.seasons import accuracy_from_files, accuracy_report
-from draftlens.plans import accuracy, players, seasons, trends
+from draftlens.jobs.seasons import accuracy_from_files, accuracy_report, store_crosswalk
+from draftlens.plans import accuracy, mock_drafts, players, seasons, trends
 from draftlens.plans.box_scores import DEFAULT_SCOPE, player_games
 from draftlens.sources.schemas import BOARD
 from draftlens.sources.tables import read_table
@@ -77,6 +77,19 @@ def trend_vs_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.trend_vs_outcome(trend, aliases, results)
 
 
+def board_mock_draft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 12-team draft that follows each daily board, with the season points of every squad."""
+    snapshots, aliases, results = _linked_tables(spark, data_dir)
+    return mock_drafts.scored_mock_drafts(mock_drafts.mock_drafts(snapshots), aliases, results)
+
+
+def draft_name_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the roster id of each drafted name, with a review list of those that have none."""
+    plays, (season,) = read_table(spark, data_dir, "play_by_play"), DEFAULT_SCOPE.seasons
+    output = new_folder(spark, "crosswalk")
+    return store_crosswalk(*_name_tables(spark, data_dir), plays, season, output)
+
+
 def unmatched_draft_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drafted names that match no season result, or several."""
     roster = read_table(spark, data_dir, "roster")

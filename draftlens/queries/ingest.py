@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.jobs import ingest
+from draftlens.jobs import ingest, seasons
 from draftlens.plans import box_scores, deliveries, pages
 from draftlens.plans.box_scores import DEFAULT_SCOPE
 from draftlens.sources import csv_files
@@ -77,3 +77,9 @@ def season_play_load(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "plays")
     store_seasons(read_table(spark, data_dir, "play_by_play"), path)
     return box_scores.game_inventory(season_scan(spark, path, DEFAULT_SCOPE.seasons))
+
+
+def play_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sound plays, quarantine the rest, and account for the rows of every game."""
+    plays, roster = (read_table(spark, data_dir, name) for name in ("play_by_play", "roster"))
+    return seasons.screen_plays(plays, roster, new_folder(spark, "screened-plays"))

@@ -108,3 +108,8 @@ def player_team_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and give each player's spells with one team and position."""
     snapshots = read_table(spark, data_dir, "adp_snapshots")
     return store_team_spells(snapshots, new_folder(spark, "spells"))
+
+
+def rank_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day that best splits each player's rank history into two levels."""
+    return history.change_points(read_table(spark, data_dir, "adp_snapshots"))
