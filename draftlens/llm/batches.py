@@ -13,12 +13,12 @@ SLICE_BYTES = 2 << 20
 
 
 def text_slices(
-    batches: Iterable[pa.RecordBatch], column: str = "text"
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of ``column``. No text is ever cut."""
+    """The same rows in batches of about ``size`` bytes of ``column``. No text is ever cut."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        starts = run_starts(offsets_of(sizes)[:-1] // SLICE_BYTES)
+        starts = run_starts(offsets_of(sizes)[:-1] // size)
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
 

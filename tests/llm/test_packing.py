@@ -64,7 +64,7 @@ def test_a_full_memory_changes_no_ids(path, encode, monkeypatch):
 
 
 class PlainSearch:
-    """BM25 over dictionaries, for texts by their ids."""
+    """BM25 over dictionaries, for texts by their ids. Of equal texts it finds the first."""
 
     def __init__(self, texts):
         plain = str.maketrans(
@@ -74,6 +74,7 @@ class PlainSearch:
         self.counts = {n: Counter(words_of(text.translate(plain))) for n, text in texts.items()}
         self.lengths = {n: counts.total() for n, counts in self.counts.items()}
         self.mean_length = sum(self.lengths.values()) / len(texts)
+        self.firsts = set({text: n for n, text in sorted(texts.items(), reverse=True)}.values())
         self.having = defaultdict(list)
         for n, counts in self.counts.items():
             for word in counts:
@@ -88,24 +89,25 @@ class PlainSearch:
         for word in shared[:query_terms]:
             frequency = len(self.having[word])
             rarity = math.log(1 + (len(self.counts) - frequency + 0.5) / (frequency + 0.5))
-            for n in self.having[word]:
+            for n in self.firsts.intersection(self.having[word]):
                 repeats, relative = self.counts[n][word], self.lengths[n] / self.mean_length
                 scores[n] += rarity * 2.2 * repeats / (repeats + 1.2 * (0.25 + 0.75 * relative))
         del scores[seed]
         return scores
 
 
-def indexed(docs, query_terms, depth):
-    index = bm25.index_texts(docs, query_terms, depth)
-    return docs.selectExpr("doc_id", "xxhash64(text) AS key").join(index, "key", "left")
+def searched(docs, query_terms, depth):
+    """The search results of the distinct texts, each under its smallest id."""
+    firsts = docs.groupBy(F.xxhash64("text").alias("key")).agg(F.min("doc_id").alias("doc_id"))
+    return firsts.join(bm25.similar_texts(docs, query_terms, depth), "key")
 
 
-def found_scores(docs, query_terms, depth, seeds="true"):
-    rows, found = indexed(docs, query_terms, depth), defaultdict(Counter)
-    asking = rows.where(seeds).selectExpr("doc_id AS seed", "query")
-    for seed, other, score in tuples(bm25.search(asking, rows.select("doc_id", "postings"), depth)):
-        if seed != other:
-            found[seed][other] = score
+def found_scores(docs, query_terms, depth):
+    rows = searched(docs, query_terms, depth).collect()
+    ids = {row.key: row.doc_id for row in rows}
+    found = defaultdict(Counter)
+    for row in rows:
+        found[row.doc_id].update({ids[key]: score for key, score in row.neighbours})
     return found
 
 
@@ -122,27 +124,26 @@ def test_scores_follow_the_formula_with_statistics_of_the_whole_corpus(
     spark, monkeypatch, query_terms, common_terms
 ):
     monkeypatch.setattr(bm25, "_COMMON_TERMS", common_terms)
-    monkeypatch.setattr(bm25, "_BLOCK_POSTINGS", 100)
+    monkeypatch.setattr(bm25, "_BLOCK_BYTES", 500)
     texts = zipf_texts(150)
     plain = PlainSearch(texts)
     found = found_scores(documents(spark, texts.items()).repartition(3), query_terms, None)
-    for seed in texts:
+    for seed in plain.firsts:
         assert found[seed] == pytest.approx(plain.scores(seed, query_terms), rel=1e-5)
 
 
 def test_each_of_very_many_terms_has_its_own_frequency(spark):
     text = " ".join(f"w{n}" for n in range(200_000))
     docs = documents(spark, [(1, f"{text} a"), (2, f"{text} b")])
-    weights = bm25.index_texts(docs, 10**6, None).select(F.inline("postings")).groupBy("weight")
-    assert tuples(weights.count()) == [(pytest.approx(math.log(1.2)), 400_000)]
+    assert found_scores(docs, 10**6, None)[1] == pytest.approx({2: 200_000 * math.log(1.2)})
 
 
 def test_the_pruned_search_recalls_the_exact_neighbours(spark, data_root):
     docs = read_corpus(spark, str(data_root / "sf0.1"), "documents")
     texts = dict(tuples(docs, "doc_id", "text"))
-    plain, found = PlainSearch(texts), found_scores(docs, 4, 12, "doc_id % 20 = 0")
+    plain, found = PlainSearch(texts), found_scores(docs, 4, 12)
     wanted = recalled = 0
-    for seed in (n for n in texts if n % 20 == 0):
+    for seed in (n for n in plain.firsts if n % 20 == 0):
         exact = plain.scores(seed, 4)
         best = [score for _, score in exact.most_common(10)]
         wanted += len(best)
@@ -162,11 +163,11 @@ def test_a_window_takes_the_best_unused_neighbours_of_its_seed():
 
 def test_neighbours_are_the_best_unused_of_the_whole_corpus(spark):
     texts = zipf_texts(40)
-    plain, left = PlainSearch(texts), {n: 4 + n % 5 for n in texts}
-    pool = indexed(documents(spark, texts.items()).repartition(3), 4, None).selectExpr(
-        "doc_id AS row", "doc_id AS lot", "4 + doc_id % 5 AS left", "query", "postings"
+    seeds = searched(documents(spark, texts.items()).repartition(3), 4, None).selectExpr(
+        "doc_id AS row", "doc_id AS lot", "4 + doc_id % 5 AS left", "key", "neighbours"
     )
-    rounds, remaining = fill_windows(pool, 20, depth=None, rounds=None)
+    plain, left = PlainSearch(texts), dict(tuples(seeds, "row", "left"))
+    rounds, remaining = fill_windows(seeds, 20, rounds=None)
     assert len(rounds) > 2
     for _, spans in (window for windows in rounds for window in windows.collect()):
         seed, *neighbours = spans = sorted(spans, key=lambda span: span.offset)
