@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import wraps
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from draftlens.sources import filesystem
@@ -17,6 +19,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _stages_to_remove: ContextVar[dict[DataFrame, str]] = ContextVar("stages_to_remove")
+# Results that belong to no block may be read for as long as the program runs.
+_lasting_stages: dict[DataFrame, str] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -49,10 +53,11 @@ def stored(df: DataFrame, replacing: Iterable[DataFrame] = (), **options: str) -
     Spark then knows its true size before it plans the join. It broadcasts the result if that is
     within ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise, so no hint is needed.
 
-    ``replacing`` lists results that nothing will read again. Those that were stored in the current
-    :func:`temporary_stages` block are removed now. ``options`` go to the Parquet writer.
+    The files go at the end of the current :func:`temporary_stages` block, or else of the program.
+    ``replacing`` lists results that nothing will read again: those that were stored in the same
+    block go now. ``options`` are for the Parquet writer.
     """
-    made = _stages_to_remove.get({})
+    made = _stages_to_remove.get(_lasting_stages)
     result = _store(df, made, **options)
     _remove(df.sparkSession, [made.pop(stage) for stage in replacing if stage in made])
     return result
@@ -74,6 +79,14 @@ def _remove(spark: SparkSession, stages: Iterable[str]) -> None:
         system.delete(path, True)
 
 
+@atexit.register
+def _remove_lasting_stages() -> None:
+    # The JVM is gone first if the program was interrupted.
+    with suppress(Py4JError, ConnectionError):
+        for stage, folder in _lasting_stages.items():
+            _remove(stage.sparkSession, [folder])
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each write in the block as soon as that write ends.
@@ -96,7 +109,7 @@ def temporary_stages(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     block must be written out before it ends, or passed to the function that the block is given,
     which stores them so that they outlast it.
     """
-    outer, made = _stages_to_remove.get({}), {}
+    outer, made = _stages_to_remove.get(_lasting_stages), {}
     token = _stages_to_remove.set(made)
     try:
         yield lambda df, **options: _store(df, outer, **options)

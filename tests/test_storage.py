@@ -1,5 +1,7 @@
 """CSV and Parquet storage: nothing is lost, and a rewrite touches only what it should."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -111,6 +113,29 @@ def test_only_stages_made_in_the_block_are_removed(spark):
     assert kept.count() == 3
 
 
+def test_a_replaced_stage_goes_at_once_unless_it_is_from_outside_the_block(spark):
+    root = Path(workspace.shared_root(spark))
+    outside = workspace.stored(spark.range(3))
+    with workspace.temporary_stages(spark):
+        first = workspace.stored(outside, replacing=[outside])
+        folders = len(list(root.iterdir()))
+        second = workspace.stored(first, replacing=[first, spark.range(1)])
+        assert len(list(root.iterdir())) == folders
+        assert outside.count() == second.count() == 3
+
+
+def test_other_stages_go_when_the_program_ends(tmp_path):
+    (tmp_path / "stage-of-another-run").mkdir()
+    program = f"""
+from draftlens import session, workspace
+spark = session.build_session("local[1]", {{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+assert workspace.stored(spark.range(3)).count() == 3
+spark.stop()
+"""
+    subprocess.run([sys.executable, "-c", program], cwd=Path(__file__).parents[1], check=True)
+    assert [folder.name for folder in tmp_path.glob("stage-*")] == ["stage-of-another-run"]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
