@@ -50,7 +50,8 @@ class Commands:
     def backfill(self) -> None:
         """Store a CSV snapshot for every market-day that lacks one."""
         captures, interval = self._table("captured_pages"), (self.options.start, self.options.end)
-        days = ingest.backfill(captures, self._files(), self.output, *interval)
+        files = self._files(delivered.snapshot_names)
+        days = ingest.backfill(captures, files, self.output, *interval)
         days.groupBy("status").count().show()
 
     def refresh(self) -> None:
@@ -176,9 +177,9 @@ class Commands:
         finished = (f"{self.options.data}/{name}/{sign}" for sign in ("_commits", "batch_id=0"))
         return any(filesystem.exists(self.spark, path) for path in finished)
 
-    def _files(self) -> DataFrame:
+    def _files(self, scan: Callable = delivered.snapshot_scan) -> DataFrame:
         if self.options.csv_folder:
-            return delivered.snapshot_scan(self.spark, self.options.csv_folder)
+            return scan(self.spark, self.options.csv_folder)
         return self._table("snapshot_files")
 
     def _rookies(self) -> DataFrame:

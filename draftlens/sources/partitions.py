@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -120,7 +120,11 @@ class BatchTable:
 
 
 class KeyedTable(BatchTable):
-    """A table in which a batch replaces all earlier rows of the keys that it holds."""
+    """A table in which a batch replaces all earlier rows of the keys that it holds.
+
+    A write costs as much as its batch. A read scans the keys of all batches, and whole rows only in
+    those that still hold a current one.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         super().__init__(spark, path, schema)
@@ -139,7 +143,8 @@ class KeyedTable(BatchTable):
             # Batch 0, often a bulk load, stays out of the aggregate and so need not be shuffled.
             changes = rows.where("batch_id > 0").groupBy(*self.keys)
             newest = stored(changes.agg(F.max("batch_id").alias("newest_batch")))
-            rows = null_safe_join(rows, newest, self.keys, "left")
+            live = rows.where(F.col("batch_id").isin(0, *_values(newest, F.col("newest_batch"))))
+            rows = null_safe_join(live, newest, self.keys, "left")
             rows = rows.where("batch_id = coalesce(newest_batch, 0)")
         return rows.select(self.schema.names)
 
@@ -165,14 +170,19 @@ class EventHistory(BatchTable):
         """The rows of earlier batches that share their keys with a row of ``batch``."""
         rows = self.read(before)
         if before > 0:
-            periods = [period for (period,) in batch.select(self._period).distinct().collect()]
-            rows = with_keys_of(rows.where(F.col("period").isin(periods)), batch, self.keys)
+            nearby = rows.where(F.col("period").isin(_values(batch, self._period)))
+            rows = with_keys_of(nearby, batch, self.keys)
         return rows.drop("period")
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         partitioned(rows, "period").parquet(folder)
 
 
+def _values(rows: DataFrame, partition: Column) -> list[int]:
+    """The distinct values of a partition column, as literals by which Spark can prune a scan."""
+    return [value for (value,) in rows.select(partition).distinct().collect()]
+
+
 def _current_partitions(spark: SparkSession, path: str) -> dict[str, str]:
     """The newest folder of each partition, by its name."""
     return {

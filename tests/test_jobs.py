@@ -76,8 +76,10 @@ def test_a_file_of_zero_bytes_settles_its_day_and_is_audited(spark, tmp_path):
     (market / "ADP_2020-03-01.csv").touch()
     (market / "ADP_2020-03-02.csv").write_text(csv_file("2020-03-02", "Abe"))
     files = delivered.snapshot_scan(spark, str(market.parent))
-    report = ingest.backfill(captures(spark, (1, page())), files, f"{tmp_path}/out", day(1), day(2))
-    assert tuples(report, "scrape_date", "status") == [(day(1), "skipped")]
+    pages, output = captures(spark, (1, page())), f"{tmp_path}/out"
+    for known in (files, delivered.snapshot_names(spark, str(market.parent))):
+        report = ingest.backfill(pages, known, output, day(1), day(2))
+        assert tuples(report, "scrape_date", "status") == [(day(1), "skipped")]
     assert tuples(file_audit(files), "market_id", "file_name", "status") == [
         (1, "ADP_2020-03-01.csv", "empty"),
         (1, "ADP_2020-03-02.csv", "loaded"),

@@ -52,6 +52,15 @@ def test_a_read_opens_no_later_batch(spark, tmp_path):
     assert tuples(stored.read(before=2)) == [(0,), (1,)]
 
 
+def test_whole_rows_are_read_only_from_batches_that_still_count(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "id long, version int", ["id"])
+    for version, size in enumerate([3, 2, 1, 1, 1]):
+        stored.write(spark.range(size).withColumn("version", F.lit(version)))
+    current = stored.read()
+    spoil(tmp_path.glob("batch_id=[23]/*.parquet"))
+    assert tuples(current) == [(0, 4), (1, 1), (2, 0)]
+
+
 def test_a_history_finds_a_key_in_every_batch_and_opens_no_other_period(spark, tmp_path):
     history = EventHistory(spark, str(tmp_path), "key long, value long", ["key"], "key div 2")
     for number in range(4):
