@@ -23,6 +23,8 @@ from draftlens.llm.frames import document_key, named
 _HEAD_BYTES = 1024
 _MAX_RANGES = 1 << 14
 _SAMPLES_PER_RANGE = 24
+# Sampled ranges differ in size, which evens out over several.
+_TRIES_PER_TASK = 4
 # What a text costs in a trie beside its bytes.
 _NODE_BYTES = 400
 _LOTS = 1 << 40
@@ -113,8 +115,9 @@ def later_copies(docs: DataFrame, trie_bytes: int = 32 << 20) -> DataFrame:
         return pa.concat_tables([found, settled.select(_COPIES.names).cast(_COPIES)])
 
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    routed = route_to_tries(docs, partitions, trie_bytes).repartitionById(partitions, "trie")
-    return routed.groupBy("trie").applyInArrow(judge, "id long, version long").distinct()
+    routed = route_to_tries(docs, _TRIES_PER_TASK * partitions, trie_bytes)
+    by_trie = routed.repartitionById(partitions, "trie").groupBy("trie")
+    return by_trie.applyInArrow(judge, "id long, version long").distinct()
 
 
 def route_to_tries(docs: DataFrame, least: int, trie_bytes: int) -> DataFrame:
@@ -151,7 +154,9 @@ def route_to_tries(docs: DataFrame, least: int, trie_bytes: int) -> DataFrame:
                 trie, load = RadixTrie(), 0
         yield from routed(trie)
 
-    return texts.mapInArrow(combine, "trie int, id long, version long, text binary")
+    # A task that is run again must settle the same rows, in whatever order they reach it.
+    in_order = texts.sortWithinPartitions("id", "version")
+    return in_order.mapInArrow(combine, "trie int, id long, version long, text binary")
 
 
 def _borders(texts: DataFrame, total: int, ranges: int) -> list[bytes]:
