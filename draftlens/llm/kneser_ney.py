@@ -270,9 +270,10 @@ def _requests(texts: DataFrame, model: LanguageModel, lanes: Sequence[int]) -> D
                 ["key", "tokens", "copies", "log"],
             )
             settled, shard = pa.ListArray.from_arrays([0, len(sums)], sums), task % known.shards
-            route = [{"shard": shard, "lane": task % lanes[shard]}]
+            route = {"shard": shard, "lane": task % lanes[shard]}
+            carrier = pa.RecordBatch.from_pylist([route], packets.schema)
             yield packets.append_column("settled", pa.nulls(len(packets), settled.type))
-            yield pa.RecordBatch.from_pylist(route, packets.schema).append_column("settled", settled)
+            yield carrier.append_column("settled", settled)
 
     rows = texts.select("key", "text", F.spark_partition_id().alias("task"))
     return rows.mapInArrow(request, _REQUEST_SCHEMA)
