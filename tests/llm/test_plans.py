@@ -11,17 +11,30 @@ BUILT_IN_ONLY = [
     queries.texts_without_boilerplate,
     queries.host_rule_verdicts,
     queries.document_shards,
+    queries.archived_pages,
+]
+WITH_PYTHON = [
+    queries.embedding_groups,
+    queries.simhash_groups,
+    queries.texts_without_repeats,
+    queries.packed_pieces,
+    queries.token_round_trips,
+    queries.perplexity_verdicts,
+    queries.filter_interactions,
+    queries.compressed_vectors,
 ]
-SEARCHES = [queries.embedding_groups, queries.simhash_groups, queries.texts_without_repeats]
 
 
-@pytest.mark.parametrize("query", BUILT_IN_ONLY + SEARCHES)
+@pytest.mark.parametrize("query", BUILT_IN_ONLY + WITH_PYTHON)
 def test_joins_have_keys_and_python_runs_only_where_meant(
     spark, data_root, monkeypatch, capsys, query
 ):
-    store = workspace._store
-    monkeypatch.setattr(workspace, "_store", lambda df, made: df.explain() or store(df, made))
+    def explain_and_store(df, made, store=workspace._store, **options):
+        df.explain()
+        return store(df, made, **options)
+
+    monkeypatch.setattr(workspace, "_store", explain_and_store)
     query(spark, str(data_root / "sf0.001")).explain()
     plans = capsys.readouterr().out
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plans)
-    assert bool(re.search("InArrow|ArrowEvalPython|InPandas", plans)) == (query in SEARCHES)
+    assert bool(re.search("InArrow|ArrowEvalPython|InPandas", plans)) == (query in WITH_PYTHON)

@@ -90,7 +90,8 @@ def test_odd_rows_match_plain_kmeans(spark, tmp_path, count):
     faulty = [[value] + [0.0] * 31 for value in (None, math.nan, math.inf, -math.inf)]
     faulty += [None, [], [1.0] * 31, [1.0] * 48]
     odd = [{"vec_id": 1, "embedding": vector, "label": 0} for vector in faulty]
-    with_clashes(vectors(spark, values, sound + odd)).write.parquet(f"{tmp_path}/embeddings.parquet")
+    given_rows = with_clashes(vectors(spark, values, sound + odd))
+    given_rows.write.parquet(f"{tmp_path}/embeddings.parquet")
     expected = plain_kmeans(vectors(spark, values, sound).collect())
     assert Counter(tuples(queries.compressed_vectors(spark, str(tmp_path)))) == expected
 

@@ -112,10 +112,12 @@ def test_foreign_revisits_are_resolved_by_verified_digests(spark, tmp_path):
 
 def test_odd_pages_match_a_plain_version(spark, pages, tmp_path):
     pages.write.parquet(f"{tmp_path}/pages.parquet")
-    rows, expected = [(row.page_id, (row.html or "").encode()) for row in pages.collect()], Counter()
+    rows = [(row.page_id, (row.html or "").encode()) for row in pages.collect()]
+    expected = Counter()
     for page_id, payload in rows:
         first = min(other for other, same in rows if same == payload and other is not None)
-        kind = ("revisit", first) if len(payload) >= 100 and page_id != first else ("response", None)
+        repeats = len(payload) >= 100 and page_id != first
+        kind = ("revisit", first) if repeats else ("response", None)
         expected[(page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind)] += 1
     assert Counter(tuples(queries.archived_pages(spark, str(tmp_path)))) == expected
 
