@@ -4,18 +4,25 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from draftlens.llm.batches import byte_strings, flat_bytes, offsets_of, ranges
+from draftlens.llm.pieces import SPLIT_PATTERN
 from draftlens.llm.words import SPACE
 
+# Words of under 16 bytes are remembered in a table of this size, and their ids in this much room.
+_SLOT_BITS = 21
 _REMEMBERED_BYTES = 32 << 20
-_WORDS_PER_CALL = 24
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([256**size - 1 for size in range(9)], np.uint64)
+# Every version of Unicode gives these characters the same classes.
+_LATIN_WORD = r"^ [!-~¡-ɏ]+$"
 # The first bytes of all white space outside ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _BEGINS_WORD = (np.arange(256) > SPACE) & ~np.isin(np.arange(256), _WIDE_SPACE_LEADS)
@@ -55,10 +62,11 @@ class WordCachingTokenizer:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         spellings = "".join(sorted(vocabulary, key=vocabulary.get)).translate(_SPELT_BYTES)
         self._token_data = np.frombuffer(spellings.encode("latin-1", "replace"), np.uint8)
-        self._words: list[pa.Array] = []
-        # Word i has the ids from _offsets[i] up to _offsets[i + 1]. Both arrays have spare room.
-        self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
-        self._room = _REMEMBERED_BYTES
+        self._by_rank = self._rank_encoding(settings)
+        # A slot has the two halves of a word, and where its ids start, shifted, plus their number.
+        self._low, self._high = np.zeros((2, 1 << _SLOT_BITS), np.uint64)
+        self._spans = np.zeros(1 << _SLOT_BITS, np.int64)
+        self._ids, self._used = np.empty(0, np.uint32), 0
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets. A null text has none."""
@@ -66,10 +74,8 @@ class WordCachingTokenizer:
         is_cut = _safe_cuts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = byte_strings(data, cuts).dictionary_encode()
-        entries = self._look_up(words.dictionary)
-        starts, stops = self._offsets[entries], self._offsets[entries + 1]
-        starts, sizes = (values.take(words.indices) for values in (starts, stops - starts))
+        spans = self._look_up(data, cuts)
+        starts, sizes = spans >> 32, spans & 0xFFFFFFFF
         return self._ids[ranges(starts, sizes)], offsets_of(sizes)[np.searchsorted(cuts, offsets)]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -78,38 +84,68 @@ class WordCachingTokenizer:
         data = self._token_data[ranges(offsets_of(self._token_bytes).take(ids, mode="clip"), sizes)]
         return byte_strings(data, offsets_of(sizes)[offsets])
 
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        """The entry of each distinct word. Once memory is full, new ones last for one call."""
-        remembered = pa.chunked_array(self._words, words.type)
-        wanted = pc.index_in(remembered, words).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(wanted >= 0)
-        entries = np.full(len(words), -1)
-        entries[wanted[hits]] = hits
-        new = words.filter(entries < 0)
-        entries[entries < 0] = len(remembered) + np.arange(len(new))
-        ids, offsets = self._encode_new(new)
-        used = self._offsets[len(remembered)]
-        self._ids = _written(self._ids, used, ids)
-        self._offsets = _written(self._offsets, len(remembered), used + offsets)
+    def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """The span of ids of each word. Those that cannot be remembered last for one call."""
+        low, high = _halves(data, cuts)
+        slots = ((high * _GOLDEN_RATIO + low) * _GOLDEN_RATIO >> 64 - _SLOT_BITS).view(np.int64)
+        spans = self._spans[slots]
+        missed = np.flatnonzero((self._low[slots] != low) | (self._high[slots] != high))
+        new = byte_strings(data, cuts).take(missed).dictionary_encode()
+        ids, new_spans = self._encode_new(new.dictionary)
+        self._ids = _written(self._ids, self._used, ids)
+        spans[missed] = new_spans.take(new.indices) + (self._used << 32)
         # The words that come first are the common ones, so none is ever replaced.
-        if self._room > 0 and len(new):
-            self._words.append(new)
-            self._room -= new.nbytes + ids.nbytes + offsets.nbytes
-        return entries
+        if self._used * self._ids.itemsize < _REMEMBERED_BYTES:
+            fit = missed[(self._spans[slots[missed]] == 0) & (cuts[missed + 1] - cuts[missed] < 16)]
+            free, first = np.unique(slots[fit], return_index=True)
+            for table, values in ((self._low, low), (self._high, high), (self._spans, spans)):
+                table[free] = values[fit[first]]
+            self._used += len(ids)
+        return spans
 
     def _encode_new(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and their offsets. Words share a call where they could be cut apart again."""
-        data, offsets = flat_bytes(words)
-        begins = offsets[:-1]
-        joins = _safe_cuts(data)[begins] & (np.diff(offsets) > 1)
-        joins[::_WORDS_PER_CALL] = False
-        text = data.tobytes()
-        encodings = (
-            self._tokenizer.encode_batch_fast([text[a:b].decode()], add_special_tokens=False)[0]
-            for a, b in pairwise([*begins[~joins].tolist(), len(text)])
+        """Ids, and each word's span in them. Latin words share a call, as a space leads each."""
+        latin = pc.match_substring_regex(words.cast(pa.large_string()), _LATIN_WORD)
+        latin = latin.to_numpy(zero_copy_only=False) & (self._by_rank is not None)
+        text = flat_bytes(words.filter(latin))[0].tobytes().decode()
+        ids = self._by_rank.encode_ordinary(text) if text else []
+        others = words.filter(~latin).cast(pa.large_string()).to_pylist()
+        for encoding in self._tokenizer.encode_batch_fast(others, add_special_tokens=False):
+            ids += encoding.ids
+        ids, order = np.array(ids, np.uint32), np.argsort(~latin, kind="stable")
+        borders = offsets_of(pc.binary_length(words).to_numpy()[order])
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), borders)
+        spans = np.empty(len(words), np.int64)
+        spans[order] = offsets[:-1] << 32 | np.diff(offsets)
+        return ids, spans
+
+    def _rank_encoding(self, settings: dict) -> tiktoken.Encoding | None:
+        """A faster encoder that merges by id, if that provably gives the tokenizer's result.
+
+        It does if the merges make ever higher ids, and each token's own text becomes that token.
+        """
+        vocabulary, merges = settings["model"]["vocab"], settings["model"]["merges"]
+        made = ["".join(merge).replace(" ", "") for merge in merges]
+        in_order = all(vocabulary[a] < vocabulary[b] for a, b in pairwise(made))
+        whole = all(len(self._tokenizer.model.tokenize(token)) == 1 for token in made)
+        if not in_order or not whole or settings["model"].get("ignore_merges"):
+            return None
+        tokens = [*map(chr, [*_PRINTABLE, *_SPELT_BYTES]), *made]
+        ranks = {own.translate(_SPELT_BYTES).encode("latin-1"): vocabulary[own] for own in tokens}
+        return tiktoken.Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+
+
+def _halves(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two numbers that hold each word's first 15 bytes and its length, up to 16."""
+    padded = np.concatenate([data, np.zeros(16, np.uint8)])
+    eights = np.ndarray(len(data) + 8, "<u8", padded, strides=(1,))
+    begins, sizes = cuts[:-1], np.minimum(np.diff(cuts), 16)
+    low, high = eights[begins] & _FIRST_BYTES.take(sizes, mode="clip"), sizes.astype(np.uint64)
+    long = np.flatnonzero(sizes > 8)
+    high[long] |= (eights[begins[long] + 8] & _FIRST_BYTES[sizes[long] - 8]) << 8
+    return low, high
 
 
 def _written(array: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:

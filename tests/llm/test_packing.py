@@ -1,5 +1,6 @@
 """Packed sequences: complete, tight, and made of related documents."""
 
+import json
 import math
 import string
 import zlib
@@ -56,6 +57,27 @@ def test_remembered_words_give_the_ids_of_whole_texts(caching, encode, texts):
     assert caching.decode(ids, offsets).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_latin_character_is_split_as_the_tokenizer_does(caching, encode):
+    text = " ".join(f"{chr(code)}a{chr(code) * 2}1{chr(code)}'s" for code in range(0x300))
+    assert caching.encode(pa.array([text]))[0].tolist() == encode(text)
+
+
+def test_words_that_share_a_slot_or_their_first_bytes_are_told_apart(path, encode, monkeypatch):
+    monkeypatch.setattr(tokens, "_SLOT_BITS", 4)
+    caching = tokens.WordCachingTokenizer(Path(path).read_text(encoding="utf-8"))
+    words = [f"{'a' * n}{last} {'.' * n}{end}" for n in range(20) for last, end in ("b!", "c\0")]
+    for text in [" ".join(words), " ".join(reversed(words))] * 2:
+        assert caching.encode(pa.array([text]))[0].tolist() == encode(text)
+
+
+def test_a_vocabulary_whose_ids_are_not_its_ranks_is_merged_by_its_own_list(path):
+    settings = json.loads(Path(path).read_text(encoding="utf-8"))
+    settings["model"]["merges"][:50] = settings["model"]["merges"][49::-1]
+    definition, text = json.dumps(settings), prose(1, 500)
+    ids, _ = tokens.WordCachingTokenizer(definition).encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_str(definition).encode(text).ids
+
+
 def test_a_full_memory_changes_no_ids(path, encode, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 2000)
     caching = tokens.WordCachingTokenizer(Path(path).read_text(encoding="utf-8"))
