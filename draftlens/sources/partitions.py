@@ -80,7 +80,9 @@ def read_partitions(
     folders = sorted(_current_partitions(spark, path).values())
     if not folders:
         return scan_folders(spark, [], schema)
-    return spark.read.load(folders, file_format, schema, basePath=path, **options).drop("batch_id")
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = spark.read.load(folders, file_format, declared, basePath=path, **options)
+    return rows.select(declared.names)
 
 
 class BatchTable:
