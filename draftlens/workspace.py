@@ -17,6 +17,8 @@ from draftlens.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Ten thousand texts make a batch of tens of MB, which an executor holds several times off its heap.
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
 
 _stages_to_remove: ContextVar[dict[DataFrame, str]] = ContextVar("stages_to_remove")
 # Results that belong to no block may be read for as long as the program runs.
@@ -66,7 +68,8 @@ def stored(df: DataFrame, replacing: Iterable[DataFrame] = (), **options: str) -
 def _store(df: DataFrame, made: dict[DataFrame, str], **options: str) -> DataFrame:
     spark = df.sparkSession
     path = new_folder(spark, "stage")
-    with releasing_shuffles(spark):
+    batch_bytes = spark.conf.get(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+    with releasing_shuffles(spark), _setting(spark, _ARROW_BATCH_SETTING, batch_bytes):
         df.write.options(**options).parquet(path)
     result = spark.read.schema(df.schema).parquet(path)
     made[result] = path
@@ -93,12 +96,21 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
     Otherwise they stay on the executors' disks until some later garbage collection.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        yield
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 @contextmanager

@@ -5,6 +5,7 @@ import sys
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from draftlens import workspace
@@ -124,6 +125,19 @@ def test_a_replaced_stage_goes_at_once_unless_it_is_from_outside_the_block(spark
         assert outside.count() == second.count() == 3
 
 
+def test_long_rows_reach_python_in_small_batches_unless_the_session_says_otherwise(spark, setting):
+    def largest_batch():
+        texts = spark.range(300, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+        sizes = texts.mapInArrow(
+            lambda batches: (pa.record_batch({"n": [len(batch)]}) for batch in batches), "n long"
+        )
+        return max(tuples(workspace.stored(sizes)))
+
+    assert largest_batch() < (70,)
+    setting("spark.sql.execution.arrow.maxBytesPerBatch", "40m")
+    assert largest_batch() == (300,)
+
+
 def test_other_stages_go_when_the_program_ends(tmp_path):
     (tmp_path / "stage-of-another-run").mkdir()
     program = f"""
