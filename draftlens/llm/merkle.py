@@ -6,13 +6,17 @@ their trees alone, long after one of them is gone.
 
 A paragraph is a line. A section ends at a blank line, and also at about every eighth paragraph,
 chosen by its digest. So a text without blank lines has sections too, and an inserted paragraph
-changes only its own. Everything is a built-in expression whose cost is that of sorting the
-paragraphs, and a document never leaves its row.
+changes only its own.
+
+A paragraph also lists a short hash of each of its sentences. These narrow an edit down within the
+paragraphs that differ, but no digest rests on them. Everything is a built-in expression whose cost
+is that of sorting the nodes, and a document never leaves its row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +26,9 @@ from draftlens.operators.ranking import keep_first
 
 # An eighth of all hexadecimal digests sort before this.
 _CLOSING_DIGESTS = "2"
+# A sentence runs through its closing marks and the spaces after them, so none of a text is left out.
+_STOPS = ".!?。！？"
+_SENTENCE = f"(?:[^{_STOPS}]++[{_STOPS}]*+|[{_STOPS}]++) *+"
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -76,14 +83,15 @@ def compare_versions(before: DataFrame, after: DataFrame) -> DataFrame:
 def merkle_tree(text: Column) -> Column:
     """A struct of the ``root`` digest, the ``size`` of the text and its ``sections``.
 
-    A section has a ``digest`` and ``paragraphs``. A paragraph has a ``digest``, a ``number`` from 0
-    and a ``size``. Sizes count code points, and one more for the end of each paragraph.
+    A section has a ``digest`` and ``paragraphs``. A paragraph has a ``digest``, a ``number`` from
+    0, a ``size`` and ``sentences``. A sentence has a 64-bit ``digest``, its ``paragraph``, its
+    ``number`` there and a ``size``. Sizes count code points, and one more for a paragraph's end.
     """
     text = F.coalesce(text, F.lit(""))
 
     def leaf(paragraph: Column, number: Column) -> Column:
-        size = F.length(paragraph).cast("long") + 1
-        return _node("p", paragraph, number=number, size=size)
+        size, sentences = F.length(paragraph).cast("long") + 1, _sentences(paragraph, number)
+        return _node("p", paragraph, number=number, size=size, sentences=sentences)
 
     def section(paragraphs: Column) -> Column:
         return _node("s", F.array_join(paragraphs["digest"], ""), paragraphs=paragraphs)
@@ -106,31 +114,36 @@ def compare_trees(old: Column, new: Column) -> Column:
     """A struct of the ``likeness`` of two trees, and of what was ``removed`` and ``added``.
 
     These two list runs of paragraphs, by the ``first`` and ``last`` number in the old and the new
-    text. Of equal paragraphs or sections, the later ones are the surplus. ``likeness`` is the share
-    of both texts' size that lies in common branches, where each root counts as one more code point.
-    So it is 1 for equal texts only, just below 1 if paragraphs have only moved, and 0 if they share
-    none.
-    """
+    text. ``removed_sentences`` and ``added_sentences`` list what has changed within them, by
+    ``paragraph`` and ``number``. Of equal nodes, the later ones are the surplus.
 
-    def opened(tree: Column, other: Column) -> Column:
-        return F.flatten(_surplus(tree["sections"], other["sections"])["paragraphs"])
+    ``likeness`` is the share of both texts' size that lies in common branches, where each root
+    counts as one more code point. So it is 1 for equal texts only, just below 1 if paragraphs or
+    sentences have only moved, and 0 if the texts share none.
+    """
 
-    def unmatched(sides: Column) -> Column:
-        ours, theirs = sides[0], sides[1]
-        return F.array(_surplus(ours, theirs), _surplus(theirs, ours))
+    def changed_within(sides: Column, children: str) -> Column:
+        return _unmatched(F.transform(sides, lambda nodes: F.flatten(nodes[children])))
 
-    def summary(sides: Column) -> Column:
-        changed = F.aggregate(F.flatten(sides)["size"], F.lit(2).cast("long"), lambda a, b: a + b)
+    def summary(paragraphs: Column, sentences: Column) -> Column:
+        sizes = F.flatten(sentences)["size"]
+        changed = F.aggregate(sizes, F.lit(2).cast("long"), lambda a, b: a + b)
         share = F.when(differ, changed / (old["size"] + new["size"] + 2)).otherwise(0.0)
         return F.struct(
             (1 - share).alias("likeness"),
-            _spans(sides[0]).alias("removed"),
-            _spans(sides[1]).alias("added"),
+            _spans(paragraphs[0]).alias("removed"),
+            _spans(paragraphs[1]).alias("added"),
+            _places(sentences[0]).alias("removed_sentences"),
+            _places(sentences[1]).alias("added_sentences"),
         )
 
+    def narrow(paragraphs: Column) -> Column:
+        return let(changed_within(paragraphs, "sentences"), partial(summary, paragraphs))
+
     differ = old["root"] != new["root"]
-    sides = let(F.array(opened(old, new), opened(new, old)), unmatched)
-    return let(F.when(differ, sides).otherwise(F.array(F.array(), F.array())), summary)
+    sections = _unmatched(F.array(old["sections"], new["sections"]))
+    opened = F.when(differ, sections).otherwise(F.array(F.array(), F.array()))
+    return let(changed_within(opened, "paragraphs"), narrow)
 
 
 def _digest(level: str, content: Column) -> Column:
@@ -143,20 +156,55 @@ def _node(level: str, content: Column, **fields: Column) -> Column:
     return F.struct(_digest(level, content).alias("digest"), *others)
 
 
-def _surplus(ours: Column, theirs: Column) -> Column:
-    """Our nodes, in order, that are left once each of theirs has cancelled one of its digest."""
+def _sentences(paragraph: Column, place: Column) -> Column:
+    def sentence(text: Column, number: Column) -> Column:
+        return F.struct(
+            F.xxhash64(text).alias("digest"),
+            place.alias("paragraph"),
+            number.alias("number"),
+            F.length(text).alias("size"),
+        )
+
+    ended = F.concat(paragraph, F.lit("\n"))
+    return F.transform(F.regexp_extract_all(ended, F.lit(_SENTENCE), 0), sentence)
 
-    def entry(node: Column, place: Column) -> Column:
-        return F.struct(node["digest"].alias("digest"), place.alias("place"))
+
+def _unmatched(sides: Column) -> Column:
+    """Two lists of nodes, in order, once nodes of equal digest have cancelled each other in pairs.
+
+    One sort serves both. The first list's places count back from its end, which tells them apart.
+    """
 
     def left_over(equal: Column) -> Column:
-        cancelled = F.size(F.filter(equal, lambda other: other["place"] < 0))
-        return F.slice(equal["place"], 2 * cancelled + 1, F.size(equal))
+        def surplus(n_old: Column) -> Column:
+            n_new = F.size(equal) - n_old
+            skipped = F.when(n_old > n_new, n_new).otherwise(2 * n_old)
+            return F.slice(equal["place"], skipped + 1, F.abs(n_old - n_new))
+
+        paired = let(F.size(F.filter(equal["place"], lambda at: at < 0)), surplus)
+        return F.when(F.size(equal) == 1, equal["place"]).otherwise(paired)
+
+    def cancel(both: Column) -> Column:
+        old, new = both[0], both[1]
+
+        def entry(digest: Column, at: Column) -> Column:
+            return F.struct(digest.alias("digest"), (at - F.size(old)).alias("place"))
+
+        def nodes(places: Column) -> Column:
+            return F.array(
+                F.transform(F.filter(places, lambda at: at < 0), lambda at: F.element_at(old, at)),
+                F.transform(F.filter(places, lambda at: at >= 0), lambda at: new[at]),
+            )
+
+        entries = F.sort_array(F.transform(F.concat(old["digest"], new["digest"]), entry))
+        groups = _runs(entries, lambda one, other: one["digest"] != other["digest"])
+        return let(F.sort_array(F.flatten(F.transform(groups, left_over))), nodes)
+
+    return let(sides, cancel)
+
 
-    both = F.concat(F.transform(ours, entry), F.transform(theirs, lambda n: entry(n, F.lit(-1))))
-    groups = _runs(F.sort_array(both), lambda one, other: one["digest"] != other["digest"])
-    places = F.sort_array(F.flatten(F.transform(groups, left_over)))
-    return F.transform(places, lambda place: ours[place])
+def _places(sentences: Column) -> Column:
+    return F.transform(sentences, lambda sentence: sentence.dropFields("digest", "size"))
 
 
 def _spans(paragraphs: Column) -> Column:

@@ -11,6 +11,7 @@ from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tests.support import table, tuples
 
 PAIRS = "doc_id long, text string, other string"
+STOPS = tuple(".!?。！？")
 
 
 def digest(level, content):
@@ -30,6 +31,18 @@ def root_of(text):
     return digest("r", "".join(section for section, _ in sections_of(text)))
 
 
+def sentences_of(text, paragraphs):
+    lines = text.split("\n")
+    for _, paragraph, _ in paragraphs:
+        parts = [""]
+        for char in lines[paragraph] + "\n":
+            closed = parts[-1].rstrip(" ").endswith(STOPS)
+            if closed and char != " " and (char not in STOPS or parts[-1].endswith(" ")):
+                parts.append("")
+            parts[-1] += char
+        yield from ((part, paragraph, number) for number, part in enumerate(parts))
+
+
 def surplus(ours, theirs):
     unmatched = Counter(node[0] for node in theirs)
     for node in ours:
@@ -45,9 +58,12 @@ def diff_by_hand(old, new):
         [leaf for _, leaves in surplus(*sides) for leaf in leaves] for sides in (trees, trees[::-1])
     ]
     removed, added = list(surplus(*opened)), list(surplus(*opened[::-1]))
-    changed = sum(size for *_, size in removed + added) + 2 * (old != new)
+    inside = list(sentences_of(old, removed)), list(sentences_of(new, added))
+    lost, gained = list(surplus(*inside)), list(surplus(*inside[::-1]))
+    changed = sum(len(part) for part, *_ in lost + gained) + 2 * (old != new)
     numbers = ([number for _, number, _ in side] for side in (removed, added))
-    return pytest.approx(1 - changed / (len(old) + len(new) + 4)), *numbers
+    places = ([sentence[1:] for sentence in side] for side in (lost, gained))
+    return pytest.approx(1 - changed / (len(old) + len(new) + 4)), *numbers, *places
 
 
 def numbers_in(spans):
@@ -75,9 +91,18 @@ def test_edits_are_located_by_hand(spark):
     pairs = [(text, "\n".join(edited)), (text, text), (None, ""), ("a", "b"), ("a\nb", "b\na")]
     mixed, same, empty, apart, moved = (row.other_diff for row in compared(spark, pairs))
     assert mixed.removed == [(30, 30), (50, 52)] and mixed.added == [(10, 11), (32, 32)]
-    assert same == empty == (1, [], [])
-    assert apart == (0, [(0, 0)], [(0, 0)])
-    assert moved == (0.8, [], [])
+    assert same == empty == (1, [], [], [], [])
+    assert apart == (0, [(0, 0)], [(0, 0)], [(0, 0)], [(0, 0)])
+    assert moved == (0.8, [], [], [], [])
+
+
+def test_an_edit_within_a_line_is_narrowed_to_its_sentence(spark):
+    long = "".join(f"Item {n}. " for n in range(50_000))
+    pairs = [("One. Two! Three?", "One. 2! Three?"), (long, long.replace("Item 777.", "Gone."))]
+    short, large = (row.other_diff for row in compared(spark, pairs))
+    assert short == (pytest.approx(1 - (5 + 3 + 2) / 34), [(0, 0)], [(0, 0)], [(0, 1)], [(0, 1)])
+    assert large.removed_sentences == large.added_sentences == [(0, 777)]
+    assert 0.9999 < large.likeness < 1
 
 
 def test_an_inserted_paragraph_changes_only_its_own_section(spark):
@@ -93,6 +118,8 @@ def test_an_inserted_paragraph_changes_only_its_own_section(spark):
 def test_random_edits_match_the_plain_comparison(spark):
     draw, pairs = random.Random(4), []
     stock = ["", "", " ", "🙂", *(prose(n, 3) for n in range(25))]
+    scraps = ["Yes. ", "No!", "?", " ", "好。", "🙂", "\r", "3.5"]
+    stock += ["".join(draw.choices(scraps, k=7)) for _ in range(25)]
     for _ in range(150):
         old = draw.choices(stock, k=draw.randrange(40))
         new = list(old)
@@ -101,8 +128,8 @@ def test_random_edits_match_the_plain_comparison(spark):
             new[at : at + draw.randrange(4)] = draw.choices(stock, k=draw.randrange(4))
         pairs.append(("\n".join(old), "\n".join(new)))
     for row, (old, new) in zip(compared(spark, pairs), pairs, strict=True):
-        likeness, removed, added = row.other_diff
-        assert (likeness, numbers_in(removed), numbers_in(added)) == diff_by_hand(old, new)
+        likeness, removed, added, *places = row.other_diff
+        assert (likeness, numbers_in(removed), numbers_in(added), *places) == diff_by_hand(old, new)
         assert (row.fingerprint, row.other_fingerprint) == (root_of(old), root_of(new))
         assert row.digest == row["a.b"] == "mine"
 
@@ -120,10 +147,10 @@ def test_two_versions_of_a_corpus_are_compared_by_their_stored_trees(spark, tmp_
     fingerprint_documents(old).write.parquet(f"{tmp_path}/trees")
     new = fingerprint_documents(documents(spark, [(1, "a\nb"), (2, "a\nB\nc"), (4, "d")]))
     assert tuples(compare_versions(spark.read.parquet(f"{tmp_path}/trees"), new)) == [
-        (1, "unchanged", 1, [], []),
-        (2, "edited", pytest.approx(8 / 14), [(1, 1)], [(1, 1)]),
-        (3, "removed", None, None, None),
-        (4, "added", None, None, None),
+        (1, "unchanged", 1, [], [], [], []),
+        (2, "edited", pytest.approx(8 / 14), [(1, 1)], [(1, 1)], [(1, 0)], [(1, 0)]),
+        (3, "removed", *[None] * 5),
+        (4, "added", *[None] * 5),
     ]
 
 
