@@ -102,8 +102,13 @@ def group_ols(df: DataFrame, keys: Sequence[str], x: str, y: str, x_per_unit: in
 
     Two points give a slope alone. More points on one line give an error of 0 and no test.
     """
+    return ols_from_sums(df.groupBy(*keys).agg(*moment_sums(x, y)), keys, x_per_unit)
+
+
+def ols_from_sums(moments: DataFrame, keys: Sequence[str], x_per_unit: int = 1) -> DataFrame:
+    """The :func:`group_ols` of groups whose :func:`moment_sums` are already known."""
     error = f"CASE WHEN n > 2 AND sxx > 0 THEN {x_per_unit} * sqrt(unexplained / (n - 2)) / sxx END"
-    fits = group_spreads(df, keys, x, y).select(
+    fits = with_spreads(moments).select(
         *keys,
         "n",
         slope(x_per_unit).alias("estimate"),

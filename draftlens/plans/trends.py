@@ -12,7 +12,7 @@ from draftlens.functions.dates import DAYS_PER_YEAR, date_spine, decimal_year, t
 from draftlens.functions.names import position_label
 from draftlens.operators.joins import lookup_join, null_safe_join
 from draftlens.operators.ranking import Groups, row_numbers, top_rows
-from draftlens.operators.regression import group_ols
+from draftlens.operators.regression import group_ols, moment_sums, ols_from_sums
 from draftlens.operators.smoothing import group_loess
 from draftlens.plans.players import rookie_flag
 from draftlens.sources.schemas import BOARD, MARKET_PLAYER
@@ -159,9 +159,19 @@ def rank_slopes(snapshots: DataFrame) -> DataFrame:
 
 
 def top_slopes(snapshots: DataFrame, movers: int = MOVERS, rising: bool = False) -> DataFrame:
-    """The fastest fallers, or risers, among each market's regulars, numbered by ``mover_rank``."""
-    regulars = stored(near_max_flag(recent_adp(snapshots)).where("near_max").select(*MARKET_PLAYER))
-    candidates = rank_slopes(null_safe_join(snapshots, regulars, MARKET_PLAYER, "left_semi"))
+    """The fastest fallers, or risers, among each market's regulars, numbered by ``mover_rank``.
+
+    One pass over the history gives both the sums of the fits and each market's last day. A second
+    needs only the recent days.
+    """
+    histories = snapshots.withColumn("day", trend_day("scrape_date")).groupBy(*MARKET_PLAYER)
+    last_day = F.max("scrape_date").alias("scrape_date")
+    sums = stored(histories.agg(*moment_sums("day", "rk"), last_day))
+    recent = snapshots.join(window_days(sums).where("edge = 'recent'"), BOARD)
+    listings = stored(recent.groupBy(*LISTING).agg(strict_sum("picks").alias("picks")))
+    regulars = near_max_flag(listings).where("near_max").select(*MARKET_PLAYER)
+    regular_sums = null_safe_join(sums, regulars, MARKET_PLAYER, "left_semi")
+    candidates = ols_from_sums(regular_sums, MARKET_PLAYER, x_per_unit=DAYS_PER_YEAR)
     # Slopes that differ by rounding noise alone tie, and the name decides.
     rounded = candidates.withColumn("fall", F.round("estimate", 6))
     order = ["fall" if rising else "-fall", "player"]

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from draftlens.plans import history, markets, trends
+from draftlens.workspace import materialize, stored
 from tests.support import assert_same_rows, day, table, tuples
 
 
@@ -115,3 +116,16 @@ def test_a_days_drafts_are_its_largest_pick_count_however_often_it_was_loaded(sp
         (1, day(3), None),
         (2, day(1), 0),
     ]
+
+
+def test_movers_read_the_boards_for_sums_recent_days_and_history_only(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return stored(rows)
+
+    monkeypatch.setattr(trends, "stored", explained)
+    rows = [{"scrape_date": day(n), "rk": n} for n in range(1, 13)]
+    source = materialize(boards(spark, *rows, player="Abe"))
+    movers = explained(trends.top_movers(source))
+    assert capsys.readouterr().out.count("Scan ExistingRDD") == 3
+    assert tuples(movers, "mover_rank", "estimate") == [(1, 365)] * 12
