@@ -10,11 +10,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, path = locate(spark, folder)
     if not system.exists(path):
         return []
-    # The paths leave the JVM as one text, since a call for each costs far more than the listing.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
-    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-    names = (entry.rpartition("/")[2] for entry in joined.split("\0"))
-    return [name for name in names if name and not name.startswith(".")]
+    names = (entry.rpartition("/")[2] for entry in _paths(spark, system.listStatus(path)))
+    return [name for name in names if not name.startswith(".")]
+
+
+def list_subfolders(spark: SparkSession, root: str, outer: str, inner: str) -> dict[str, list[str]]:
+    """The names that match the glob ``inner``, by each folder of ``root`` that matches ``outer``.
+
+    This is one request to the file system's client, however many folders there are.
+    """
+    system, pattern = locate(spark, f"{root}/{outer}/{inner}")
+    found: dict[str, list[str]] = {}
+    for entry in _paths(spark, system.globStatus(pattern)):
+        _, folder, name = entry.rsplit("/", 2)
+        found.setdefault(folder, []).append(name)
+    return found
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -52,3 +62,10 @@ def locate(spark: SparkSession, location: str):
     """The Hadoop file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    # The paths leave the JVM as one text, since a call for each costs far more than the listing.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []

@@ -86,12 +86,18 @@ def read_partitions(
 
 
 class BatchTable:
-    """A Parquet table that only grows: its rows are those of all its batches."""
+    """A Parquet table that only grows: its rows are those of all its batches.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    With ``period``, an SQL expression with few values such as the month of a date, every batch is
+    partitioned by it as well. A lookup then opens only the periods that it asks about.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, period: str | None = None):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self._period = f"coalesce(bigint({period}), -1)" if period else None
+        self._stored_schema = f"{schema}, period bigint" if period else schema
 
     def last_batch_id(self) -> int:
         """The number of the newest finished batch, or -1."""
@@ -104,32 +110,47 @@ class BatchTable:
         if not filesystem.exists(self.spark, folder):
             with new_batch(self.spark, self.path, number) as draft:
                 self._save(rows.to(self.schema), draft)
-        return scan_folders(self.spark, [folder], self.schema)
+        return scan_folders(self.spark, [folder], self._stored_schema).drop("period")
+
+    def batches(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """All rows ever written, or those before a batch, each with its ``batch_id``.
 
-    def batches(self, before: int | None = None) -> DataFrame:
-        """All rows ever written, or those before a batch, each with its ``batch_id``."""
+        With ``near``, the periods in which that has no row are pruned.
+        """
         numbers = [n for n in batch_ids(self.spark, self.path) if before is None or n < before]
-        schema = f"{self.schema.toDDL()}, batch_id bigint"
+        schema = f"{self._stored_schema}, batch_id bigint"
         rows = scan_folders(self.spark, [self.path] if numbers else [], schema)
-        return rows.where(F.col("batch_id") <= max(numbers, default=-1))
+        if numbers and self._period and near is not None:
+            rows = rows.where(F.col("period").isin(_values(near, F.expr(self._period))))
+        return rows.where(F.col("batch_id") <= max(numbers, default=-1)).drop("period")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
         return self.batches(before).drop("batch_id")
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+        if self._period:
+            partitioned(rows.withColumn("period", F.expr(self._period)), "period").parquet(folder)
+        else:
+            rows.write.parquet(folder)
 
 
 class KeyedTable(BatchTable):
     """A table in which a batch replaces all earlier rows of the keys that it holds.
 
     A write costs as much as its batch. A read scans the keys of all batches, and whole rows only in
-    those that still hold a current one.
+    those that still hold a current one. A ``period`` must depend on the ``keys`` alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        period: str | None = None,
+    ):
+        super().__init__(spark, path, schema, period)
         self.keys = list(keys)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -138,7 +159,7 @@ class KeyedTable(BatchTable):
 
     def related(self, batch: DataFrame, before: int) -> DataFrame:
         """The same for just the keys that ``batch`` has, which must not be null."""
-        return self._newest(with_keys_of(self.batches(before), batch, self.keys))
+        return self._newest(with_keys_of(self.batches(before, near=batch), batch, self.keys))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         if self.last_batch_id() > 0:
@@ -161,23 +182,13 @@ class EventHistory(BatchTable):
     def __init__(
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], period: str
     ):
-        super().__init__(spark, path, f"{schema}, period bigint")
+        super().__init__(spark, path, schema, period)
         self.keys = list(keys)
-        self._period = F.expr(period).cast("bigint")
-
-    def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        return super().write(rows.withColumn("period", self._period), batch_id).drop("period")
 
     def related(self, batch: DataFrame, before: int) -> DataFrame:
         """The rows of earlier batches that share their keys with a row of ``batch``."""
-        rows = self.read(before)
-        if before > 0:
-            nearby = rows.where(F.col("period").isin(_values(batch, self._period)))
-            rows = with_keys_of(nearby, batch, self.keys)
-        return rows.drop("period")
-
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        partitioned(rows, "period").parquet(folder)
+        rows = self.batches(before, near=batch).drop("batch_id")
+        return with_keys_of(rows, batch, self.keys) if before > 0 else rows
 
 
 def _values(rows: DataFrame, partition: Column) -> list[int]:
@@ -187,9 +198,6 @@ def _values(rows: DataFrame, partition: Column) -> list[int]:
 
 def _current_partitions(spark: SparkSession, path: str) -> dict[str, str]:
     """The newest folder of each partition, by its name."""
-    return {
-        name: f"{path}/{_PREFIX}{number}/{name}"
-        for number in batch_ids(spark, path)
-        for name in filesystem.list_names(spark, f"{path}/{_PREFIX}{number}")
-        if "=" in name
-    }
+    batches = [f"{_PREFIX}{number}" for number in batch_ids(spark, path)]
+    names = filesystem.list_subfolders(spark, path, f"{_PREFIX}*", "*=*")
+    return {name: f"{path}/{batch}/{name}" for batch in batches for name in names.get(batch, [])}

@@ -13,17 +13,23 @@ from draftlens.sources.schemas import BOARD
 from draftlens.streaming.base import StreamJob
 from draftlens.workspace import stored
 
+# A delivery is filed under the first month that its name holds, as in 202003, or else under 0.
+_NAMED_MONTH = """
+    '0' || replace(regexp_extract(file_name, '(19|20)[0-9]{2}-(0[1-9]|1[0-2])', 0), '-')"""
+_BOARD_MONTH = "100 * year(scrape_date) + month(scrape_date)"
+
 
 class SnapshotIngest(StreamJob):
     """Loads each snapshot file once, at its first delivery, however late that comes.
 
-    Good lines are appended to ``rows`` and faulty ones to ``rejected_lines``.
+    Good lines are appended to ``rows`` and faulty ones to ``rejected_lines``. To learn whether a
+    file is new, a batch opens only the part of ``taken_files`` for the month in that file's name.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         delivery = "market_id bigint, file_name string, arrived_at timestamp, file_id bigint"
-        self.taken = KeyedTable(spark, f"{output}/taken_files", delivery, FILE)
+        self.taken = KeyedTable(spark, f"{output}/taken_files", delivery, FILE, _NAMED_MONTH)
         self.rows = BatchTable(spark, f"{output}/rows", deliveries.ROW_SCHEMA)
         self.rejected = BatchTable(spark, f"{output}/rejected_lines", deliveries.REJECT_SCHEMA)
 
@@ -31,7 +37,7 @@ class SnapshotIngest(StreamJob):
         return deliveries.csv_files(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        offered = deliveries.listing(batch)
+        offered = stored(deliveries.listing(batch))
         known = self.taken.related(offered, before=batch_id)
         first = keep_first(offered.unionByName(known), FILE, ["arrived_at", "file_id"])
         new = self.taken.write(first.join(known, "file_id", "left_anti"), batch_id)
@@ -60,19 +66,24 @@ class FolderIngest(SnapshotIngest):
 
 
 class PageIngest(StreamJob):
-    """Keeps a status per market-day, and the board of the capture that decided it."""
+    """Keeps a status per market-day, and the board of the capture that decided it.
+
+    A batch reads its pages once, and opens the earlier statuses of its own months alone.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.status = KeyedTable(spark, f"{output}/status", pages.OUTCOME_SCHEMA, BOARD)
+        self.status = KeyedTable(
+            spark, f"{output}/status", pages.OUTCOME_SCHEMA, BOARD, _BOARD_MONTH
+        )
         self.rows = BatchTable(spark, f"{output}/rows", pages.ROW_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return pages.daily_captures(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.status.related(batch, before=batch_id)
         parsed = stored(pages.parse_pages(batch))
+        known = self.status.related(parsed, before=batch_id)
         outcomes = pages.day_outcomes(pages.page_statuses(parsed))
         merged = stored(pages.merge_outcomes(outcomes.unionByName(known)))
         self.rows.write(pages.board_rows(parsed).join(merged, "capture_id", "left_semi"), batch_id)

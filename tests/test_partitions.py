@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from draftlens.sources import csv_files, filesystem
+from draftlens.sources import csv_files, filesystem, partitions
 from draftlens.sources.partitions import BatchTable, EventHistory, KeyedTable
 from tests.support import day, files_under, spoil, table, tuples
 
@@ -21,9 +21,10 @@ def publish(spark, path, player, *days, **options):
     csv_files.snapshot_sink(boards, str(path), **options)
 
 
-def test_batches_replace_whole_keys(spark, tmp_path):
+@pytest.mark.parametrize("period", [None, "ascii(key) % 2"])
+def test_batches_replace_whole_keys(spark, tmp_path, period):
     schema = "key string, batch int"
-    stored = KeyedTable(spark, str(tmp_path), schema, ["key"])
+    stored = KeyedTable(spark, str(tmp_path), schema, ["key"], period)
     batches = [["a", "a", "b", None], ["a"], ["c", "c"], [None, "a"], [], ["c"]]
     for number, keys in enumerate(batches):
         stored.write(table(spark, schema, [{"key": key} for key in keys], batch=number))
@@ -121,3 +122,12 @@ def test_a_publication_takes_effect_whole_and_can_withdraw_a_date(spark, tmp_pat
     assert published() == [(day(number), "Old") for number in (1, 2, 3)]
     publish(spark, tmp_path, "New", 2, withdrawn=[day(3)])
     assert published() == [(day(1), "Old"), (day(2), "New")]
+
+
+def test_all_partitions_can_be_replaced_from_the_first_run_on(spark, tmp_path):
+    path, schema = str(tmp_path / "new"), "part long, value long"
+    assert tuples(partitions.read_partitions(spark, path, schema)) == []
+    for size in (3, 1):
+        rows = spark.range(size).selectExpr("id AS part", f"{size}L AS value")
+        partitions.replace_partitions(rows, path, "part", covered=None)
+        assert tuples(partitions.read_partitions(spark, path, schema)) == tuples(rows)

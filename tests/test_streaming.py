@@ -112,6 +112,35 @@ def test_an_earlier_capture_that_comes_late_takes_over_the_day(spark, tmp_path):
         assert job.boards().count() == rows
 
 
+def test_a_late_file_opens_only_its_own_month_of_the_ledger(spark, tmp_path):
+    def batch(number, *names):
+        rows = [{"file_id": 10 * number + n, "file_name": name} for n, name in enumerate(names)]
+        shared = {"market_id": 1, "arrived_at": moment(number), "content": csv_file(day(1), "Abe")}
+        return table(spark, "snapshot_files", rows, **shared)
+
+    job, ledger = SnapshotIngest(spark, str(tmp_path)), tmp_path / "taken_files"
+    march, april = "ADP_2020-03-01.csv", "range_2020-04-01_2020-05-01.csv"
+    job.process(batch(0, march, april, "undated.csv", "ADP_2020-13-01.csv"), 0)
+    months = {folder.name for folder in ledger.glob("*/period=*")}
+    assert months == {"period=0", "period=202003", "period=202004"}
+    spoil(ledger.glob("*/period=202004/*.parquet"))
+    job.process(batch(1, march, "undated.csv", "ADP_2020-03-02.csv", "ADP_2019-01-01.csv"), 1)
+    assert {row.file_id for row in job.rows.read().collect()} == {0, 1, 2, 3, 12, 13}
+
+
+def test_a_late_capture_opens_only_its_own_month_of_statuses(spark, tmp_path):
+    def batch(hour, html, *numbers):
+        rows = [{"capture_id": 100 * hour + n, "scrape_date": day(n)} for n in numbers]
+        shared = {"market_id": 1, "captured_at": moment(50, hour), "html": html}
+        return job.prepare(table(spark, "captured_pages", rows, **shared))
+
+    job = PageIngest(spark, str(tmp_path))
+    job.process(batch(1, page(), 1, 40), 0)
+    spoil(tmp_path.glob("status/*/period=202004/*.parquet"))
+    job.process(batch(2, page(), 1, 2), 1)
+    assert tuples(job.rows.read(), "capture_id") == [(101,), (140,), (202,)]
+
+
 def test_a_lower_pick_that_comes_late_withdraws_the_one_counted(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "draft_picks"), RunningAdp(spark, f"{tmp_path}/out")
     shared = {"market_id": 1, "draft_id": 1, "num_teams": 12, "player": "Abe"}
