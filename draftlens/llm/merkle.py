@@ -26,7 +26,7 @@ from draftlens.operators.ranking import keep_first
 
 # An eighth of all hexadecimal digests sort before this.
 _CLOSING_DIGESTS = "2"
-# A sentence runs through its closing marks and the spaces after them, so none of a text is left out.
+# A sentence runs through its closing marks and the spaces after them, so nothing is left out.
 _STOPS = ".!?。！？"
 _SENTENCE = f"(?:[^{_STOPS}]++[{_STOPS}]*+|[{_STOPS}]++) *+"
 
@@ -172,7 +172,8 @@ def _sentences(paragraph: Column, place: Column) -> Column:
 def _unmatched(sides: Column) -> Column:
     """Two lists of nodes, in order, once nodes of equal digest have cancelled each other in pairs.
 
-    One sort serves both. The first list's places count back from its end, which tells them apart.
+    One sort serves both, and lists with nothing in common need none. The first list's places count
+    back from its end, which tells them apart.
     """
 
     def left_over(equal: Column) -> Column:
@@ -198,7 +199,8 @@ def _unmatched(sides: Column) -> Column:
 
         entries = F.sort_array(F.transform(F.concat(old["digest"], new["digest"]), entry))
         groups = _runs(entries, lambda one, other: one["digest"] != other["digest"])
-        return let(F.sort_array(F.flatten(F.transform(groups, left_over))), nodes)
+        left = let(F.sort_array(F.flatten(F.transform(groups, left_over))), nodes)
+        return F.when(F.arrays_overlap(old["digest"], new["digest"]), left).otherwise(both)
 
     return let(sides, cancel)
 
