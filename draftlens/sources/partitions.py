@@ -9,7 +9,7 @@ this needs a file system whose renames are atomic, and one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +32,11 @@ def batch_ids(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
 
+def has_batches(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds a finished batch. It may be any folder or file, or missing."""
+    return any(name.startswith(_PREFIX) for name in filesystem.list_names(spark, path))
+
+
 @contextmanager
 def new_batch(spark: SparkSession, path: str, batch_id: int) -> Iterator[str]:
     """Give a folder to fill, which becomes the batch if the block ends without an error."""
@@ -55,7 +60,7 @@ def replace_partitions(
     """
     spark = df.sparkSession
     if covered is None:
-        names = set(_current_partitions(spark, path))
+        names = set(_current(_written(spark, path)))
     else:
         names = {f"{column}={value}" for value in covered}
     with new_batch(spark, path, max(batch_ids(spark, path), default=-1) + 1) as folder:
@@ -77,7 +82,7 @@ def read_partitions(
     This is one scan however many batches there were, and a filter on the partition column prunes
     it. The files of replaced partitions are not even listed.
     """
-    folders = sorted(_current_partitions(spark, path).values())
+    folders = sorted(_current(_written(spark, path)).values())
     if not folders:
         return scan_folders(spark, [], schema)
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -85,6 +90,21 @@ def read_partitions(
     return rows.select(declared.names)
 
 
+def replaced_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that :func:`read_partitions` will never open again, oldest first.
+
+    Age does not tell, since a partition stays current until it is written again. So this is the
+    list for a retention job, which should let running reads end first. A batch without a current
+    partition is named whole, except the newest, whose number the next one follows.
+    """
+    written = _written(spark, path)
+    current, replaced = set(_current(written).values()), []
+    for batch, names in list(written.items())[:-1]:
+        old = [f"{batch}/{name}" for name in names if f"{batch}/{name}" not in current]
+        replaced += [batch] if len(old) == len(names) else old
+    return replaced
+
+
 class BatchTable:
     """A Parquet table that only grows: its rows are those of all its batches.
 
@@ -196,8 +216,13 @@ def _values(rows: DataFrame, partition: Column) -> list[int]:
     return [value for (value,) in rows.select(partition).distinct().collect()]
 
 
-def _current_partitions(spark: SparkSession, path: str) -> dict[str, str]:
-    """The newest folder of each partition, by its name."""
+def _written(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The names of the partitions in each batch's folder, from the oldest batch to the newest."""
     batches = [f"{_PREFIX}{number}" for number in batch_ids(spark, path)]
     names = filesystem.list_subfolders(spark, path, f"{_PREFIX}*", "*=*")
-    return {name: f"{path}/{batch}/{name}" for batch in batches for name in names.get(batch, [])}
+    return {f"{path}/{batch}": sorted(names.get(batch, [])) for batch in batches}
+
+
+def _current(written: Mapping[str, Sequence[str]]) -> dict[str, str]:
+    """The newest folder of each partition, by its name."""
+    return {name: f"{batch}/{name}" for batch, names in written.items() for name in names}

@@ -6,7 +6,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from draftlens.sources import csv_files, filesystem, partitions
+from draftlens.plans import deliveries
+from draftlens.sources import csv_files, delivered, filesystem, partitions
 from draftlens.sources.partitions import BatchTable, EventHistory, KeyedTable
 from tests.support import day, files_under, spoil, table, tuples
 
@@ -131,3 +132,24 @@ def test_all_partitions_can_be_replaced_from_the_first_run_on(spark, tmp_path):
         rows = spark.range(size).selectExpr("id AS part", f"{size}L AS value")
         partitions.replace_partitions(rows, path, "part", covered=None)
         assert tuples(partitions.read_partitions(spark, path, schema)) == tuples(rows)
+
+
+def test_an_export_reads_the_same_without_its_replaced_folders(spark, tmp_path):
+    full, lean = tmp_path / "full", tmp_path / "lean"
+    assert partitions.replaced_folders(spark, str(full)) == []
+    publish(spark, full, "First", 1)
+    publish(spark, full, "Second", 1, 2, 3)
+    publish(spark, full, "Third", 2, withdrawn=[day(3)])
+    publish(spark, full, "Nobody")
+    replaced = partitions.replaced_folders(spark, str(full))
+    names = ["batch_id=0", f"batch_id=1/day={day(2)}", f"batch_id=1/day={day(3)}"]
+    assert replaced == [f"{full}/{name}" for name in names]
+
+    shutil.copytree(full, lean, ignore=lambda at, own: [n for n in own if f"{at}/{n}" in replaced])
+    publish(spark, lean, "Fifth", 4)
+    assert partitions.batch_ids(spark, str(lean)) == [1, 2, 3, 4]
+    expected = [(day(1), "Second"), (day(2), "Third"), (day(4), "Fifth")]
+    scanned = deliveries.parse_lines(delivered.snapshot_scan(spark, str(lean)))
+    published = csv_files.read_published_snapshots(spark, str(lean))
+    for rows in (published, deliveries.good_rows(scanned)):
+        assert tuples(rows, "scrape_date", "player") == expected
