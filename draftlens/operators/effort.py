@@ -6,11 +6,15 @@ byte than that assumes.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A source in a plan with costs, as in "Relation [id#0L] parquet, Statistics(sizeInBytes=1.5 MiB)".
+_SOURCE_SIZE = re.compile(r"^\W*\w*(?:Relation|RDD|Range).*sizeInBytes=([^,)]+)", re.MULTILINE)
+
 
 def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out by ``keys`` to all cores if they come from too few files to keep those busy."""
@@ -18,12 +22,23 @@ def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     return df.repartition(cores, *keys) if _has_fewer_tasks(df, cores) else df
 
 
+def source_bytes(df: DataFrame) -> float:
+    """The size of all that ``df`` reads, as ``EXPLAIN COST`` estimates it. No data is read."""
+    # Spark uncaches a DataFrame that it is given as a view, so it gets a derived one.
+    (plan,) = df.sparkSession.sql("EXPLAIN COST TABLE {rows}", rows=df.selectExpr("1 AS n")).first()
+    return sum(map(_in_bytes, _SOURCE_SIZE.findall(plan)))
+
+
 def _has_fewer_tasks(df: DataFrame, tasks: int) -> bool:
     """The size is asked first, so the files of a large table are never listed."""
-    task_bytes = df.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
-    return size < tasks * task_bytes and len(df.inputFiles()) < tasks
+    task_bytes = _in_bytes(df.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"))
+    return source_bytes(df) < tasks * task_bytes and len(df.inputFiles()) < tasks
+
+
+def _in_bytes(size: str) -> float:
+    """A size as settings and plans give it: ``4096``, ``128m`` or ``1.5 GiB``."""
+    number, unit = re.match(r"\s*([\d.e+]+?) ?([kmgtpe]?)i?b?\s*$", size.lower()).groups()
+    return float(number) * 1024 ** " kmgtpe".index(unit)
 
 
 def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
