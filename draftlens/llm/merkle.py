@@ -22,7 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.llm.frames import let, spare_name
+from draftlens.operators.joins import union_by_name
 from draftlens.operators.ranking import keep_first
+from draftlens.workspace import stored
 
 # An eighth of all hexadecimal digests sort before this.
 _CLOSING_DIGESTS = "2"
@@ -59,25 +61,51 @@ def compare_texts(rows: DataFrame, others: Sequence[str]) -> DataFrame:
     return grown.withColumns(added).drop(*trees.values())
 
 
-def compare_versions(before: DataFrame, after: DataFrame) -> DataFrame:
+def compare_roots(before: DataFrame, after: DataFrame) -> DataFrame:
     """What became of each ``doc_id`` between two results of :func:`fingerprint_documents`.
 
-    ``status`` is ``unchanged``, ``edited``, ``added`` or ``removed``. The first two come with the
-    fields of :func:`compare_trees`. Rows without an id cannot be followed and are left out, and of
+    ``status`` is ``unchanged``, ``edited``, ``added`` or ``removed``, by the ``old_root`` and the
+    ``new_root``. No tree is read. Rows without an id cannot be followed and are left out, and of
     rows that share an id the one with the smallest fingerprint counts.
     """
+    roots = union_by_name(
+        version.selectExpr("doc_id", f"fingerprint AS {name}").where("doc_id IS NOT NULL")
+        for name, version in (("old_root", before), ("new_root", after))
+    )
+    status = """
+        CASE WHEN old_root IS NULL THEN 'added' WHEN new_root IS NULL THEN 'removed'
+             WHEN old_root = new_root THEN 'unchanged' ELSE 'edited' END AS status"""
+    pairs = roots.groupBy("doc_id").agg(
+        F.expr("min(old_root) AS old_root"), F.expr("min(new_root) AS new_root")
+    )
+    return pairs.selectExpr("doc_id", status, "old_root", "new_root")
 
-    def single(version: DataFrame, name: str) -> DataFrame:
-        first = keep_first(version.where("doc_id IS NOT NULL"), ["doc_id"], ["fingerprint"])
-        return first.select("doc_id", F.col("tree").alias(name))
 
-    status = """
-        CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
-             WHEN old.root = new.root THEN 'unchanged' ELSE 'edited' END AS status"""
-    old, new = F.col("old"), F.col("new")
-    diff = F.when(old.isNotNull() & new.isNotNull(), compare_trees(old, new))
-    pairs = single(before, "old").join(single(after, "new"), "doc_id", "full")
-    return pairs.select("doc_id", F.expr(status), F.inline(F.array(diff)))
+def compare_versions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``status`` of :func:`compare_roots`, and where the edits lie.
+
+    Unchanged and edited documents come with the fields of :func:`compare_trees`. Roots are compared
+    first, and only the trees of edited documents are paired. While those are few enough for Spark
+    to broadcast their ids, no other tree leaves the task that reads it.
+    """
+    roots = stored(compare_roots(before, after))
+    edited = stored(roots.where("status = 'edited'"))
+
+    def trees(version: DataFrame, name: str) -> DataFrame:
+        wanted = edited.selectExpr("doc_id", f"{name}_root AS fingerprint")
+        found = version.join(wanted, wanted.columns, "left_semi")
+        once = keep_first(found, ["doc_id"], ["fingerprint"])
+        return once.selectExpr("doc_id", f"tree AS {name}")
+
+    diff = compare_trees(F.col("old"), F.col("new")).alias("diff")
+    pairs = trees(before, "old").join(trees(after, "new"), "doc_id")
+    located = pairs.select("doc_id", F.lit("edited").alias("status"), diff)
+    diff_type = located.schema["diff"].dataType
+    no_edit = F.struct(F.lit(1.0), *(F.array() for _ in diff_type.fields[1:])).cast(diff_type)
+    settled = roots.where("status != 'edited'").select(
+        "doc_id", "status", F.when(F.col("status") == "unchanged", no_edit)
+    )
+    return located.union(settled).select("doc_id", "status", F.inline(F.array("diff")))
 
 
 def merkle_tree(text: Column) -> Column:

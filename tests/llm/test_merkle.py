@@ -6,7 +6,12 @@ from collections import Counter
 
 import pytest
 
-from draftlens.llm.merkle import compare_texts, compare_versions, fingerprint_documents
+from draftlens.llm.merkle import (
+    compare_roots,
+    compare_texts,
+    compare_versions,
+    fingerprint_documents,
+)
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tests.support import table, tuples
 
@@ -154,6 +159,27 @@ def test_two_versions_of_a_corpus_are_compared_by_their_stored_trees(spark, tmp_
     ]
 
 
+def test_roots_are_compared_without_reading_a_tree(spark):
+    old = fingerprint_documents(documents(spark, [(1, "a"), (2, "b"), (3, None), (None, "x")]))
+    new = fingerprint_documents(documents(spark, [(1, "a"), (2, "B"), (4, ""), (None, "x")]))
+    assert tuples(compare_roots(old.drop("tree"), new.drop("tree"))) == [
+        (1, "unchanged", root_of("a"), root_of("a")),
+        (2, "edited", root_of("b"), root_of("B")),
+        (3, "removed", root_of(""), None),
+        (4, "added", None, root_of("")),
+    ]
+
+
+def test_of_rows_that_share_an_id_the_smallest_root_is_followed(spark):
+    old, new = ["a\nb", "a\nc", "a\nd"] * 50, ["e\na", "f\na", "a\ng\nh"] * 50
+    sides = (fingerprint_documents(documents(spark, [(1, t) for t in own])) for own in (old, new))
+    (row,) = compare_versions(*sides).collect()
+    _, status, likeness, removed, added, *places = row
+    expected = diff_by_hand(min(old, key=root_of), min(new, key=root_of))
+    assert status == "edited"
+    assert (likeness, numbers_in(removed), numbers_in(added), *places) == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     trees = fingerprint_documents(documents(spark, []))
     assert trees.collect() == compare_versions(trees, trees).collect() == compared(spark, []) == []
