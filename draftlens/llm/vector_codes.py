@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.llm.batches import byte_strings, flat_bytes
@@ -32,6 +32,22 @@ class Codebooks(NamedTuple):
     entries: np.ndarray
     scale: int
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Codebooks:
+        """Read what :meth:`save` wrote. Entries that do not match their digest are refused."""
+        saved = spark.read.parquet(path).first()
+        entries = np.array(saved["entries"], np.int64).reshape(saved["shape"])
+        codebooks = cls(entries, saved["scale"])
+        if codebooks.sha256() != saved["sha256"]:
+            raise ValueError(f"The codebooks in {path} do not match their digest")
+        return codebooks
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write one Parquet row to a new ``path``, so that later programs can use the codes."""
+        row = self.entries.shape, self.entries.ravel().tolist(), self.scale, self.sha256()
+        schema = "shape array<int>, entries array<long>, scale long, sha256 string"
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(path)
+
     @property
     def dimensions(self) -> int:
         """The length of the vectors that these codebooks encode."""

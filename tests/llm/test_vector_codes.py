@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from draftlens.llm import queries
 from draftlens.llm.tables import read_corpus
-from draftlens.llm.vector_codes import compress_vectors, nearest_entries, reassign
+from draftlens.llm.vector_codes import Codebooks, compress_vectors, nearest_entries, reassign
 from tests.llm.corpus import with_clashes
 from tests.support import table, tuples
 
@@ -106,6 +106,17 @@ def test_codes_decode_to_within_their_error_and_encode_alike_later(spark):
         assert ((steps[0] - steps[1]) ** 2).sum() == row.error
 
 
+def test_saved_codebooks_give_the_same_codes_and_altered_ones_are_refused(spark, tmp_path):
+    given_rows = vectors(spark, np.random.default_rng(3).normal(size=(40, 6)))
+    codes, codebooks = compress_vectors(given_rows, parts=3, entries=5, scale=100)
+    codebooks.save(spark, f"{tmp_path}/books")
+    assert tuples(Codebooks.load(spark, f"{tmp_path}/books").encode(given_rows)) == tuples(codes)
+    saved = spark.read.parquet(f"{tmp_path}/books")
+    saved.withColumn("entries", F.reverse("entries")).write.parquet(f"{tmp_path}/altered")
+    with pytest.raises(ValueError, match="digest"):
+        Codebooks.load(spark, f"{tmp_path}/altered")
+
+
 def test_huge_components_are_held_at_the_limit(spark):
     codes, codebooks = compress_vectors(vectors(spark, [[3e38] * 4, [-3e38] * 4]), 1, 1, rounds=0)
     limit = -codebooks.entries.min().item()
