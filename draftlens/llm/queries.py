@@ -119,10 +119,14 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable vector's code of 16 bytes, with its own error and that of its label."""
+    """Every usable vector's code of 16 bytes, with its own error and that of its label.
+
+    An error too large for a long is null.
+    """
     vectors = read_corpus(spark, data_dir, "embeddings")
     codes, codebooks = compress_vectors(vectors, parts=16, entries=64, rounds=2, scale=256)
-    by_label = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    total = F.expr("if(count(error) = count(*), try_sum(error), NULL) AS label_error")
+    by_label = codes.groupBy("label").agg(total)
     return null_safe_join(codes, by_label, ["label"]).select(
         "vec_id",
         F.lower(F.hex("code")).alias("code"),

@@ -6,13 +6,17 @@ first neighbour lies in the stable core and stays. Any other lies in a ring, and
 with the neighbours whose half way it has reached. The result is exactly that of comparing all.
 
 All arithmetic is on integers, so neither the order of the rows nor their partitioning matters.
+Parts so far out that 64 bits might overflow are worked out in integers of any size.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
+from collections import Counter
 from collections.abc import Iterator
+from functools import partial
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -24,10 +28,13 @@ from draftlens.llm.batches import byte_strings, flat_bytes
 from draftlens.workspace import stored, temporary_stages
 
 MAX_ENTRIES = 256
+_MAX_LONG = 2**63 - 1
+# Sums of any size travel as digits of this many bits, which Spark adds up place by place.
+_DIGIT_BITS = 32
 
 
 class Codebooks(NamedTuple):
-    """Integer ``entries`` by part, entry and position, in units of 1 / ``scale``."""
+    """Python integers as ``entries`` by part, entry and position, in units of 1 / ``scale``."""
 
     entries: np.ndarray
     scale: int
@@ -36,7 +43,7 @@ class Codebooks(NamedTuple):
     def load(cls, spark: SparkSession, path: str) -> Codebooks:
         """Read what :meth:`save` wrote. Entries that do not match their digest are refused."""
         saved = spark.read.parquet(path).first()
-        entries = np.array(saved["entries"], np.int64).reshape(saved["shape"])
+        entries = _unbounded(np.array(saved["entries"], object)).reshape(saved["shape"])
         codebooks = cls(entries, saved["scale"])
         if codebooks.sha256() != saved["sha256"]:
             raise ValueError(f"The codebooks in {path} do not match their digest")
@@ -44,8 +51,8 @@ class Codebooks(NamedTuple):
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write one Parquet row to a new ``path``, so that later programs can use the codes."""
-        row = self.entries.shape, self.entries.ravel().tolist(), self.scale, self.sha256()
-        schema = "shape array<int>, entries array<long>, scale long, sha256 string"
+        row = self.entries.shape, list(map(str, self.entries.flat)), self.scale, self.sha256()
+        schema = "shape array<int>, entries array<string>, scale long, sha256 string"
         spark.createDataFrame([row], schema).coalesce(1).write.parquet(path)
 
     @property
@@ -59,12 +66,12 @@ class Codebooks(NamedTuple):
 
     def encode(self, vectors: DataFrame) -> DataFrame:
         """The codes of further vectors, in the columns of :func:`compress_vectors`."""
-        return _assign(_integers(vectors, self.dimensions, self.scale), self).drop("values")
+        return _assign(_usable(vectors, self.scale, self.dimensions), self).drop("embedding")
 
     def decode(self, code: Column) -> Column:
         """The vector that a code stands for. Each component is the middle of its integer step."""
         _, n_entries, width = self.entries.shape
-        table = F.lit((self.entries.ravel() + 0.5) / self.scale)
+        table = F.lit((self.entries.ravel().astype(float) + 0.5) / self.scale)
 
         def entry(part: Column) -> Column:
             index = F.conv(F.hex(F.substring(code, part + 1, 1)), 16, 10).cast("int")
@@ -84,28 +91,28 @@ def compress_vectors(
     entry are shuffled, so copies and large labels cause no skew.
 
     Returns the codebooks, and for each row ``vec_id``, ``label``, its ``code`` of a byte per part
-    and ``error``, the squared distance in integer steps between the vector and its entries.
-
-    Left out are null and empty vectors, those with a null or non-finite component, and those that
-    lack the usual length: the most frequent one that ``parts`` divides. A component so large that
-    an error could overflow is held at that limit, about 1.9e8 steps for 64 dimensions. Repeated
-    rows count each time, equal ids are ordered by their vectors, and null ids come last. With fewer
-    rows than ``entries`` the codebooks are smaller, and an empty table gives no rows. Other columns
-    are not read.
+    and ``error``, the squared distance in integer steps between the vector and its entries. Codes
+    and codebooks are exact for components of any size, and an error too large for a long is null.
+
+    Left out are null and empty vectors, those with a component that is null or not finite once
+    scaled, and those that lack the usual length: the most frequent one that ``parts`` divides.
+    Repeated rows count each time, equal ids are ordered by their vectors, and null ids come last.
+    With fewer rows than ``entries`` the codebooks are smaller, and an empty table gives no rows.
+    Other columns are not read.
     """
     if not 1 <= entries <= MAX_ENTRIES:
         raise ValueError(f"A codebook has 1 to {MAX_ENTRIES} entries")
-    dimensions = _usual_length(vectors, parts)
+    dimensions = _usual_length(_usable(vectors, scale), parts)
     with temporary_stages(vectors.sparkSession) as keep:
-        rows = _integers(vectors, dimensions, scale)
-        first = rows.orderBy(F.asc_nulls_last("vec_id"), "values").limit(entries).collect()
-        start = np.array([row["values"] for row in first], np.int64)
+        rows = _usable(vectors, scale, dimensions)
+        first = rows.orderBy(F.asc_nulls_last("vec_id"), "embedding").limit(entries).collect()
+        start = _unbounded(np.floor(scale * np.array([row["embedding"] for row in first], float)))
         start = start.reshape(len(first), parts, dimensions // parts)
         codebooks = Codebooks(start.swapaxes(0, 1), scale)
         for _ in range(rounds):
             rows = stored(_assign(rows, codebooks), replacing=[rows])
             codebooks = _recentred(rows, codebooks)
-        return keep(_assign(rows, codebooks).drop("values")), codebooks
+        return keep(_assign(rows, codebooks).drop("embedding")), codebooks
 
 
 def nearest_entries(points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,77 +148,111 @@ def reassign(
     return best, least, compared
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
+def _usable(vectors: DataFrame, scale: int, dimensions: int | None = None) -> DataFrame:
+    rows = vectors.select("vec_id", "label", "embedding")
+    if dimensions is not None:
+        rows = rows.where(F.size("embedding") == dimensions)
     # Spark orders NaN above infinity.
-    return vectors.where(F.forall("embedding", lambda x: F.abs(x) < math.inf))
+    return rows.where(F.forall("embedding", lambda x: F.abs(x.cast("double") * scale) < math.inf))
 
 
-def _usual_length(vectors: DataFrame, parts: int) -> int:
-    lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
+def _usual_length(rows: DataFrame, parts: int) -> int:
+    lengths = rows.groupBy(F.size("embedding").alias("length")).count()
     divisible = lengths.where(f"length > 0 AND length % {parts} = 0")
     usual = divisible.orderBy(F.desc("count"), "length").first()
     return usual["length"] if usual else parts
 
 
-def _integers(vectors: DataFrame, dimensions: int, scale: int) -> DataFrame:
-    limit = float(math.isqrt((2**63 - 1) // dimensions) // 2)
-
-    def steps(x: Column) -> Column:
-        return F.floor(F.greatest(F.least(x.cast("double") * scale, F.lit(limit)), F.lit(-limit)))
-
-    rows = _usable(vectors).where(F.size("embedding") == dimensions)
-    values = F.transform("embedding", steps).cast("array<int>")
-    return rows.select("vec_id", "label", values.alias("values"))
-
-
 def _assign(rows: DataFrame, codebooks: Codebooks) -> DataFrame:
     """Give ``rows`` a new ``code`` and ``error``. A batch measures its own, tighter, radii."""
     books, has_balls = codebooks.entries, "code" in rows.columns
-    carried = rows.select("vec_id", "label", "values").schema
-    names = carried.names
+    carried = rows.select("vec_id", "label", "embedding").schema
+    names, search = carried.names, partial(_search, dimensions=codebooks.dimensions)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if has_balls:
-                found = list(map(reassign, _points(batch, books), books, _balls(batch)))
-            else:
-                found = list(map(nearest_entries, _points(batch, books), books))
-            codes = np.stack([part[0] for part in found], axis=1).astype(np.uint8)
+            balls = _balls(batch) if has_balls else repeat(None)
+            best, least = zip(*map(search, _points(batch, codebooks), books, balls))
+            codes = np.stack(best, axis=1).astype(np.uint8)
             code = byte_strings(codes.ravel(), np.arange(len(batch) + 1) * len(books))
+            total = sum(least)
+            error = pa.array(np.minimum(total, _MAX_LONG).astype(np.int64), mask=total > _MAX_LONG)
             yield (
                 batch.select(names)
                 .append_column("code", code.cast(pa.binary()))
-                .append_column("error", pa.array(sum(part[1] for part in found)))
+                .append_column("error", error)
             )
 
     return rows.mapInArrow(assign, f"{carried.toDDL()}, code binary, error long")
 
 
+def _search(
+    points: np.ndarray, entries: np.ndarray, balls: np.ndarray | None, dimensions: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's entry and squared distance, for components of any size.
+
+    Moving points and entries into a box brings no two further apart. So what is found in the box
+    stands unless the point or its entry was moved, and only those points are searched again.
+    """
+    (near, point_moved), (boxed, entry_moved) = (_boxed(x, dimensions) for x in (points, entries))
+    found = nearest_entries(near, boxed) if balls is None else reassign(near, boxed, balls)
+    best, least, *_ = found
+    if (again := point_moved | entry_moved[best]).any():
+        least = least.astype(object)
+        best[again], least[again] = nearest_entries(_unbounded(points[again]), entries)
+    return best, least
+
+
+def _boxed(points: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest points in a box whose squared diagonal fits a long, and which had to move."""
+    limit = math.isqrt(_MAX_LONG // dimensions) // 2
+    inside = points.clip(-limit, limit)
+    return inside.astype(np.int64), (inside != points).any(axis=1)
+
+
 def _recentred(rows: DataFrame, codebooks: Codebooks) -> Codebooks:
     """Each task adds up its own parts, so the shuffle carries one set of sums per task."""
     books = codebooks.entries
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, counts = np.zeros(books.shape, np.int64), np.zeros(books.shape, np.int64)
+        sums, counts = np.zeros(books.shape, object), np.zeros(books.shape, np.int64)
         for batch in batches:
-            for part, (points, balls) in enumerate(zip(_points(batch, books), _balls(batch))):
-                np.add.at(sums[part], balls, points)
+            for part, (points, balls) in enumerate(zip(_points(batch, codebooks), _balls(batch))):
+                near, moved = _boxed(points, codebooks.dimensions)
+                near_sums = np.zeros(books.shape[1:], np.int64)
+                np.add.at(near_sums, balls, near)
+                sums[part] += near_sums
+                np.add.at(sums[part], balls[moved], _unbounded(points[moved]) - near[moved])
                 counts[part] += np.bincount(balls, minlength=books.shape[1])[:, None]
         used = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": used, "total": sums.take(used), "n": counts.take(used)})
-
-    partial = rows.select("values", "code").mapInArrow(add_up, "cell long, total long, n long")
-    cells = partial.groupBy("cell").agg(F.sum(F.col("total").cast("decimal(20,0)")), F.sum("n"))
+        digits = pa.array(map(_digits, sums.take(used)), pa.list_(pa.int64()))
+        yield pa.record_batch({"cell": used, "n": counts.take(used), "digits": digits})
+
+    schema = "cell long, n long, digits array<long>"
+    by_task = rows.select("embedding", "code").mapInArrow(add_up, schema)
+    places = by_task.selectExpr("cell", "n", "posexplode(digits) AS (place, digit)")
+    totals, counts = Counter(), {}
+    for cell, place, digit, n in places.groupBy("cell", "place").sum("digit", "n").collect():
+        totals[cell] += digit << _DIGIT_BITS * place
+        if place == 0:
+            counts[cell] = n
     moved = books.copy()
-    for cell, total, n in cells.collect():
-        moved.flat[cell] = int(total) // n
+    for cell, n in counts.items():
+        moved.flat[cell] = totals[cell] // n
     return codebooks._replace(entries=moved)
 
 
-def _points(batch: pa.RecordBatch, books: np.ndarray) -> np.ndarray:
-    """The batch's integers by part, row and position."""
-    values = batch["values"].flatten().to_numpy().reshape(len(batch), len(books), -1)
-    return np.ascontiguousarray(values.swapaxes(0, 1), np.int64)
+def _digits(number: int) -> list[int]:
+    """The digits from the lowest on. The last has the sign."""
+    higher, lowest = divmod(number, 1 << _DIGIT_BITS)
+    return [number] if higher in (0, -1) else [lowest, *_digits(higher)]
+
+
+def _points(batch: pa.RecordBatch, codebooks: Codebooks) -> np.ndarray:
+    """The batch's integers by part, row and position, as doubles, which hold them exactly."""
+    values = batch["embedding"].flatten().cast(pa.float64()).to_numpy()
+    by_part = values.reshape(len(batch), len(codebooks.entries), -1).swapaxes(0, 1)
+    return np.floor(np.multiply(by_part, codebooks.scale, order="C"))
 
 
 def _balls(batch: pa.RecordBatch) -> np.ndarray:
@@ -219,5 +260,10 @@ def _balls(batch: pa.RecordBatch) -> np.ndarray:
     return flat_bytes(batch["code"])[0].reshape(len(batch), -1).T.astype(np.intp)
 
 
+def _unbounded(values: np.ndarray) -> np.ndarray:
+    """Whole numbers as Python integers, which cannot overflow."""
+    return np.frompyfunc(int, 1, 1)(values)
+
+
 def _squared(differences: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i->...", differences, differences)

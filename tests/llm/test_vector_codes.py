@@ -27,6 +27,10 @@ def vectors(spark, values, further=()):
     return table(spark, VECTORS, [*rows, *further])
 
 
+def as_long(number):
+    return number if number < 2**63 else None
+
+
 def plain_kmeans(rows, parts=16, entries=64, rounds=2):
     """The rows of the query, and for that only lists and whole numbers."""
     kept = sorted(
@@ -54,7 +58,7 @@ def plain_kmeans(rows, parts=16, entries=64, rounds=2):
         by_label[row.label] += error
     digest = hashlib.sha256(",".join(map(str, components)).encode()).hexdigest()
     return Counter(
-        (row.vec_id, code, error, by_label[row.label], digest)
+        (row.vec_id, code, as_long(error), as_long(by_label[row.label]), digest)
         for row, code, error in zip(rows, codes, errors)
     )
 
@@ -117,10 +121,22 @@ def test_saved_codebooks_give_the_same_codes_and_altered_ones_are_refused(spark,
         Codebooks.load(spark, f"{tmp_path}/altered")
 
 
-def test_huge_components_are_held_at_the_limit(spark):
-    codes, codebooks = compress_vectors(vectors(spark, [[3e38] * 4, [-3e38] * 4]), 1, 1, rounds=0)
-    limit = -codebooks.entries.min().item()
-    assert tuples(codes, "error") == [(0,), (4 * (2 * limit) ** 2,)]
+@pytest.mark.parametrize("sizes", [[1e6, 2e6], [8e5, 1e9, 1e17, 3e38]])
+def test_huge_components_match_plain_kmeans(spark, tmp_path, sizes):
+    draw = np.random.default_rng(4)
+    values = draw.normal(size=(150, 64))
+    far = draw.random(values.shape) < 0.01
+    values[far] = draw.choice(sizes, far.sum()) * draw.choice([-1, 1], far.sum())
+    vectors(spark, values).write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = plain_kmeans(vectors(spark, values).collect())
+    assert any(error is None for _, _, error, *_ in expected) == (3e38 in sizes)
+    assert Counter(tuples(queries.compressed_vectors(spark, str(tmp_path)))) == expected
+
+
+def test_a_far_entry_does_not_win_by_seeming_near(spark):
+    codebooks = Codebooks(np.array([[[10**30], [0]]], object), scale=1)
+    codes = codebooks.encode(vectors(spark, [[2.0**30], [1e30]]))
+    assert tuples(codes, "code", "error") == [(b"\x00", None), (b"\x01", 2**60)]
 
 
 @pytest.mark.parametrize("rows", [[], [{"vec_id": 1}]])
