@@ -89,12 +89,10 @@ def compare_versions(before: DataFrame, after: DataFrame) -> DataFrame:
     to broadcast their ids, no other tree leaves the task that reads it.
     """
     roots = stored(compare_roots(before, after))
-    edited = stored(roots.where("status = 'edited'"))
+    edited = stored(roots.where("status = 'edited'").select("doc_id"))
 
     def trees(version: DataFrame, name: str) -> DataFrame:
-        wanted = edited.selectExpr("doc_id", f"{name}_root AS fingerprint")
-        found = version.join(wanted, wanted.columns, "left_semi")
-        once = keep_first(found, ["doc_id"], ["fingerprint"])
+        once = keep_first(version.join(edited, "doc_id", "left_semi"), ["doc_id"], ["fingerprint"])
         return once.selectExpr("doc_id", f"tree AS {name}")
 
     diff = compare_trees(F.col("old"), F.col("new")).alias("diff")
