@@ -173,6 +173,28 @@ def test_the_pruned_search_recalls_the_exact_neighbours(spark, data_root):
     assert recalled >= 0.9 * wanted > 1000
 
 
+def test_the_best_neighbour_is_found_though_it_leads_no_posting_list(spark):
+    texts = ["cat dog", "cat dog elm"]
+    texts += [f"{word} {word} {word}{n}" for word in ("cat", "dog") for n in range(20)]
+    found = found_scores(documents(spark, enumerate(texts)), 4, 12)[0]
+    assert found.most_common(1)[0][0] == 1
+    assert found[1] == pytest.approx(PlainSearch(dict(enumerate(texts))).scores(0, 4)[1])
+
+
+def test_the_best_neighbours_are_exact_over_several_passes_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(bm25, "_PASS_QUERIES", 80)
+    monkeypatch.setattr(bm25, "_STEP_ENTRIES", 50)
+    monkeypatch.setattr(bm25, "_BLOCK_BYTES", 500)
+    texts = zipf_texts(150)
+    plain = PlainSearch(texts)
+    found = found_scores(documents(spark, texts.items()).repartition(3), 4, 5)
+    for seed in plain.firsts:
+        exact = plain.scores(seed, 4)
+        best = [score for _, score in exact.most_common(5)]
+        assert list(found[seed].values()) == pytest.approx(best, rel=1e-5)
+        assert [exact[n] for n in found[seed]] == pytest.approx(best, rel=1e-5)
+
+
 def test_a_window_takes_the_best_unused_neighbours_of_its_seed():
     texts = ["cat dog fox", "red blue", "cat ash elm", "cat dog", "elm oak", "blue green"]
     pieces = fill_in_turn(bm25.SmallIndex(pa.array(texts)), np.array([6, 4, 5, 3, 5, 4]), 10)
@@ -205,6 +227,20 @@ def test_neighbours_are_the_best_unused_of_the_whole_corpus(spark):
     assert all(left[n] + sum(map(left.get, plain.scores(n, 4))) < 20 for n in left if left[n])
 
 
+def test_the_last_rounds_fill_the_same_windows_in_one_task_as_by_joins(spark):
+    chain = "transform(array(1, 2), n -> struct(id + n AS key, float(30 - id - n) AS score))"
+    seeds = spark.range(18).selectExpr(
+        "id AS row", "id AS lot", "7 + id % 3 AS left", "id AS key", f"{chain} AS neighbours"
+    )
+    (quick, left), (joined, same_left) = (fill_windows(seeds, 20, n) for n in (None, 100))
+
+    def spans(rounds):
+        return sorted((lot, sorted(own)) for filled in rounds for lot, own in filled.collect())
+
+    assert len(joined) > len(quick)
+    assert spans(quick) == spans(joined) and tuples(left) == tuples(same_left)
+
+
 def test_partitions_do_not_change_the_sequences(spark, path, setting):
     docs = documents(spark, [(n, prose(n % 150, 40)) for n in range(200)])
     whole = tuples(pack_documents(docs, path, 128, shard_windows=5))
