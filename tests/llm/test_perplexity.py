@@ -193,7 +193,8 @@ def test_a_perplexity_equal_to_the_limit_is_kept(spark, monkeypatch):
 
 def test_the_training_sample_is_bounded_unless_asked_otherwise():
     assert PerplexityFilter().training_share(1 << 20) == 0.75
-    assert PerplexityFilter().training_share(1 << 30) == 1 / 64
+    assert PerplexityFilter().training_share(1 << 30) == 0.75
+    assert PerplexityFilter(max_training_bytes=16 << 20).training_share(1 << 30) == 1 / 64
     assert PerplexityFilter(max_training_bytes=1 << 30).training_share(1 << 30) == 0.75
 
 
