@@ -38,10 +38,13 @@ def unique_picks(picks: DataFrame, *columns: str) -> DataFrame:
     return picks.select("draft_id", "pick", *columns).distinct()
 
 
-def first_picks(picks: DataFrame) -> DataFrame:
-    """Each named player once per draft, at the lowest ``pick`` logged for the name."""
+def first_picks(picks: DataFrame, *columns: str) -> DataFrame:
+    """Each named player once per draft, at the lowest ``pick`` logged for the name.
+
+    ``columns`` that are the same throughout a draft are kept.
+    """
     named = picks.where("player IS NOT NULL")
-    return named.groupBy(*DRAFT, "player").agg(F.expr("min(pick) AS pick"))
+    return named.groupBy(*DRAFT, *columns, "player").agg(F.expr("min(pick) AS pick"))
 
 
 def mean_pick(undrafted_pick: int = UNDRAFTED_PICK) -> Column:

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import lenient_sum
+from draftlens.operators.grouped import ship_library
 from draftlens.operators.joins import lookup_join
 from draftlens.operators.linear import conjugate_gradient
 from draftlens.operators.ranking import Groups
-from draftlens.plans.drafts import first_picks
+from draftlens.plans.bundles import BUNDLE, Bundles
+from draftlens.plans.drafts import DRAFT, first_picks
 from draftlens.sources.schemas import MARKET_PLAYER
 from draftlens.workspace import materialize, stored, temporary_stages
 
@@ -20,6 +26,11 @@ RATING_PENALTY = 4
 # The most, in yards, by which a team rating may miss the exact solution.
 RATING_TOLERANCE = 0.002
 
+# A bundle's lists lie end to end in ``places``, shortest first, as indexes into its ``players``.
+_PACKED_SCHEMA = """
+    market_id long, bundle long, players array<string>, sizes array<long>, places binary"""
+_EXPOSURE_SCHEMA = "market_id long, player string, drafts long, exposure double"
+
 
 def choice_strength(picks: DataFrame, updates: int = STRENGTH_UPDATES) -> DataFrame:
     """Each player's Plackett-Luce ``strength`` in a market. Larger means preferred.
@@ -27,28 +38,31 @@ def choice_strength(picks: DataFrame, updates: int = STRENGTH_UPDATES) -> DataFr
     Every pick is read as a choice among the players whom its draft had yet to take. A player's
     exposure is how long the player stayed on offer, relative to the strength of the others there.
     Strengths start at 1 and follow Hunter's (2004) update, with one pick and exposure of prior.
-    An update is one join and two running sums within drafts, for markets of any size.
+
+    The drafts' lists are packed once, by bundle, into a byte or two per pick. An update then moves
+    one strength and one sum per player and bundle, for markets of any size. A draft too long for
+    one task is summed in slices instead.
     """
     renewed = [
-        F.expr("count(*) AS drafts"),
-        F.expr("(1 + count(*)) / (1 + sum(exposure)) AS strength"),
+        F.expr("sum(drafts) AS drafts"),
+        F.expr("(1 + sum(drafts)) / (1 + sum(exposure)) AS strength"),
     ]
+    ship_library()
     with temporary_stages(picks.sparkSession) as keep:
-        lists = stored(first_picks(picks))
-        drafts = Groups(lists, ["draft_id", "market_id"])
-        # Cached by draft, the lists need no further shuffle while the strengths can be broadcast.
-        lists = drafts.colocate(lists).sortWithinPartitions(*drafts.keys, F.desc("pick")).persist()
-        try:
-            rated = lists.withColumn("strength", F.lit(1.0))
-            for left in reversed(range(updates)):
-                pools = drafts.running(rated, ["-pick"], pool=("sum", "strength"))
-                exposed = drafts.running(pools, ["pick"], exposure=("sum", "1 / pool"))
-                store = stored if left else keep
-                strengths = store(exposed.groupBy(*MARKET_PLAYER).agg(*renewed))
-                rated = lists.join(strengths.drop("drafts"), MARKET_PLAYER, "left")
-            return strengths
-        finally:
-            lists.unpersist()
+        drafts = Groups(picks, DRAFT)
+        short, long = drafts.split(picks.select(*DRAFT, "player", "pick"))
+        bundles = Bundles(short)
+        lists = first_picks(bundles.colocate(bundles.label(short)), "bundle")
+        packed = stored(lists.groupBy(*BUNDLE).applyInArrow(_pack_lists, _PACKED_SCHEMA))
+        long = None if drafts.all_small else stored(first_picks(long))
+        strengths = None
+        for left in reversed(range(updates)):
+            exposures = _packed_exposures(packed, strengths)
+            if long is not None:
+                exposures = exposures.unionByName(_sliced_exposures(long, drafts, strengths))
+            updated = exposures.groupBy(*MARKET_PLAYER).agg(*renewed)
+            strengths = stored(updated, replacing=[strengths]) if left else keep(updated)
+        return strengths
 
 
 def team_ratings(plays: DataFrame, penalty: float = RATING_PENALTY) -> DataFrame:
@@ -83,6 +97,72 @@ def team_ratings(plays: DataFrame, penalty: float = RATING_PENALTY) -> DataFrame
     return teams.join(ratings, ["season", "team"]).drop("gained", "allowed")
 
 
+def _pack_lists(lists: pa.Table) -> pa.Table:
+    _, draft, sizes = np.unique(lists["draft_id"], return_inverse=True, return_counts=True)
+    order = np.lexsort([lists["pick"].to_numpy(), draft, sizes[draft]])
+    names = lists["player"].combine_chunks().dictionary_encode()
+    places = names.indices.to_numpy()[order].astype(np.min_scalar_type(len(names.dictionary)))
+    return pa.table(
+        {
+            **{key: lists[key][:1].cast(pa.int64()) for key in BUNDLE},
+            "players": pa.ListArray.from_arrays([0, len(names.dictionary)], names.dictionary),
+            "sizes": [np.sort(sizes)],
+            "places": [places.tobytes()],
+        }
+    )
+
+
+def _packed_exposures(packed: DataFrame, strengths: DataFrame | None) -> DataFrame:
+    """Each player's ``drafts`` and ``exposure`` per bundle. Without ``strengths`` all are 1."""
+
+    def expose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            sums = map(_exposures, batch["places"], batch["sizes"], batch["strengths"])
+            drafts, exposure = map(np.concatenate, zip(*sums))
+            yield pa.record_batch(
+                {
+                    "market_id": batch["market_id"].take(batch["players"].value_parent_indices()),
+                    "player": batch["players"].flatten(),
+                    "drafts": drafts,
+                    "exposure": exposure,
+                }
+            )
+
+    if strengths is None:
+        rated = packed.withColumn("strengths", F.expr("array_repeat(1D, size(players))"))
+    else:
+        in_order = F.expr("sort_array(collect_list(struct(index, strength))).strength AS strengths")
+        names = packed.selectExpr(*BUNDLE, "posexplode(players) AS (index, player)")
+        per_bundle = names.join(strengths, MARKET_PLAYER).groupBy(*BUNDLE).agg(in_order)
+        rated = packed.join(per_bundle, BUNDLE)
+    return rated.mapInArrow(expose, _EXPOSURE_SCHEMA)
+
+
+def _exposures(
+    places: pa.BinaryScalar, sizes: pa.ListScalar, strengths: pa.ListScalar
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each player of one bundle: the number of lists, and the exposure in them."""
+    strength = strengths.values.to_numpy()
+    players = np.frombuffer(places.as_buffer(), np.min_scalar_type(len(strength)))
+    lengths, lists = np.unique(sizes.values.to_numpy(), return_counts=True)
+    exposures = []
+    for length, rated in zip(lengths, np.split(strength[players], np.cumsum(lengths * lists))):
+        pools = rated.reshape(-1, length)[:, ::-1].cumsum(axis=1)[:, ::-1]
+        exposures.append((1 / pools).cumsum(axis=1).ravel())
+    return np.bincount(players), np.bincount(players, np.concatenate(exposures))
+
+
+def _sliced_exposures(lists: DataFrame, drafts: Groups, strengths: DataFrame | None) -> DataFrame:
+    """:func:`_packed_exposures` for lists of any length, one row per pick."""
+    if strengths is None:
+        rated = lists.withColumn("strength", F.lit(1.0))
+    else:
+        rated = lists.join(strengths.drop("drafts"), MARKET_PLAYER, "left")
+    pools = drafts.running(rated, ["-pick"], pool=("sum", "strength"))
+    exposed = drafts.running(pools, ["pick"], exposure=("sum", "1 / pool"))
+    return exposed.selectExpr(*MARKET_PLAYER, "1L AS drafts", "exposure")
+
+
 def _matchups(plays: DataFrame) -> DataFrame:
     """Per team and opponent: their games with exactly two teams, and the yards both ways."""
     scrimmage = plays.where("play_type IN ('pass', 'run')").dropna(subset=["posteam", "game_id"])
