@@ -81,7 +81,7 @@ def rank_order_accuracy(snapshots: DataFrame, aliases: DataFrame, results: DataF
         F.expr("sum(x * x) AS xx"),
     )
     finishes = (
-        outcome_join(names, aliases, results, "left")
+        groups.colocate(outcome_join(names, aliases, results, "left"))
         .groupBy(*_BOARD_POSITION, "finish")
         .agg(
             F.expr("max(draft_ties) AS draft_ties"),

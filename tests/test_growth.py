@@ -8,7 +8,7 @@ import pytest
 
 from draftlens import workspace
 from draftlens.operators.ranking import GROUP_LIMIT_SETTING
-from draftlens.plans import ratings
+from draftlens.plans import accuracy, ratings
 from tests.support import day, moment, table, tuples
 
 # The tables below have this many rows, and a task is to get a sixteenth of them.
@@ -49,6 +49,18 @@ def picks(spark):
     return table(spark, "draft_picks", rows, draft_date=day(1), num_teams=12, picked_at=moment(1))
 
 
+@pytest.fixture
+def snapshots(spark):
+    rows = [
+        {"market_id": market, "scrape_date": day(date), "player": f"P{(rk + date // 5) % 12}"}
+        | {"rk": rk, "adp": rk}
+        for market in range(4)
+        for date in range(10)
+        for rk in range(1, 13)
+    ]
+    return table(spark, "adp_snapshots", rows, position="QB", picks=1)
+
+
 def test_strength_updates_do_not_shuffle_the_picks_again(picks, shuffles):
     moved = shuffles(ratings.choice_strength(picks, updates=3))
     assert sum("pick" in columns for columns, *_ in moved) == 1
@@ -69,3 +81,11 @@ def test_strengths_add_up_over_bundles_and_a_draft_too_long_for_one(picks, setti
     rated = ratings.choice_strength(picks.union(picks), updates=2).collect()
     assert {row[:2]: row.drafts for row in rated} == drafted
     assert {row[:2]: row.strength for row in rated} == pytest.approx(strength)
+
+
+def test_rank_order_tasks_follow_the_number_of_rows(spark, snapshots, shuffles):
+    finishes = [{"full_player_name": f"P{n}", "rank": n} for n in range(12)]
+    results = table(spark, "full_player_name string, rank int", finishes)
+    rated = accuracy.rank_order_accuracy(snapshots, table(spark, "name_aliases", []), results)
+    tasks = [n for columns, keys, n in shuffles(rated) if "ties" in columns and "position" in keys]
+    assert min(tasks) >= TASKS
