@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from draftlens.functions.arithmetic import hundredths
 from draftlens.operators.joins import latest_before_join, lookup_join
 from draftlens.operators.ranking import Groups, row_numbers, top_rows
+from draftlens.plans.bundles import Bundles
 from draftlens.plans.drafts import DRAFT, unique_picks, validate_drafts
 from draftlens.plans.markets import daily_quotes
 from draftlens.plans.players import outcome_join, roster_enrich
@@ -114,10 +115,14 @@ def win_rates(picks: DataFrame, places: DataFrame) -> DataFrame:
     valid = validate_drafts(picks).where("is_valid").select(*DRAFT)
     squads = stored(lookup_join(places, valid, DRAFT, "left_semi"))
     seats = squads.groupBy(*DRAFT).agg(F.expr("count(*) AS seats"))
-    named = picks.where("player IS NOT NULL")
-    members = named.groupBy(*SQUAD, "player").agg(F.expr("min(pick) AS pick"))
+    named = picks.where("player IS NOT NULL").select(*SQUAD, "player", "pick")
+    # A task that holds whole bundles has few players, so their sums shrink before the last shuffle.
+    bundles = Bundles(picks)
+    outcomes = bundles.label(lookup_join(squads, seats, DRAFT))
     return (
-        members.join(lookup_join(squads, seats, DRAFT), SQUAD)
+        bundles.join(bundles.label(named), outcomes, ["draft_id", "seat"])
+        .groupBy(*SQUAD, "bundle", "player", "points", "place", "seats")
+        .agg(F.expr("min(pick) AS pick"))
         .groupBy(*MARKET_PLAYER)
         .agg(
             F.expr("count(*) AS squads"),

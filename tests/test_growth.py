@@ -8,7 +8,7 @@ import pytest
 
 from draftlens import workspace
 from draftlens.operators.ranking import GROUP_LIMIT_SETTING
-from draftlens.plans import accuracy, ratings
+from draftlens.plans import accuracy, ratings, squads
 from tests.support import day, moment, table, tuples
 
 # The tables below have this many rows, and a task is to get a sixteenth of them.
@@ -89,3 +89,11 @@ def test_rank_order_tasks_follow_the_number_of_rows(spark, snapshots, shuffles):
     rated = accuracy.rank_order_accuracy(snapshots, table(spark, "name_aliases", []), results)
     tasks = [n for columns, keys, n in shuffles(rated) if "ties" in columns and "position" in keys]
     assert min(tasks) >= TASKS
+
+
+def test_win_rates_do_not_scatter_a_markets_picks_by_squad(picks, shuffles):
+    places = picks.selectExpr(*squads.SQUAD, "double(-seat) AS points", "seat AS place").distinct()
+    rates = squads.win_rates(picks, places)
+    moved = [keys for columns, keys, _ in shuffles(rates) if {"seat", "player"} <= columns]
+    assert moved == [{"market_id", "bundle"}]
+    assert tuples(rates.selectExpr("sum(squads)", "sum(wins)")) == [(ROWS, ROWS // 12)]
