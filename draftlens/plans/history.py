@@ -163,11 +163,15 @@ def team_spells(snapshots: DataFrame) -> DataFrame:
 
 def rolling_ranking(snapshots: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """The pick-weighted ranking of the latest days as it stood on each board date, ``as_of``."""
-    boards = snapshots.selectExpr("market_id", "scrape_date AS as_of").distinct()
-    covered = date_spine(f"date_sub(as_of, {days})", "date_add(as_of, 1)")
-    windows = stored(boards.withColumn("scrape_date", covered))
+    calendars = snapshots.groupBy("market_id").agg(F.expr("collect_set(scrape_date) AS dates"))
     markets = Groups(snapshots, ["market_id"])
-    rows = markets.colocate(pick_weights(snapshots)).join(windows, BOARD)
+    # A join on the market alone keeps the rows colocated, so their copies are never shuffled.
+    rows = (
+        markets.colocate(pick_weights(snapshots))
+        .join(stored(calendars), "market_id")
+        .withColumn("as_of", date_spine("scrape_date", f"date_add(scrape_date, {days + 1})"))
+        .where("array_contains(dates, as_of)")
+    )
     players = weighted_adp(rows, ["market_id", "as_of", "player"]).drop("adp_agg")
     return markets.number_within(players, ["as_of", "adp", "player"], {"rk": ["as_of"]})
 

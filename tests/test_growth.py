@@ -8,7 +8,7 @@ import pytest
 
 from draftlens import workspace
 from draftlens.operators.ranking import GROUP_LIMIT_SETTING
-from draftlens.plans import accuracy, ratings, squads
+from draftlens.plans import accuracy, history, ratings, squads
 from tests.support import day, moment, table, tuples
 
 # The tables below have this many rows, and a task is to get a sixteenth of them.
@@ -97,3 +97,9 @@ def test_win_rates_do_not_scatter_a_markets_picks_by_squad(picks, shuffles):
     moved = [keys for columns, keys, _ in shuffles(rates) if {"seat", "player"} <= columns]
     assert moved == [{"market_id", "bundle"}]
     assert tuples(rates.selectExpr("sum(squads)", "sum(wins)")) == [(ROWS, ROWS // 12)]
+
+
+def test_rolling_rankings_shuffle_the_rows_once_into_tasks_of_bounded_size(snapshots, shuffles):
+    moved = shuffles(history.rolling_ranking(snapshots))
+    (tasks,) = (n for columns, _, n in moved if "player" in columns)
+    assert tasks >= TASKS
