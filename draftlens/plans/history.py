@@ -37,7 +37,9 @@ def change_points(snapshots: DataFrame, min_days: int = 3) -> DataFrame:
     least. ``shift`` is negative for a riser, and ``explained`` says how clear the step is.
     """
     listed = snapshots.select(*_PLAYER_DAY, "rk").dropna()
-    days = colocate(listed, MARKET_PLAYER).groupBy(*_PLAYER_DAY).agg(F.min("rk").alias("rk"))
+    # A task holds each row once to find the day's best rank, and again to price the cuts.
+    players = Groups(listed, MARKET_PLAYER, fan_out=2)
+    days = players.colocate(listed).groupBy(*_PLAYER_DAY).agg(F.min("rk").alias("rk"))
     return group_change_points(days, MARKET_PLAYER, "scrape_date", "rk", min_days).selectExpr(
         *MARKET_PLAYER,
         "n AS days",

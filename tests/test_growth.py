@@ -103,3 +103,8 @@ def test_rolling_rankings_shuffle_the_rows_once_into_tasks_of_bounded_size(snaps
     moved = shuffles(history.rolling_ranking(snapshots))
     (tasks,) = (n for columns, _, n in moved if "player" in columns)
     assert tasks >= TASKS
+
+
+def test_change_point_tasks_follow_the_number_of_rows(snapshots, shuffles):
+    ((*_, tasks),) = shuffles(history.change_points(snapshots))
+    assert tasks >= TASKS
