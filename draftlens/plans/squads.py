@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.arithmetic import hundredths
 from draftlens.operators.joins import latest_before_join, lookup_join
 from draftlens.operators.ranking import Groups, row_numbers, top_rows
-from draftlens.plans.bundles import Bundles
+from draftlens.plans.bundles import BUNDLE, Bundles
 from draftlens.plans.drafts import DRAFT, unique_picks, validate_drafts
 from draftlens.plans.markets import daily_quotes
 from draftlens.plans.players import outcome_join, roster_enrich
@@ -21,6 +21,8 @@ SQUAD = [*DRAFT, "seat"]
 
 # How many scores of each drafted position count in a week.
 LINEUP = {"QB": 1, "RB": 2, "WR": 3, "TE": 1}
+# About how many rows of scores a pick becomes.
+_SCORES_PER_PICK = 2
 
 # How many pairs are reported per market, and how many squads must hold a pair for that.
 TOP_PAIRS = 20
@@ -87,23 +89,28 @@ def standings(
     lineup: Mapping[str, int] = LINEUP,
 ) -> DataFrame:
     """Each squad's season ``points`` from its best weekly lineups, and ``place`` in its draft."""
+    bundles = Bundles(picks, fan_out=_SCORES_PER_PICK)
     # From here on a position is its place in the lineup: numbers group and sort faster than text.
+    named = picks.where("player IS NOT NULL").withColumn(
+        "position", F.array_position(F.lit(list(lineup)), F.col("position"))
+    )
     members = stored(
-        picks.where("player IS NOT NULL")
-        .withColumn("position", F.array_position(F.lit(list(lineup)), F.col("position")))
-        .groupBy(*SQUAD, "player")
+        bundles.colocate(bundles.label(named))
+        .groupBy(*SQUAD, "bundle", "player")
         .agg(F.expr("int(min_by(position, pick)) AS position"))
         .where("position > 0")
         .withColumn("slots", F.element_at(F.lit(list(lineup.values())), F.col("position")))
     )
-    scores = _member_scores(members, aliases, _weekly_scores(games, roster))
-    contest = [*SQUAD, "position", "week"]
+    scores = _member_scores(members, bundles, aliases, _weekly_scores(games, roster))
+    contest = [*SQUAD, "bundle", "position", "week"]
     # With a hash as the first key, the sort rarely has to look at the others.
     keyed = scores.withColumn("contest", F.xxhash64(*contest))
     best = top_rows(keyed, ["contest", *contest], ["-score"], max(lineup.values()), "slot")
-    totals = best.where("slot <= slots").groupBy(*SQUAD).agg(F.expr("sum(score) / 100 AS points"))
+    points = F.expr("sum(score) / 100 AS points")
+    totals = best.where("slot <= slots").groupBy(*SQUAD, "bundle").agg(points).drop("bundle")
     squads = picks.select(*SQUAD).distinct().join(totals, SQUAD, "left").fillna({"points": 0})
-    return row_numbers(squads, DRAFT, ["-points", "seat"], "place")
+    squads = stored(squads, replacing=[members])
+    return Groups(squads, DRAFT).number(squads, ["-points", "seat"], "place")
 
 
 def win_rates(picks: DataFrame, places: DataFrame) -> DataFrame:
@@ -147,15 +154,19 @@ def _weekly_scores(games: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def _member_scores(members: DataFrame, aliases: DataFrame, seasons: DataFrame) -> DataFrame:
-    """Each squad member's ``score`` per ``week``."""
-    role = [*SQUAD, "position"]
-    rivals = members.groupBy(*role).agg(F.expr("count(*) AS rivals"))
-    # Shuffling the members here spares the steps after it a shuffle of all their weeks.
-    counted = Groups(members, SQUAD).colocate(lookup_join(members, rivals, role))
-    # Where a position has a slot for everyone, the total can stand in for all the weeks.
-    weeks = "if(rivals > slots, weeks, array(struct(0 AS week, total AS score)))"
-    return outcome_join(counted, aliases, seasons).selectExpr(*role, "slots", f"inline({weeks})")
+def _member_scores(
+    members: DataFrame, bundles: Bundles, aliases: DataFrame, seasons: DataFrame
+) -> DataFrame:
+    """Each squad member's ``score`` per ``week``. A name's weeks travel once per bundle."""
+    role = [*SQUAD, "bundle", "position"]
+    names = outcome_join(members.select(*BUNDLE, "player").distinct(), aliases, seasons)
+    scored = bundles.join(members, names, ["player"])
+    if bundles.all_small:
+        # Where a position has a slot for everyone, the total can stand in for all the weeks.
+        scored = scored.withColumn("rivals", F.count("*").over(Window.partitionBy(*role)))
+        weeks = "if(rivals > slots, weeks, array(struct(0 AS week, total AS score)))"
+        scored = scored.withColumn("weeks", F.expr(weeks))
+    return scored.selectExpr(*role, "slots", "inline(weeks)")
 
 
 def _top_pairs(members: DataFrame, players: DataFrame, top: int) -> DataFrame:

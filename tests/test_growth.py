@@ -108,3 +108,14 @@ def test_rolling_rankings_shuffle_the_rows_once_into_tasks_of_bounded_size(snaps
 def test_change_point_tasks_follow_the_number_of_rows(snapshots, shuffles):
     ((*_, tasks),) = shuffles(history.change_points(snapshots))
     assert tasks >= TASKS
+
+
+def test_standings_never_shuffle_weekly_scores_per_squad(spark, picks, shuffles):
+    ids = [{"roster_seq": n, "player_id": str(n), "full_player_name": f"P{n}"} for n in range(125)]
+    weeks = [{"player_id": str(n), "week": week} for n in range(125) for week in (1, 2)]
+    games = table(spark, "player_id string, week int, full_ppr double", weeks, full_ppr=1.5)
+    aliases, roster = table(spark, "name_aliases", []), table(spark, "roster", ids)
+    places = squads.standings(picks, aliases, games, roster)
+    per_squad = set().union(*(columns for columns, *_ in shuffles(places) if "seat" in columns))
+    assert "player" in per_squad and not per_squad & {"week", "weeks"}
+    assert set(tuples(places, "seat", "points", "place")) == {(n, 3.0, n) for n in range(1, 13)}
