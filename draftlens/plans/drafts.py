@@ -15,7 +15,7 @@ from draftlens.functions.arithmetic import round_ratio
 from draftlens.functions.dates import covering_blocks, enclosing_blocks
 from draftlens.operators.effort import spread
 from draftlens.operators.joins import lookup_join, null_safe_join, union_by_name
-from draftlens.operators.ranking import Groups, colocate, row_numbers
+from draftlens.operators.ranking import Groups, colocate
 from draftlens.sources.schemas import BOARD, BOARD_HEADERS, MARKET_PLAYER
 from draftlens.workspace import materialize, stored
 
@@ -59,7 +59,8 @@ def daily_boards(
 ) -> DataFrame:
     """Every market's board of every day. A pick belongs to the day on which its draft began."""
     log = league_picks(picks, num_teams).withColumnRenamed("draft_date", "scrape_date")
-    totals = _pick_totals(colocate(log, BOARD), BOARD)
+    days = Groups(log, BOARD)
+    totals = days.reduce(log, lambda rows: _pick_totals(rows, BOARD))
     return _ranked_boards(totals, _draft_counts(log, BOARD), BOARD, undrafted_pick)
 
 
@@ -131,16 +132,19 @@ def reconcile_boards(published: DataFrame, logged: DataFrame) -> DataFrame:
         own = [f"{figure} AS {name}_{figure}" for figure in figures]
         return named.selectExpr(*listing, *own, f"1 AS {name}_versions")
 
-    both = union_by_name([side(published, "board").distinct(), side(logged, "log")])
-    players = stored(
-        both.groupBy(*listing).agg(
+    both = stored(union_by_name([side(published, "board"), side(logged, "log")]))
+    players = (
+        colocate(both, BOARD)
+        .distinct()
+        .groupBy(*listing)
+        .agg(
             *(F.max(f"{s}_{f}").alias(f"{s}_{f}") for f in figures for s in ("board", "log")),
             F.expr("count(board_versions) AS versions"),
             F.expr("count(log_versions) > 0 AS logged"),
         )
     )
-    days = players.groupBy(*BOARD).agg(
-        F.expr("bool_or(versions > 0) AS has_board"), F.expr("bool_or(logged) AS has_log")
+    days = both.groupBy(*BOARD).agg(
+        *(F.expr(f"count({s}_versions) > 0 AS has_{s}") for s in ("board", "log"))
     )
     status = f"""
         CASE WHEN NOT has_board THEN 'no_board'
@@ -150,7 +154,7 @@ def reconcile_boards(published: DataFrame, logged: DataFrame) -> DataFrame:
              WHEN versions > 1 THEN 'ambiguous'
              WHEN {" AND ".join(f"board_{name} = log_{name}" for name in figures)} THEN 'match'
              ELSE 'differs' END"""
-    compared = lookup_join(players, days, BOARD).selectExpr(
+    compared = players.join(stored(days), BOARD, "left").selectExpr(
         *listing,
         f"{status} AS status",
         *(f"if(versions = 1, board_{name}, NULL) AS board_{name}" for name in figures),
@@ -264,10 +268,11 @@ def _merge_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _ranked_boards(
     totals: DataFrame, drafts: DataFrame, keys: Sequence[str], undrafted_pick: int
 ) -> DataFrame:
-    players = lookup_join(totals, drafts, keys).select(
+    players = totals.join(stored(drafts), list(keys), "left").select(
         *keys, "player", "latest.team", "latest.position",
         mean_pick(undrafted_pick).alias("adp"),
         "min_pick", "max_pick", "picks", "drafts",
     )
-    ranked = row_numbers(players, keys, ["adp", "player"], "rk")
+    players = stored(players)
+    ranked = Groups(players, keys).number(players, ["adp", "player"], "rk")
     return ranked.selectExpr(*keys, *BOARD_HEADERS, "drafts")

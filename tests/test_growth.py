@@ -8,7 +8,8 @@ import pytest
 
 from draftlens import workspace
 from draftlens.operators.ranking import GROUP_LIMIT_SETTING
-from draftlens.plans import accuracy, history, ratings, squads
+from draftlens.plans import accuracy, drafts, history, ratings, squads
+from draftlens.sources.schemas import BOARD
 from tests.support import day, moment, table, tuples
 
 # The tables below have this many rows, and a task is to get a sixteenth of them.
@@ -119,3 +120,14 @@ def test_standings_never_shuffle_weekly_scores_per_squad(spark, picks, shuffles)
     per_squad = set().union(*(columns for columns, *_ in shuffles(places) if "seat" in columns))
     assert "player" in per_squad and not per_squad & {"week", "weeks"}
     assert set(tuples(places, "seat", "points", "place")) == {(n, 3.0, n) for n in range(1, 13)}
+
+
+def test_reconciliation_shuffles_picks_totals_and_listings_by_board(picks, snapshots, shuffles):
+    moved = shuffles(drafts.reconcile_boards(snapshots, drafts.daily_boards(picks)))
+    assert [keys for columns, keys, _ in moved if "player" in columns] == [set(BOARD)] * 3
+
+
+def test_a_very_busy_day_changes_no_board(picks, setting):
+    whole = tuples(drafts.daily_boards(picks))
+    setting(GROUP_LIMIT_SETTING, ROWS // 2)
+    assert tuples(drafts.daily_boards(picks.union(picks.where("market_id = 1")))) == whole
