@@ -9,6 +9,7 @@ import pytest
 from draftlens import workspace
 from draftlens.operators.ranking import GROUP_LIMIT_SETTING
 from draftlens.plans import accuracy, drafts, history, ratings, squads
+from draftlens.sources import csv_files
 from draftlens.sources.schemas import BOARD
 from tests.support import day, moment, table, tuples
 
@@ -131,3 +132,17 @@ def test_a_very_busy_day_changes_no_board(picks, setting):
     whole = tuples(drafts.daily_boards(picks))
     setting(GROUP_LIMIT_SETTING, ROWS // 2)
     assert tuples(drafts.daily_boards(picks.union(picks.where("market_id = 1")))) == whole
+
+
+def test_a_mounted_folder_gets_one_file_per_board_with_the_bytes_that_spark_writes(spark, tmp_path):
+    # Made-up names that need quoting or could lose characters.
+    names = [None, "", " padded ", "a,b", 'say "hi"', "two\r\nlines", "back\\", "#hash", "Zoë 🏈"]
+    lines = [{"board": "a b/c", "row_num": n, "name": name} for n, name in enumerate(names, 1)]
+    rows = table(spark, "board string, row_num int, name string", lines)
+    rows = rows.withColumn("last", rows.name)
+    headers = {name: name for name in ("name", "row_num", "last")}
+    csv_files.write_board_files(rows.select("board").distinct(), rows, f"{tmp_path}/own", headers)
+    csv_files.write_board_rows(rows.coalesce(1), f"{tmp_path}/spark", headers)
+    (file,), (expected,) = tmp_path.glob("own/*/*"), tmp_path.glob("spark/*.csv")
+    assert file.read_bytes() == expected.read_bytes()
+    assert set(tuples(spark.read.csv(f"{tmp_path}/own"), "board")) == {("a b/c",)}
