@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from draftlens.operators.ranking import colocate
 from draftlens.plans import drafts, estimates
 from draftlens.sources.partitions import KeyedTable, read_partitions, replace_partitions
 from draftlens.sources.results import replace_table
@@ -37,7 +38,7 @@ def screen_drafts(picks: DataFrame, output: str) -> DataFrame:
     """
     checks = replace_table(drafts.validate_drafts(picks), f"{output}/draft_checks")
     invalid = stored(checks.where("NOT is_valid").select(*drafts.DRAFT))
-    valid = picks.join(invalid, drafts.DRAFT, "left_anti").distinct()
+    valid = colocate(picks, drafts.DRAFT).join(invalid, drafts.DRAFT, "left_anti").distinct()
     replace_table(valid, f"{output}/valid_picks")
     replace_table(picks.join(invalid, drafts.DRAFT, "left_semi"), f"{output}/quarantined_picks")
     return checks

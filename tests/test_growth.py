@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from draftlens import workspace
+from draftlens.jobs.drafts import screen_drafts
 from draftlens.operators.ranking import GROUP_LIMIT_SETTING
 from draftlens.plans import accuracy, drafts, history, ratings, squads
 from draftlens.sources import csv_files
@@ -146,3 +147,10 @@ def test_a_mounted_folder_gets_one_file_per_board_with_the_bytes_that_spark_writ
     (file,), (expected,) = tmp_path.glob("own/*/*"), tmp_path.glob("spark/*.csv")
     assert file.read_bytes() == expected.read_bytes()
     assert set(tuples(spark.read.csv(f"{tmp_path}/own"), "board")) == {("a b/c",)}
+
+
+def test_drafts_are_checked_and_stored_in_tasks_of_bounded_size(picks, shuffles, tmp_path):
+    ((*_, tasks),) = shuffles(drafts.validate_drafts(picks))
+    assert tasks >= TASKS
+    screen_drafts(picks, str(tmp_path))
+    assert len(list(tmp_path.glob("valid_picks/*/*.parquet"))) >= TASKS // 2
