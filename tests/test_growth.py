@@ -8,10 +8,12 @@ import pytest
 
 from draftlens import workspace
 from draftlens.jobs.drafts import screen_drafts
+from draftlens.jobs.ingest import backfill
 from draftlens.operators.ranking import GROUP_LIMIT_SETTING
 from draftlens.plans import accuracy, drafts, history, ratings, squads
 from draftlens.sources import csv_files
 from draftlens.sources.schemas import BOARD
+from tests.boards import CSV_HEADER
 from tests.support import day, moment, table, tuples
 
 # The tables below have this many rows, and a task is to get a sixteenth of them.
@@ -154,3 +156,12 @@ def test_drafts_are_checked_and_stored_in_tasks_of_bounded_size(picks, shuffles,
     assert tasks >= TASKS
     screen_drafts(picks, str(tmp_path))
     assert len(list(tmp_path.glob("valid_picks/*/*.parquet"))) >= TASKS // 2
+
+
+def test_a_backfilled_day_costs_one_file_even_if_its_board_is_empty(spark, tmp_path):
+    days = [{"capture_id": n, "scrape_date": day(n), "captured_at": moment(9)} for n in range(1, 4)]
+    # A cut-off page, made up for the test.
+    captures = table(spark, "captured_pages", days, market_id=1, html='<table id="adp"><tr>')
+    backfill(captures, table(spark, "snapshot_files", []), str(tmp_path))
+    files = tmp_path.glob("backfill/*/snapshots/market_id=1/day=*/*")
+    assert [file.read_bytes() for file in files] == [f"{CSV_HEADER}\n".encode()] * 3
