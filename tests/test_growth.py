@@ -10,7 +10,7 @@ from draftlens import workspace
 from draftlens.jobs.drafts import screen_drafts
 from draftlens.jobs.ingest import backfill
 from draftlens.operators.ranking import GROUP_LIMIT_SETTING
-from draftlens.plans import accuracy, drafts, history, ratings, squads
+from draftlens.plans import accuracy, drafts, history, markets, ratings, squads
 from draftlens.sources import csv_files
 from draftlens.sources.schemas import BOARD
 from tests.boards import CSV_HEADER
@@ -165,3 +165,9 @@ def test_a_backfilled_day_costs_one_file_even_if_its_board_is_empty(spark, tmp_p
     backfill(captures, table(spark, "snapshot_files", []), str(tmp_path))
     files = tmp_path.glob("backfill/*/snapshots/market_id=1/day=*/*")
     assert [file.read_bytes() for file in files] == [f"{CSV_HEADER}\n".encode()] * 3
+
+
+def test_board_audit_tasks_follow_the_number_of_rows(snapshots, shuffles):
+    ((*_, tasks),) = shuffles(markets.quality_audit(snapshots))
+    ((*_, more),) = shuffles(markets.quality_audit(snapshots.union(snapshots)))
+    assert tasks >= TASKS and more >= 2 * TASKS
