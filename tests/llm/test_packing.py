@@ -12,13 +12,16 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import draftlens
 from draftlens.llm import bm25, queries, tokens
 from draftlens.llm.packing import fill_in_turn, fill_windows, pack_documents
 from draftlens.llm.tables import read_corpus
 from draftlens.llm.words import Words
+from draftlens.operators.grouped import ship_library
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes, words_of
 from tests.support import tuples
 
@@ -295,3 +298,11 @@ def test_the_query_covers_every_document_with_little_padding(spark, corpus_dir,
             at += piece.length
         assert at == len(ids)
     assert np.mean(sequence_lengths(pieces, 1024)) > 1020
+
+
+def test_packing_works_once_the_library_travels_inside_the_tasks(spark, path, encode, request):
+    ship_library()
+    request.addfinalizer(lambda: cloudpickle.unregister_pickle_by_value(draftlens))
+    texts = zipf_texts(40)
+    pieces = pack_documents(documents(spark, texts.items()), path, 128).collect()
+    assert sum(sequence_lengths(pieces, 128)) == sum(len(encode(t)) + 1 for t in texts.values())
