@@ -27,7 +27,9 @@ def ship_library() -> None:
     cloudpickle.register_pickle_by_value(draftlens)
 
 
-def group_apply(df: DataFrame, keys: Sequence[str], model: GroupModel, schema: str) -> DataFrame:
+def group_apply(
+    df: DataFrame, keys: Sequence[str], model: GroupModel, schema: str, tasks: int | None = None
+) -> DataFrame:
     """Call ``model`` once per group and return its rows, each led by the group's keys.
 
     The model gets the group's other columns as NumPy arrays, with the rows sorted by those
@@ -36,6 +38,7 @@ def group_apply(df: DataFrame, keys: Sequence[str], model: GroupModel, schema: s
 
     A group must fit in one task. Aggregate first to something bounded, such as one row per day.
     Many groups share one Arrow batch, which for short groups costs a fraction of ``applyInPandas``.
+    They are dealt out to ``tasks``, by default one per shuffle partition.
     """
     inputs = [name for name in df.columns if name not in keys]
     declared = StructType.fromDDL(schema)
@@ -60,7 +63,7 @@ def group_apply(df: DataFrame, keys: Sequence[str], model: GroupModel, schema: s
 
     ship_library()
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*inputs))
-    marked = spread_by(df, keys).withColumn(_OPENS_GROUP, place == 1)
+    marked = spread_by(df, keys, tasks).withColumn(_OPENS_GROUP, place == 1)
     return marked.sortWithinPartitions(*keys, *inputs).mapInArrow(apply, output)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from draftlens.operators.grouped import group_apply
 from draftlens.operators.joins import null_safe_join, union_by_name
+from draftlens.operators.ranking import Groups
 from draftlens.workspace import stored
 
 # A line is accepted within this much of the least loss, relative plus absolute.
@@ -42,14 +43,15 @@ def group_huber(
     should have few distinct values, as days do.
     """
     points = df.selectExpr(*keys, f"double({x}) AS x", f"double({y}) AS y")
+    groups = Groups(points, keys, fan_out=2)
     model = partial(_fit_cells, threshold=threshold, min_x=min_x)
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _FIT.items())
     line = ["origin", "intercept", "slope"]
     searching = points.withColumns(dict.fromkeys(line, F.lit(0.0)))
     width, accepted = _FIRST_BAND_WIDTH, []
     while True:
-        cells = _cells(searching, [*keys, *line], threshold, width)
-        fits = stored(group_apply(cells, keys, model, schema))
+        cells = _cells(groups.colocate(searching), [*keys, *line], threshold, width)
+        fits = stored(group_apply(cells, keys, model, schema, groups.tasks))
         accepted.append(fits.where("loss IS NOT NULL").drop("origin"))
         unproven = fits.where("loss IS NULL").select(*keys, *line)
         if unproven.isEmpty():

@@ -171,3 +171,10 @@ def test_board_audit_tasks_follow_the_number_of_rows(snapshots, shuffles):
     ((*_, tasks),) = shuffles(markets.quality_audit(snapshots))
     ((*_, more),) = shuffles(markets.quality_audit(snapshots.union(snapshots)))
     assert tasks >= TASKS and more >= 2 * TASKS
+
+
+def test_robust_slopes_make_and_fit_their_cells_in_tasks_of_bounded_size(snapshots, shuffles):
+    moved = shuffles(history.robust_slopes(snapshots))
+    assert not any("band" in columns for columns, *_ in moved)
+    _, keys, tasks = moved[0]
+    assert keys == {"market_id", "player"} and tasks >= TASKS
