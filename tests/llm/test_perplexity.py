@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from draftlens import workspace
 from draftlens.llm import kneser_ney, queries
 from draftlens.llm.lexicon import BEGIN, END, FIRST_SHAPE, FIRST_WORD, TOKENS, Lexicon
 from draftlens.llm.perplexity import PerplexityFilter
@@ -101,6 +102,40 @@ def test_shards_add_up_to_the_textbook_probabilities(spark, order, lanes):
     assert [tokens for *_, tokens in scores] == [len(tokens) - 1 for tokens in sentences[200:]]
 
 
+def test_training_on_all_text_stores_few_bytes_for_each_word(spark, monkeypatch, tmp_path):
+    draw, peaks = np.random.default_rng(5), []
+    texts = [" ".join(f"w{n}" for n in draw.integers(1000, size=500)) for _ in range(200)]
+
+    def store_and_measure(df, made, store=workspace._store, **options):
+        result = store(df, made, **options)
+        peaks.append(sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")))
+        return result
+
+    monkeypatch.setattr(workspace, "shared_root", lambda _: str(tmp_path))
+    monkeypatch.setattr(workspace, "_store", store_and_measure)
+    kneser_ney.train(documents(spark, enumerate(texts)))
+    assert 0 < max(peaks) < 12 * 200 * 500
+
+
+def test_passes_and_shards_change_no_score(spark):
+    docs = documents(spark, ((n, prose(n, 100).replace(" ", " ka ")) for n in range(40)))
+    keyed, learnt = docs.selectExpr("doc_id AS key", "text"), docs.where("doc_id < 30")
+    whole, split = kneser_ney.train(learnt), kneser_ney.train(learnt, shard_rows=1000)
+    assert whole.shards == 1 and split.reach[FIRST_WORD] >= 6
+    plain = tuples(kneser_ney.log_perplexities(keyed, whole))
+    in_turns = tuples(kneser_ney.log_perplexities(keyed.union(keyed), split, passes=3))
+    assert len(plain) == 40 and np.allclose(in_turns, plain, rtol=1e-12, atol=0)
+
+
+def test_counts_stay_exact_for_large_tokens_and_large_totals():
+    top = 2**32 - 1
+    tokens = np.array([[top, top, 1, top], [1, top, top, top], [top, top, 1, top]], np.uint32).T
+    summed = kneser_ney._summed(tokens, np.array([2**40, 1, 2]))
+    grams, counts = kneser_ney._counted(kneser_ney._count_packets(*summed, np.arange(2)), 4)
+    assert grams.T.tolist() == [[1, top, top, top], [top, top, 1, top]]
+    assert counts.tolist() == [1, 2**40 + 2]
+
+
 @pytest.mark.parametrize("trusted_ids", [[*range(60), 3, None, -5], []], ids=["some", "none"])
 def test_odd_rows_get_a_verdict_each(spark, trusted_ids):
     docs = documents(spark, [*((n, prose(n, 200)) for n in range(80)), *odd_rows()])
