@@ -26,9 +26,15 @@ def quality_audit(snapshots: DataFrame) -> DataFrame:
     ``ranks_ok`` means that the ranks are exactly 1 to the number of rows. ``order_ok`` means that
     the ADP never drops as the rank grows.
     """
-    ordered = Groups(snapshots, BOARD).running(
+    boards = Groups(snapshots, BOARD)
+    ordered = boards.running(
         snapshots, ["rk", "adp"], place=("sum", "1"), highest_adp=("max", "adp")
     )
+    return _board_audits(ordered) if boards.all_small else boards.reduce(ordered, _board_audits)
+
+
+def _board_audits(ordered: DataFrame) -> DataFrame:
+    """Sum up rows that have their ``place`` on the board and the ``highest_adp`` so far."""
     rows = ordered.groupBy(*BOARD, *BOARD_HEADERS).agg(
         F.expr("count(*) AS copies"),
         F.expr("every(rk <=> place) AS ranks_ok"),

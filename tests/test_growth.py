@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from draftlens import workspace
 from draftlens.jobs.drafts import screen_drafts
@@ -173,6 +174,16 @@ def test_board_audit_tasks_follow_the_number_of_rows(snapshots, shuffles):
     assert tasks >= TASKS and more >= 2 * TASKS
 
 
+def test_one_huge_board_leaves_the_others_in_tasks_of_bounded_size(snapshots, shuffles, setting):
+    huge = snapshots.withColumns({"market_id": F.lit(9), "scrape_date": F.lit(day(1))})
+    whole = tuples(markets.quality_audit(snapshots.union(huge)))
+    setting(GROUP_LIMIT_SETTING, 100)
+    audit = markets.quality_audit(snapshots.union(huge))
+    bounded = [keys for columns, keys, n in shuffles(audit) if "adp" in columns and n >= 2 * TASKS]
+    assert {*BOARD, "_slice"} in bounded and set(BOARD) in bounded
+    assert tuples(audit) == whole
+
+
 def test_robust_slopes_make_and_fit_their_cells_in_tasks_of_bounded_size(snapshots, shuffles):
     moved = shuffles(history.robust_slopes(snapshots))
     assert not any("band" in columns for columns, *_ in moved)
