@@ -1,6 +1,7 @@
 """The sharded model against the textbook recursion, and the filter against held-out labels."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -127,6 +128,23 @@ def test_passes_and_shards_change_no_score(spark):
     assert len(plain) == 40 and np.allclose(in_turns, plain, rtol=1e-12, atol=0)
 
 
+def test_each_training_text_is_chosen_once_in_one_shuffle(spark, monkeypatch, setting, capsys):
+    docs = documents(spark, [(n, prose(n % 30, 20)) for n in range(90)] * 2)
+    trusted, learnt = docs.where("doc_id >= 30 AND doc_id % 30 < 20"), []
+
+    def explain_and_train(texts, order, train=kneser_ney.train):
+        texts.select("text").explain("formatted")
+        learnt.extend(tuples(texts, "text"))
+        return train(texts, order)
+
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(kneser_ney, "train", explain_and_train)
+    PerplexityFilter().judge(docs, trusted)
+    drawn = trusted.where(f"pmod(xxhash64(text), {2**40}) < {3 * 2**38}")
+    assert learnt == tuples(drawn.select("text").distinct()) != []
+    assert len(re.findall(r"\) Exchange\nInput.*text#", capsys.readouterr().out)) == 1
+
+
 def test_counts_stay_exact_for_large_tokens_and_large_totals():
     top = 2**32 - 1
     tokens = np.array([[top, top, 1, top], [1, top, top, top], [top, top, 1, top]], np.uint32).T
