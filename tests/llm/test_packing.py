@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark import cloudpickle
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -198,6 +198,43 @@ def test_the_best_neighbours_are_exact_over_several_passes_and_blocks(spark, mon
         assert [exact[n] for n in found[seed]] == pytest.approx(best, rel=1e-5)
 
 
+def test_a_query_is_answered_once_per_core_however_many_partitions(spark, monkeypatch, setting):
+    docs, made = documents(spark, zipf_texts(600).items()).repartition(24), Counter()
+
+    def counting(rows, function, schema, apply=type(docs).mapInArrow):
+        result = apply(rows, function, schema)
+        if function.__name__ == "score":
+            made["answers"] += result.count()
+        return result
+
+    setting("spark.sql.shuffle.partitions", 24)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    monkeypatch.setattr(type(docs), "mapInArrow", counting)
+    bm25.similar_texts(docs)
+    assert 0 < made["answers"] <= 2 * 600
+
+
+@pytest.mark.parametrize("cores", [1, 70])
+def test_skipped_lists_change_no_neighbour_and_no_tie(spark, monkeypatch, cores):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+    monkeypatch.setattr(bm25, "_STEP_ENTRIES", 200)
+    monkeypatch.setattr(bm25, "_BLOCK_BYTES", 150)
+    draw = np.random.default_rng(3)
+    texts = [
+        " ".join([*(f"w{term}" for term in draw.zipf(1.5, 4) % 9), f"own{n}"]) for n in range(800)
+    ]
+    docs = documents(spark, enumerate(texts)).coalesce(1)
+    every = {key: hits[:5] for key, _, hits in bm25.similar_texts(docs, 4, None).collect()}
+    assert {key: hits for key, _, hits in bm25.similar_texts(docs, 4, 5).collect()} == every
+    assert len(every) == 800
+
+
+def test_postings_of_very_many_texts_and_terms():
+    postings = bm25.Postings.of(pa.array([f"all w{n} all" for n in range(70_000)]))
+    assert postings.owner.tolist() == [*range(70_000)] * 2
+    assert postings.impacts() == pytest.approx(np.repeat([4.4 / 3.2, 1], 70_000))
+
+
 def test_a_window_takes_the_best_unused_neighbours_of_its_seed():
     texts = ["cat dog fox", "red blue", "cat ash elm", "cat dog", "elm oak", "blue green"]
     pieces = fill_in_turn(bm25.SmallIndex(pa.array(texts)), np.array([6, 4, 5, 3, 5, 4]), 10)

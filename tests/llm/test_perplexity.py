@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import PandasCogroupedOps
 
 from draftlens import workspace
 from draftlens.llm import kneser_ney, queries
@@ -128,6 +129,21 @@ def test_passes_and_shards_change_no_score(spark):
     assert len(plain) == 40 and np.allclose(in_turns, plain, rtol=1e-12, atol=0)
 
 
+def test_shards_answer_slices_and_not_every_text(spark, monkeypatch):
+    docs, answers = documents(spark, ((n, prose(n, 100)) for n in range(300))).coalesce(2), []
+
+    def counting(groups, function, schema, apply=PandasCogroupedOps.applyInArrow):
+        result = apply(groups, function, schema)
+        answers.append(result.count())
+        return result
+
+    model = kneser_ney.train(docs, shard_rows=1000)
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", counting)
+    scores = kneser_ney.log_perplexities(docs.selectExpr("doc_id AS key", "text"), model)
+    assert model.shards > 20 and scores.count() == 300
+    assert 0 < sum(answers) <= 2 * model.shards
+
+
 def test_each_training_text_is_chosen_once_in_one_shuffle(spark, monkeypatch, setting, capsys):
     docs = documents(spark, [(n, prose(n % 30, 20)) for n in range(90)] * 2)
     trusted, learnt = docs.where("doc_id >= 30 AND doc_id % 30 < 20"), []
