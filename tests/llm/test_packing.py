@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import draftlens
+from draftlens import workspace
 from draftlens.llm import bm25, queries, tokens
 from draftlens.llm.packing import fill_in_turn, fill_windows, pack_documents
 from draftlens.llm.tables import read_corpus
@@ -281,6 +282,23 @@ def test_the_last_rounds_fill_the_same_windows_in_one_task_as_by_joins(spark):
     assert spans(quick) == spans(joined) and tuples(left) == tuples(same_left)
 
 
+def test_only_the_first_round_reads_the_lists_of_neighbours(spark, monkeypatch, capsys):
+    chain = "transform(array(1, 2), n -> struct(id + n AS key, float(30 - id - n) AS score))"
+    seeds = spark.range(9).selectExpr(
+        "id AS row", "id AS lot", "7 + id % 3 AS left", "id AS key", f"{chain} AS neighbours"
+    )
+    seeds, plans = workspace.stored(seeds), []
+
+    def explain_and_store(df, made, store=workspace._store, **options):
+        df.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        return store(df, made, **options)
+
+    monkeypatch.setattr(workspace, "_store", explain_and_store)
+    rounds, _ = fill_windows(seeds, 20, rounds=100)
+    assert len(rounds) > 2 and sum("neighbours#" in plan for plan in plans) == 1
+
+
 def test_partitions_do_not_change_the_sequences(spark, path, setting):
     docs = documents(spark, [(n, prose(n % 150, 40)) for n in range(200)])
     whole = tuples(pack_documents(docs, path, 128, shard_windows=5))
